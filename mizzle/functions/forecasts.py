@@ -24,7 +24,6 @@ def predicted_class(probability: Column) -> Column:
     return (probability > 0.5).cast("int")
 
 
-def predicted_label(probability: Column) -> Column:
-    """The answer that a station gets: ``rain`` or ``no rain``; null without a probability."""
-    predicted = predicted_class(probability)
+def predicted_label(predicted: Column) -> Column:
+    """The answer that a station gets for a predicted class: ``rain`` or ``no rain``."""
     return F.when(predicted == 1, "rain").when(predicted == 0, "no rain")

@@ -49,7 +49,7 @@ class Confusion(NamedTuple):
         return ratio_or_zero(*self.fraction(score_name))
 
     def reported(self, score_name: str) -> Column:
-        """A score to three decimals. Scaling before dividing sends exact halves to the even digit."""
+        """A score to three decimals, halves to the even digit. Scaling first keeps them exact."""
         numerator, denominator = self.fraction(score_name)
         return F.rint(ratio_or_zero(numerator * 1000, denominator)) / 1000
 

@@ -13,6 +13,7 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _OFFSET = r"[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
 _READABLE_TIME = rf"\A{_DATE}[ T]{_CLOCK}(?:Z|{_OFFSET})?\z"
+_LENGTH_WITHOUT_ZONE = len("YYYY-MM-DD HH:MM:SS")
 
 
 def parse_instant(text: Column) -> Column:
@@ -21,16 +22,8 @@ def parse_instant(text: Column) -> Column:
     Readable is ``YYYY-MM-DD HH:MM:SS`` with a space or ``T`` in the middle, followed by nothing
     (UTC), ``Z`` or an offset of up to 18 hours. The date must exist.
     """
-
-    def digits(position: int) -> Column:
-        return F.substring(text, position, 2).try_cast("int")
-
-    day = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("bigint")
-    clock = digits(12) * HOUR + digits(15) * MINUTE + digits(18)
-    sign = F.substring(text, 20, 1)
-    offset = digits(21) * HOUR + digits(24) * MINUTE
-    ahead_of_utc = F.when(sign == "+", offset).when(sign == "-", -offset).otherwise(0)
-    return F.when(text.rlike(_READABLE_TIME), F.timestamp_seconds(day * DAY + clock - ahead_of_utc))
+    zoned = F.when(F.octet_length(text) == _LENGTH_WITHOUT_ZONE, F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_READABLE_TIME), zoned.otherwise(text)).try_cast("timestamp")
 
 
 def instant_literal(text: str) -> Column:

@@ -29,14 +29,14 @@ class ForestSettings:
 
 def fit_logistic(examples: Examples) -> RainModel:
     """Logistic regression with an L2 penalty on the weights."""
-    search = fit_linear(examples.training, LOGISTIC)
-    return RainModel(examples.scaling, LinearClassifier(search.best, gives_probability=True))
+    search = fit_linear(examples, LOGISTIC)
+    return RainModel(examples.inputs, LinearClassifier(search.best, gives_probability=True))
 
 
 def fit_linear_svc(examples: Examples) -> RainModel:
     """A linear support vector classifier with the squared hinge loss."""
-    search = fit_linear(examples.training, SQUARED_HINGE)
-    return RainModel(examples.scaling, LinearClassifier(search.best, gives_probability=False))
+    search = fit_linear(examples, SQUARED_HINGE)
+    return RainModel(examples.inputs, LinearClassifier(search.best, gives_probability=False))
 
 
 def fit_tree(examples: Examples) -> RainModel:
@@ -44,8 +44,8 @@ def fit_tree(examples: Examples) -> RainModel:
     learner = DecisionTreeClassifier(
         labelCol="target_rain", leafCol="leaf_no", maxDepth=SHALLOW_DEPTH, seed=SEED
     )
-    tree = learner.fit(with_feature_vector(examples.training))
-    return RainModel(examples.scaling, TreeClassifier(tree))
+    tree = learner.fit(with_feature_vector(examples.training, examples.inputs.names))
+    return RainModel(examples.inputs, TreeClassifier(tree))
 
 
 def fit_forest(examples: Examples, settings: ForestSettings = ForestSettings()) -> RainModel:
@@ -56,15 +56,17 @@ def fit_forest(examples: Examples, settings: ForestSettings = ForestSettings())
         maxDepth=settings.max_depth,
         featureSubsetStrategy=str(max(1, int(settings.max_features * len(FEATURES)))),
         minInstancesPerNode=settings.min_samples_leaf,
+        # Spares deep trees the walk from the root on every level.
+        cacheNodeIds=settings.max_depth > SHALLOW_DEPTH,
         seed=SEED,
     )
-    training = with_feature_vector(examples.training)
+    training = with_feature_vector(examples.training, examples.inputs.names)
     if settings.class_weight == "balanced":
         n_dry = examples.n_train - examples.n_rain
         class_size = F.when(F.col("target_rain") == 1, examples.n_rain).otherwise(n_dry)
         training = training.withColumn("weight", examples.n_train / 2 / class_size)
         learner.setWeightCol("weight")
-    return RainModel(examples.scaling, TreeClassifier(learner.fit(training)))
+    return RainModel(examples.inputs, TreeClassifier(learner.fit(training)))
 
 
 CANDIDATES: dict[str, Callable[[Examples], RainModel]] = {

@@ -2,15 +2,17 @@
 
 import math
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mizzle.operators.filling import carry_forward, stored_splits
+from mizzle.functions.times import calendar_fields
+from mizzle.learning.inputs import ModelInputs, Predictors
+from mizzle.operators.filling import impute, stored_splits
 from mizzle.operators.ordered import Ordered
-from mizzle.operators.scaling import Scaling
 from mizzle.operators.splits import in_split
-from mizzle.schema import FEATURES, SCALED_FEATURES, SEED
+from mizzle.schema import FEATURES, SEED
 from mizzle.sources.folders import materialize
 
 # A small training set gets a few partitions to fit on in parallel, a large one as many as it needs.
@@ -19,34 +21,45 @@ _MIN_PARTITION_ROWS = 2_000
 _MAX_PARTITION_ROWS = 1_000_000
 
 
-def usable_examples(filled: DataFrame) -> DataFrame:
+def usable_examples(filled: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The rows that have all features and a target."""
-    return filled.dropna(subset=list(FEATURES)).where(F.col("target_rain").isin(0, 1))
+    return filled.dropna(subset=list(features)).where(F.col("target_rain").isin(0, 1))
+
+
+def fill_predictors(splits: Ordered, predictors: Predictors, kept: Sequence[str]) -> DataFrame:
+    """The predictors of each row, filled within its station and split, after the kept columns."""
+    filled = impute(splits, predictors.numerical).withColumns(calendar_fields("ts"))
+    return materialize(filled.select(*kept, *predictors.columns))
 
 
 class Examples:
-    """The usable rows of all splits, and the scaling of the split that models are fitted on."""
+    """The usable ``rows`` of all splits, and the ``inputs`` and ``training`` data of one."""
 
-    def __init__(self, filled: DataFrame, identity: Sequence[str], fit_split: str) -> None:
-        filled = materialize(filled.select(*identity, "split_name", *FEATURES, "target_rain"))
+    def __init__(
+        self, splits: Ordered, identity: Sequence[str], fit_split: str, predictors: Predictors
+    ) -> None:
+        filled = fill_predictors(splits, predictors, [*identity, "split_name", "target_rain"])
         self.identity = list(identity)
-        self.scaling = Scaling.fit(in_split(filled, fit_split))
-        self.rows = usable_examples(filled)
+        self.predictors = predictors
+        self.inputs = ModelInputs.fit(in_split(filled, fit_split), predictors)
+        self.rows = usable_examples(filled, predictors.numerical)
         self._fitted_on = in_split(self.rows, fit_split)
         sizes = self._fitted_on.agg(F.count("*"), F.count_if(F.col("target_rain") == 1))
         self.n_train, self.n_rain = sizes.first()
         self.training = self._lay_out_training()
 
     @classmethod
-    def of_stored_set(cls, prepared: DataFrame) -> "Examples":
+    def of_stored_set(cls, prepared: DataFrame, predictors: Predictors = Predictors()) -> Self:
         """The examples of a stored training set, filled in the order of ``row_id``."""
-        return cls(carry_forward(stored_splits(prepared), FEATURES), ["row_id"], "train")
+        return cls(stored_splits(prepared), ["row_id"], "train", predictors)
 
     @classmethod
-    def of_series(cls, labelled: DataFrame, fit_split: str = "train") -> "Examples":
+    def of_series(
+        cls, labelled: DataFrame, fit_split: str = "train", predictors: Predictors = Predictors()
+    ) -> Self:
         """The examples of labelled and split hourly series, filled in time order."""
         splits = Ordered.by_hour(labelled, ["station", "split_name"])
-        return cls(carry_forward(splits, FEATURES), ["station", "ts"], fit_split)
+        return cls(splits, ["station", "ts"], fit_split, predictors)
 
     @property
     def has_both_classes(self) -> bool:
@@ -59,7 +72,7 @@ class Examples:
         return self._fitted_on.orderBy(lot, *self.identity).limit(n_rows)
 
     def _lay_out_training(self) -> DataFrame:
-        """The scaled features and the target of the examples to fit on.
+        """The inputs and the target of the examples to fit on.
 
         Tree learners draw their random numbers per partition and row. The layout here depends on
         the training examples alone, so a seed gives the same model on any cluster and whatever the
@@ -68,5 +81,5 @@ class Examples:
         few = min(_FEW_PARTITIONS, math.ceil(self.n_train / _MIN_PARTITION_ROWS))
         partitions = max(1, few, math.ceil(self.n_train / _MAX_PARTITION_ROWS))
         dealt = self._fitted_on.repartition(partitions, *self.identity)
-        scaled = self.scaling.apply(dealt.sortWithinPartitions(*self.identity))
-        return materialize(scaled.select(*SCALED_FEATURES, "target_rain"))
+        encoded = self.inputs.apply(dealt.sortWithinPartitions(*self.identity))
+        return materialize(encoded.select(*self.inputs.names, "target_rain"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from mizzle.learning.examples import Examples
 from mizzle.learning.models import KernelClassifier, RainModel
-from mizzle.schema import SCALED_FEATURES
 
 GAMMA = 0.7
 PENALTY = 1.0
@@ -23,14 +22,17 @@ LANDMARKS = 256
 
 # Equal landmarks give directions without any spread, which cannot be whitened.
 _SMALLEST_EIGENVALUE = 1e-8
+# The kernel is approximated far more coarsely than this, so further passes would gain nothing.
+_TOLERANCE = 1e-4
 
 
 def fit_kernel_svm(
     examples: Examples, gamma: float = GAMMA, penalty: float = PENALTY, n_landmarks: int = LANDMARKS
 ) -> RainModel:
     """Minimise half the squared norm plus ``penalty`` times the sum of the hinge losses."""
-    drawn = examples.scaling.apply(examples.sample(n_landmarks))
-    landmarks = np.array(drawn.select(*SCALED_FEATURES).collect())
+    inputs = examples.inputs.names
+    drawn = examples.inputs.apply(examples.sample(n_landmarks))
+    landmarks = np.array(drawn.select(*inputs).collect())
 
     def similarities(points: np.ndarray) -> np.ndarray:
         lengths = (points**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1)
@@ -42,15 +44,17 @@ def fit_kernel_svm(
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = np.column_stack([batch[name].to_numpy() for name in SCALED_FEATURES])
+            points = np.column_stack([batch[name].to_numpy() for name in inputs])
             features = similarities(points) @ whitening
             starts = np.arange(len(points) + 1, dtype=np.int32) * features.shape[1]
             lists = pa.ListArray.from_arrays(starts, features.ravel())
             yield pa.record_batch({"features": lists, "label": batch["target_rain"]})
 
     embedded = examples.training.mapInArrow(embed, "features array<double>, label int")
-    learner = LinearSVC(regParam=1 / (penalty * examples.n_train), standardization=False)
+    learner = LinearSVC(
+        regParam=1 / (penalty * examples.n_train), standardization=False, tol=_TOLERANCE
+    )
     fitted = learner.fit(embedded.withColumn("features", array_to_vector(F.col("features"))))
     weights = whitening @ fitted.coefficients.toArray()
     classifier = KernelClassifier(landmarks.tolist(), weights.tolist(), fitted.intercept, gamma)
-    return RainModel(examples.scaling, classifier)
+    return RainModel(examples.inputs, classifier)

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mizzle.functions.forecasts import logistic
+from mizzle.learning.examples import Examples
 from mizzle.learning.models import linear_margin
 from mizzle.learning.newton import Search, minimise
-from mizzle.schema import FEATURES, SCALED_FEATURES
+from mizzle.schema import FEATURES
 
 TERMS = ("intercept", *FEATURES)
 
@@ -20,8 +21,11 @@ class Objective(NamedTuple):
 
     loss: Callable[[Column], tuple[Column, Column, Column]]
     """An example's loss, with its first and second derivative, from its signed margin."""
-    penalties: Sequence[float]
-    """The weight of each term in the penalty of half the squared coefficients."""
+    intercept_penalty: float
+
+    def penalties(self, n_inputs: int) -> list[float]:
+        """The weight of the intercept and of each input in the penalty on squared coefficients."""
+        return [self.intercept_penalty, *[1.0] * n_inputs]
 
 
 def _logistic_loss(margin: Column) -> tuple[Column, Column, Column]:
@@ -35,37 +39,36 @@ def _squared_hinge_loss(margin: Column) -> tuple[Column, Column, Column]:
     return shortfall * shortfall, -2 * shortfall, F.when(margin < 1, 2.0).otherwise(0.0)
 
 
-LOGISTIC = Objective(_logistic_loss, (0.0, *[1.0] * len(FEATURES)))
-SQUARED_HINGE = Objective(_squared_hinge_loss, (1.0,) * len(TERMS))
-
-_INPUTS = ("1", *SCALED_FEATURES)
-_MOMENT_SUMS = ", ".join(
-    [
-        "sum(_loss)",
-        *[f"sum(_slope * {x})" for x in _INPUTS],
-        *[f"sum(_bend * {x} * {y})" for x, y in combinations_with_replacement(_INPUTS, 2)],
-    ]
-)
+LOGISTIC = Objective(_logistic_loss, intercept_penalty=0.0)
+SQUARED_HINGE = Objective(_squared_hinge_loss, intercept_penalty=1.0)
 
 
 def sum_moments(
-    examples: DataFrame, objective: Objective, coefficients: Column, keys: Sequence[str] = ()
+    examples: DataFrame, inputs: Sequence[str], objective: Objective, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group, the ``moments`` of scaled examples at the given coefficients."""
+    """Per group, the ``moments`` of examples at the coefficients in their column ``trial``."""
     sign = 2 * F.col("target_rain") - 1
     loss, slope, bend = objective.loss(F.col("_margin"))
+    terms = ["1", *inputs]
+    sums = [
+        "sum(_loss)",
+        *[f"sum(_slope * {x})" for x in terms],
+        *[f"sum(_bend * {x} * {y})" for x, y in combinations_with_replacement(terms, 2)],
+    ]
     return (
-        examples.withColumn("_margin", sign * linear_margin(coefficients))
+        examples.withColumn("_margin", sign * linear_margin(F.col("trial"), inputs))
         .withColumns({"_loss": loss, "_slope": sign * slope, "_bend": bend})
         .groupBy(*keys)
-        .agg(F.expr(f"array({_MOMENT_SUMS})").alias("moments"))
+        .agg(F.expr(f"array({', '.join(sums)})").alias("moments"))
     )
 
 
-def fit_linear(training: DataFrame, objective: Objective) -> Search:
-    """Minimise an objective over all scaled training examples."""
+def fit_linear(examples: Examples, objective: Objective) -> Search:
+    """Minimise an objective over all training examples."""
+    inputs = examples.inputs.names
 
     def moments_at(coefficients: Sequence[float]) -> Sequence[float]:
-        return sum_moments(training, objective, F.lit(coefficients)).first().moments
+        tried = examples.training.withColumn("trial", F.lit(coefficients))
+        return sum_moments(tried, inputs, objective).first().moments
 
-    return minimise(moments_at, objective.penalties)
+    return minimise(moments_at, objective.penalties(len(inputs)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, Self, get_args
 
 import numpy as np
 import pandas as pd
@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mizzle.functions.forecasts import logistic, predicted_class
+from mizzle.learning.inputs import ModelInputs
 from mizzle.operators import metrics
-from mizzle.operators.scaling import Scaling
-from mizzle.schema import SCALED_FEATURES
 from mizzle.sources.folders import Folder
 from mizzle.sources.stores import VersionedTable
 
@@ -28,14 +27,14 @@ _TREE_MODELS = {
 }
 
 
-def with_feature_vector(scaled: DataFrame) -> DataFrame:
-    """Add the scaled features as the vector ``features`` that MLlib expects."""
-    return scaled.withColumn("features", array_to_vector(F.array(*SCALED_FEATURES)))
+def with_feature_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Add the input columns as the vector ``features`` that MLlib expects."""
+    return rows.withColumn("features", array_to_vector(F.array(*inputs)))
 
 
-def linear_margin(coefficients: Column) -> Column:
-    """The decision value under an array of the intercept and one weight per scaled feature."""
-    terms = [coefficients[index] * F.col(name) for index, name in enumerate(SCALED_FEATURES, 1)]
+def linear_margin(coefficients: Column, inputs: Sequence[str]) -> Column:
+    """The decision value under an array of the intercept and one weight per input column."""
+    terms = [coefficients[index] * F.col(name) for index, name in enumerate(inputs, 1)]
     return sum(terms, coefficients[0])
 
 
@@ -46,24 +45,24 @@ class _PlainNumbers:
         return asdict(self)
 
     @classmethod
-    def load(cls, _folder: Folder, fields: dict[str, Any]):
+    def load(cls, _folder: Folder, fields: dict[str, Any]) -> Self:
         return cls(**fields)
 
 
 @dataclass(frozen=True)
 class LinearClassifier(_PlainNumbers):
-    """An intercept followed by one weight per feature."""
+    """An intercept followed by one weight per input."""
 
     coefficients: Sequence[float]
     gives_probability: bool
 
-    def predict(self, scaled: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
         """Add ``margin``, ``predicted`` and, if the margin is a log-odds value, ``probability``."""
-        margin = linear_margin(F.lit(list(self.coefficients)))
+        margin = linear_margin(F.lit(list(self.coefficients)), inputs)
         outputs = {"margin": margin, "predicted": (margin > 0).cast("int")}
         if self.gives_probability:
             outputs["probability"] = logistic(margin)
-        return scaled.withColumns(outputs)
+        return rows.withColumns(outputs)
 
 
 @dataclass(frozen=True)
@@ -75,9 +74,10 @@ class KernelClassifier(_PlainNumbers):
     intercept: float
     gamma: float
 
-    def predict(self, scaled: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
         """Add ``margin`` and ``predicted``."""
-        bells, intercept, gamma = list(zip(self.landmarks, self.weights)), self.intercept, self.gamma
+        bells = list(zip(self.landmarks, self.weights))
+        intercept, gamma = self.intercept, self.gamma
 
         # No matrix product is used, so a row's result does not depend on its place in the batch.
         @F.pandas_udf("double")
@@ -89,7 +89,7 @@ class KernelClassifier(_PlainNumbers):
                 result += weight * np.exp(-gamma * squared_distance)
             return pd.Series(result)
 
-        scored = scaled.withColumn("margin", margin(F.struct(*SCALED_FEATURES)))
+        scored = rows.withColumn("margin", margin(F.struct(*inputs)))
         return scored.withColumn("predicted", (F.col("margin") > 0).cast("int"))
 
 
@@ -99,9 +99,9 @@ class TreeClassifier:
 
     trees: DecisionTreeClassificationModel | RandomForestClassificationModel
 
-    def predict(self, scaled: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
         """Add ``probability`` and ``predicted``, and ``leaf_no`` for a single tree."""
-        scored = self.trees.transform(with_feature_vector(scaled))
+        scored = self.trees.transform(with_feature_vector(rows, inputs))
         scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
         predicted = scored.withColumn("predicted", predicted_class(F.col("probability")))
         return predicted.drop("features", "rawPrediction", "prediction")
@@ -116,19 +116,20 @@ class TreeClassifier:
 
 
 Classifier = LinearClassifier | KernelClassifier | TreeClassifier
-_CLASSIFIERS = {kind.__name__: kind for kind in Classifier.__args__}
+_CLASSIFIERS = {kind.__name__: kind for kind in get_args(Classifier)}
 
 
 @dataclass(frozen=True)
 class RainModel:
-    """A classifier together with the scaling it was fitted under."""
+    """A classifier together with the encoding and scaling of its inputs."""
 
-    scaling: Scaling
+    inputs: ModelInputs
     classifier: Classifier
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        """Add the classifier's outputs to rows that have all six unscaled features."""
-        return self.classifier.predict(self.scaling.apply(examples)).drop(*SCALED_FEATURES)
+        """Add the classifier's outputs to rows that have the model's predictors, unscaled."""
+        names = self.inputs.names
+        return self.classifier.predict(self.inputs.apply(examples), names).drop(*names)
 
     def scores(self, examples: DataFrame) -> dict[str, dict[str, Any]]:
         """The confusion counts and the four scores on each split that has examples."""
@@ -137,9 +138,9 @@ class RainModel:
         return {row.split_name: row.asDict() for row in scored}
 
     def save(self, folder: Folder) -> None:
-        """Store scaling and classifier in a new folder."""
+        """Store the fitted inputs and the classifier in a new folder."""
         description = {
-            "scaling": asdict(self.scaling),
+            "inputs": asdict(self.inputs),
             "kind": type(self.classifier).__name__,
             "classifier": self.classifier.save(folder),
         }
@@ -157,4 +158,4 @@ class RainModel:
         """The model stored in a folder."""
         description = folder.read_json(_DESCRIPTION_FILE)
         classifier = _CLASSIFIERS[description["kind"]].load(folder, description["classifier"])
-        return cls(Scaling(**description["scaling"]), classifier)
+        return cls(ModelInputs.from_dict(description["inputs"]), classifier)

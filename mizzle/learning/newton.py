@@ -34,7 +34,7 @@ class Search(NamedTuple):
         return cls([0.0] * size, [0.0] * size)
 
     def advance(self, moments: Sequence[float], penalties: Sequence[float]) -> "Search":
-        """Go on from the moments at ``trial``: a full step if it was no worse, else half way back."""
+        """From the moments at ``trial``: a full step on if it was no worse, else half back."""
         here, ridge, size = np.array(self.trial), np.array(penalties), len(penalties)
         objective = float(moments[0] + 0.5 * ridge @ here**2)
         if objective > self.objective:
@@ -63,7 +63,7 @@ def minimise(
 
 
 def logistic_moments(inputs: np.ndarray, signs: np.ndarray, at: Sequence[float]) -> np.ndarray:
-    """The moments of the logistic loss for examples in memory; the first input is the constant 1."""
+    """The logistic moments of examples in memory, whose first input is the constant 1."""
     margins = signs * (inputs @ at)
     miss = np.exp(-np.logaddexp(0, margins))
     hessian = (inputs.T * (miss * (1 - miss))) @ inputs

@@ -13,6 +13,9 @@ from mizzle.sources.folders import Folder
 from mizzle.sources.stores import AppendOnlyTable
 from mizzle.sources.tables import TABLE_SCHEMAS, literal_rows, no_rows
 
+# The name that the model for all stations is registered under, whatever its kind.
+REGISTERED_NAME = "random_forest"
+
 _EVENTS = TABLE_SCHEMAS["registry_events"]
 
 
@@ -33,6 +36,10 @@ class ModelRegistry:
         """The whole log."""
         return self._log.read()
 
+    def n_changes(self) -> int:
+        """How often the log has been appended to; cheap enough to poll."""
+        return self._log.parts()[-1]
+
     def register_runs(self, runs: DataFrame) -> DataFrame:
         """Make versions of runs, given by ``model_name``, ``run_id`` and ``started_at``.
 
@@ -41,7 +48,7 @@ class ModelRegistry:
         new = versions.next_versions(self.events(), runs)
         in_turn = number_rows(new, versions.VERSION, "event_id")
         self._append(in_turn.withColumn("event_kind", F.lit("register")))
-        return self._log.read(start=self._log.parts()[-1])
+        return self._log.read(start=self.n_changes())
 
     def register(self, name: str, run_id: int) -> int:
         """The version of a model that stands for a run; the next one if there is none yet."""

@@ -20,6 +20,7 @@ from mizzle.sources.folders import materialize
 
 ROWS_PER_TASK = 200_000
 
+_PENALTIES = LOGISTIC.penalties(len(SCALED_FEATURES))
 _SEARCH_SCHEMA = (
     "station string, trial array<double>, best array<double>, objective double, done boolean"
 )
@@ -40,12 +41,10 @@ def _examples_of(training: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _fit_in_tasks(training: DataFrame) -> DataFrame:
-    penalties = LOGISTIC.penalties
-
     def fit(examples: pd.DataFrame) -> pd.DataFrame:
         inputs = np.column_stack([np.ones(len(examples)), examples[list(SCALED_FEATURES)]])
         signs = 2.0 * examples["target_rain"].to_numpy() - 1
-        search = minimise(lambda at: logistic_moments(inputs, signs, at), penalties)
+        search = minimise(lambda at: logistic_moments(inputs, signs, at), _PENALTIES)
         return pd.DataFrame({"station": examples["station"][:1], "coefficients": [search.best]})
 
     stations = training.select("station", *SCALED_FEATURES, "target_rain").groupBy("station")
@@ -53,12 +52,10 @@ def _fit_in_tasks(training: DataFrame) -> DataFrame:
 
 
 def _fit_together(training: DataFrame, stations: DataFrame) -> DataFrame:
-    penalties = LOGISTIC.penalties
-
     def advance(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             steps = [
-                Search(row.trial, row.best, row.objective).advance(row.moments, penalties)
+                Search(row.trial, row.best, row.objective).advance(row.moments, _PENALTIES)
                 for row in batch.itertuples()
             ]
             yield pd.DataFrame(steps, columns=Search._fields).assign(station=batch["station"])
@@ -72,7 +69,7 @@ def _fit_together(training: DataFrame, stations: DataFrame) -> DataFrame:
         if going_on.isEmpty():
             return searches.select("station", F.col("best").alias("coefficients"))
         examples = _examples_of(training, going_on.select("station", "trial"))
-        moments = sum_moments(examples, LOGISTIC, F.col("trial"), ["station"])
+        moments = sum_moments(examples, SCALED_FEATURES, LOGISTIC, ["station"])
         advanced = going_on.join(moments, "station").mapInPandas(advance, _SEARCH_SCHEMA)
         searches = materialize(advanced.unionByName(searches.where("done")))
     raise ArithmeticError(f"the station models did not converge in {MAX_STEPS} steps")

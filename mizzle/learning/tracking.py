@@ -16,7 +16,6 @@ from mizzle.learning.examples import Examples
 from mizzle.learning.models import RainModel
 from mizzle.learning.registry import ModelRegistry
 from mizzle.operators.versions import PRODUCTION
-from mizzle.schema import FEATURES
 from mizzle.session import in_parallel
 from mizzle.sources.folders import Folder
 from mizzle.sources.stores import AppendOnlyTable
@@ -54,7 +53,7 @@ class RunLog:
         Run ids follow from the flow's name and rise with the trials. So a flow that is started
         again under its name fits only the runs that it had not stored, and logs none twice.
         """
-        inputs = examples.sample(EXAMPLE_ROWS).select(*FEATURES)
+        inputs = examples.sample(EXAMPLE_ROWS).select(*examples.predictors.columns)
         signature = {
             "schema": inputs.schema.jsonValue(),
             "examples": [row.asDict() for row in inputs.collect()],
@@ -92,7 +91,11 @@ class RunLog:
         return RainModel.load(self.artifacts(run_id))
 
     def load_registered(
-        self, registry: ModelRegistry, name: str, stage: str = PRODUCTION, version: int | None = None
+        self,
+        registry: ModelRegistry,
+        name: str,
+        stage: str = PRODUCTION,
+        version: int | None = None,
     ) -> RainModel:
         """The model of a name: by its version if given, else the newest in the stage."""
         _, run_id = registry.find(name, stage, version)

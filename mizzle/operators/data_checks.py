@@ -6,12 +6,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mizzle.functions.labels import rain_code
 from mizzle.functions.scores import outcome
 from mizzle.functions.text import base_form, has_only_symbols, is_null_word, looks_numeric
 from mizzle.operators.joins import join_in_lanes
 from mizzle.operators.ordered import Ordered, earliest, hour_block, serial_block, total
 from mizzle.operators.statistics import correlations, fences, histogram, per_column
-from mizzle.schema import FEATURES, SERIES_VALUES
+from mizzle.schema import DRY_LABELS, FEATURES, RAIN_LABEL, SERIES_VALUES
 from mizzle.sources.folders import materialize
 
 # The most that each integrity check may measure and still pass.
@@ -81,6 +82,29 @@ def _label_measures(hourly: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_rows(hourly: DataFrame) -> DataFrame:
+    """The groups of a station's hours that agree in all values; its empty hours are one group."""
+    groups = hourly.groupBy("station", *SERIES_VALUES).agg(
+        F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    return groups.where(F.col("n_rows") > 1)
+
+
+def unusable_labels(observations: DataFrame) -> DataFrame:
+    """Per station, the labels without a rain code, each with its ``flaw`` and number of rows."""
+    label = F.col("weather_conditions")
+    known_forms = [known.replace("_", "") for known in (RAIN_LABEL, *DRY_LABELS)]
+    flaw = (
+        F.when(is_null_word(label), "null_word")
+        .when(has_only_symbols(label), "symbols")
+        .when(looks_numeric(label), "number")
+        .when(base_form(label).isin(*known_forms), "misspelt")
+        .otherwise("unknown")
+    )
+    unusable = observations.where((label != "") & rain_code(label).isNull())
+    return unusable.groupBy("station", label).agg(flaw.alias("flaw"), F.count("*").alias("n_rows"))
+
+
 def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
     """The spellings in a text column that share their base form with another spelling."""
     by_station = rows.groupBy(F.col(column).alias("spelling"), "station").count()
@@ -153,8 +177,8 @@ def cells_beyond_fences(hourly: DataFrame) -> DataFrame:
     cells = hourly.unpivot(["station", "ts"], list(FEATURES), "feature", "value").dropna()
     limits = fences(histogram(cells, keys), keys)
     # A station's six pairs of fences travel as one row, so that rows are joined and not cells.
-    entry = F.struct("feature", F.struct("lower_fence", "upper_fence"))
-    by_station = limits.groupBy("station").agg(F.map_from_entries(F.collect_list(entry)).alias("of"))
+    entries = F.collect_list(F.struct("feature", F.struct("lower_fence", "upper_fence")))
+    by_station = limits.groupBy("station").agg(F.map_from_entries(entries).alias("of"))
     fenced = join_in_lanes(hourly, by_station, ["station"], hour_block())
     checked = [
         F.struct(

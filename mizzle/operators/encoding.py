@@ -26,22 +26,17 @@ class OneHot:
             raise ValueError(f"more than {MAX_CATEGORIES} categories in {', '.join(columns)}")
         return cls({name: [row.value for row in found if row.column == name] for name in columns})
 
-    def indicators(self, column: str) -> dict[str, Column]:
-        """A 0/1 column per category, by feature name. An unseen value is 0 in all of them."""
-        return {
-            f"{column}_{'null' if value is None else value}": (
-                F.col(column).eqNullSafe(value).cast("int")
-            )
-            for value in self.categories[column]
-        }
+    def indicators(self, column: str) -> list[Column]:
+        """A 0/1 value per category. An unseen value is 0 in all of them."""
+        return [F.col(column).eqNullSafe(value).cast("int") for value in self.categories[column]]
 
     def vector(self, column: str) -> Column:
         """The indicators of a column as one array."""
-        return F.array(*self.indicators(column).values()).cast("array<int>")
+        return F.array(*self.indicators(column)).cast("array<int>")
 
     def describe(self) -> dict[str, dict[str, int | None]]:
-        """Per column, the category behind each feature name."""
+        """Per column, the name of each indicator and the category behind it."""
         return {
-            column: dict(zip(self.indicators(column), values))
+            column: {f"{column}_{'null' if value is None else value}": value for value in values}
             for column, values in self.categories.items()
         }

@@ -93,6 +93,27 @@ def roc_auc(outputs: DataFrame) -> DataFrame:
     )
 
 
+def roc_curve(outputs: DataFrame) -> DataFrame:
+    """Per run and split, the error rates of predicting rain from each occurring probability up."""
+    rain, dry = F.col("rain"), F.col("dry")
+    folds = {
+        "rain_below": sum_before(rain),
+        "dry_below": sum_before(dry),
+        "n_rain": total(rain),
+        "n_dry": total(dry),
+    }
+    points = ranked_probabilities(outputs).scan(folds).where(rain + dry > 0)
+    tp, fp = F.col("n_rain") - F.col("rain_below"), F.col("n_dry") - F.col("dry_below")
+    return points.select(
+        *_RUN_AND_SPLIT,
+        F.col("probability").alias("threshold"),
+        tp.alias("tp"),
+        fp.alias("fp"),
+        F.try_divide(tp, "n_rain").alias("true_positive_rate"),
+        F.try_divide(fp, "n_dry").alias("false_positive_rate"),
+    )
+
+
 def prediction_drift(outputs: DataFrame) -> DataFrame:
     """Per run: the exact Kolmogorov-Smirnov distance between its training and its test scores.
 

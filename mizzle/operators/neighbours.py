@@ -4,7 +4,7 @@ A station's points are halved at medians until every *cell* is small. Each point
 own cell. That gives it a radius within which its true neighbours lie, and it then visits just those
 other cells that the radius reaches. No task ever holds more than two cells.
 
-Points are rows of ``station``, a ``point_id`` that is unique in the station, and an array ``point``.
+Points are rows of ``station``, a ``point_id`` unique in the station, and an array ``point``.
 """
 
 import math
@@ -23,6 +23,7 @@ CELL_POINTS = 2048
 # Equal coordinates are told apart by a shift of at most this much, so that they too can be halved.
 _JITTER = 1e-6
 _CELL = ["station", "cell"]
+_FOUND = "station string, point_id long, neighbours array<struct<distance double, point_id long>>"
 
 
 def nearest_neighbours(
@@ -57,9 +58,7 @@ def isolation(neighbourhoods: DataFrame) -> DataFrame:
     distance_sum = F.aggregate("neighbours.distance", F.lit(0.0), lambda a, b: a + b)
     mean_distance = F.try_divide(distance_sum, F.size("neighbours"))
     measured = materialize(neighbourhoods.withColumn("mean_distance", mean_distance))
-    links = measured.select(
-        "station", "point_id", "mean_distance", F.explode_outer("neighbours.point_id").alias("other")
-    )
+    links = measured.withColumn("other", F.explode_outer("neighbours.point_id"))
     others = measured.select(
         "station", F.col("point_id").alias("other"), F.col("mean_distance").alias("other_distance")
     )
@@ -144,6 +143,5 @@ def _search(meetings: DataFrame, k: int) -> DataFrame:
                 }
             )
 
-    schema = "station string, point_id long, neighbours array<struct<distance double, point_id long>>"
-    found = meetings.select("station", "seekers", "residents").mapInArrow(search, schema)
+    found = meetings.select("station", "seekers", "residents").mapInArrow(search, _FOUND)
     return found.withColumn("neighbours", F.sort_array("neighbours"))

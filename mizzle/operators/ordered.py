@@ -8,6 +8,7 @@ consecutive blocks instead, and a running value is found in two levels:
    every block what lies before and after it.
 
 The rows are shuffled once, by group and block. Only the summaries of a group meet in one task.
+Each level reads the rows, so rows that are costly to compute should be materialized first.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,7 +21,7 @@ from mizzle.functions.times import HOUR, period_number
 from mizzle.sources.folders import materialize
 
 BLOCK = "_block"
-BLOCK_HOURS = 4096
+BLOCK_HOURS = 2048
 BLOCK_SECONDS = 2**19
 BLOCK_SERIAL_BITS = 16
 

@@ -11,7 +11,9 @@ from mizzle.operators.statistics import per_column
 from mizzle.schema import FEATURES, SCALED_FEATURES
 
 
-def fit_scaling(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def fit_scaling(
+    rows: DataFrame, keys: Sequence[str] = (), features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Per group and feature: ``n_values``, ``mean_value`` and ``scale_value``.
 
     The scale is the population standard deviation, or 1 for a constant feature.
@@ -26,7 +28,7 @@ def fit_scaling(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             "scale_value": F.when(is_constant | (deviation == 0), 1.0).otherwise(deviation),
         }
 
-    return per_column(rows, keys, FEATURES, summary, "feature")
+    return per_column(rows, keys, features, summary, "feature")
 
 
 def scale_per_station(rows: DataFrame, fitted: DataFrame, lane: Column) -> DataFrame:
@@ -50,24 +52,14 @@ class Scaling:
     scales: Mapping[str, float | None]
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "Scaling":
+    def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> "Scaling":
         """The scaling of the given rows, usually a training split."""
-        return cls.from_table(fit_scaling(rows))
-
-    @classmethod
-    def from_table(cls, fitted: DataFrame) -> "Scaling":
-        """The scaling in the six rows that ``fit_scaling`` gives without keys."""
-        features = fitted.collect()
+        fitted = fit_scaling(rows, features=features).collect()
         return cls(
-            {row.feature: row.mean_value for row in features},
-            {row.feature: row.scale_value for row in features},
+            {row.feature: row.mean_value for row in fitted},
+            {row.feature: row.scale_value for row in fitted},
         )
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the ``z_`` columns."""
-        return rows.withColumns(
-            {
-                z_name: (F.col(name) - F.lit(self.means[name])) / F.lit(self.scales[name])
-                for name, z_name in zip(FEATURES, SCALED_FEATURES)
-            }
-        )
+    def scaled(self, feature: str) -> Column:
+        """A feature less its mean, over its scale."""
+        return (F.col(feature) - F.lit(self.means[feature])) / F.lit(self.scales[feature])

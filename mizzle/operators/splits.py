@@ -10,6 +10,7 @@ from mizzle.functions.labels import label_state, state_code
 from mizzle.operators.filling import carry_forward
 from mizzle.operators.grid import OVERLAP_BLOCK, STATION, overlapping_blocks
 from mizzle.schema import HORIZON_HOURS, TRAIN_SHARE, VAL_SHARE
+from mizzle.sources.folders import materialize
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ def label_and_split(
     forward. The values of the series themselves stay unfilled.
     """
     horizon = rule.horizon_hours
-    blocks = overlapping_blocks(series, keys, horizon)
+    blocks = overlapping_blocks(materialize(series), keys, horizon)
     coded = blocks.with_columns({"_state": label_state(F.col("weather"))})
     in_block = Window.partitionBy(*keys, OVERLAP_BLOCK).orderBy("ts")
 

@@ -30,7 +30,7 @@ def require_stage(stage: str) -> None:
 
 
 def registered_versions(events: DataFrame) -> DataFrame:
-    """Every version with the ``run_id`` and the time, ``registered_at``, of its first registration."""
+    """Every version with the ``run_id`` and ``registered_at`` of its first registration."""
     details = F.struct("run_id", F.col("happened_at").alias("registered_at"))
     first = F.min_by(details, F.struct(*EVENT_ORDER)).alias("first")
     return events.where(_is("register")).groupBy(*VERSION).agg(first).select(*VERSION, "first.*")
@@ -112,8 +112,8 @@ def annotations(events: DataFrame) -> DataFrame:
 def next_versions(events: DataFrame, runs: DataFrame) -> DataFrame:
     """Version numbers for those of the runs that no version stands for yet.
 
-    The runs have ``model_name``, ``run_id`` and ``started_at``. Each model counts on from its highest
-    registered version, in the order in which the runs started.
+    The runs have ``model_name``, ``run_id`` and ``started_at``. Each model counts on from its
+    highest registered version, in the order in which the runs started.
     """
     registrations = events.where(_is("register"))
     new = runs.join(registrations.select("run_id").distinct(), "run_id", "left_anti")

@@ -12,7 +12,13 @@ from mizzle.operators.bucket_rules import data_rows, is_dataset_in
 from mizzle.operators.columns import stack_tables
 from mizzle.operators.readings import keep_last, readable_rows, unreadable_rows
 from mizzle.schema import READING_VALUES
-from mizzle.sources.buckets import FILE_ADDRESS, BucketStore, with_address, write_bucket_tree
+from mizzle.sources.buckets import (
+    FILE_ADDRESS,
+    BucketSource,
+    BucketStore,
+    with_address,
+    write_bucket_tree,
+)
 from mizzle.sources.folders import Folder, materialize, output_folder
 from mizzle.sources.station_files import (
     RECORD_COLUMNS,
@@ -29,16 +35,12 @@ log = logging.getLogger(__name__)
 _SLOT = ["ts", "station"]
 
 
-def dataset_files(spark: SparkSession, data_dir: str, *buckets: str) -> DataFrame:
-    """The CSV files of some buckets, with their address and text."""
-    files = read_table(spark, data_dir, "bucket_files").where(is_dataset_in(*buckets))
-    return files.select("file_id", *FILE_ADDRESS, "file_text")
-
-
-def bucket_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_inventory(
+    spark: SparkSession, data_dir: str, *, source: BucketSource = BucketSource()
+) -> DataFrame:
     """List every stored file with its suffix, size, the date in its name and its data rows."""
     name, text = F.col("file_name"), F.col("file_text")
-    return read_table(spark, data_dir, "bucket_files").select(
+    return source.files(spark, data_dir).select(
         "file_id",
         *FILE_ADDRESS,
         file_suffix(name).alias("suffix"),
@@ -48,25 +50,31 @@ def bucket_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_dated_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_dated_name(
+    spark: SparkSession, data_dir: str, *, source: BucketSource = BucketSource()
+) -> DataFrame:
     """Find the newest date among each station's new files, and the name they are promoted to."""
-    return bucket_rules.new_file_summary(read_table(spark, data_dir, "bucket_files"))
+    return bucket_rules.new_file_summary(source.files(spark, data_dir))
 
 
 def extract_bucket_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, from_folder: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    source: BucketSource = BucketSource(),
 ) -> DataFrame:
     """Read all CSV files of the ``dev`` and ``prod`` buckets into one raw table.
 
-    With ``from_folder``, ``data_dir`` is a tree ``<station>/<bucket>/<file>`` of real files instead
-    of the input tables. Writes ``rows`` and the report ``rows_per_file``.
+    Columns are matched by header name, whatever their order in a file. Real files are read in
+    pieces, so they may be of any size. Writes ``rows`` and the report ``rows_per_file``.
     """
-    if from_folder:
+    if source.from_folder and not source.chunks_dir:
         root, wanted = Folder(spark, data_dir), is_dataset_in("dev", "prod")
         files = with_address(folder_files(root)).where(wanted)
         records = with_address(folder_records(root)).where(wanted)
     else:
-        files = dataset_files(spark, data_dir, "dev", "prod")
+        files = source.datasets(spark, data_dir, "dev", "prod")
         records = text_records(files)
 
     output = output_folder(spark, output_dir)
@@ -79,7 +87,11 @@ def extract_bucket_rows(
 
 
 def promote_and_compact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    source: BucketSource = BucketSource(),
 ) -> DataFrame:
     """Move new files from ``prod`` into ``dev`` and merge each station's history into one dataset.
 
@@ -88,7 +100,7 @@ def promote_and_compact(
     """
     output = output_folder(spark, output_dir)
     buckets = BucketStore(output / "buckets")
-    buckets.receive(read_table(spark, data_dir, "bucket_files"))
+    buckets.receive(source.files(spark, data_dir))
     due = due_stations(buckets, output)
     if not due.isEmpty():
         compact(buckets, due)
@@ -134,7 +146,13 @@ def compact(buckets: BucketStore, due: DataFrame) -> None:
         revision.write_catalog(stack_tables(kept, histories))
 
 
-def reset_buckets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reset_buckets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    source: BucketSource = BucketSource(),
+) -> DataFrame:
     """Reset every station's store: clear old datasets and hand out the initial files.
 
     Works on the copy of the buckets in ``buckets``, and lays the outcome out as real files in
@@ -142,7 +160,7 @@ def reset_buckets(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     output = output_folder(spark, output_dir)
     buckets = BucketStore(output / "buckets")
-    buckets.receive(read_table(spark, data_dir, "bucket_files"))
+    buckets.receive(source.files(spark, data_dir))
     with buckets.revising() as revision:
         revision.write_catalog(bucket_rules.after_reset(buckets.catalog()))
 
@@ -154,7 +172,11 @@ def reset_buckets(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def upsert_files_into_archive(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    source: BucketSource = BucketSource(),
 ) -> DataFrame:
     """Merge the buckets' readings into the deduplicated archive; newer data replaces older.
 
@@ -169,7 +191,7 @@ def upsert_files_into_archive(
         initial = keep_last(raw, _SLOT, "s_no", READING_VALUES)
         archive.merge(initial.withColumn("merge_no", F.lit(0)), 0)
 
-    records = materialize(typed(text_records(dataset_files(spark, data_dir, "dev", "prod"))))
+    records = materialize(typed(text_records(source.datasets(spark, data_dir, "dev", "prod"))))
     store(unreadable_rows(records), output / "quarantine")
     file_order = F.struct("bucket_name", "file_name", "row_no", "file_id")
     incoming = keep_last(readable_rows(records), _SLOT, file_order, READING_VALUES)

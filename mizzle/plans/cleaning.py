@@ -20,7 +20,7 @@ def impute_hourly_series(spark: SparkSession, data_dir: str, *, head_rows: int =
     No value comes from the future, so the series is fit for scoring. The exception is the first
     ``head_rows`` rows of a station, whose missing features take the next value there is.
     """
-    hourly = hourly_series(read_table(spark, data_dir, "observations"))
+    hourly = materialize(hourly_series(read_table(spark, data_dir, "observations")))
     if head_rows > 1:
         hourly = materialize(fill_first_rows(Ordered.by_hour(hourly, STATION), FEATURES, head_rows))
     return impute(Ordered.by_hour(hourly, STATION)).select("station", "ts", *FEATURES, "is_rain")

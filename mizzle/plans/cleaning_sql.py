@@ -28,7 +28,8 @@ _LINEAR = "coalesce(@, @_a.v + (@_b.v - @_a.v) * (epoch(ts) - @_a.t) / (@_b.t -
 
 CLEAN_BY_INTERPOLATION = f"""
 WITH holed AS (
-    SELECT * REPLACE ({each(_BLANKED, ["humidity", "pressure"])}), 1 - {rain_code("weather")} AS code
+    SELECT * REPLACE ({each(_BLANKED, ["humidity", "pressure"])}),
+           1 - {rain_code("weather")} AS code
     FROM ({INGEST_HOURLY}) LEFT JOIN ({_FLAGS}) USING (station, ts)),
 sided AS (
     SELECT *, {each(_SIDES, [*FEATURES, "code"])} FROM holed
@@ -39,12 +40,14 @@ mended AS (
            CASE WHEN epoch(ts) - code_a.t <= code_b.t - epoch(ts) THEN code_a.v
                 WHEN code_a IS NOT NULL THEN code_b.v END AS weather_code
     FROM sided)
-SELECT *, lag(weather_code, 4) OVER (PARTITION BY station ORDER BY ts) AS earlier_code FROM mended"""
+SELECT *, lag(weather_code, 4) OVER (PARTITION BY station ORDER BY ts) AS earlier_code
+FROM mended"""
 
 FLAGGED_OUTLIER_ROWS = f"""
 SELECT station, ts, {each(_BLANKED, FEATURES)}, weather,
        array_to_string(flagged, ',') AS flagged_features,
-       {each("(list_contains(flagged, '@') AND h.@ IS NOT NULL)::INT", FEATURES, " + ")} AS n_blanked
+       {each("(list_contains(flagged, '@') AND h.@ IS NOT NULL)::INT", FEATURES, " + ")}
+           AS n_blanked
 FROM ({INGEST_HOURLY}) h JOIN ({_FLAGS}) USING (station, ts)"""
 
 INCOMPLETE_ROWS = f"""

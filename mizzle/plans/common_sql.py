@@ -27,7 +27,8 @@ def instant(text: str) -> str:
 
 def rain_code(label: str) -> str:
     """1 for rain, 0 for a dry label, else null."""
-    return f"CASE WHEN {label} = 'rain' THEN 1 WHEN {label} IN ('snow', 'clear', 'no_rain') THEN 0 END"
+    return f"""CASE WHEN {label} = 'rain' THEN 1
+        WHEN {label} IN ('snow', 'clear', 'no_rain') THEN 0 END"""
 
 
 def long_form(table: str, kept: str, names: Iterable[str], label: str = "feature") -> str:
@@ -71,7 +72,7 @@ grid AS (
 SELECT * FROM grid LEFT JOIN latest USING ({keys}, ts)"""
 
 
-NO_NAN = "nullif(@, 'NaN'::DOUBLE) AS @"
+NO_NAN = "CASE WHEN NOT isnan(@) THEN @ END AS @"
 FEATURE_LIST = ", ".join(FEATURES)
 READING_LIST = ", ".join([*MEASURES, "weather_conditions"])
 AS_SERIES_VALUES = ", ".join(f"{source} AS {name}" for name, source in SERIES_SOURCES.items())

@@ -11,8 +11,8 @@ from mizzle.operators.grid import STATION, hourly_series
 from mizzle.operators.neighbours import isolation, nearest_neighbours
 from mizzle.operators.ordered import hour_block
 from mizzle.operators.scaling import fit_scaling, scale_per_station
-from mizzle.plans.buckets import dataset_files
 from mizzle.schema import FEATURES, SCALED_FEATURES, SOURCE_FIELDS
+from mizzle.sources.buckets import BucketSource
 from mizzle.sources.folders import Folder, materialize, output_folder
 from mizzle.sources.station_files import text_records
 from mizzle.sources.stores import store
@@ -26,8 +26,8 @@ def data_integrity_report(
 ) -> DataFrame:
     """Run the integrity checks on each station's hourly series and give a verdict.
 
-    They look for constant columns, repeated rows, several spellings of null or of a label, labels of
-    symbols only, and features that say the same. Writes ``integrity``; a failure only warns.
+    They look for constant columns, repeated rows, several spellings of null or of a label, labels
+    of symbols only, and features that say the same. Writes ``integrity``; a failure only warns.
     """
     hourly = hourly_series(read_table(spark, data_dir, "observations"))
     return report_integrity(hourly, output_folder(spark, output_dir))
@@ -48,9 +48,24 @@ def check_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_checks.spelling_variants(observations, "weather_conditions")
 
 
-def check_mixed_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unusable_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each station's weather labels that say nothing about rain, and what is wrong with them.
+
+    Such a label leaves its hour without a target, and the holes after it too.
+    """
+    return data_checks.unusable_labels(read_table(spark, data_dir, "observations"))
+
+
+def check_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values that a station's hourly series repeats exactly, as a stuck logger does."""
+    return data_checks.duplicate_rows(hourly_series(read_table(spark, data_dir, "observations")))
+
+
+def check_mixed_types(
+    spark: SparkSession, data_dir: str, *, source: BucketSource = BucketSource()
+) -> DataFrame:
     """Find raw CSV columns that mix numbers and text, before typing turns the text into nulls."""
-    records = text_records(dataset_files(spark, data_dir, "dev", "prod"))
+    records = text_records(source.datasets(spark, data_dir, "dev", "prod"))
     fields = records.select("station", "fields.*")
     return data_checks.mixed_types(fields, STATION, list(SOURCE_FIELDS))
 

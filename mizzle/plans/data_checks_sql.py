@@ -9,6 +9,8 @@ from mizzle.schema import FEATURES, SERIES_VALUES, SOURCE_FIELDS
 
 _BASE_FORM = r"nullif(regexp_replace(lower(weather), '[^\p{L}\p{Nd}]', '', 'g'), '')"
 _HAS_NO_LETTER = r"NOT regexp_matches(weather, '[\p{L}\p{Nd}]')"
+_IS_NULL_WORD = "lower(trim(weather, ' ')) IN ('null', 'none', 'nan', 'na', 'n/a')"
+_NUMBER = r"'[+-]?\d+(\.\d+)?([eE][+-]?\d+)?'"
 _FENCES = """quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3,
     q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence"""
 _CORRELATIONS = ", ".join(f"abs({pearson(a, b)})" for a, b in combinations(FEATURES, 2))
@@ -21,8 +23,7 @@ labelled AS (
 measures AS (
     SELECT station, {each("(count(DISTINCT @) = 1)::INT", SERIES_VALUES, " + ")} AS single_value,
            (count(*) - count(DISTINCT ({FEATURE_LIST}, weather))) / count(*) AS duplicates,
-           count(DISTINCT weather) FILTER (
-               WHERE lower(trim(weather, ' ')) IN ('null', 'none', 'nan', 'na', 'n/a'))
+           count(DISTINCT weather) FILTER (WHERE {_IS_NULL_WORD})
                + bool_or(weather IS NULL)::INT AS mixed_nulls,
            count(*) FILTER (WHERE {_HAS_NO_LETTER}) / count(*) AS special_characters,
            count(DISTINCT base_form) FILTER (WHERE n_spellings > 1) AS string_mismatch,
@@ -53,11 +54,24 @@ SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY base_form) AS share,
 FROM spellings WHERE base_form IS NOT NULL
 QUALIFY count(*) OVER (PARTITION BY base_form) > 1"""
 
+CHECK_UNUSABLE_LABELS = f"""
+SELECT station, weather AS weather_conditions,
+       CASE WHEN {_IS_NULL_WORD} THEN 'null_word' WHEN {_HAS_NO_LETTER} THEN 'symbols'
+            WHEN regexp_full_match(weather, {_NUMBER}) THEN 'number'
+            WHEN {_BASE_FORM} IN ('rain', 'snow', 'clear', 'norain') THEN 'misspelt'
+            ELSE 'unknown' END AS flaw,
+       count(*) AS n_rows
+FROM (SELECT station, weather_conditions AS weather FROM observations)
+WHERE weather NOT IN ('', 'rain', 'snow', 'clear', 'no_rain') GROUP BY station, weather"""
+
+CHECK_DUPLICATE_ROWS = f"""
+SELECT station, {FEATURE_LIST}, weather, count(*) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ({INGEST_HOURLY}) GROUP BY ALL HAVING count(*) > 1"""
+
 CHECK_MIXED_TYPES = f"""
 WITH records AS ({TEXT_RECORDS})
 SELECT station, field_name,
-       count(*) FILTER (WHERE regexp_full_match(value, '[+-]?\\d+(\\.\\d+)?([eE][+-]?\\d+)?'))
-           AS n_numbers,
+       count(*) FILTER (WHERE regexp_full_match(value, {_NUMBER})) AS n_numbers,
        count(*) - n_numbers AS n_texts, least(n_numbers, n_texts) / count(*) AS rare_share,
        NOT (rare_share > 0.01 AND rare_share < 0.1) AS passed
 FROM ({long_form("records", "station", SOURCE_FIELDS, "field_name")})

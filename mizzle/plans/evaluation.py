@@ -64,7 +64,7 @@ def persistence_by_horizon(
     """Score the forecast "the weather stays as it is", to show what a model has to beat."""
     if not horizons or min(horizons) < 1:
         raise ValueError("every horizon must be at least one hour")
-    labels = hourly_series(read_table(spark, data_dir, "observations"), ["weather"])
+    labels = materialize(hourly_series(read_table(spark, data_dir, "observations"), ["weather"]))
     coded = impute(Ordered.by_hour(labels, STATION), features=()).select("station", "ts", "is_rain")
     lags = {str(hours): hours for hours in horizons}
     paired = hours_earlier(coded, "is_rain", lags).unpivot(
@@ -91,6 +91,11 @@ def check_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_checks.roc_auc(_outputs(spark, data_dir))
 
 
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the ROC curve of every run and split, to weigh missed rain against false alarms."""
+    return model_checks.roc_curve(_outputs(spark, data_dir))
+
+
 def check_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare predicted probabilities with how often it rained, in ten bins."""
     return model_checks.calibration(_outputs(spark, data_dir))

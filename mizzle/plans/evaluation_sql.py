@@ -89,11 +89,21 @@ WITH ranked AS (
     WINDOW ascending AS (PARTITION BY run_id, split_name ORDER BY probability))
 SELECT run_id, split_name, count(*) FILTER (WHERE actual = 1) AS n_rain,
        count(*) FILTER (WHERE actual = 0) AS n_dry,
-       (sum(actual * twice_mid_rank) - n_rain * (n_rain + 1)) / nullif(2 * n_rain * n_dry, 0) AS auc,
+       (sum(actual * twice_mid_rank) - n_rain * (n_rain + 1))
+           / nullif(2 * n_rain * n_dry, 0) AS auc,
        {_outcome("auc", "auc > 0.7")}
 FROM (SELECT DISTINCT run_id, split_name FROM run_outputs)
 LEFT JOIN ranked USING (run_id, split_name) GROUP BY run_id, split_name"""
 
+ROC_CURVE = f"""
+SELECT DISTINCT run_id, split_name, probability AS threshold,
+       (sum(actual) OVER from_top)::BIGINT AS tp, (sum(1 - actual) OVER from_top)::BIGINT AS fp,
+       tp / nullif(sum(actual) OVER whole, 0) AS true_positive_rate,
+       fp / nullif(sum(1 - actual) OVER whole, 0) AS false_positive_rate
+FROM ({_WITH_PROBABILITY})
+WINDOW whole AS (PARTITION BY run_id, split_name),
+       from_top AS (PARTITION BY run_id, split_name ORDER BY probability DESC)"""
+
 CHECK_CALIBRATION = f"""
 SELECT run_id, split_name, least(floor(10 * probability), 9)::INT AS bin_no, count(*) AS n_rows,
        avg(probability) AS mean_probability, avg(actual) AS rain_rate, max(brier) AS brier_score
@@ -101,6 +111,8 @@ FROM (SELECT *, avg((probability - actual) ^ 2) OVER (PARTITION BY run_id, split
       FROM ({_WITH_PROBABILITY}))
 GROUP BY ALL"""
 
+_SCORES_IN_SPLIT = "count(score) FILTER (WHERE split_name = '@')"
+
 CHECK_PREDICTION_DRIFT = f"""
 WITH scores AS (
     SELECT *, CASE WHEN probability BETWEEN 0 AND 1 AND NOT isnan(probability) THEN probability
@@ -108,8 +120,8 @@ WITH scores AS (
     FROM run_outputs),
 shares AS (
     SELECT run_id,
-           {each("count(score) FILTER (WHERE split_name = '@') OVER so_far AS @", ["train", "test"])},
-           {each("count(score) FILTER (WHERE split_name = '@') OVER run AS n_@", ["train", "test"])}
+           {each(_SCORES_IN_SPLIT + " OVER so_far AS @", ["train", "test"])},
+           {each(_SCORES_IN_SPLIT + " OVER run AS n_@", ["train", "test"])}
     FROM scores WINDOW so_far AS (PARTITION BY run_id ORDER BY score), run AS (PARTITION BY run_id))
 SELECT run_id, n_train, n_test,
        max(abs(train * n_test - test * n_train)) / nullif(n_train * n_test, 0) AS drift,
@@ -130,6 +142,8 @@ FROM ({_RUNS}) LEFT JOIN usual USING (run_id)
 LEFT JOIN ({_USED} AND split_name = 'test') USING (run_id)
 GROUP BY run_id, baseline_class"""
 
+_TALLY = "(count(*) FILTER (WHERE outcome = '@'))::INT AS n_@"
+
 MODEL_VALIDATION_REPORT = f"""
 WITH outcomes AS (
     SELECT run_id, 'check_prediction_drift' AS name, outcome FROM ({CHECK_PREDICTION_DRIFT})
@@ -139,8 +153,7 @@ WITH outcomes AS (
     FROM ({CHECK_ROC_AUC}) GROUP BY run_id
     UNION ALL SELECT run_id, 'check_simple_model', outcome FROM ({CHECK_SIMPLE_MODEL})
     UNION ALL SELECT run_id, 'check_train_test_gap', outcome FROM ({CHECK_TRAIN_TEST_GAP}))
-SELECT run_id,
-       {each("(count(*) FILTER (WHERE outcome = '@'))::INT AS n_@", ["passed", "failed", "not_run"])},
+SELECT run_id, {each(_TALLY, ["passed", "failed", "not_run"])},
        coalesce(string_agg(name, ',' ORDER BY name) FILTER (WHERE outcome = 'failed'), '')
            AS failed_checks,
        CASE WHEN n_passed = 4 THEN 'PASSED' ELSE 'FAILED' END AS verdict

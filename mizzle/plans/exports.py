@@ -7,10 +7,11 @@ from mizzle.functions.times import instant_literal
 from mizzle.operators.columns import unify_nulls
 from mizzle.operators.filling import carry_forward
 from mizzle.operators.grid import STATION, lay_on_grid
-from mizzle.operators.ordered import Ordered, number_rows
+from mizzle.operators.ordered import Ordered, number_rows, sum_before
 from mizzle.operators.readings import readable_rows, unreadable_rows
 from mizzle.operators.statistics import filling_report
 from mizzle.schema import MEASURES, READING_VALUES, SOURCE_FIELDS
+from mizzle.session import side_by_side
 from mizzle.sources.csv_datasets import as_source_fields, write_csv
 from mizzle.sources.folders import Folder, materialize, output_folder
 from mizzle.sources.stores import VersionedTable, store
@@ -69,20 +70,33 @@ def archive_gapless_export(
 
     unfilled = _in_periods(hourly, development_start, production_start)
     n_missing = F.count_if(F.col("s_no").isNull()).alias("n_missing")
-    store(unfilled.groupBy("station", "period_name").agg(n_missing), output / "missing_hours")
-    store(filling_report(unfilled, filled, columns), output / "nulls")
-    _write_periods(filled, output)
+    missing = unfilled.groupBy("station", "period_name").agg(n_missing)
+    side_by_side(
+        spark,
+        lambda: _write_periods(filled, output),
+        lambda: store(missing, output / "missing_hours"),
+        lambda: store(filling_report(unfilled, filled, columns), output / "nulls"),
+    )
     return filled.select("station", "ts", "period_name", *columns)
 
 
 def export_request_json(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_rows: int | None = None,
 ) -> DataFrame:
     """Export every archived reading as the JSON message that its station would have posted.
 
-    Writes ``requests`` with one payload per line, to replay or to search like a log.
+    Writes ``requests`` with one payload per line, to replay or to search like a log. For a short
+    replay, ``first_rows`` keeps only so many of each station's first loaded readings.
     """
     observations = unify_nulls(read_table(spark, data_dir, "observations"), MEASURES)
+    if first_rows is not None:
+        in_turn = Ordered.by_serial(materialize(observations.distinct()), STATION, "s_no")
+        counted = in_turn.scan({"n_before": sum_before(F.lit(1))})
+        observations = counted.where(F.col("n_before") < first_rows)
     requests = observations.fillna("").select("s_no", "station", _payload().alias("payload"))
     with VersionedTable(output_folder(spark, output_dir) / "requests").replacing() as draft:
         requests.select("payload").write.mode("append").text(draft.path)

@@ -1,9 +1,13 @@
 """Jobs that turn the stored training set into model inputs."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mizzle.functions.times import calendar_fields
+from mizzle.learning.examples import fill_predictors
+from mizzle.learning.inputs import ModelInputs, Predictors
 from mizzle.operators.encoding import OneHot
 from mizzle.operators.filling import carry_forward, impute, stored_splits
 from mizzle.operators.grid import STATION
@@ -12,7 +16,7 @@ from mizzle.operators.scaling import Scaling, fit_scaling
 from mizzle.operators.splits import in_split
 from mizzle.schema import FEATURES, SCALED_FEATURES, SEED, SERIES_VALUES
 from mizzle.sources.folders import materialize, output_folder
-from mizzle.sources.stores import VersionedTable, store
+from mizzle.sources.stores import store, store_json
 from mizzle.sources.tables import read_table
 
 
@@ -31,8 +35,9 @@ def engineer_features(
     """
     output = output_folder(spark, output_dir)
     filled = materialize(filled_rows(spark, data_dir))
-    fitted = store(fit_scaling(in_split(filled, "train")), output / "scaling")
-    scaled = Scaling.from_table(fitted).apply(filled)
+    scaling = Scaling.fit(in_split(filled, "train"))
+    store_json(asdict(scaling), output / "scaling", "scaling.json")
+    scaled = filled.withColumns(dict(zip(SCALED_FEATURES, map(scaling.scaled, FEATURES))))
     inputs = scaled.select("row_id", "station", "split_name", "ts", *SCALED_FEATURES, "target_rain")
     has_null = F.greatest(*[F.col(name).isNull() for name in SCALED_FEATURES])
     store(inputs.where(has_null), output / "incomplete")
@@ -58,8 +63,8 @@ def one_hot_calendar(
     coded = impute(stored_splits(read_table(spark, data_dir, "prepared_rows")), features=())
     rows = materialize(coded.select("row_id", "split_name", "ts", "is_rain")).withColumns(calendar)
     encoding = OneHot.fit(in_split(rows, "train"), ["ts_month", "is_rain"])
-    with VersionedTable(output_folder(spark, output_dir) / "categories").replacing() as draft:
-        draft.write_json("categories.json", encoding.describe())
+    folder = output_folder(spark, output_dir) / "categories"
+    store_json(encoding.describe(), folder, "categories.json")
     return rows.select(
         "row_id",
         *calendar,
@@ -69,6 +74,23 @@ def one_hot_calendar(
     )
 
 
+def model_input_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    predictors: Predictors = Predictors(categorical=("is_rain", "ts_month")),
+) -> DataFrame:
+    """Give every prepared row exactly as a classifier with the chosen predictors sees it.
+
+    ``cat__`` columns are the categories of the training split, and ``num__`` columns are scaled.
+    """
+    kept = ["row_id", "split_name", "target_rain"]
+    splits = stored_splits(read_table(spark, data_dir, "prepared_rows"))
+    filled = fill_predictors(splits, predictors, kept)
+    inputs = ModelInputs.fit(in_split(filled, "train"), predictors)
+    return inputs.apply(filled).select(*kept, *inputs.names)
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the classes of each station's training split so that they count equally."""
     training = in_split(read_table(spark, data_dir, "prepared_rows"), "train")

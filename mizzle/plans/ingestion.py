@@ -10,7 +10,8 @@ from mizzle.operators import grid
 from mizzle.operators.ordered import Ordered, max_before, previous, top_rows
 from mizzle.operators.readings import keep_last, readable_rows, unreadable_rows, with_instant
 from mizzle.schema import READING_VALUES, SERIES_VALUES
-from mizzle.sources.folders import Folder, output_folder
+from mizzle.session import side_by_side
+from mizzle.sources.folders import Folder, materialize, output_folder
 from mizzle.sources.station_files import read_raw_observations
 from mizzle.sources.stores import store
 from mizzle.sources.tables import read_table
@@ -32,7 +33,7 @@ def ingest_hourly(
     ``hourly``, the unusable rows to ``quarantine``, and each station's account to ``coverage``.
     """
     if from_csv:
-        raw = read_raw_observations(Folder(spark, data_dir))
+        raw = materialize(read_raw_observations(Folder(spark, data_dir)))
     else:
         raw = read_table(spark, data_dir, "observations")
     output = output_folder(spark, output_dir)
@@ -41,9 +42,11 @@ def ingest_hourly(
     observations = raw.where(has_key)
     timeless = unreadable_rows(observations).withColumn("reason", F.lit("unreadable_time"))
     keyless = raw.where(~has_key).withColumn("reason", F.lit("missing_key"))
-    store(timeless.unionByName(keyless), output / "quarantine")
-
-    account = store(grid.coverage(observations), output / "coverage")
+    account, _ = side_by_side(
+        spark,
+        lambda: store(grid.coverage(observations), output / "coverage"),
+        lambda: store(timeless.unionByName(keyless), output / "quarantine"),
+    )
     totals = account.agg(F.sum("n_unreadable"), F.sum("n_off_grid"), F.sum("n_missing")).first()
     log.info("%s unreadable times, %s readings off the grid, %s hours missing", *totals)
 
@@ -106,7 +109,7 @@ def reading_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = readable_rows(read_table(spark, data_dir, "observations"))
     instants = readings.groupBy("station", "ts").agg(F.max("s_no").alias("s_no"))
     before = {"previous_ts": previous(F.col("ts")), "previous_s_no": previous(F.col("s_no"))}
-    paired = Ordered.by_second(instants, grid.STATION).scan(before)
+    paired = Ordered.by_second(materialize(instants), grid.STATION).scan(before)
     gap = seconds_between("previous_ts", "ts").alias("gap_seconds")
     return paired.select("station", "ts", "s_no", *before, gap)
 
@@ -117,7 +120,7 @@ def arrival_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     A reading is late by the time that the newest reading loaded before it lies ahead of it.
     """
     observations = with_instant(read_table(spark, data_dir, "observations"))
-    loaded = observations.select("station", "s_no", "ts").distinct()
+    loaded = materialize(observations.select("station", "s_no", "ts").distinct())
     in_turn = Ordered.by_serial(loaded, grid.STATION, "s_no")
     lateness = seconds_between("ts", "newest_ts")
     n_unreadable, n_late = F.count_if(F.col("ts").isNull()), F.count_if(lateness > 0)

@@ -24,7 +24,7 @@ from mizzle.operators.scaling import fit_scaling, scale_per_station
 from mizzle.operators.splits import in_split
 from mizzle.operators.weak_segments import MIN_SHARE, weakest_segments
 from mizzle.plans.features import filled_rows
-from mizzle.schema import FEATURES
+from mizzle.schema import FEATURES, SCALED_FEATURES
 from mizzle.sources.folders import materialize, output_folder
 from mizzle.sources.stores import store
 from mizzle.sources.tables import literal_rows, no_rows, read_table
@@ -67,8 +67,8 @@ def fit_linear_svm(spark: SparkSession, data_dir: str, output_dir: str | None =
     examples = stored_examples(spark, data_dir)
     if not examples.has_both_classes:
         return no_rows(spark, schema)
-    search = fit_linear(examples.training, SQUARED_HINGE)
-    model = RainModel(examples.scaling, LinearClassifier(search.best, gives_probability=False))
+    search = fit_linear(examples, SQUARED_HINGE)
+    model = RainModel(examples.inputs, LinearClassifier(search.best, gives_probability=False))
     model.publish(output_folder(spark, output_dir) / "model")
     shared = {"objective": search.objective, "n_examples": examples.n_train}
     terms = [
@@ -88,7 +88,8 @@ def fit_station_models(
     output, lane = output_folder(spark, output_dir), serial_block("row_id")
     filled = materialize(filled_rows(spark, data_dir).drop("ts"))
     scaling = store(fit_scaling(in_split(filled, "train"), STATION), output / "station_scaling")
-    examples = materialize(scale_per_station(usable_examples(filled), scaling, lane).drop(*FEATURES))
+    scaled = scale_per_station(usable_examples(filled), scaling, lane)
+    examples = materialize(scaled.drop(*FEATURES))
 
     terms = [F.col("coefficients")[index].alias(term) for index, term in enumerate(TERMS)]
     fitted = fit_per_station(in_split(examples, "train")).select("station", *terms)
@@ -98,7 +99,8 @@ def fit_station_models(
         log.warning("%s stations get no model: their training examples lack a class", n_left_out)
 
     packed = models.select("station", F.array(*TERMS).alias("coefficients"))
-    probability = logistic(linear_margin(F.col("coefficients"))).alias("probability")
+    margin = linear_margin(F.col("coefficients"), SCALED_FEATURES)
+    probability = logistic(margin).alias("probability")
     scored = join_in_lanes(examples, packed, STATION, lane)
     return scored.select("row_id", "station", "split_name", "target_rain", probability)
 
@@ -175,8 +177,8 @@ def check_weak_segments(
 ) -> DataFrame:
     """Search a split for ranges of two features in which the forest does much worse than overall.
 
-    Gives the weakest segment of each pair of features. It ``is_weak`` if its accuracy lies more than
-    a fifth below that of the whole split.
+    Gives the weakest segment of each pair of features. It ``is_weak`` if its accuracy lies more
+    than a fifth below that of the whole split.
     """
     examples = stored_examples(spark, data_dir)
     if not examples.has_both_classes:

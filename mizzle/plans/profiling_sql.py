@@ -7,7 +7,7 @@ from mizzle.schema import FEATURES, MEASURES
 _TYPED_COLUMNS = [
     ("s_no", "bigint", "s_no"),
     *[(name, "string", f"nullif({name}, '')") for name in ("obs_time", "station")],
-    *[(name, "double", f"nullif({name}, 'NaN'::DOUBLE)") for name in MEASURES],
+    *[(name, "double", f"CASE WHEN NOT isnan({name}) THEN {name} END") for name in MEASURES],
     ("weather_conditions", "string", "nullif(weather_conditions, '')"),
 ]
 

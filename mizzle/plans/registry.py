@@ -100,8 +100,8 @@ def batch_score_production(
 ) -> DataFrame:
     """Score every station's whole hourly history with its current production model.
 
-    Another ``stage`` or a ``version`` number picks other models. Stations without such a saved model
-    are skipped. Writes ``predictions``.
+    Another ``stage`` or a ``version`` number picks other models. Stations without such a saved
+    model are skipped. Writes ``predictions``.
     """
     chosen = versions.chosen_versions(_events(spark, data_dir), stage, version)
     models = versions.with_saved_model(chosen, read_table(spark, data_dir, "saved_models"))
@@ -109,7 +109,7 @@ def batch_score_production(
 
     observations = read_table(spark, data_dir, "observations")
     scored_spans = spans(readable_rows(observations)).join(models, "station", "left_semi")
-    hourly = hourly_series(observations, FEATURES, within=scored_spans)
+    hourly = materialize(hourly_series(observations, FEATURES, within=scored_spans))
     filled = carry_forward(Ordered.by_hour(hourly, STATION), FEATURES)
     probability = rain_probability(F.col("model"))
     predictions = filled.join(models, "station").select(

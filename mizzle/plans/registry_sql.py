@@ -15,7 +15,8 @@ def _metric(key: str) -> str:
 
 def _param(key: str, pattern: str, data_type: str) -> str:
     text = _entry("param", key)
-    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN {text} END)::{data_type} AS {key}"
+    matching = f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {text} END"
+    return f"({matching})::{data_type} AS {key}"
 
 
 RAIN_PROBABILITY = f"1 / (1 + exp(-(intercept + {each('w_@ * @', FEATURES, ' + ')})))"

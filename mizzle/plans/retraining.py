@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mizzle.learning.examples import Examples
-from mizzle.learning.registry import ModelRegistry
+from mizzle.learning.registry import REGISTERED_NAME, ModelRegistry
 from mizzle.learning.tracking import RunLog
 from mizzle.learning.tuning import TRIALS, forest_trials
 from mizzle.operators.bucket_rules import is_dataset_in
@@ -17,11 +17,10 @@ from mizzle.operators.versions import PRODUCTION, STAGING
 from mizzle.plans.buckets import compact, due_stations
 from mizzle.plans.data_checks import report_integrity
 from mizzle.plans.evaluation import report_validation
-from mizzle.plans.training import REGISTERED_NAME
 from mizzle.schema import SERIES_VALUES
-from mizzle.sources.buckets import BucketStore
+from mizzle.sources.buckets import BucketSource, BucketStore
 from mizzle.sources.folders import Folder, materialize, output_folder
-from mizzle.sources.tables import no_rows, read_table
+from mizzle.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +37,7 @@ def retrain_and_deploy(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    source: BucketSource = BucketSource(),
     n_trials: int = TRIALS,
     require_passed: bool = False,
 ) -> DataFrame:
@@ -52,7 +52,7 @@ def retrain_and_deploy(
     """
     output = output_folder(spark, output_dir)
     buckets = BucketStore(output / "buckets")
-    buckets.receive(read_table(spark, data_dir, "bucket_files"))
+    buckets.receive(source.files(spark, data_dir))
     due = due_stations(buckets, output)
     if not due.isEmpty():
         report_integrity(_hourly_series_in(buckets, "prod"), output)
@@ -64,7 +64,7 @@ def retrain_and_deploy(
         log.info("there are no new files to learn from")
         return no_rows(spark, _RESULT_SCHEMA)
 
-    labelled = label_and_split(_hourly_series_in(buckets, "dev")).drop("weather")
+    labelled = label_and_split(_hourly_series_in(buckets, "dev"))
     examples = Examples.of_series(materialize(labelled))
     if examples.has_both_classes:
         result = _tune_and_deploy(examples, output, flow, n_trials, require_passed)

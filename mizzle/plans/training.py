@@ -9,12 +9,13 @@ from mizzle.functions.run_entries import decimal_param, run_metric, run_param, r
 from mizzle.functions.scores import CELLS, SCORE_NAMES
 from mizzle.learning.candidates import CANDIDATES
 from mizzle.learning.examples import Examples
+from mizzle.learning.inputs import Predictors
 from mizzle.learning.models import RainModel
-from mizzle.learning.registry import ModelRegistry
+from mizzle.learning.registry import REGISTERED_NAME, ModelRegistry
 from mizzle.learning.tracking import RunLog, Trial, new_flow_name
 from mizzle.learning.tuning import TRIALS, forest_trials
 from mizzle.operators.grid import hourly_series
-from mizzle.operators.splits import in_split, label_and_split, merge_train_and_val
+from mizzle.operators.splits import SplitRule, in_split, label_and_split, merge_train_and_val
 from mizzle.operators.versions import PRODUCTION, STAGING
 from mizzle.plans.models import stored_examples
 from mizzle.schema import SPLITS
@@ -22,8 +23,14 @@ from mizzle.session import in_parallel
 from mizzle.sources.folders import Folder, materialize, output_folder
 from mizzle.sources.tables import literal_rows, no_rows, read_table
 
-REGISTERED_NAME = "random_forest"
+PREDICTOR_SETS = {
+    "features": Predictors(),
+    "with_month": Predictors(categorical=["ts_month"]),
+    "with_weather": Predictors(categorical=["is_rain"]),
+    "with_weather_and_month": Predictors(categorical=["is_rain", "ts_month"]),
+}
 
+_SCORES_SCHEMA = ", ".join(f"{name} double" for name in SCORE_NAMES)
 _RUN_SCORES_SCHEMA = (
     "train_f1_score double, val_f1_score double, test_f1_score double, test_accuracy double,"
     " is_best boolean"
@@ -31,21 +38,31 @@ _RUN_SCORES_SCHEMA = (
 
 
 def train_and_compare(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    predictors: Predictors = Predictors(),
+    rule: SplitRule = SplitRule(),
 ) -> DataFrame:
     """From raw readings, train four kinds of rain classifier and compare them on every split.
 
     Each model is saved with its scaling in ``models/<name>`` and must score the same once reloaded.
     """
-    examples = Examples.of_series(_labelled_series(spark, data_dir))
+    examples = Examples.of_series(_labelled_series(spark, data_dir, rule), "train", predictors)
     results = _compare_candidates(examples, output_folder(spark, output_dir) / "models")
     counts = ", ".join(f"{name} bigint" for name in ("n_examples", "n_rain", *CELLS))
-    scores = ", ".join(f"{name} double" for name in SCORE_NAMES)
-    return literal_rows(spark, results, f"model_name string, split_name string, {counts}, {scores}")
+    schema = f"model_name string, split_name string, {counts}, {_SCORES_SCHEMA}"
+    return literal_rows(spark, results, schema)
 
 
 def two_stage_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    predictors: Predictors = Predictors(),
+    rule: SplitRule = SplitRule(),
 ) -> DataFrame:
     """Train and validate the four classifiers, then refit them on both splits together and test.
 
@@ -53,14 +70,14 @@ def two_stage_training(
     from. Writes the models to ``stage_1/<name>`` and ``stage_2/<name>``.
     """
     output = output_folder(spark, output_dir)
-    labelled = _labelled_series(spark, data_dir)
+    labelled = _labelled_series(spark, data_dir, rule)
     stages = {
         1: (in_split(labelled, "train", "val"), "train"),
         2: (merge_train_and_val(labelled), "train_val"),
     }
 
     def run_stage(stage_no: int) -> list[dict[str, Any]]:
-        examples = Examples.of_series(*stages[stage_no])
+        examples = Examples.of_series(*stages[stage_no], predictors)
         results = _compare_candidates(examples, output / f"stage_{stage_no}")
         return [{"stage_no": stage_no, **result} for result in results]
 
@@ -71,21 +88,27 @@ def two_stage_training(
 
 
 def tracked_training_to_production(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    predictors: Predictors = Predictors(),
+    rule: SplitRule = SplitRule(),
 ) -> DataFrame:
     """Train the four classifiers as logged runs, and put the best into production.
 
     Logs to ``runs`` and appends to the copy of the registry in ``registry``. The winner is scored
     once more as a service would get it: loaded by its name and stage.
     """
-    examples = Examples.of_series(_labelled_series(spark, data_dir))
+    examples = Examples.of_series(_labelled_series(spark, data_dir, rule), "train", predictors)
     if not examples.has_both_classes:
         deployment = "model_version int, stage string, reloaded_f1_score double"
         return no_rows(spark, f"run_name string, {_RUN_SCORES_SCHEMA}, {deployment}")
 
     output = output_folder(spark, output_dir)
     run_log, flow = RunLog(output / "runs"), new_flow_name("compare_models")
-    run_log.run_trials(flow, [Trial(CANDIDATES[name], name) for name in sorted(CANDIDATES)], examples)
+    trials = [Trial(CANDIDATES[name], name) for name in sorted(CANDIDATES)]
+    run_log.run_trials(flow, trials, examples)
     best_run = run_log.best_run(flow)
 
     registry = ModelRegistry(output / "registry", read_table(spark, data_dir, "registry_events"))
@@ -130,9 +153,30 @@ def tune_forest(
     )
 
 
-def _labelled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_predictor_sets(
+    spark: SparkSession, data_dir: str, *, model_name: str = "logistic_regression"
+) -> DataFrame:
+    """Show what a model gains from knowing the current weather, the month, or both."""
+    if model_name not in CANDIDATES:
+        raise ValueError(f"unknown model {model_name!r}; choose from {', '.join(CANDIDATES)}")
+    prepared = read_table(spark, data_dir, "prepared_rows")
+
+    def evaluate(set_name: str) -> list[dict[str, Any]]:
+        examples = Examples.of_stored_set(prepared, PREDICTOR_SETS[set_name])
+        if not examples.has_both_classes:
+            return []
+        scores = CANDIDATES[model_name](examples).scores(examples.rows)
+        about = {"predictor_set": set_name, "n_inputs": len(examples.inputs.names)}
+        return [{**about, **split} for split in scores.values()]
+
+    results = [split for splits in in_parallel(spark, evaluate, PREDICTOR_SETS) for split in splits]
+    schema = f"predictor_set string, n_inputs int, split_name string, {_SCORES_SCHEMA}"
+    return literal_rows(spark, results, schema)
+
+
+def _labelled_series(spark: SparkSession, data_dir: str, rule: SplitRule) -> DataFrame:
     hourly = hourly_series(read_table(spark, data_dir, "observations"))
-    return materialize(label_and_split(hourly).drop("weather"))
+    return materialize(label_and_split(hourly, rule))
 
 
 def _compare_candidates(examples: Examples, folder: Folder) -> list[dict[str, Any]]:

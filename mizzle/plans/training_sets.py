@@ -7,8 +7,8 @@ from mizzle.operators.columns import unify_nulls
 from mizzle.operators.grid import hourly_series, lay_on_grid
 from mizzle.operators.readings import as_series_values, readable_rows
 from mizzle.operators.splits import SplitRule, label_and_split
-from mizzle.plans.buckets import dataset_files
 from mizzle.schema import FEATURES, HORIZON_HOURS, SERIES_VALUES, TRAIN_SHARE, VAL_SHARE
+from mizzle.sources.buckets import BucketSource
 from mizzle.sources.folders import materialize, output_folder
 from mizzle.sources.split_sets import read_split_set, write_split_set
 from mizzle.sources.station_files import text_records, typed
@@ -60,7 +60,11 @@ def rain_rate_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_files_to_splits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    source: BucketSource = BucketSource(),
 ) -> DataFrame:
     """Ingest, label and split each new ``prod`` file on its own, and add it to the training set.
 
@@ -73,7 +77,7 @@ def append_files_to_splits(
     table.append(stored.withColumn("file_id", no_id).select(*SET_COLUMNS), part=0)
 
     added = table.read(start=1).select("file_id").distinct()
-    files = dataset_files(spark, data_dir, "prod").join(added, "file_id", "left_anti")
+    files = source.datasets(spark, data_dir, "prod").join(added, "file_id", "left_anti")
     series = ["file_id", "station"]
     readings = as_series_values(readable_rows(typed(text_records(files))))
     readings = materialize(readings.select(*series, "row_no", "ts", *SERIES_VALUES))

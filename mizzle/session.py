@@ -58,3 +58,8 @@ def in_parallel(
         # Each call gets its own copy of the caller's job group and scheduler pool.
         calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [call.result() for call in calls]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run steps that do not depend on each other at the same time."""
+    return in_parallel(spark, lambda step: step(), steps)

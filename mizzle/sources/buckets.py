@@ -6,19 +6,21 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mizzle.functions.csv_text import non_empty_lines
 from mizzle.functions.text import folder_name
+from mizzle.operators.bucket_rules import is_dataset_in
 from mizzle.operators.columns import stack_tables
 from mizzle.operators.joins import LANE
 from mizzle.operators.ordered import serial_block
+from mizzle.sources.chunks import DailyChunks
 from mizzle.sources.csv_datasets import read_csv, write_csv
 from mizzle.sources.folders import Folder
 from mizzle.sources.station_files import RECORD_COLUMNS, RECORD_FIELDS, text_records, typed
 from mizzle.sources.stores import AppendOnlyTable, VersionedTable
-from mizzle.sources.tables import table_schema
+from mizzle.sources.tables import listed_files, read_table, table_schema
 
 BUCKETS = ("initial", "simul", "dev", "prod", "user", "model")
 FILE_ADDRESS = ("station", "bucket_name", "file_name")
@@ -41,6 +43,41 @@ def with_address(files: DataFrame) -> DataFrame:
     return named.withColumn("file_id", F.xxhash64(*FILE_ADDRESS))
 
 
+@dataclass(frozen=True)
+class BucketSource:
+    """Where a job finds the stations' files; by default in the input table ``bucket_files``."""
+
+    from_folder: bool = False
+    """The input folder is itself a tree ``<station>/<bucket>/<file>`` of real files."""
+    chunks_dir: str | None = None
+    """The closed days that the chunking stream has written there count as ``prod`` files too."""
+
+    def files(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Every file with its ``file_id``, its address and its ``file_text``."""
+        if self.from_folder:
+            found = [read_bucket_tree(Folder(spark, data_dir))]
+        else:
+            found = [read_table(spark, data_dir, "bucket_files")]
+        if self.chunks_dir:
+            found.append(DailyChunks(Folder(spark, self.chunks_dir)).as_bucket_files())
+        return stack_tables(*found).select("file_id", *FILE_ADDRESS, "file_text")
+
+    def datasets(self, spark: SparkSession, data_dir: str, *buckets: str) -> DataFrame:
+        """The CSV files of some buckets."""
+        return self.files(spark, data_dir).where(is_dataset_in(*buckets))
+
+
+def read_bucket_tree(folder: Folder) -> DataFrame:
+    """The files of a tree ``<station>/<bucket>/<file>``, each whole in one row."""
+    contents = folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True)
+    text = F.col("content").cast("string").alias("file_text")
+    # A scan skips empty files, so they are taken from the listing.
+    files = listed_files(contents).join(
+        contents.select("_metadata.file_path", text), "file_path", "left"
+    )
+    return with_address(files.fillna({"file_text": ""}))
+
+
 def write_bucket_tree(files: DataFrame, folder: Folder) -> int:
     """Write each ``file_text`` unchanged to ``<station>/<bucket>/<file>``; return how many.
 
@@ -59,10 +96,11 @@ def write_bucket_tree(files: DataFrame, folder: Folder) -> int:
                 parent = f"{root}/{file['station']}/{file['bucket_name']}"
                 file_system.create_dir(parent)
                 with file_system.open_output_stream(f"{parent}/{file['file_name']}", None) as out:
-                    out.write(file["file_text"].encode())
+                    out.write(file["content"])
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    portable = files.select(*[folder_name(F.col(name)).alias(name) for name in FILE_ADDRESS], "file_text")
+    names = [folder_name(F.col(name)).alias(name) for name in FILE_ADDRESS]
+    portable = files.select(*names, F.col("file_text").cast("binary").alias("content"))
     return portable.mapInArrow(write, "n_files long").agg(F.sum("n_files")).first()[0] or 0
 
 
@@ -102,8 +140,8 @@ class Revision:
 class BucketStore:
     """A job's own copy of the buckets.
 
-    Contents are only ever added. A *catalog* says which files exist, and moving, copying or removing
-    files means committing a revision with a new catalog, so any number of files change in one step.
+    Contents are only ever added. A *catalog* says which files exist, and moving, copying or
+    removing files means committing a revision with a new catalog: one step for any number of files.
 
     A catalog row has the file's address and ``n_lines``, and names its content: either the
     ``file_id`` of a received file, or the ``revision`` whose history holds the station's rows.

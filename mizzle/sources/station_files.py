@@ -13,7 +13,7 @@ from mizzle.functions.values import parse_integer, parse_number
 from mizzle.operators.ordered import BLOCK, Ordered, earliest, sum_before
 from mizzle.schema import MEASURES, SOURCE_FIELDS
 from mizzle.sources.folders import Folder
-from mizzle.sources.tables import literal_rows, no_rows
+from mizzle.sources.tables import listed_files, no_rows
 
 # In a file, ``Location`` is only what the line claims; the station is the owner of the file.
 RECORD_FIELDS = {**SOURCE_FIELDS, "Location": "reported_location"}
@@ -57,8 +57,7 @@ def folder_records(folder: Folder, require_all_fields: bool = False) -> DataFram
 
 def folder_files(folder: Folder) -> DataFrame:
     """The ``file_path`` of every ``.csv`` file below a folder, from the listing alone."""
-    paths = [{"file_path": path} for path in _folder_lines(folder).inputFiles()]
-    return literal_rows(folder.spark, paths, "file_path string")
+    return listed_files(_folder_lines(folder))
 
 
 def typed(records: DataFrame) -> DataFrame:
@@ -84,7 +83,8 @@ def read_raw_observations(folder: Folder) -> DataFrame:
 
 def _folder_lines(folder: Folder) -> DataFrame:
     if not folder.exists():
-        return no_rows(folder.spark, f"file_path string, {BLOCK} long, _position long, _line string")
+        schema = f"file_path string, {BLOCK} long, _position long, _line string"
+        return no_rows(folder.spark, schema)
     reader = folder.spark.read.options(lineSep="\n", recursiveFileLookup=True)
     return reader.text(folder.path, pathGlobFilter="*.csv").select(
         F.col("_metadata.file_path"),

@@ -7,6 +7,7 @@ a stopped job can simply be started again.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -153,6 +154,12 @@ def store(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) ->
     return table.read()
 
 
+def store_json(content: Any, folder: Folder, name: str) -> None:
+    """Make a small document the current version of what a folder holds."""
+    with VersionedTable(folder).replacing() as draft:
+        draft.write_json(name, content)
+
+
 def _write_parquet(rows: DataFrame, draft: Folder, partition_by: Sequence[str]) -> None:
     # The schema is kept beside the data because a partitioned write of no rows leaves no file.
     rows.write.mode("append").partitionBy(*partition_by).parquet(draft.path)

@@ -5,6 +5,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -76,3 +77,11 @@ def literal_rows(
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame, for a job that has nothing to work on."""
     return literal_rows(spark, [], schema)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of each file that Spark has listed for a scan, the empty ones too."""
+    paths = [{"file_path": path} for path in scan.inputFiles()]
+    files = literal_rows(scan.sparkSession, paths, "file_path string")
+    # The listing writes ``file:///`` where a row's metadata has ``file:/``.
+    return files.withColumn("file_path", F.regexp_replace("file_path", r"\A(\w+):///", "$1:/"))

@@ -19,7 +19,7 @@ from mizzle.operators.joins import as_of_join, join_in_lanes
 from mizzle.operators.messages import ARRIVAL_ORDER
 from mizzle.operators.ordered import previous, serial_block
 from mizzle.operators.readings import as_series_values, keep_last, readable_rows
-from mizzle.schema import FEATURES, HORIZON_HOURS
+from mizzle.schema import HORIZON_HOURS, SERIES_VALUES
 from mizzle.sources.folders import Folder, materialize
 from mizzle.sources.tables import read_table
 from mizzle.streaming.memory import StationMemory
@@ -33,19 +33,19 @@ class Forecaster:
 
     def __init__(self, spark: SparkSession, data_dir: str, output: Folder) -> None:
         self._spark, self._data_dir = spark, data_dir
-        folds = {"before": previous(F.struct("ts", *FEATURES))}
+        folds = {"before": previous(F.struct("ts", *SERIES_VALUES))}
         self._memory = StationMemory(output / "memory", folds, initial=self._last_archived)
 
     def fill(self, readings: DataFrame, batch_no: int) -> DataFrame:
-        """Each reading's features, with its holes filled from its predecessor's own values.
+        """Each reading's values, with its holes filled from its predecessor's own.
 
         A predecessor of the same instant is being corrected, and supplies nothing.
         """
-        own = as_series_values(readings).select(*ARRIVAL_ORDER, *_SLOT, *FEATURES)
+        own = as_series_values(readings).select(*ARRIVAL_ORDER, *_SLOT, *SERIES_VALUES)
         donor = F.when(F.col("before.ts") != F.col("ts"), F.col("before"))
         filled = {
             name: F.coalesce(sensor_value(name, F.col(name)), sensor_value(name, donor[name]))
-            for name in FEATURES
+            for name in SERIES_VALUES
         }
         return materialize(self._memory.scan(own, batch_no).withColumns(filled).drop("before"))
 
@@ -70,8 +70,9 @@ class Forecaster:
             _model(F.col("model_version")).alias("model"),
         )
         changes = stack_tables(deployments, self._first_models())
-        in_force = as_of_join(filled, changes, STATION, ARRIVAL_ORDER, versions.EVENT_ORDER, "model")
-        return _apply_model(in_force)
+        return _apply_model(
+            as_of_join(filled, changes, STATION, ARRIVAL_ORDER, versions.EVENT_ORDER, "model")
+        )
 
     def _first_models(self) -> DataFrame:
         first = F.min_by(_model(F.lit(None).cast("int")), "run_id").alias("model")
@@ -79,8 +80,8 @@ class Forecaster:
 
     def _last_archived(self) -> DataFrame:
         archive = as_series_values(readable_rows(self._table("observations")))
-        last = keep_last(archive, STATION, F.struct("ts", "s_no"), ["ts", *FEATURES])
-        return last.select("station", F.struct("ts", *FEATURES).alias("before"))
+        last = keep_last(archive, STATION, F.struct("ts", "s_no"), ["ts", *SERIES_VALUES])
+        return last.select("station", F.struct("ts", *SERIES_VALUES).alias("before"))
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
@@ -140,4 +141,4 @@ def _apply_model(rows: DataFrame) -> DataFrame:
     model = F.col("model")
     identity = {name: model[name] for name in ("model_version", "run_id")}
     scored = rows.withColumns({**identity, "probability": rain_probability(model)}).drop("model")
-    return scored.withColumn("prediction", predicted_label(F.col("probability")))
+    return scored.withColumn("prediction", predicted_label(predicted_class(F.col("probability"))))

@@ -11,7 +11,7 @@ from mizzle.operators.messages import accepted, rejected
 from mizzle.operators.metrics import confusion_counts
 from mizzle.operators.ordered import serial_block
 from mizzle.schema import FEATURES, HORIZON_HOURS
-from mizzle.session import in_parallel
+from mizzle.session import side_by_side
 from mizzle.sources.folders import materialize
 from mizzle.sources.stores import AppendOnlyTable, MergedTable
 from mizzle.sources.tables import read_table
@@ -35,17 +35,21 @@ def stream_score(
     """
     stream = MessageStream(spark, data_dir, output_dir, pace)
     forecaster = Forecaster(spark, data_dir, stream.output)
-    predictions = DailyTable(stream.output / "predictions")
+    raw, filled, predictions = (
+        DailyTable(stream.output / name) for name in ("readings", "filled", "predictions")
+    )
+    quarantine = AppendOnlyTable(stream.output / "quarantine")
 
     def serve(batch: DataFrame, batch_no: int) -> None:
-        filled = forecaster.fill(accepted(batch), batch_no)
-        outputs = [
-            (predictions, forecaster.predict(filled).select(*_MESSAGE, *FEATURES, *_FORECAST)),
-            (DailyTable(stream.output / "filled"), filled),
-            (DailyTable(stream.output / "readings"), accepted(batch)),
-            (AppendOnlyTable(stream.output / "quarantine"), rejected(batch)),
-        ]
-        in_parallel(spark, lambda output: output[0].append(output[1], batch_no), outputs)
+        inputs = forecaster.fill(accepted(batch), batch_no)
+        forecasts = forecaster.predict(inputs).select(*_MESSAGE, *FEATURES, *_FORECAST)
+        side_by_side(
+            spark,
+            lambda: predictions.append(forecasts, batch_no),
+            lambda: filled.append(inputs, batch_no),
+            lambda: raw.append(accepted(batch), batch_no),
+            lambda: quarantine.append(rejected(batch), batch_no),
+        )
 
     stream.run(serve, transform=lambda validated: validated)
     return predictions.read()

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mizzle.functions.text import folder_name
 from mizzle.functions.times import HOUR, seconds_between, utc_date
 from mizzle.functions.values import sensor_value
 from mizzle.operators.columns import stack_tables
@@ -12,14 +11,11 @@ from mizzle.operators.messages import ARRIVAL_ORDER, READING_COLUMNS, accepted,
 from mizzle.operators.ordered import max_before, previous
 from mizzle.operators.readings import as_series_values, keep_last
 from mizzle.schema import FEATURES, READING_VALUES, SERIES_VALUES
-from mizzle.session import shuffle_width
-from mizzle.sources.csv_datasets import as_source_fields, write_csv
+from mizzle.sources.chunks import DailyChunks
 from mizzle.sources.stores import AppendOnlyTable, MergedTable
 from mizzle.streaming.memory import StationMemory
 from mizzle.streaming.source import DailyTable, MessageStream, Pace
 
-CHUNK_SUFFIX = "_weather_dataset_raw_production.csv"
-
 _SLOT = ("station", "ts")
 _KEPT = ("message_id", "s_no", *READING_VALUES)
 
@@ -133,12 +129,12 @@ def stream_gap_fill(
     def release(readings: DataFrame, batch_no: int) -> None:
         spans = memory.scan(as_series_values(readings), batch_no).select(
             "station",
-            "held",
+            *[f"held.{name}" for name in SERIES_VALUES],
             F.col("held.ts").alias("first_ts"),
             F.ceil(seconds_between("held.ts", "ts") / HOUR).alias("n_hours"),
         )
         is_gap = F.col("hour_no") > 0
-        values = [F.when(~is_gap, F.col("held")[name]).alias(name) for name in SERIES_VALUES]
+        values = [F.when(~is_gap, F.col(name)).alias(name) for name in SERIES_VALUES]
         table.append(hours_of(spans).select(*_SLOT, *values, is_gap.alias("is_gap")), batch_no)
 
     stream.run(release)
@@ -183,39 +179,9 @@ def stream_daily_chunks(
 ) -> DataFrame:
     """Collect arriving readings into one raw CSV dataset per station and day, for retraining.
 
-    A day's dataset is the files ``chunks/*/station=<station>/file_name=<name>/*.csv``. Every batch
-    adds its share at once, so an open day is never only in memory and a late reading still joins
-    its own day. ``instants`` counts the rows written; a day is ``closed`` once a later one began.
+    Writes ``chunks`` and ``instants``. The retraining flow takes this folder as its ``chunks_dir``.
     """
     stream = MessageStream(spark, data_dir, output_dir, pace)
-    chunks = AppendOnlyTable(stream.output / "chunks")
-    instants = MergedTable(
-        stream.output / "instants", lambda rows: rows.groupBy(*_SLOT).agg(F.sum("n").alias("n"))
-    )
-    day = utc_date("ts")
-    file_name = F.concat(day.cast("string"), F.lit(CHUNK_SUFFIX))
-    place = ["station", "file_name"]
-
-    def collect(readings: DataFrame, batch_no: int) -> None:
-        # A usual day becomes one file. A flood of messages is cut up by their numbers.
-        share = F.shiftright("message_id", 20)
-        named = readings.withColumn("file_name", file_name)
-        dealt = named.repartition(shuffle_width(spark), *place, share)
-        lines = as_source_fields(dealt, *place).withColumn("station", folder_name(F.col("station")))
-        chunks.add(lambda draft: write_csv(lines, draft, partition_by=place), batch_no)
-        instants.merge(readings.withColumn("n", F.lit(1)), batch_no)
-
-    stream.run(collect)
-    days = (
-        instants.read()
-        .groupBy("station", day.alias("chunk_date"), file_name.alias("file_name"))
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.count("*").alias("n_times"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
-    )
-    open_days = days.groupBy("station").agg(F.max("chunk_date").alias("open_day"))
-    closed = F.col("chunk_date") < F.col("open_day")
-    return days.join(open_days, "station").withColumn("closed", closed).drop("open_day")
+    chunks = DailyChunks(stream.output)
+    stream.run(chunks.append)
+    return chunks.summary()

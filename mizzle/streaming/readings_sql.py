@@ -17,8 +17,8 @@ WITH sent AS (
     FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS body FROM station_messages)),
 typed AS (
     SELECT *,
-           CASE WHEN regexp_full_match(s_no_text, '[+-]?\\d+') THEN try_cast(s_no_text AS BIGINT) END
-               AS s_no,
+           CASE WHEN regexp_full_match(s_no_text, '[+-]?\\d+')
+                THEN try_cast(s_no_text AS BIGINT) END AS s_no,
            station_text AS station, {instant("obs_time_text")} AS ts, {each(_NUMBER, MEASURES)},
            nullif(weather_conditions_text, '') AS weather_conditions
     FROM sent),
@@ -55,7 +55,8 @@ STREAM_UPSERT_READINGS = f"""
 SELECT station, ts, message_id, s_no, {READING_LIST},
        count(*) OVER (PARTITION BY station, ts) AS n_messages
 FROM ({ACCEPTED_MESSAGES})
-QUALIFY row_number() OVER (PARTITION BY station, ts ORDER BY received_at DESC, message_id DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY station, ts ORDER BY received_at DESC, message_id DESC) = 1"""
 
 STREAM_LATE_READINGS = f"""
 SELECT message_id, station, ts, newest_ts, date_diff('second', ts, newest_ts) AS late_seconds,
