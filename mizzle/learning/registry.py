@@ -1,6 +1,7 @@
 """A model registry that is kept as an append-only table of events."""
 
-from collections.abc import Mapping
+import itertools
+from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -95,6 +96,16 @@ class ModelRegistry:
             raise LookupError(f"model {name!r} has no version {wanted}")
         return found.model_version, found.run_id
 
+    def deployments(self, name: str) -> Iterator[tuple[int, int]]:
+        """Version and run of each move of a model to production, the latest first."""
+        events = self._events_of(name)
+        moves = versions.promotions(events, versions.registered_versions(events))
+        latest_first = moves.orderBy(*map(F.desc, versions.EVENT_ORDER))
+        for skipped in itertools.count():
+            if (move := latest_first.offset(skipped).first()) is None:
+                return
+            yield move.model_version, move.run_id
+
     def _events_of(self, name: str) -> DataFrame:
         return self.events().where(F.col("model_name") == name)
 

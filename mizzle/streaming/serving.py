@@ -28,19 +28,21 @@ _FIRST_FLOW = "starting_model"
 
 
 class ProductionModel:
-    """Follows the production version in the ``registry`` and ``runs`` of a folder."""
+    """Follows the latest loadable deployment in the ``registry`` and ``runs`` of a folder."""
 
     def __init__(self, folder: Folder) -> None:
         self._registry = ModelRegistry(folder / "registry")
         self._runs = RunLog(folder / "runs")
-        self._seen_changes = 0
+        self._seen_changes: int | None = None
         self._version: int | None = None
         self._model: RainModel | None = None
 
     def start_with_forest(self, prepared: DataFrame) -> None:
-        """Unless a model is in production already, train the shallow forest and put it there."""
-        self._refresh()
-        if self._model is None and (examples := Examples.of_stored_set(prepared)).has_both_classes:
+        """Unless a model has been deployed already, train the shallow forest and deploy it."""
+        if self._registry.n_changes() and any(self._registry.deployments(REGISTERED_NAME)):
+            return
+        examples = Examples.of_stored_set(prepared)
+        if examples.has_both_classes:
             self._runs.run_trials(_FIRST_FLOW, [Trial(fit_forest, "random_forest")], examples)
             version = self._registry.register(REGISTERED_NAME, self._runs.best_run(_FIRST_FLOW))
             self._registry.transition(REGISTERED_NAME, version, PRODUCTION)
@@ -65,13 +67,19 @@ class ProductionModel:
         changes = self._registry.n_changes()
         if changes == self._seen_changes:
             return
+        for attempt, (version, run_id) in enumerate(self._registry.deployments(REGISTERED_NAME)):
+            if version == self._version or self._load(version, run_id):
+                # After a fallback, the next batch tries the newer versions again.
+                self._seen_changes = None if attempt else changes
+                return
+
+    def _load(self, version: int, run_id: int) -> bool:
         try:
-            version, run_id = self._registry.find(REGISTERED_NAME, PRODUCTION)
-            if version != self._version:
-                self._model, self._version = self._runs.load(run_id), version
-            self._seen_changes = changes
-        except (LookupError, ValueError, Py4JJavaError, PySparkException) as error:
-            log.warning("version %s stays in use: %s", self._version, error)
+            self._model, self._version = self._runs.load(run_id), version
+        except (KeyError, ValueError, Py4JJavaError, PySparkException) as error:
+            log.warning("version %s cannot be loaded and is passed over: %s", version, error)
+            return False
+        return True
 
 
 def stream_production_model(

@@ -97,6 +97,9 @@ def _observations(chance: random.Random) -> list[dict]:
     for row in rows:
         if row["station"] == STATIONS[2]:
             row.update(visibility_km=None, wind_speed_kmph=0.1, pressure_millibars=0.0)
+    for number in range(120):
+        label = {"weather_conditions": chance.choice(["rain", "clear"])}
+        rows.append(_reading(chance, 10**9 + number, "steady", hour(number)) | label)
     rows.append({"s_no": 2**62, "obs_time": "clock not set", "station": "timeless"})
     return rows + chance.choices(rows, k=30) + rows[:1] * 100
 
