@@ -9,8 +9,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mizzle.functions.values import blank_to_null
-
 # A quote that is never closed, as in a cut line, runs to the end of the line.
 _FIELD_AFTER_COMMA = r',((?:[^,"]++|"[^"]*+"?)*+)'
 _QUOTED_STRETCH = r'"((?:[^"]++|"")*+)"?'
@@ -18,7 +16,7 @@ _QUOTED_STRETCH = r'"((?:[^"]++|"")*+)"?'
 
 def non_empty_lines(text: Column) -> Column:
     """The lines of a text, without their LF or CRLF and without the empty ones."""
-    return F.array_remove(F.split(text, r"\r?\n"), "")
+    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def raw_fields(line: Column) -> Column:
@@ -39,6 +37,6 @@ def field_positions(header: Column, names: Iterable[str]) -> Column:
     return F.array(*[F.array_position(found, name).cast("int") for name in names])
 
 
-def field_at(fields: Column, position: Column) -> Column:
-    """The text of the raw field at a position from 1; null if it is absent or empty."""
-    return blank_to_null(unquote(F.get(fields, position - 1)))
+def fields_at(fields: Column, positions: Column) -> Column:
+    """The texts of the raw fields at some positions from 1; null where there is no such field."""
+    return F.transform(positions, lambda position: unquote(F.get(fields, position - 1)))

@@ -1,5 +1,7 @@
 """Missing values, numbers in text, and safe ratios."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,11 +26,6 @@ def sensor_value(feature: str, value: Column) -> Column:
     return F.when(value != 0, value) if feature in ZERO_MEANS_FAILED else value
 
 
-def finite(value: Column) -> Column:
-    """The value if it is neither NaN nor infinite, else null."""
-    return F.when(F.abs(value) < float("inf"), value)
-
-
 def parse_integer(text: Column) -> Column:
     """The 64-bit integer that the whole text spells, else null."""
     return F.when(text.rlike(_INTEGER), text).try_cast("bigint")
@@ -36,7 +33,8 @@ def parse_integer(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite decimal number that the whole text spells, else null."""
-    return finite(F.when(text.rlike(_DECIMAL), text).try_cast("double"))
+    number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

@@ -11,7 +11,13 @@ from mizzle.functions.scores import outcome
 from mizzle.functions.text import base_form, has_only_symbols, is_null_word, looks_numeric
 from mizzle.operators.joins import join_in_lanes
 from mizzle.operators.ordered import Ordered, earliest, hour_block, serial_block, total
-from mizzle.operators.statistics import correlations, fences, histogram, per_column
+from mizzle.operators.statistics import (
+    correlations,
+    feature_histogram,
+    fences,
+    histogram,
+    per_column,
+)
 from mizzle.schema import DRY_LABELS, FEATURES, RAIN_LABEL, SERIES_VALUES
 from mizzle.sources.folders import materialize
 
@@ -173,9 +179,7 @@ def unusual_lengths(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def cells_beyond_fences(hourly: DataFrame) -> DataFrame:
     """The cells of hourly series that lie outside the fences of their station and feature."""
     hourly = materialize(hourly.select("station", "ts", *FEATURES))
-    keys = ["station", "feature"]
-    cells = hourly.unpivot(["station", "ts"], list(FEATURES), "feature", "value").dropna()
-    limits = fences(histogram(cells, keys), keys)
+    limits = fences(feature_histogram(hourly), ["station", "feature"])
     # A station's six pairs of fences travel as one row, so that rows are joined and not cells.
     entries = F.collect_list(F.struct("feature", F.struct("lower_fence", "upper_fence")))
     by_station = limits.groupBy("station").agg(F.map_from_entries(entries).alias("of"))

@@ -11,6 +11,17 @@ ARRIVAL_ORDER = ("received_at", "message_id")
 READING_COLUMNS = ("s_no", "station", "ts", *READING_VALUES)
 
 _FIELD_OF = {name: field for field, name in SOURCE_FIELDS.items()}
+# Of these fields the JSON type matters, which a variant keeps. The others are judged by their text.
+_TYPE_MATTERS = ("s_no", "station", "weather_conditions")
+_SENT_FIELDS = ", ".join(
+    f"{field} {'variant' if name in _TYPE_MATTERS else 'string'}"
+    for field, name in SOURCE_FIELDS.items()
+)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
@@ -20,32 +31,32 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     ``bad_time`` has no readable time. Numbers may be quoted. Only rejected messages keep their
     ``payload``.
     """
-    sent = messages.withColumn("_body", evaluated_once(_json_object(F.col("payload"))))
-    texts = sent.withColumns({f"_{name}": _field(name, "string") for name in _FIELD_OF})
     values = {
-        "s_no": F.when(_json_type("s_no").isin("BIGINT", "STRING"), parse_integer(F.col("_s_no"))),
-        "station": F.when(_json_type("station") == "STRING", F.col("_station")),
-        "ts": parse_instant(F.col("_obs_time")),
-        **{name: parse_number(F.col(f"_{name}")) for name in MEASURES},
-        "weather_conditions": F.when(
-            _json_type("weather_conditions") == "STRING", F.col("_weather_conditions")
-        ),
+        "s_no": parse_integer(_text_if("s_no", "BIGINT", "STRING")),
+        "station": _text_if("station", "STRING"),
+        "ts": parse_instant(_text("obs_time")),
+        **{name: parse_number(_text(name)) for name in MEASURES},
+        "weather_conditions": _text_if("weather_conditions", "STRING"),
     }
-    mistyped = [F.col(f"_{name}").isNotNull() & F.col(name).isNull() for name in READING_VALUES]
+    mistyped = [F.col(name).isNull() & _text(name).isNotNull() for name in READING_VALUES]
     outcome = (
-        F.when(F.col("_body").isNull(), "malformed")
+        F.when(F.col("_sent").isNull(), "malformed")
         .when(F.greatest(F.col("s_no").isNull(), F.col("station").isNull(), *mistyped), "invalid")
         .when(F.col("ts").isNull(), "bad_time")
         .otherwise("accepted")
     )
-    judged = texts.withColumns(values).withColumn("outcome", evaluated_once(outcome))
-    judged = judged.withColumn("weather_conditions", blank_to_null(F.col("weather_conditions")))
     is_accepted = F.col("outcome") == "accepted"
-    return judged.select(
-        *ARRIVAL_ORDER,
-        "outcome",
-        F.when(~is_accepted, F.col("payload")).alias("payload"),
-        *[F.when(is_accepted, F.col(name)).alias(name) for name in READING_COLUMNS],
+    return (
+        _with_sent_fields(messages)
+        .withColumns(values)
+        .withColumn("outcome", evaluated_once(outcome))
+        .withColumn("weather_conditions", blank_to_null(F.col("weather_conditions")))
+        .select(
+            *ARRIVAL_ORDER,
+            "outcome",
+            F.when(~is_accepted, F.col("payload")).alias("payload"),
+            *[F.when(is_accepted, F.col(name)).alias(name) for name in READING_COLUMNS],
+        )
     )
 
 
@@ -60,22 +71,24 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where(is_rejected).select(*ARRIVAL_ORDER, "outcome", "payload")
 
 
-def _json_object(payload: Column) -> Column:
+def _with_sent_fields(messages: DataFrame) -> DataFrame:
+    """Add the struct ``_sent`` of the source fields; null unless the payload is one JSON object."""
     # The parser ignores whatever follows the first value. So the payload is parsed as the head of a
     # list, and is whole only if its own hash turns up directly behind it.
-    seal = F.xxhash64(payload)
-    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal, F.lit("]")))
+    seal = F.xxhash64("payload")
+    sealed = F.concat(F.lit('{"items":['), "payload", F.lit(',{"seal":'), seal, F.lit("}]}"))
+    schema = f"items array<struct<{_SENT_FIELDS}, seal string>>, corrupt string"
+    parsed = evaluated_once(F.from_json(sealed, schema, _STRICT_JSON))
+    head, behind = (F.get("_parsed.items", index) for index in (0, 1))
+    is_whole = F.col("_parsed.corrupt").isNull() & (behind["seal"] == seal.cast("string"))
+    sent = evaluated_once(F.when(is_whole, head))
+    return messages.withColumn("_parsed", parsed).withColumn("_sent", sent)
 
-    def head_if_sealed(items: Column) -> Column:
-        is_sealed = F.try_variant_get(items, "$[1]", "bigint") == seal
-        return F.when(is_sealed, F.try_variant_get(items, "$[0]", "variant"))
 
-    return F.when(payload.rlike(r"\A\s*\{"), F.transform(F.array(listed), head_if_sealed)[0])
+def _text(name: str) -> Column:
+    return F.col("_sent")[_FIELD_OF[name]].cast("string")
 
 
-def _field(name: str, data_type: str) -> Column:
-    return F.try_variant_get("_body", f"$.{_FIELD_OF[name]}", data_type)
-
-
-def _json_type(name: str) -> Column:
-    return F.schema_of_variant(_field(name, "variant"))
+def _text_if(name: str, *json_types: str) -> Column:
+    json_type = F.schema_of_variant(F.col("_sent")[_FIELD_OF[name]])
+    return F.when(json_type.isin(*json_types), _text(name))

@@ -163,12 +163,9 @@ class Ordered:
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Sort a whole table and number its rows from 1. Tied rows get consecutive numbers."""
-    # Ties are broken by position, so that a flood of equal rows spreads over many partitions.
+    """Sort a whole table and number its rows from 1. The rows stay in that order."""
     ranged = materialize(
-        rows.withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(*order, "_tie")
-        .drop("_tie")
+        rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )

@@ -10,7 +10,7 @@ from mizzle.functions.text import date_in_name, file_suffix, is_csv_name
 from mizzle.operators import bucket_rules
 from mizzle.operators.bucket_rules import data_rows, is_dataset_in
 from mizzle.operators.columns import stack_tables
-from mizzle.operators.readings import keep_last, readable_rows, unreadable_rows
+from mizzle.operators.readings import keep_last, readable_rows, with_instant
 from mizzle.schema import READING_VALUES
 from mizzle.sources.buckets import (
     FILE_ADDRESS,
@@ -191,26 +191,37 @@ def upsert_files_into_archive(
         initial = keep_last(raw, _SLOT, "s_no", READING_VALUES)
         archive.merge(initial.withColumn("merge_no", F.lit(0)), 0)
 
-    records = materialize(typed(text_records(source.datasets(spark, data_dir, "dev", "prod"))))
-    store(unreadable_rows(records), output / "quarantine")
+    files = source.datasets(spark, data_dir, "dev", "prod")
+    records = materialize(with_instant(typed(text_records(files))))
+    store(records.where(F.col("ts").isNull()).drop("ts"), output / "quarantine")
     file_order = F.struct("bucket_name", "file_name", "row_no", "file_id")
-    incoming = keep_last(readable_rows(records), _SLOT, file_order, READING_VALUES)
+    incoming = keep_last(records.dropna(subset="ts"), _SLOT, file_order, READING_VALUES)
 
-    def packed(readings: DataFrame, name: str) -> DataFrame:
-        return readings.select(*_SLOT, F.struct(*READING_VALUES).alias(name))
+    # Only the stretch of time that the files cover has to be compared.
+    first, last = records.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
+    is_covered = F.unix_micros("ts").between(first, last).eqNullSafe(True)
+    before = archive.read()
+    compared = materialize(_compare_readings(before.where(is_covered), incoming))
 
-    old, new = F.col("old"), F.col("new")
-    both = packed(archive.read(), "old").join(packed(incoming, "new"), _SLOT, "full")
-    changes = both.where(new.isNotNull() & ~new.eqNullSafe(old)).select(*_SLOT, "new.*")
     merge_no = archive.batches()
+    changes = compared.where(F.col("change_kind").isin("inserted", "updated"))
     archive.merge(changes.withColumn("merge_no", F.lit(merge_no)), merge_no)
+    untouched = before.where(~is_covered).withColumn("change_kind", F.lit("kept"))
+    return compared.unionByName(untouched.drop("merge_no"))
+
 
+def _compare_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    def packed(readings: DataFrame, name: str) -> DataFrame:
+        return readings.select(*_SLOT, F.struct(*READING_VALUES).alias(name))
+
+    old, new = F.col("old"), F.col("new")
     kind = (
         F.when(old.isNull(), "inserted")
         .when(new.isNull(), "kept")
         .when(old == new, "same")
         .otherwise("updated")
     )
+    both = packed(stored, "old").join(packed(incoming, "new"), _SLOT, "full")
     merged = both.withColumns({"now": F.coalesce(new, old), "change_kind": kind})
     return merged.select("station", "ts", "now.*", "change_kind")
 

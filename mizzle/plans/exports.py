@@ -39,7 +39,9 @@ def archive_period_split(
     store(unreadable_rows(observations), output / "quarantine")
 
     readings = _in_periods(readable_rows(observations), development_start, production_start)
-    in_order = number_rows(readings, ["ts", "s_no"], "row_no")
+    # Copies are told apart by their place in the input files, so that a flood of them spreads out.
+    placed = readings.withColumn("place", F.monotonically_increasing_id())
+    in_order = number_rows(placed, ["ts", "s_no", "place"], "row_no")
     is_production = F.col("period_name") == "production"
     earlier_rows = F.when(is_production, in_order.where(~is_production).count()).otherwise(0)
     numbered = in_order.withColumn("row_no", F.col("row_no") - earlier_rows)

@@ -10,7 +10,13 @@ from mizzle.functions.values import blank_to_null
 from mizzle.operators.columns import unify_nulls
 from mizzle.operators.grid import STATION, hourly_series
 from mizzle.operators.ordered import Ordered, sum_before, total
-from mizzle.operators.statistics import QUARTILES, correlations, describe, histogram, per_column
+from mizzle.operators.statistics import (
+    QUARTILES,
+    correlations,
+    describe,
+    feature_histogram,
+    per_column,
+)
 from mizzle.schema import FEATURES, MEASURES, OBSERVATION_COLUMNS
 from mizzle.sources.tables import literal_rows, read_table
 
@@ -66,9 +72,7 @@ def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact summary statistics of each feature of each station's hourly series."""
     hourly = hourly_series(read_table(spark, data_dir, "observations"), FEATURES)
-    keys = ["station", "feature"]
-    values = hourly.unpivot("station", list(FEATURES), "feature", "value")
-    return describe(histogram(values, keys), keys)
+    return describe(feature_histogram(hourly), ["station", "feature"])
 
 
 def describe_measures_approx(spark: SparkSession, data_dir: str) -> DataFrame:

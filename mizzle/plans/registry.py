@@ -10,7 +10,7 @@ from mizzle.learning.registry import ModelRegistry
 from mizzle.operators import runs, versions
 from mizzle.operators.filling import carry_forward
 from mizzle.operators.grid import STATION, hourly_series, spans
-from mizzle.operators.ordered import Ordered
+from mizzle.operators.ordered import Ordered, hour_block
 from mizzle.operators.readings import readable_rows
 from mizzle.schema import FEATURES, HORIZON_HOURS
 from mizzle.sources.folders import materialize, output_folder
@@ -109,10 +109,13 @@ def batch_score_production(
 
     observations = read_table(spark, data_dir, "observations")
     scored_spans = spans(readable_rows(observations)).join(models, "station", "left_semi")
-    hourly = materialize(hourly_series(observations, FEATURES, within=scored_spans))
-    filled = carry_forward(Ordered.by_hour(hourly, STATION), FEATURES)
+    hourly = hourly_series(observations, FEATURES, within=scored_spans)
+    hourly = materialize(hourly.withColumn("block", hour_block()))
+    filled = carry_forward(Ordered(hourly, STATION, ["ts"], "block"), FEATURES)
+    # Each block gets a copy of its model, so the filled rows stay where they are.
+    block_models = hourly.select("station", "block").distinct().join(models, "station")
     probability = rain_probability(F.col("model"))
-    predictions = filled.join(models, "station").select(
+    predictions = filled.join(block_models, ["station", "block"]).select(
         "station",
         "ts",
         plus_hours("ts", HORIZON_HOURS).alias("forecast_for"),

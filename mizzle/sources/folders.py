@@ -1,6 +1,7 @@
 """Folders on any Hadoop file system, and the shared workspace of a session."""
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -33,12 +34,19 @@ class Folder:
         """Whether the folder is there."""
         return self._file_system.exists(self._location)
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, relative to this folder."""
+        apache = self.spark._jvm.org.apache
+        matches = self._file_system.globStatus((self / pattern)._location)
+        # Fetched as one text, because a call per entry is slow for a long listing.
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        root = self._file_system.makeQualified(self._location).toString()
+        return re.findall(f"{re.escape(root)}/([^,}}]+)", listing)
+
     def numbers(self, prefix: str) -> list[int]:
         """The numbers of the subfolders that are named by a prefix and a number, ascending."""
-        if not self.exists():
-            return []
-        names = [item.getPath().getName() for item in self._file_system.listStatus(self._location)]
-        endings = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        endings = [name.removeprefix(prefix) for name in self.find(f"{prefix}*")]
         return sorted(int(ending) for ending in endings if ending.isdigit())
 
     @contextmanager

@@ -8,8 +8,8 @@ columns as they like. Types are fixed, never guessed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mizzle.functions.csv_text import field_at, field_positions, non_empty_lines, raw_fields
-from mizzle.functions.values import parse_integer, parse_number
+from mizzle.functions.csv_text import field_positions, fields_at, non_empty_lines, raw_fields
+from mizzle.functions.values import blank_to_null, evaluated_once, parse_integer, parse_number
 from mizzle.operators.ordered import BLOCK, Ordered, earliest, sum_before
 from mizzle.schema import MEASURES, SOURCE_FIELDS
 from mizzle.sources.folders import Folder
@@ -101,12 +101,13 @@ def _complete(positions: Column) -> Column:
 
 
 def _split_fields(lines: DataFrame) -> DataFrame:
-    picked = [
-        field_at(F.col("_raw"), F.col("_positions")[index]).alias(field)
+    fields = [
+        blank_to_null(F.col("_picked")[index]).alias(field)
         for index, field in enumerate(SOURCE_FIELDS)
     ]
     return (
-        lines.withColumn("_raw", raw_fields(F.col("_line")))
-        .withColumns({"row_no": F.col("row_no").cast("bigint"), "fields": F.struct(*picked)})
-        .drop("_line", "_positions", "_raw")
+        lines.withColumn("_raw", evaluated_once(raw_fields(F.col("_line"))))
+        .withColumn("_picked", fields_at(F.col("_raw"), F.col("_positions")))
+        .withColumns({"row_no": F.col("row_no").cast("bigint"), "fields": F.struct(*fields)})
+        .drop("_line", "_positions", "_raw", "_picked")
     )

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mizzle.sources.folders import Folder
@@ -97,16 +96,19 @@ class AppendOnlyTable:
             rows = rows.join(self.read().select(key), key, "left_anti").select(*rows.columns)
         self.append(rows)
 
-    def read(self, start: int = 0, stop: int | None = None) -> DataFrame:
-        """The rows of the parts from ``start`` up to, but not including, ``stop``."""
+    def read(self, start: int = 0) -> DataFrame:
+        """The rows of the parts from ``start`` on."""
         parts = self.parts()
         if not parts:
             raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
-        schema = _read_schema(self.location(parts[0]))
-        with_part = StructType(list(schema)).add(_PART, "long")
-        rows = self.folder.spark.read.schema(with_part).parquet(self.folder.path)
-        last = parts[-1] if stop is None else stop - 1
-        return rows.where(F.col(_PART).between(start, last)).select(*schema.names)
+        wanted = [f"{_PART}={part}" for part in parts if part >= start]
+        return self.read_folders(wanted) if wanted else self.read(parts[-1]).limit(0)
+
+    def read_folders(self, names: Sequence[str]) -> DataFrame:
+        """The rows of some parts or partitions, named relative to the table; no other is listed."""
+        schema = _read_schema(self.folder / names[0].split("/")[0])
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*[(self.folder / name).path for name in names]).select(*schema.names)
 
 
 @dataclass(frozen=True)
@@ -135,7 +137,11 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         folded = self._base.version()
+        if folded and folded == self.batches():
+            return self._base.read(folded)
         recent = self._changes.read(start=folded)
+        if len(self._changes.parts()) == 1:
+            return recent
         return self.combine(self._base.read(folded).unionByName(recent) if folded else recent)
 
     @property

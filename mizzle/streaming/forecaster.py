@@ -10,7 +10,7 @@ from mizzle.functions.forecasts import (
     rain_probability,
 )
 from mizzle.functions.labels import rain_code
-from mizzle.functions.times import DAY, period_number, plus_hours
+from mizzle.functions.times import plus_hours, utc_date
 from mizzle.functions.values import sensor_value
 from mizzle.operators import versions
 from mizzle.operators.columns import stack_tables
@@ -20,10 +20,11 @@ from mizzle.operators.messages import ARRIVAL_ORDER
 from mizzle.operators.ordered import previous, serial_block
 from mizzle.operators.readings import as_series_values, keep_last, readable_rows
 from mizzle.schema import HORIZON_HOURS, SERIES_VALUES
+from mizzle.session import side_by_side
 from mizzle.sources.folders import Folder, materialize
 from mizzle.sources.tables import read_table
+from mizzle.streaming.daily_table import DailyLookup
 from mizzle.streaming.memory import StationMemory
-from mizzle.streaming.source import DailyTable
 
 _SLOT = ["station", "ts"]
 
@@ -96,13 +97,13 @@ class TruthMatcher:
     """
 
     def __init__(self, output: Folder) -> None:
-        self._truths = DailyTable(output / "truths")
-        self._waiting = DailyTable(output / "waiting")
+        self._truths = DailyLookup(output / "truths")
+        self._waiting = DailyLookup(output / "waiting")
 
     def match(self, readings: DataFrame, forecasts: DataFrame, batch_no: int) -> DataFrame:
         """The pairs that this batch completes. No other batch gives any of them."""
         decides = plus_hours("ts", -HORIZON_HOURS)
-        both_days = F.explode(F.array(period_number("ts", DAY), period_number(decides, DAY)))
+        both_days = F.explode(F.array(utc_date("ts"), utc_date(decides)).cast("array<string>"))
         days = [day for (day,) in readings.select(both_days).distinct().collect()]
 
         label = rain_code(F.col("weather_conditions"))
@@ -122,8 +123,12 @@ class TruthMatcher:
         tried = materialize(join_in_lanes(materialize(made), truths, _SLOT, lane, "left"))
         waited = self._waiting.read_earlier(batch_no, days, like=made)
 
-        self._truths.append(new_truths, batch_no)
-        self._waiting.append(tried.where(F.col("truth").isNull()).drop("truth"), batch_no)
+        unmatched = tried.where(F.col("truth").isNull()).drop("truth")
+        side_by_side(
+            readings.sparkSession,
+            lambda: self._truths.append(new_truths, batch_no),
+            lambda: self._waiting.append(unmatched, batch_no),
+        )
         pairs = tried.dropna(subset="truth").unionByName(
             join_in_lanes(waited, new_truths, _SLOT, lane)
         )

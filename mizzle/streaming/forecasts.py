@@ -15,8 +15,9 @@ from mizzle.session import side_by_side
 from mizzle.sources.folders import materialize
 from mizzle.sources.stores import AppendOnlyTable, MergedTable
 from mizzle.sources.tables import read_table
+from mizzle.streaming.daily_table import DailyTable
 from mizzle.streaming.forecaster import Forecaster, TruthMatcher
-from mizzle.streaming.source import DailyTable, MessageStream, Pace
+from mizzle.streaming.source import MessageStream, Pace
 
 # The wording that subscribers receive.
 ALERT_TEXT = "Dear docker, it will rain in 4 hours."

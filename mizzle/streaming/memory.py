@@ -43,11 +43,11 @@ class StationMemory:
         # A state row has no arrival, and nulls sort first.
         rows = stack_tables(values, *self._state_before(batch_no))
         in_turn = Ordered.by_range(rows, STATION, ARRIVAL_ORDER)
-        if batch_no not in self._states.versions():
+        if not self._states.location(batch_no).exists():
             self._states.write(in_turn.summarise(folds), batch_no)
         return in_turn.scan(folds).where(F.col("message_id").isNotNull())
 
     def _state_before(self, batch_no: int) -> list[DataFrame]:
-        if earlier := [number for number in self._states.versions() if number < batch_no]:
-            return [self._states.read(earlier[-1])]
+        if batch_no > 1:
+            return [self._states.read(batch_no - 1)]
         return [self._initial()] if self._initial else []

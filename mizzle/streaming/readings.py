@@ -13,8 +13,9 @@ from mizzle.operators.readings import as_series_values, keep_last
 from mizzle.schema import FEATURES, READING_VALUES, SERIES_VALUES
 from mizzle.sources.chunks import DailyChunks
 from mizzle.sources.stores import AppendOnlyTable, MergedTable
+from mizzle.streaming.daily_table import DailyTable
 from mizzle.streaming.memory import StationMemory
-from mizzle.streaming.source import DailyTable, MessageStream, Pace
+from mizzle.streaming.source import MessageStream, Pace
 
 _SLOT = ("station", "ts")
 _KEPT = ("message_id", "s_no", *READING_VALUES)

@@ -19,8 +19,9 @@ from mizzle.operators.columns import stack_tables
 from mizzle.operators.versions import PRODUCTION
 from mizzle.sources.folders import Folder
 from mizzle.sources.tables import read_table
+from mizzle.streaming.daily_table import DailyTable
 from mizzle.streaming.forecaster import Forecaster
-from mizzle.streaming.source import DailyTable, MessageStream, Pace
+from mizzle.streaming.source import MessageStream, Pace
 
 log = logging.getLogger(__name__)
 

@@ -4,21 +4,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mizzle.functions.times import utc_date
 from mizzle.operators.messages import accepted, validate_messages
 from mizzle.session import session_settings
-from mizzle.sources.folders import Folder, output_folder
-from mizzle.sources.stores import AppendOnlyTable
+from mizzle.sources.folders import materialize, output_folder
 from mizzle.sources.tables import TABLE_SCHEMAS, no_rows
 
 _MESSAGES = TABLE_SCHEMAS["station_messages"]
 _STATE = "spark.sql.streaming.stateStore"
+# State that has to be kept for good lives on the executors' disks, not in their heaps.
 _SETTINGS = {
-    # JSON allows a key twice, and the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # State that has to be kept for good lives on the executors' disks, not in their heaps.
     f"{_STATE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -64,20 +59,16 @@ class MessageStream:
         If no message has ever come, ``handle`` gets an empty batch 0, so that its tables exist.
         """
 
-        def handle_cached(batch: DataFrame, batch_id: int) -> None:
-            # Counting runs the batch exactly once, even if a replay finds nothing left to store.
-            batch.persist().count()
-            try:
-                handle(batch, batch_id + 1)
-            finally:
-                batch.unpersist()
+        def handle_whole(batch: DataFrame, batch_id: int) -> None:
+            # This runs the batch exactly once, even if a replay finds nothing left to store.
+            handle(materialize(batch), batch_id + 1)
 
         checkpoint = self.output / "checkpoint"
         interval = self._pace.interval
         with session_settings(self._spark, _SETTINGS):
             query = (
                 transform(validate_messages(self._source()))
-                .writeStream.foreachBatch(handle_cached)
+                .writeStream.foreachBatch(handle_whole)
                 .outputMode(output_mode)
                 .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
                 .start(checkpointLocation=checkpoint.path)
@@ -87,33 +78,8 @@ class MessageStream:
             handle(transform(validate_messages(no_rows(self._spark, _MESSAGES))), 0)
 
     def _source(self) -> DataFrame:
-        reader = self._spark.readStream.schema(_MESSAGES)
+        # Left to itself, Spark ignores a new file that is dated a week before the newest one.
+        reader = self._spark.readStream.schema(_MESSAGES).option("maxFileAge", "36500d")
         if self._pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
         return reader.parquet(self._path)
-
-
-class DailyTable:
-    """An output of a stream with a folder for each batch and UTC ``day`` of ``ts``."""
-
-    def __init__(self, folder: Folder) -> None:
-        self._table = AppendOnlyTable(folder, ["day"])
-
-    def append(self, rows: DataFrame, batch_no: int) -> None:
-        """Store a batch's rows, once. A quiet day gets one file and a busy one several."""
-        dated = rows.withColumn("day", utc_date("ts"))
-        self._table.append(dated.hint("rebalance", "day"), batch_no)
-
-    def read(self) -> DataFrame:
-        """All rows stored so far."""
-        return self._table.read().drop("day")
-
-    def read_earlier(self, batch_no: int, days: list[int], like: DataFrame) -> DataFrame:
-        """What the batches before one stored for some days, which are counted from 1970.
-
-        ``like`` lends its columns while the table is still empty.
-        """
-        if min(self._table.parts(), default=batch_no) >= batch_no:
-            return like.limit(0)
-        rows = self._table.read(stop=batch_no)
-        return rows.where(F.unix_date("day").isin(days)).drop("day")

@@ -1,8 +1,11 @@
 """Finding the SQL that states a job's result."""
 
+from collections.abc import Collection, Iterable
 from importlib import import_module
 from importlib.util import find_spec
 
+import pytest
+
 from mizzle.jobs import JOBS
 
 
@@ -14,3 +17,10 @@ def _statement_of(name: str) -> str | None:
 STATEMENTS = {name: statement for name in JOBS if (statement := _statement_of(name))}
 STREAMS = [name for name in STATEMENTS if name.startswith("stream_")]
 BATCH_JOBS = [name for name in STATEMENTS if name not in STREAMS]
+
+
+def cases(names: Iterable[str], always: Collection[str]) -> list:
+    """Test cases for jobs, of which all but some run only in the exhaustive suite."""
+    return [
+        pytest.param(name, marks=[] if name in always else pytest.mark.exhaustive) for name in names
+    ]

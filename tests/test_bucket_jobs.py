@@ -13,6 +13,7 @@ from mizzle.sources.buckets import BUCKETS, BucketSource, BucketStore, Revision
 from mizzle.sources.split_sets import read_split_set
 from mizzle.streaming.readings import stream_daily_chunks
 from tests.comparison import assert_same_rows
+from tests.odd_tables import odd_tables
 from tests.tables import (
     HEADER,
     START,
@@ -90,7 +91,10 @@ def test_no_file_goes_unless_all_its_rows_were_written(spark, tmp_path, output):
 
 
 def test_later_files_and_closed_chunks_join_the_history(spark, tmp_path, output):
-    first_files = [new_file(1, "2016-09-01.csv", "1"), new_file(2, "2016-09-01.csv", "2", station="B")]
+    first_files = [
+        new_file(1, "2016-09-01.csv", "1"),
+        new_file(2, "2016-09-01.csv", "2", station="B"),
+    ]
     messages = [message(4, 0), message(5, 1), message(6, 30)]
     data_dir = write_tables(tmp_path, bucket_files=first_files, station_messages=messages)
     buckets.promote_and_compact(spark, data_dir, output.path)
@@ -112,7 +116,7 @@ def test_a_reset_lays_out_real_files_and_can_be_repeated(spark, odd_dir, output)
     tree = Path(output.path, "tree", "v2")
     assert len(list(tree.glob("*/*/*"))) == result.count()
     assert {path.name for path in (tree / "Hot, Port").iterdir()} == set(BUCKETS)
-    texts = dict(zip(*run_sql("SELECT file_id, file_text FROM bucket_files", odd_dir).to_pydict().values()))
+    texts = {file["file_id"]: file["file_text"] for file in odd_tables()["bucket_files"]}
     for file in records(result.where("station = 'Hot, Port'")):
         path = tree / file["station"] / file["bucket_name"] / file["file_name"]
         assert path.read_bytes().decode() == texts[file["source_file_id"]]

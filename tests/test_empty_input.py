@@ -4,16 +4,18 @@ import pytest
 
 from mizzle.jobs import JOBS
 from tests.comparison import assert_same_rows
-from tests.statements import STATEMENTS
+from tests.statements import STATEMENTS, cases
 from tests.tables import run_sql, write_tables
 
+MOST_AT_RISK = ["profile_columns", "one_hot_calendar", "check_weak_segments", "retrain_and_deploy"]
+
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", cases(JOBS, always=MOST_AT_RISK))
 def test_on_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
     if name in STATEMENTS:

@@ -4,11 +4,11 @@ import pytest
 
 from mizzle.jobs import JOBS
 from tests.comparison import assert_same_rows
-from tests.statements import BATCH_JOBS, STATEMENTS
+from tests.statements import BATCH_JOBS, STATEMENTS, STREAMS, cases
 from tests.tables import run_sql
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", cases(STATEMENTS, always=[*STREAMS, "rain_rate_by_split"]))
 def test_on_the_sample_tables(spark, tiny_dir, name):
     assert_same_rows(JOBS[name](spark, tiny_dir), run_sql(STATEMENTS[name], tiny_dir))
 

@@ -28,7 +28,8 @@ holed_values = st.lists(st.none() | st.integers(-3, 9).map(float), min_size=1, m
 def series_of(spark, values, name="v") -> Ordered:
     """One series whose rows lie so far apart that every third begins a new block."""
     rows = [{"key": 1, "ts": hour(n * 700), name: value} for n, value in enumerate(values)]
-    return Ordered.by_hour(literal_rows(spark, rows, f"key int, ts timestamp, {name} double"), ["key"])
+    table = literal_rows(spark, rows, f"key int, ts timestamp, {name} double")
+    return Ordered.by_hour(table, ["key"])
 
 
 def assert_same_values(found: list, expected: pd.Series) -> None:
@@ -91,14 +92,6 @@ def test_exact_description(spark, values):
     assert_same_values([found[name] for name in names], pd.Series(values, dtype=float).describe())
 
 
-def test_a_flood_of_equal_rows_is_numbered_by_many_tasks(spark):
-    rows = spark.range(3000).select(F.greatest("id", F.lit(2500)).alias("v"))
-    numbered = ordered.number_rows(rows, ["v"], "n")
-    assert column(numbered, "n") == list(range(1, 3001))
-    assert column(numbered, "v", "n") == column(rows, "v")
-    assert max(column(numbered.groupBy(F.spark_partition_id()).count(), "count")) < 1200
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_joining_in_lanes_equals_a_plain_join(spark, how):
     rows = spark.range(200).select("id", F.least("id", F.lit(9)).alias("key"))

@@ -28,7 +28,8 @@ def test_a_part_is_stored_once_and_plain_readers_see_no_drafts(spark, output):
         table.append(spark.range(9))
     table.append(spark.range(5, 6))
     assert column(table.read(), "id") == column(spark.read.parquet(output.path), "id") == [0, 1, 5]
-    assert column(table.read(stop=2), "id") == [0, 1]
+    assert column(table.read(start=2), "id") == [5]
+    assert table.read(start=3).isEmpty()
 
 
 def test_merges_count_once_before_and_after_folding(spark, output):

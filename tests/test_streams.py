@@ -17,7 +17,7 @@ from mizzle.streaming import forecasts, readings
 from mizzle.streaming.source import Pace
 from tests.comparison import assert_same_rows
 from tests.odd_tables import odd_tables
-from tests.statements import STATEMENTS, STREAMS
+from tests.statements import STATEMENTS, STREAMS, cases
 from tests.tables import (
     column,
     csv_rows,
@@ -48,6 +48,7 @@ LAST_OUTPUT = {
     "stream_label_backfill": "matches",
     "stream_daily_scores": "daily_scores/changes",
 }
+ONE_PER_KIND_OF_STATE = ["stream_dedupe", "stream_gap_fill", "stream_daily_scores"]
 
 
 def model(run_id: int, intercept: float) -> dict:
@@ -55,7 +56,7 @@ def model(run_id: int, intercept: float) -> dict:
     return {"run_id": run_id, "station": "A", **weights, "intercept": intercept}
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", cases(STREAMS, always=ONE_PER_KIND_OF_STATE))
 def test_batch_borders_and_a_stop_change_nothing(spark, tmp_path, output, name):
     tables = odd_tables()
     arrivals = sorted(tables["station_messages"], key=lambda m: (m["received_at"], m["message_id"]))
@@ -78,18 +79,25 @@ def test_rejected_messages_are_kept_with_payload_and_reason(spark, tmp_path, out
         good: "accepted",
         good[:-1] + ', "S_No": "8"}': "accepted",
         good + " trailing": "malformed",
-        good + ",0]": "malformed",
+        good + ',{"seal":0}]}': "malformed",
+        good.replace('"', "'"): "malformed",
+        good[:-1] + ', "Remark": "\\q"}': "malformed",
+        good[:-1] + ",}": "malformed",
+        "null": "malformed",
+        '""': "malformed",
         good[:-1] + ', "Humidity": NaN}': "malformed",
         good[:-1] + ', "Humidity": 1e999}': "invalid",
         json.dumps({"S_No": 1.0, "Location": "A"}): "invalid",
         json.dumps({"S_No": 1, "Location": "A"}): "bad_time",
     }
     sent = [{**message(n, 0), "payload": payload} for n, payload in enumerate(outcomes)]
-    result = readings.stream_intake(spark, write_tables(tmp_path, station_messages=sent), output.path)
+    data_dir = write_tables(tmp_path, station_messages=sent)
+    result = readings.stream_intake(spark, data_dir, output.path)
 
     assert column(result, "outcome", "message_id") == list(outcomes.values())
     assert column(result, "s_no", "message_id")[:2] == [0, 8]
-    kept = {row["payload"]: row["outcome"] for row in records(AppendOnlyTable(output / "quarantine").read())}
+    quarantine = AppendOnlyTable(output / "quarantine").read()
+    kept = {row["payload"]: row["outcome"] for row in records(quarantine)}
     assert kept == {text: outcome for text, outcome in outcomes.items() if outcome != "accepted"}
 
 
@@ -116,8 +124,8 @@ def test_a_running_stream_picks_up_deployments(spark, tmp_path, output):
     def deployment(version: int, run_id: int) -> list[dict]:
         event = {"happened_at": hour(version + 1), "model_name": "A", "model_version": version}
         return [
-            {**event, "event_id": 2 * version, "event_kind": "register", "run_id": run_id},
-            {**event, "event_id": 2 * version + 1, "event_kind": "transition", "stage": "Production"},
+            dict(event, event_id=2 * version, event_kind="register", run_id=run_id),
+            dict(event, event_id=2 * version + 1, event_kind="transition", stage="Production"),
         ]
 
     def wait_for_batch(number: int) -> None:

@@ -89,7 +89,8 @@ def test_the_best_run_becomes_the_next_production_version(spark, tmp_path, outpu
         {**old, "event_id": 3, "event_kind": "tag", "model_version": 9},
     ]
     data_dir = write_tables(tmp_path, **{**odd_tables(), "registry_events": events})
-    runs = records(training.tracked_training_to_production(spark, data_dir, output.path), "run_name")
+    result = training.tracked_training_to_production(spark, data_dir, output.path)
+    runs = records(result, "run_name")
 
     (best,) = [run for run in runs if run["is_best"]]
     assert best is max(runs, key=lambda run: run["val_f1_score"]) and len(runs) == 4
@@ -133,7 +134,8 @@ def test_a_stopped_flow_is_finished_without_doubling_anything(spark, odd_dir, ou
 
     history = f"SELECT * FROM ({PROMOTED_RECORDS}) WHERE is_due OR bucket_name = 'dev'"
     grid = on_grid(history, "station", "bucket_name DESC, file_name DESC, row_no DESC")
-    labelled = labelled_and_split(f"SELECT station, ts, {AS_SERIES_VALUES} FROM ({grid})", "station")
+    hourly = f"SELECT station, ts, {AS_SERIES_VALUES} FROM ({grid})"
+    labelled = labelled_and_split(hourly, "station")
     key = ["station", "ts", "split_name", "target_rain"]
     assert_same_rows(predictions.select(key), run_sql(examples_sql(labelled), odd_dir).select(key))
 
@@ -169,7 +171,8 @@ def test_the_service_follows_production(spark, tmp_path, output):
         write_part(data_dir, "station_messages", batch)
         served = stream_production_model(spark, data_dir, output.path)
 
-    expected = f"""SELECT message_id, if(received_at < '2016-10-01 20:00:00', 1, 2) AS model_version,
+    expected = f"""SELECT message_id,
+        if(received_at < '2016-10-01 20:00:00', 1, 2) AS model_version,
         {HAS_ALL_FEATURES} AS answered FROM ({FILLED_MESSAGES})"""
     found = served.selectExpr("message_id", "model_version", "prediction IS NOT NULL AS answered")
     assert_same_rows(found, run_sql(expected, data_dir))
