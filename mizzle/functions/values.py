@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from mizzle.schema import ZERO_MEANS_FAILED
 
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
+_DECIMAL = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
 def nan_to_null(value: Column) -> Column:
@@ -27,12 +27,12 @@ def sensor_value(feature: str, value: Column) -> Column:
 
 
 def parse_integer(text: Column) -> Column:
-    """The 64-bit integer that the whole text spells, else null."""
+    """The 64-bit integer that the text spells between any spaces, else null."""
     return F.when(text.rlike(_INTEGER), text).try_cast("bigint")
 
 
 def parse_number(text: Column) -> Column:
-    """The finite decimal number that the whole text spells, else null."""
+    """The finite decimal number that the text spells between any spaces, else null."""
     number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 

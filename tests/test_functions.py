@@ -39,8 +39,8 @@ EXPECTED = {
         None: None,
     },
     respelt_instant: {"1969-12-31T23:59:58+00:30": "1969-12-31 23:29:58+00:00", "soon": None},
-    values.parse_number: {"-1.5e2": -150.0, ".5": 0.5, "NaN": None, "1e999": None, "1d": None},
-    values.parse_integer: {"-7": -7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "7.0": None},
+    values.parse_number: {"-1.5e2": -150.0, " .5 ": 0.5, "NaN": None, "1e999": None, "1d": None},
+    values.parse_integer: {" -7": -7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "7.0": None},
     labels.rain_code: {"rain": 1, "snow": 0, "clear": 0, "no_rain": 0, "Rain": None, None: None},
     text.snake_case: {"LinearSVC": "linear_s_v_c", "myÉco": "my_éco", "": ""},
     text.date_in_name: {"a_2016-13-40_2017-01-01.csv": "2016-13-40", "upload.csv": None},
