@@ -2,19 +2,21 @@
 
 A station's points are halved at medians until every *cell* is small. Each point first searches its
 own cell. That gives it a radius within which its true neighbours lie, and it then visits just those
-other cells that the radius reaches. No task ever holds more than two cells.
+other cells that the radius reaches. No search ever holds more than a few cells.
 
 Points are rows of ``station``, a ``point_id`` unique in the station, and an array ``point``.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mizzle.operators.joins import LANE
 from mizzle.session import shuffle_width
 from mizzle.sources.folders import materialize
 
@@ -22,31 +24,49 @@ CELL_POINTS = 2048
 
 # Equal coordinates are told apart by a shift of at most this much, so that they too can be halved.
 _JITTER = 1e-6
+_CELLS_PER_TASK = 16
+_SEEKERS_AT_ONCE = 128
 _CELL = ["station", "cell"]
 _FOUND = "station string, point_id long, neighbours array<struct<distance double, point_id long>>"
 
 
+class _Level(NamedTuple):
+    """One step of halving: the ``cut`` along an axis of each crowded cell n, into 2n and 2n + 1."""
+
+    cuts: DataFrame
+    axis: int
+    lanes: int
+
+    def with_cut(self, points: DataFrame) -> DataFrame:
+        """Give each point its cell's cut, if it has one. Large cells are joined in many lanes."""
+        copies = self.cuts.withColumn(LANE, F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
+        laned = points.withColumn(LANE, F.pmod(F.hash("point_id"), F.lit(self.lanes)))
+        return laned.join(copies, [*_CELL, LANE], "left").drop(LANE)
+
+
 def nearest_neighbours(
     points: DataFrame, dimensions: int, k: int, cell_points: int = CELL_POINTS
 ) -> DataFrame:
     """For each point, ``neighbours``: the ``distance`` and ``point_id`` of the k nearest others."""
     if k < 1:
         raise ValueError("a point needs at least one neighbour")
-    placed, cuts = _halve(points, dimensions, cell_points)
+    placed, levels = _halve(points, dimensions, cell_points)
     width = shuffle_width(points.sparkSession)
-    residents = _pack(placed.repartition(width, *_CELL), _CELL, "residents")
+    unbounded = placed.repartition(width, *_CELL).withColumn("radius", F.lit(math.inf))
+    residents = _pack(unbounded, _CELL, "residents")
     at_home = materialize(_search(residents.withColumn("seekers", F.col("residents")), k))
 
     radius = F.coalesce(F.get("neighbours", k - 1)["distance"], F.lit(math.inf))
     reach = at_home.select("station", "point_id", radius.alias("radius"))
     restless = placed.where(F.col("cell") > 1).join(reach, ["point_id", "station"])
-    visits = _cells_in_reach(restless.where(F.col("radius") > 0), cuts)
-    parties = _pack(visits, [*_CELL, "home"], "seekers").repartition(width, *_CELL)
+    visits = _cells_in_reach(restless.where(F.col("radius") > 0), levels)
+    grouped = visits.withColumn("party", F.floor(F.col("home") / _CELLS_PER_TASK))
+    parties = _pack(grouped, [*_CELL, "party"], "seekers").repartition(width, *_CELL)
     abroad = _search(parties.join(residents.hint("merge"), _CELL), k)
 
     candidates = F.sort_array(F.flatten(F.collect_list("neighbours")))
-    found = at_home.unionByName(abroad).groupBy("point_id", "station")
-    return found.agg(F.slice(candidates, 1, k).alias("neighbours"))
+    found = at_home.unionByName(abroad.where(F.size("neighbours") > 0))
+    return found.groupBy("point_id", "station").agg(F.slice(candidates, 1, k).alias("neighbours"))
 
 
 def isolation(neighbourhoods: DataFrame) -> DataFrame:
@@ -56,9 +76,10 @@ def isolation(neighbourhoods: DataFrame) -> DataFrame:
     is null for a point without neighbours.
     """
     distance_sum = F.aggregate("neighbours.distance", F.lit(0.0), lambda a, b: a + b)
-    mean_distance = F.try_divide(distance_sum, F.size("neighbours"))
-    measured = materialize(neighbourhoods.withColumn("mean_distance", mean_distance))
-    links = measured.withColumn("other", F.explode_outer("neighbours.point_id"))
+    mean_distance = F.try_divide(distance_sum, F.size("neighbours")).alias("mean_distance")
+    ids = F.col("neighbours.point_id").alias("others")
+    measured = materialize(neighbourhoods.select("station", "point_id", mean_distance, ids))
+    links = measured.withColumn("other", F.explode_outer("others"))
     others = measured.select(
         "station", F.col("point_id").alias("other"), F.col("mean_distance").alias("other_distance")
     )
@@ -71,23 +92,24 @@ def isolation(neighbourhoods: DataFrame) -> DataFrame:
     )
 
 
-def _halve(points: DataFrame, dimensions: int, limit: int) -> tuple[DataFrame, list[DataFrame]]:
-    """The points with their ``cell``, and each level's cuts. Cell n has the halves 2n and 2n+1."""
+def _halve(points: DataFrame, dimensions: int, limit: int) -> tuple[DataFrame, list[_Level]]:
+    """The points with their ``cell``, and the levels that lead there from cell 1."""
     placed = materialize(points.withColumn("cell", F.lit(1).cast("bigint")))
     largest = placed.groupBy("station").count().agg(F.max("count")).first()[0] or 1
+    n_levels = math.ceil(math.log2(max(largest / limit, 1)))
     shift = F.xxhash64("point_id") / 2.0**63 * _JITTER
     levels = []
-    for level in range(math.ceil(math.log2(max(largest / limit, 1)))):
-        axis = level % dimensions
+    for depth in range(n_levels):
+        axis = depth % dimensions
         coordinate = F.col("point")[axis] + shift
         medians = placed.groupBy(*_CELL).agg(
             F.percentile_approx(coordinate, 0.5, 100).alias("cut"), F.count("*").alias("size")
         )
-        crowded = medians.where(F.col("size") > limit)
-        cuts = materialize(crowded.select(*_CELL, "cut", F.lit(axis).alias("axis")))
-        halved = placed.join(cuts, _CELL, "left").withColumn("cell", _half_holding(coordinate))
-        placed = materialize(halved.drop("cut", "axis"))
-        levels.append(cuts)
+        cuts = materialize(medians.where(F.col("size") > limit).drop("size"))
+        level = _Level(cuts, axis, math.ceil(2 ** (n_levels - depth) / _CELLS_PER_TASK))
+        halved = level.with_cut(placed).withColumn("cell", _half_holding(coordinate))
+        placed = materialize(halved.drop("cut"))
+        levels.append(level)
     return placed, levels
 
 
@@ -96,45 +118,57 @@ def _half_holding(coordinate: Column) -> Column:
     return F.coalesce(2 * cell + (coordinate > F.col("cut")).cast("int"), cell)
 
 
-def _cells_in_reach(points: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Each point once for every cell other than its ``home`` that its ``radius`` may touch."""
-    visits = points.withColumns({"home": F.col("cell"), "cell": F.lit(1).cast("bigint")})
-    coordinate, reach = F.get("point", F.col("axis")), F.col("radius") + _JITTER
-    halves = F.sequence(_half_holding(coordinate - reach), _half_holding(coordinate + reach))
-    for cuts in levels:
-        visits = visits.join(cuts, _CELL, "left").withColumn("cell", F.explode(halves))
-        visits = visits.drop("cut", "axis")
+def _cells_in_reach(points: DataFrame, levels: list[_Level]) -> DataFrame:
+    """Each point once for every cell other than its ``home`` that its ``radius`` touches."""
+    # A point's distance from a cell is made up of its gaps to the cell along the axes.
+    gaps = {level.axis: f"_gap_{level.axis}" for level in levels}
+    start = {"home": F.col("cell"), "cell": F.lit(1).cast("bigint")}
+    visits = points.withColumns(start | dict.fromkeys(gaps.values(), F.lit(0.0)))
+    for level in levels:
+        coordinate, gap = F.col("point")[level.axis], gaps[level.axis]
+        halves = F.sequence(_half_holding(F.lit(-math.inf)), _half_holding(F.lit(math.inf)))
+        to_cut = F.abs(coordinate - F.col("cut")) - _JITTER
+        visits = (
+            level.with_cut(visits)
+            .withColumn("near_half", _half_holding(coordinate))
+            .withColumn("cell", F.explode(halves))
+            .withColumn(gap, F.greatest(gap, F.when(F.col("cell") != F.col("near_half"), to_cut)))
+            .where(sum(F.col(name) * F.col(name) for name in gaps.values()) <= F.col("radius") ** 2)
+            .drop("cut", "near_half")
+        )
     return visits.where(F.col("cell") != F.col("home"))
 
 
 def _pack(points: DataFrame, keys: list[str], name: str) -> DataFrame:
-    members = F.sort_array(F.collect_list(F.struct("point_id", "point")))
+    members = F.sort_array(F.collect_list(F.struct("point_id", "point", "radius")))
     return points.groupBy(*keys).agg(members.alias(name))
 
 
 def _search(meetings: DataFrame, k: int) -> DataFrame:
-    """For each of a row's ``seekers``, its nearest k among the row's ``residents``."""
+    """For each of a row's ``seekers``, its nearest k ``residents`` that lie within its radius."""
+
+    def unpack(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, points, radii = members.values.flatten()
+        return ids.to_numpy(), points.flatten().to_numpy().reshape(len(ids), -1), radii.to_numpy()
 
-    def unpack(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-        ids, points = members.values.flatten()
-        return ids.to_numpy(), points.flatten().to_numpy().reshape(len(ids), -1)
+    def nearest(here: np.ndarray, there: np.ndarray, count: int) -> np.ndarray:
+        # Squared distances less a constant per seeker, which does not change their order.
+        lengths, doubled = (there**2).sum(axis=1), 2 * there.T
+        chunks = np.array_split(here, math.ceil(len(here) / _SEEKERS_AT_ONCE))
+        ranked = ((lengths - chunk @ doubled).argpartition(count - 1, axis=1) for chunk in chunks)
+        return np.vstack([places[:, :count].copy() for places in ranked])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for station, seekers, residents in (row for batch in batches for row in zip(*batch)):
-            (seeker_ids, here), (resident_ids, there) = unpack(seekers), unpack(residents)
-            # Squared distances less a constant per seeker, which does not change their order.
-            order = here @ (-2 * there.T)
-            order += (there**2).sum(axis=1)
-            at_home = seeker_ids[0] in resident_ids
-            if at_home:
-                np.fill_diagonal(order, np.inf)
-            count = min(k, len(resident_ids) - at_home)
-            chosen = order.argpartition(max(count - 1, 0), axis=1)[:, :count]
+            (seeker_ids, here, radii), (resident_ids, there, _) = unpack(seekers), unpack(residents)
+            # One more than k, since a seeker at home finds itself.
+            chosen = nearest(here, there, min(k + 1, len(there)))
             distances = np.linalg.norm(there[chosen] - here[:, None], axis=2)
+            near = (distances < radii[:, None]) & (resident_ids[chosen] != seeker_ids[:, None])
             found = pa.StructArray.from_arrays(
-                [distances.ravel(), resident_ids[chosen].ravel()], ["distance", "point_id"]
+                [distances[near], resident_ids[chosen][near]], ["distance", "point_id"]
             )
-            starts = np.arange(len(seeker_ids) + 1, dtype=np.int32) * count
+            starts = np.append(0, near.sum(axis=1).cumsum()).astype(np.int32)
             yield pa.record_batch(
                 {
                     "station": pa.repeat(station, len(seeker_ids)),
@@ -144,4 +178,4 @@ def _search(meetings: DataFrame, k: int) -> DataFrame:
             )
 
     found = meetings.select("station", "seekers", "residents").mapInArrow(search, _FOUND)
-    return found.withColumn("neighbours", F.sort_array("neighbours"))
+    return found.withColumn("neighbours", F.slice(F.sort_array("neighbours"), 1, k))

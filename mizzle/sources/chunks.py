@@ -15,7 +15,6 @@ from mizzle.sources.stores import AppendOnlyTable, MergedTable
 CHUNK_SUFFIX = "_weather_dataset_raw_production.csv"
 
 _PLACE = ["station_folder", "file_name"]
-_MESSAGES_PER_SHARE_BITS = 20
 
 
 class DailyChunks:
@@ -32,11 +31,11 @@ class DailyChunks:
 
     def append(self, readings: DataFrame, batch_no: int) -> None:
         """Store a batch of accepted messages, once."""
-        # A usual day becomes one file. A flood of messages is cut up by their numbers.
-        share = F.shiftright("message_id", _MESSAGES_PER_SHARE_BITS)
         placed = readings.withColumns(dict(zip(_PLACE, [folder_name(F.col("station")), _name()])))
-        dealt = placed.repartition(shuffle_width(self._spark), *_PLACE, share)
-        lines = as_source_fields(dealt.sortWithinPartitions(*_PLACE, *ARRIVAL_ORDER), *_PLACE)
+        # Ranges of equal size give a usual day one file, and cut only a flooded day into many.
+        order = [*_PLACE, *ARRIVAL_ORDER]
+        ranges = placed.repartitionByRange(shuffle_width(self._spark), *order)
+        lines = as_source_fields(ranges.sortWithinPartitions(*order), *_PLACE)
         self._files.add(lambda draft: write_csv(lines, draft, partition_by=_PLACE), batch_no)
         self._instants.merge(readings.withColumn("n", F.lit(1)), batch_no)
 
