@@ -82,4 +82,5 @@ class MessageStream:
         reader = self._spark.readStream.schema(_MESSAGES).option("maxFileAge", "36500d")
         if self._pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
-        return reader.parquet(self._path)
+        # A batch is often a single file, and parsing it costs far more than sharing it out.
+        return reader.parquet(self._path).repartition("message_id")
