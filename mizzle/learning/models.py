@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from mizzle.functions.forecasts import logistic, predicted_class
 from mizzle.learning.inputs import ModelInputs
 from mizzle.operators import metrics
+from mizzle.operators.splits import in_split
+from mizzle.schema import SPLITS, TRAIN_AND_VAL
 from mizzle.sources.folders import Folder
 from mizzle.sources.stores import VersionedTable
 
@@ -133,7 +135,8 @@ class RainModel:
 
     def scores(self, examples: DataFrame) -> dict[str, dict[str, Any]]:
         """The confusion counts and the four scores on each split that has examples."""
-        outputs = self.predict(examples).withColumnRenamed("target_rain", "actual")
+        known = in_split(examples, *SPLITS, TRAIN_AND_VAL)
+        outputs = self.predict(known).withColumnRenamed("target_rain", "actual")
         scored = metrics.scores(outputs, ["split_name"]).collect()
         return {row.split_name: row.asDict() for row in scored}
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from mizzle.learning.linear import LOGISTIC, TERMS, sum_moments
 from mizzle.learning.newton import MAX_STEPS, Search, logistic_moments, minimise
 from mizzle.operators.joins import join_in_lanes
-from mizzle.operators.ordered import serial_block
 from mizzle.schema import SCALED_FEATURES
 from mizzle.sources.folders import materialize
 
@@ -37,7 +36,7 @@ def fit_per_station(training: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
 
 
 def _examples_of(training: DataFrame, stations: DataFrame) -> DataFrame:
-    return join_in_lanes(training, stations, ["station"], serial_block("row_id"))
+    return join_in_lanes(training, stations, ["station"], "row_id")
 
 
 def _fit_in_tasks(training: DataFrame) -> DataFrame:

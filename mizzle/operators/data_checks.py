@@ -10,7 +10,7 @@ from mizzle.functions.labels import rain_code
 from mizzle.functions.scores import outcome
 from mizzle.functions.text import base_form, has_only_symbols, is_null_word, looks_numeric
 from mizzle.operators.joins import join_in_lanes
-from mizzle.operators.ordered import Ordered, earliest, hour_block, serial_block, total
+from mizzle.operators.ordered import Ordered, earliest, total
 from mizzle.operators.statistics import (
     correlations,
     feature_histogram,
@@ -183,7 +183,7 @@ def cells_beyond_fences(hourly: DataFrame) -> DataFrame:
     # A station's six pairs of fences travel as one row, so that rows are joined and not cells.
     entries = F.collect_list(F.struct("feature", F.struct("lower_fence", "upper_fence")))
     by_station = limits.groupBy("station").agg(F.map_from_entries(entries).alias("of"))
-    fenced = join_in_lanes(hourly, by_station, ["station"], hour_block())
+    fenced = join_in_lanes(hourly, by_station, ["station"], "ts")
     checked = [
         F.struct(
             F.lit(name).alias("feature"),
@@ -207,10 +207,10 @@ def conflicting_labels(prepared: DataFrame) -> DataFrame:
         F.count_if(target == 1).alias("n_rain"),
         F.count_if(target == 0).alias("n_dry"),
     )
-    conflicts = groups.where((F.col("n_rain") > 0) & (F.col("n_dry") > 0))
+    conflicts = materialize(groups.where((F.col("n_rain") > 0) & (F.col("n_dry") > 0)))
     sizes = labelled.groupBy("station").agg(F.count("*").alias("station_rows"))
     share = ((F.col("n_rain") + F.col("n_dry")) / F.col("station_rows")).alias("share")
-    sized = join_in_lanes(conflicts, sizes, ["station"], serial_block("first_row_id"))
+    sized = join_in_lanes(conflicts, sizes, ["station"], "first_row_id")
     return sized.select("first_row_id", "station", *FEATURES, "n_rain", "n_dry", share)
 
 

@@ -6,20 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mizzle.operators.columns import stack_tables
+from mizzle.operators.hot_keys import LANES, ROWS_PER_LANE, HotKeys
 from mizzle.operators.ordered import Ordered, previous
 
 LANE = "_lane"
 
 
 def join_in_lanes(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lane: Column, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
-    """Join on keys, with the rows of each key spread over the values of ``lane``.
+    """An inner or left join in which the rows of a hot key are salted over several lanes.
 
-    The lookup rows of a key are copied only to the lanes in which the key occurs.
+    ``spread_by`` is a column that tells a key's rows apart. A key gets as many lanes as its size
+    calls for, and only the lookup rows of hot keys are copied. The rows are read twice.
     """
-    laned = rows.withColumn(LANE, lane)
-    copies = laned.select(*keys, LANE).distinct().join(lookup, list(keys))
+    hot = HotKeys(rows, keys, rows_per_lane)
+    own_lane = F.pmod(F.xxhash64(spread_by), LANES)
+    every_lane = F.explode(F.sequence(F.lit(0), F.col(LANES) - 1))
+    laned = hot.with_lanes(rows).withColumn(LANE, own_lane).drop(LANES)
+    copies = hot.with_lanes(lookup).withColumn(LANE, every_lane).drop(LANES)
     return laned.join(copies, [*keys, LANE], how).drop(LANE)
 
 

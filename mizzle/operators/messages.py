@@ -11,7 +11,7 @@ ARRIVAL_ORDER = ("received_at", "message_id")
 READING_COLUMNS = ("s_no", "station", "ts", *READING_VALUES)
 
 _FIELD_OF = {name: field for field, name in SOURCE_FIELDS.items()}
-# Of these fields the JSON type matters, which a variant keeps. The others are judged by their text.
+# Of these fields the JSON type matters, which a variant keeps. For the others the text is enough.
 _TYPE_MATTERS = ("s_no", "station", "weather_conditions")
 _SENT_FIELDS = ", ".join(
     f"{field} {'variant' if name in _TYPE_MATTERS else 'string'}"

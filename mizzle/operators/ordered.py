@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mizzle.functions.times import HOUR, period_number
+from mizzle.operators.hot_keys import LANES, HotKeys
 from mizzle.sources.folders import materialize
 
 BLOCK = "_block"
@@ -109,8 +110,13 @@ class Ordered:
 
     @classmethod
     def by_serial(cls, rows: DataFrame, keys: Sequence[str], serial: str) -> "Ordered":
-        """For distinct integers: a block holds at most ``2 ** BLOCK_SERIAL_BITS`` rows."""
-        return cls(rows.withColumn(BLOCK, serial_block(serial)), keys, [serial])
+        """For distinct integers: a hot group is cut every ``2 ** BLOCK_SERIAL_BITS`` numbers.
+
+        Other groups stay whole. Their numbers may lie so far apart that each row would be a block.
+        """
+        block = F.when(F.col(LANES) > 1, serial_block(serial)).otherwise(0)
+        marked = HotKeys(rows, keys).with_lanes(rows)
+        return cls(marked.withColumn(BLOCK, block).drop(LANES), keys, [serial])
 
     @classmethod
     def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":

@@ -31,7 +31,7 @@ def fit_scaling(
     return per_column(rows, keys, features, summary, "feature")
 
 
-def scale_per_station(rows: DataFrame, fitted: DataFrame, lane: Column) -> DataFrame:
+def scale_per_station(rows: DataFrame, fitted: DataFrame, spread_by: str) -> DataFrame:
     """Add the ``z_`` columns by each station's own scaling. Stations without one are left out."""
     entry = F.struct("feature", F.struct("mean_value", "scale_value"))
     by_feature = F.map_from_entries(F.collect_list(entry))
@@ -40,7 +40,7 @@ def scale_per_station(rows: DataFrame, fitted: DataFrame, lane: Column) -> DataF
         z_name: (F.col(name) - F.col(f"_{name}.mean_value")) / F.col(f"_{name}.scale_value")
         for name, z_name in zip(FEATURES, SCALED_FEATURES)
     }
-    joined = join_in_lanes(rows, wide, ["station"], lane)
+    joined = join_in_lanes(rows, wide, ["station"], spread_by)
     return joined.withColumns(scaled).select(*rows.columns, *scaled)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mizzle.functions.labels import label_state, state_code
 from mizzle.operators.filling import carry_forward
 from mizzle.operators.grid import OVERLAP_BLOCK, STATION, overlapping_blocks
-from mizzle.schema import HORIZON_HOURS, TRAIN_SHARE, VAL_SHARE
+from mizzle.schema import HORIZON_HOURS, TRAIN_AND_VAL, TRAIN_SHARE, VAL_SHARE
 from mizzle.sources.folders import materialize
 
 
@@ -66,7 +66,7 @@ def merge_train_and_val(rows: DataFrame) -> DataFrame:
     """Join the training and the validation split into one, ``train_val``."""
     split = F.col("split_name")
     return rows.withColumn(
-        "split_name", F.when(split.isin("train", "val"), "train_val").otherwise(split)
+        "split_name", F.when(split.isin("train", "val"), TRAIN_AND_VAL).otherwise(split)
     )
 
 

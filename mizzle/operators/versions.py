@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mizzle.functions.forecasts import COEFFICIENTS
 from mizzle.operators.columns import stack_tables
 from mizzle.operators.joins import join_in_lanes
-from mizzle.operators.ordered import Ordered, following, serial_block, sum_before
+from mizzle.operators.ordered import Ordered, following, sum_before
 from mizzle.operators.readings import keep_last
 
 NO_STAGE = "None"
@@ -40,7 +40,7 @@ def promotions(events: DataFrame, versions: DataFrame) -> DataFrame:
     """The moves of the given versions to production, each with the version's columns."""
     moves = events.where(_is("transition") & (F.col("stage") == PRODUCTION))
     moves = moves.select(*VERSION, *EVENT_ORDER)
-    return join_in_lanes(moves, versions, VERSION, serial_block("event_id"))
+    return join_in_lanes(moves, versions, VERSION, "event_id")
 
 
 def current_stages(events: DataFrame) -> DataFrame:

@@ -125,6 +125,8 @@ def compact(buckets: BucketStore, due: DataFrame) -> None:
     A stop at any point leaves the buckets as they were.
     """
     files = materialize(bucket_rules.with_fate(buckets.catalog(), due))
+    if buckets.last_compaction():
+        files = bucket_rules.with_stragglers(files)
     merged = files.where(F.col("fate") == "merged")
     records = buckets.records(materialize(bucket_rules.with_row_offsets(merged)))
     expected = merged.groupBy("station").agg(F.sum(data_rows(F.col("n_lines"))).alias("n_rows"))

@@ -37,11 +37,11 @@ checks AS (
                    string_mismatch, feature_correlation]::DOUBLE[]) AS measured,
            unnest([0, 0.05, 1, 0.001, 0, 0.9]::DOUBLE[]) AS threshold
     FROM measures),
-judged AS (
+decided AS (
     SELECT *, CASE WHEN measured IS NULL THEN 'not_run' WHEN measured <= threshold THEN 'passed'
                    ELSE 'failed' END AS outcome
     FROM checks)
-SELECT *, bool_and(outcome <> 'failed') OVER (PARTITION BY station) AS suite_passed FROM judged"""
+SELECT *, bool_and(outcome <> 'failed') OVER (PARTITION BY station) AS suite_passed FROM decided"""
 
 CHECK_LABEL_VARIANTS = f"""
 WITH spellings AS (

@@ -19,7 +19,6 @@ from mizzle.learning.models import LinearClassifier, RainModel, linear_margin
 from mizzle.learning.station_models import fit_per_station
 from mizzle.operators.grid import STATION
 from mizzle.operators.joins import join_in_lanes
-from mizzle.operators.ordered import serial_block
 from mizzle.operators.scaling import fit_scaling, scale_per_station
 from mizzle.operators.splits import in_split
 from mizzle.operators.weak_segments import MIN_SHARE, weakest_segments
@@ -85,10 +84,10 @@ def fit_station_models(
     Writes ``station_scaling`` and ``station_models``, and lists in ``without_model`` the stations
     whose training examples lack a class.
     """
-    output, lane = output_folder(spark, output_dir), serial_block("row_id")
+    output = output_folder(spark, output_dir)
     filled = materialize(filled_rows(spark, data_dir).drop("ts"))
     scaling = store(fit_scaling(in_split(filled, "train"), STATION), output / "station_scaling")
-    scaled = scale_per_station(usable_examples(filled), scaling, lane)
+    scaled = scale_per_station(usable_examples(filled), scaling, "row_id")
     examples = materialize(scaled.drop(*FEATURES))
 
     terms = [F.col("coefficients")[index].alias(term) for index, term in enumerate(TERMS)]
@@ -101,7 +100,7 @@ def fit_station_models(
     packed = models.select("station", F.array(*TERMS).alias("coefficients"))
     margin = linear_margin(F.col("coefficients"), SCALED_FEATURES)
     probability = logistic(margin).alias("probability")
-    scored = join_in_lanes(examples, packed, STATION, lane)
+    scored = join_in_lanes(examples, packed, STATION, "row_id")
     return scored.select("row_id", "station", "split_name", "target_rain", probability)
 
 

@@ -18,7 +18,7 @@ from mizzle.operators.grid import hourly_series
 from mizzle.operators.splits import SplitRule, in_split, label_and_split, merge_train_and_val
 from mizzle.operators.versions import PRODUCTION, STAGING
 from mizzle.plans.models import stored_examples
-from mizzle.schema import SPLITS
+from mizzle.schema import SPLITS, TRAIN_AND_VAL
 from mizzle.session import in_parallel
 from mizzle.sources.folders import Folder, materialize, output_folder
 from mizzle.sources.tables import literal_rows, no_rows, read_table
@@ -73,7 +73,7 @@ def two_stage_training(
     labelled = _labelled_series(spark, data_dir, rule)
     stages = {
         1: (in_split(labelled, "train", "val"), "train"),
-        2: (merge_train_and_val(labelled), "train_val"),
+        2: (merge_train_and_val(labelled), TRAIN_AND_VAL),
     }
 
     def run_stage(stage_no: int) -> list[dict[str, Any]]:

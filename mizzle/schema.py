@@ -50,6 +50,7 @@ DRY_LABELS = ("snow", "clear", "no_rain")
 
 HORIZON_HOURS = 4
 SPLITS = ("train", "val", "test")
+TRAIN_AND_VAL = "train_val"
 TRAIN_SHARE = 0.7
 VAL_SHARE = 0.1
 SEED = 1234

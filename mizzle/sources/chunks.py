@@ -64,7 +64,7 @@ class DailyChunks:
         closed = self.summary().where("closed")
         owners = closed.select("station", folder_name(F.col("station")).alias(_PLACE[0]), _PLACE[1])
         named = shares.withColumn("share_name", share_name)
-        return join_in_lanes(named, owners, _PLACE, F.col("share_name")).select(
+        return join_in_lanes(named, owners, _PLACE, "share_name").select(
             F.xxhash64("station", "share_name").alias("file_id"),
             "station",
             F.lit("prod").alias("bucket_name"),

@@ -94,6 +94,9 @@ class AppendOnlyTable:
         """Store those rows whose key is not in the table yet."""
         if self.parts():
             rows = rows.join(self.read().select(key), key, "left_anti").select(*rows.columns)
+            # This reads the keys alone, so finding nothing new is cheap.
+            if rows.isEmpty():
+                return
         self.append(rows)
 
     def read(self, start: int = 0) -> DataFrame:

@@ -17,7 +17,7 @@ from mizzle.operators.columns import stack_tables
 from mizzle.operators.grid import STATION
 from mizzle.operators.joins import as_of_join, join_in_lanes
 from mizzle.operators.messages import ARRIVAL_ORDER
-from mizzle.operators.ordered import previous, serial_block
+from mizzle.operators.ordered import previous
 from mizzle.operators.readings import as_series_values, keep_last, readable_rows
 from mizzle.schema import HORIZON_HOURS, SERIES_VALUES
 from mizzle.session import side_by_side
@@ -52,8 +52,8 @@ class Forecaster:
 
     def predict(self, filled: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` by the model that each station started with."""
-        lane = serial_block("message_id")
-        return _apply_model(join_in_lanes(filled, self._first_models(), STATION, lane, "left"))
+        models = self._first_models()
+        return _apply_model(join_in_lanes(filled, models, STATION, "message_id", "left"))
 
     def predict_as_deployed(self, filled: DataFrame) -> DataFrame:
         """The same by the model in force when each message arrived, with its version and run.
@@ -118,9 +118,8 @@ class TruthMatcher:
 
         predicted = predicted_class(F.col("probability")).alias("predicted")
         made = forecasts.select(*_SLOT, "message_id", predicted).dropna(subset="predicted")
-        lane = serial_block("message_id")
         truths = known.unionByName(new_truths)
-        tried = materialize(join_in_lanes(materialize(made), truths, _SLOT, lane, "left"))
+        tried = materialize(join_in_lanes(materialize(made), truths, _SLOT, "message_id", "left"))
         waited = self._waiting.read_earlier(batch_no, days, like=made)
 
         unmatched = tried.where(F.col("truth").isNull()).drop("truth")
@@ -130,7 +129,7 @@ class TruthMatcher:
             lambda: self._waiting.append(unmatched, batch_no),
         )
         pairs = tried.dropna(subset="truth").unionByName(
-            join_in_lanes(waited, new_truths, _SLOT, lane)
+            join_in_lanes(waited, new_truths, _SLOT, "message_id")
         )
         hit = (F.col("predicted") == F.col("truth.actual")).alias("hit")
         return pairs.select(

@@ -9,7 +9,6 @@ from mizzle.operators.grid import STATION
 from mizzle.operators.joins import join_in_lanes
 from mizzle.operators.messages import accepted, rejected
 from mizzle.operators.metrics import confusion_counts
-from mizzle.operators.ordered import serial_block
 from mizzle.schema import FEATURES, HORIZON_HOURS
 from mizzle.session import side_by_side
 from mizzle.sources.folders import materialize
@@ -97,7 +96,7 @@ def stream_rain_alerts(
         rain = forecasts.where((F.col("prediction") == "rain") & F.lit(alerts_on)).select(*_MESSAGE)
         subscribers = read_table(spark, data_dir, "subscribers")
         reachable = subscribers.withColumn("phone", F.trim("phone")).where(F.col("phone") != "")
-        alerts = join_in_lanes(materialize(rain), reachable, STATION, serial_block("message_id"))
+        alerts = join_in_lanes(materialize(rain), reachable, STATION, "message_id")
         rain_at = plus_hours("ts", HORIZON_HOURS).alias("rain_at")
         text = F.lit(ALERT_TEXT).alias("alert_text")
         addressed = alerts.select("message_id", "subscriber_id", "station", "phone", rain_at, text)

@@ -22,7 +22,7 @@ typed AS (
            station_text AS station, {instant("obs_time_text")} AS ts, {each(_NUMBER, MEASURES)},
            nullif(weather_conditions_text, '') AS weather_conditions
     FROM sent),
-judged AS (
+decided AS (
     SELECT *,
            CASE WHEN body_type IS DISTINCT FROM 'OBJECT' THEN 'malformed'
                 WHEN s_no IS NULL OR station_type <> 'VARCHAR'
@@ -33,7 +33,7 @@ judged AS (
     FROM typed)
 SELECT received_at, message_id, outcome,
        {each(_IF_ACCEPTED, ["s_no", "station", "ts", *READING_VALUES])}
-FROM judged"""
+FROM decided"""
 
 ACCEPTED_MESSAGES = f"SELECT * FROM ({VALIDATED_MESSAGES}) WHERE outcome = 'accepted'"
 

@@ -105,6 +105,7 @@ def test_later_files_and_closed_chunks_join_the_history(spark, tmp_path, output)
     history = buckets.promote_and_compact(spark, data_dir, output.path, source=source)
     assert column(history, "s_no") == [1, 2, 3, 4, 5]
     assert set(column(history, "bucket_name")) == {"dev"}
+    assert column(BucketStore(output / "buckets").catalog(), "revision") == [2, 2]
 
 
 def test_a_reset_lays_out_real_files_and_can_be_repeated(spark, odd_dir, output):

@@ -11,6 +11,7 @@ from mizzle.operators import ordered
 from mizzle.operators.columns import drop_columns, stack_tables
 from mizzle.operators.encoding import MAX_CATEGORIES, OneHot
 from mizzle.operators.filling import carry_forward, fill_first_rows, interpolate
+from mizzle.operators.hot_keys import LANES, HotKeys
 from mizzle.operators.joins import as_of_join, join_in_lanes
 from mizzle.operators.neighbours import isolation, nearest_neighbours
 from mizzle.operators.ordered import Ordered
@@ -95,11 +96,24 @@ def test_exact_description(spark, values):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_joining_in_lanes_equals_a_plain_join(spark, how):
     rows = spark.range(200).select("id", F.least("id", F.lit(9)).alias("key"))
-    lookup = spark.range(14).select((F.col("id") % 7 + 5).alias("key"), F.col("id").alias("found"))
-    laned = join_in_lanes(rows, lookup, ["key"], F.col("id") % 5, how)
+    lookup = spark.range(14).select(F.expr("int(id % 7 + 5) AS key"), F.col("id").alias("found"))
+    laned = join_in_lanes(rows, lookup, ["key"], "id", how, rows_per_lane=20)
     assert_same_rows(laned, rows.join(lookup, "key", how))
 
 
+def test_only_hot_keys_get_more_than_one_lane(spark):
+    rows = spark.range(103).select(F.least("id", F.lit(3)).alias("key"))
+    marked = HotKeys(rows, ["key"], rows_per_lane=20).with_lanes(rows.distinct())
+    assert column(marked, LANES, "key") == [1, 1, 1, 5]
+
+
+def test_a_hot_group_is_filled_across_its_blocks(spark):
+    rare_value = "if(id % 70000 = 5, id, null) AS v"
+    rows = spark.range(150_000).selectExpr("least(id, 1) AS key", "id", rare_value)
+    filled = carry_forward(Ordered.by_serial(rows, ["key"], "id"), ["v"])
+    assert column(filled.groupBy("v").count(), "count", "v") == [70_004, 70_000, 9_995, 1]
+
+
 def test_as_of_join_takes_the_last_change_up_to_the_row(spark):
     schema = "key int, at int, n int, v string"
     changes = [(1, None, 0, "start"), (1, 5, 2, "late"), (1, 5, 1, "early"), (2, 7, 3, "other")]
