@@ -52,11 +52,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         for option in _options(job):
             if dataclasses.is_dataclass(option.annotation):
+                group = command.add_argument_group(option.name, inspect.getdoc(option.annotation))
                 for field in dataclasses.fields(option.annotation):
                     default = getattr(option.default, field.name)
-                    _add_option(command, field.name, field.type, default)
+                    _add_option(group.add_argument, field.name, field.type, default)
             else:
-                _add_option(command, option.name, option.annotation, option.default)
+                _add_option(command.add_argument, option.name, option.annotation, option.default)
     return parser
 
 
@@ -69,7 +70,7 @@ def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, hint: Any, default: Any) -> None:
+def _add_option(add_argument: Callable[..., Any], name: str, hint: Any, default: Any) -> None:
     # The value type of both ``X | None`` and ``Sequence[X]`` is X.
     settings = {"type": next(iter(typing.get_args(hint)), hint)}
     if hint is bool:
@@ -77,7 +78,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, hint: Any, default:
     elif typing.get_origin(hint) is Sequence:
         settings["nargs"] = "*"
     flag = "--" + name.replace("_", "-")
-    command.add_argument(flag, default=default, help="default: %(default)s", **settings)
+    add_argument(flag, default=default, help="default: %(default)s", **settings)
 
 
 def _value_of(option: inspect.Parameter, given: dict[str, Any]) -> Any:

@@ -35,6 +35,11 @@ def folder_name(name: Column) -> Column:
     return F.when(name.rlike(_PORTABLE_NAME), name).otherwise(F.concat_ws("~", hint, digest))
 
 
+def from_uri(step: Column) -> Column:
+    """The file or folder name that a step of a URI stands for."""
+    return F.url_decode(F.replace(step, F.lit("+"), F.lit("%2B")))
+
+
 def snake_case(name: Column) -> Column:
     """A camel-case name in lower case, with an underscore before each capital but a leading one."""
     return F.lower(F.regexp_replace(name, r"(?!\A)(\p{Lu})", "_$1"))

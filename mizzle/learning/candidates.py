@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mizzle.learning.examples import Examples
 from mizzle.learning.linear import LOGISTIC, SQUARED_HINGE, fit_linear
 from mizzle.learning.models import LinearClassifier, RainModel, TreeClassifier, with_feature_vector
-from mizzle.schema import FEATURES, SEED
+from mizzle.schema import SEED
 
 N_TREES = 100
 SHALLOW_DEPTH = 4
@@ -20,8 +20,8 @@ class ForestSettings:
     """What can be tuned about the forest."""
 
     max_depth: int = SHALLOW_DEPTH
-    max_features: float = len(FEATURES) ** -0.5
-    """The share of the features that each node may choose from; at least one feature."""
+    max_features: float | None = None
+    """The share of the inputs that each node may choose from; by default their square root."""
     class_weight: str = "none"
     """``balanced`` weighs each class inversely to its size."""
     min_samples_leaf: int = 1
@@ -50,11 +50,13 @@ def fit_tree(examples: Examples) -> RainModel:
 
 def fit_forest(examples: Examples, settings: ForestSettings = ForestSettings()) -> RainModel:
     """A random forest."""
+    n_inputs = len(examples.inputs.names)
+    per_node = n_inputs**0.5 if settings.max_features is None else n_inputs * settings.max_features
     learner = RandomForestClassifier(
         labelCol="target_rain",
         numTrees=N_TREES,
         maxDepth=settings.max_depth,
-        featureSubsetStrategy=str(max(1, int(settings.max_features * len(FEATURES)))),
+        featureSubsetStrategy=str(max(1, int(per_node))),
         minInstancesPerNode=settings.min_samples_leaf,
         # Spares deep trees the walk from the root on every level.
         cacheNodeIds=settings.max_depth > SHALLOW_DEPTH,

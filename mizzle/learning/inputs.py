@@ -15,7 +15,11 @@ CATEGORICAL = ("is_rain", "ts_year", "ts_month", "ts_day", "ts_hour")
 
 @dataclass(frozen=True)
 class Predictors:
-    """A choice of features, which get scaled, and of categories, which get one-hot encoded."""
+    """A choice of features, which get scaled, and of categories, which get one-hot encoded.
+
+    The categories are the current weather, ``is_rain``, and ``ts_year``, ``ts_month``, ``ts_day``
+    and ``ts_hour``.
+    """
 
     numerical: Sequence[str] = FEATURES
     categorical: Sequence[str] = ()

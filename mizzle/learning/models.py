@@ -44,10 +44,12 @@ class _PlainNumbers:
     """Saving and loading for a classifier whose fields are all plain numbers."""
 
     def save(self, _folder: Folder) -> dict[str, Any]:
+        """The fields that describe the classifier."""
         return asdict(self)
 
     @classmethod
     def load(cls, _folder: Folder, fields: dict[str, Any]) -> Self:
+        """The classifier with the given fields."""
         return cls(**fields)
 
 
@@ -109,11 +111,13 @@ class TreeClassifier:
         return predicted.drop("features", "rawPrediction", "prediction")
 
     def save(self, folder: Folder) -> dict[str, Any]:
+        """Store the trees in a folder, and return the fields that describe them."""
         self.trees.save((folder / "trees").path)
         return {"trees": type(self.trees).__name__}
 
     @classmethod
-    def load(cls, folder: Folder, fields: dict[str, Any]) -> "TreeClassifier":
+    def load(cls, folder: Folder, fields: dict[str, Any]) -> Self:
+        """The classifier that ``save`` stored."""
         return cls(_TREE_MODELS[fields["trees"]].load((folder / "trees").path))
 
 
@@ -157,7 +161,7 @@ class RainModel:
         return versions.location()
 
     @classmethod
-    def load(cls, folder: Folder) -> "RainModel":
+    def load(cls, folder: Folder) -> Self:
         """The model stored in a folder."""
         description = folder.read_json(_DESCRIPTION_FILE)
         classifier = _CLASSIFIERS[description["kind"]].load(folder, description["classifier"])

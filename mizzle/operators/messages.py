@@ -11,12 +11,8 @@ ARRIVAL_ORDER = ("received_at", "message_id")
 READING_COLUMNS = ("s_no", "station", "ts", *READING_VALUES)
 
 _FIELD_OF = {name: field for field, name in SOURCE_FIELDS.items()}
-# Of these fields the JSON type matters, which a variant keeps. For the others the text is enough.
-_TYPE_MATTERS = ("s_no", "station", "weather_conditions")
-_SENT_FIELDS = ", ".join(
-    f"{field} {'variant' if name in _TYPE_MATTERS else 'string'}"
-    for field, name in SOURCE_FIELDS.items()
-)
+_SENT_FIELDS = ", ".join(f"{field} string" for field in SOURCE_FIELDS)
+_LIKE_OTHER_JSON = r"\A(?:[\[{]|(?:true|false|-?[0-9][0-9.eE+-]*|\"-?Infinity\")\z)"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,11 +28,11 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     ``payload``.
     """
     values = {
-        "s_no": parse_integer(_text_if("s_no", "BIGINT", "STRING")),
-        "station": _text_if("station", "STRING"),
+        "s_no": parse_integer(_text("s_no")),
+        "station": _string("station"),
         "ts": parse_instant(_text("obs_time")),
         **{name: parse_number(_text(name)) for name in MEASURES},
-        "weather_conditions": _text_if("weather_conditions", "STRING"),
+        "weather_conditions": _string("weather_conditions"),
     }
     mistyped = [F.col(name).isNull() & _text(name).isNotNull() for name in READING_VALUES]
     outcome = (
@@ -86,9 +82,12 @@ def _with_sent_fields(messages: DataFrame) -> DataFrame:
 
 
 def _text(name: str) -> Column:
-    return F.col("_sent")[_FIELD_OF[name]].cast("string")
+    """A field's string, or the JSON text of a value of another type."""
+    return F.col("_sent")[_FIELD_OF[name]]
 
 
-def _text_if(name: str, *json_types: str) -> Column:
-    json_type = F.schema_of_variant(F.col("_sent")[_FIELD_OF[name]])
-    return F.when(json_type.isin(*json_types), _text(name))
+def _string(name: str) -> Column:
+    """A field's string, or null if it has another type. Only doubtful texts are parsed again."""
+    field = _FIELD_OF[name]
+    json_type = F.schema_of_variant(F.from_json("payload", f"{field} variant")[field])
+    return F.when(~_text(name).rlike(_LIKE_OTHER_JSON) | (json_type == "STRING"), _text(name))

@@ -178,7 +178,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     rows_before = F.sum(F.count("*")).over(Window.orderBy(BLOCK)) - F.count("*")
     shifts = ranged.groupBy(BLOCK).agg((rows_before + 1 - F.min(name)).alias("_shift"))
     # There is one shift per partition, however many rows there are.
-    numbered = ranged.join(F.broadcast(shifts), BLOCK)
+    numbered = ranged.join(F.broadcast(materialize(shifts)), BLOCK)
     return numbered.withColumn(name, F.col(name) + F.col("_shift")).drop(BLOCK, "_shift")
 
 

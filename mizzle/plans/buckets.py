@@ -154,11 +154,13 @@ def reset_buckets(
     output_dir: str | None = None,
     *,
     source: BucketSource = BucketSource(),
+    write_tree: bool = True,
 ) -> DataFrame:
     """Reset every station's store: clear old datasets and hand out the initial files.
 
-    Works on the copy of the buckets in ``buckets``, and lays the outcome out as real files in
-    ``tree``. Files are copied byte for byte, so CSV files keep their header and gain no column.
+    Works on the copy of the buckets in ``buckets``. Files are copied byte for byte, so CSV files
+    keep their header and gain no column. ``write_tree`` also lays the outcome out as real files in
+    ``tree``, for which the executors must reach the output folder through PyArrow.
     """
     output = output_folder(spark, output_dir)
     buckets = BucketStore(output / "buckets")
@@ -167,9 +169,10 @@ def reset_buckets(
         revision.write_catalog(bucket_rules.after_reset(buckets.catalog()))
 
     catalog = buckets.catalog()
-    with VersionedTable(output / "tree").replacing() as draft:
-        n_files = write_bucket_tree(buckets.texts(catalog), draft)
-    log.info("the buckets hold %s files after the reset", n_files)
+    if write_tree:
+        with VersionedTable(output / "tree").replacing() as draft:
+            n_files = write_bucket_tree(buckets.texts(catalog), draft)
+        log.info("the buckets hold %s files after the reset", n_files)
     return catalog.select(*FILE_ADDRESS, F.col("file_id").alias("source_file_id"), "n_lines")
 
 

@@ -64,8 +64,8 @@ def time_slice(
 ) -> DataFrame:
     """Fetch all stations' hourly series between two instants, both included.
 
-    Either bound may be left out. Grids come from the whole series, but only the readings and hours
-    inside the slice are shuffled.
+    An empty bound leaves that end open. Grids come from the whole series, but only the readings and
+    hours inside the slice are shuffled.
     """
     observations = read_table(spark, data_dir, "observations")
     bounds = [instant_literal(text) if text else None for text in (start, end)]

@@ -9,8 +9,8 @@ from mizzle.operators.readings import as_series_values, readable_rows
 from mizzle.operators.splits import SplitRule, label_and_split
 from mizzle.schema import FEATURES, HORIZON_HOURS, SERIES_VALUES, TRAIN_SHARE, VAL_SHARE
 from mizzle.sources.buckets import BucketSource
-from mizzle.sources.folders import materialize, output_folder
-from mizzle.sources.split_sets import read_split_set, write_split_set
+from mizzle.sources.folders import Folder, materialize, output_folder
+from mizzle.sources.split_sets import read_split_set, read_station_split_sets, write_split_set
 from mizzle.sources.station_files import text_records, typed
 from mizzle.sources.stores import AppendOnlyTable, VersionedTable, store
 from mizzle.sources.tables import read_table
@@ -65,16 +65,21 @@ def append_files_to_splits(
     output_dir: str | None = None,
     *,
     source: BucketSource = BucketSource(),
+    split_sets_dir: str | None = None,
 ) -> DataFrame:
     """Ingest, label and split each new ``prod`` file on its own, and add it to the training set.
 
-    ``training_set`` starts as a copy of the prepared rows and has a folder for each split. A file
-    whose rows it already holds is not read again.
+    ``training_set`` has a folder for each split. It starts as a copy of the prepared rows, or of
+    the stations' CSV split sets in ``split_sets_dir``. A file that it already holds is skipped.
     """
     table = AppendOnlyTable(output_folder(spark, output_dir) / "training_set", ["split_name"])
     no_id = F.lit(None).cast("bigint")
-    stored = unify_nulls(read_table(spark, data_dir, "prepared_rows"), FEATURES)
-    table.append(stored.withColumn("file_id", no_id).select(*SET_COLUMNS), part=0)
+    if not table.parts():
+        if split_sets_dir:
+            start = read_station_split_sets(Folder(spark, split_sets_dir))
+        else:
+            start = read_table(spark, data_dir, "prepared_rows")
+        table.append(unify_nulls(start, FEATURES).withColumn("file_id", no_id).select(*SET_COLUMNS))
 
     added = table.read(start=1).select("file_id").distinct()
     files = source.datasets(spark, data_dir, "prod").join(added, "file_id", "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mizzle.functions.csv_text import non_empty_lines
-from mizzle.functions.text import folder_name
+from mizzle.functions.text import folder_name, from_uri
 from mizzle.operators.bucket_rules import is_dataset_in
 from mizzle.operators.columns import stack_tables
 from mizzle.operators.joins import LANE
@@ -34,9 +34,9 @@ def with_address(files: DataFrame) -> DataFrame:
 
     Such a file has no number of its own, so its ``file_id`` is a hash of the names.
     """
-    steps = F.split(F.replace("file_path", F.lit("+"), F.lit("%2B")), "/")
+    steps = F.split("file_path", "/")
     names = {
-        name: F.url_decode(F.try_element_at(steps, F.lit(index - len(FILE_ADDRESS))))
+        name: from_uri(F.try_element_at(steps, F.lit(index - len(FILE_ADDRESS))))
         for index, name in enumerate(FILE_ADDRESS)
     }
     named = files.withColumns(names).drop("file_path")
@@ -45,12 +45,14 @@ def with_address(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BucketSource:
-    """Where a job finds the stations' files; by default in the input table ``bucket_files``."""
+    """Where a job finds the stations' files; by default in the input table ``bucket_files``.
+
+    With ``from_folder``, the input folder is itself a tree ``<station>/<bucket>/<file>``.
+    With ``chunks_dir``, the closed days streamed into that folder are ``prod`` files too.
+    """
 
     from_folder: bool = False
-    """The input folder is itself a tree ``<station>/<bucket>/<file>`` of real files."""
     chunks_dir: str | None = None
-    """The closed days that the chunking stream has written there count as ``prod`` files too."""
 
     def files(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Every file with its ``file_id``, its address and its ``file_text``."""

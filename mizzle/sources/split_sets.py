@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mizzle.functions.text import from_uri
+from mizzle.functions.times import parse_instant
 from mizzle.operators.columns import stack_tables, unify_nulls
-from mizzle.schema import SERIES_VALUES, SPLITS
+from mizzle.operators.ordered import number_rows
+from mizzle.schema import FEATURES, SERIES_VALUES, SPLITS
 from mizzle.session import in_parallel
 from mizzle.sources.csv_datasets import read_csv, write_csv
-from mizzle.sources.folders import Folder
+from mizzle.sources.folders import Folder, materialize
+from mizzle.sources.station_files import numbered_lines
 from mizzle.sources.tables import table_schema
 
 # A dataset is many files in no fixed order, so both sides carry ``row_id`` to be paired by.
@@ -46,3 +50,34 @@ def read_split_set(folder: Folder, separator: str = ",") -> DataFrame:
     if n_features != n_labels:
         raise ValueError(f"feature rows {n_features} do not match label rows {n_labels}")
     return features.join(labels, ["row_id", "split_name"]).select(*full_schema.names)
+
+
+def read_station_split_sets(folder: Folder, separator: str = ",") -> DataFrame:
+    """Load the files ``<station>/<split>_x.csv`` and ``<split>_y.csv`` that a notebook writes.
+
+    They have no ids: the n-th label belongs to the n-th feature row. A feature row is the time, the
+    six features and the weather. A row without its partner fails the job.
+    """
+    pattern = rf"/([^/]+)/({'|'.join(SPLITS)})_([xy])\.csv\z"
+    station, split, side = (F.regexp_extract("file_path", pattern, group) for group in (1, 2, 3))
+    position = ["station", "split_name", "row_no"]
+    named = {"station": from_uri(station), "split_name": split, "side": side}
+    lines = materialize(numbered_lines(folder).withColumns(named).select(*position, "side", "line"))
+
+    def parsed(name: str, schema: str) -> DataFrame:
+        values = F.from_csv("line", schema, {"sep": separator, "escape": '"', "mode": "FAILFAST"})
+        return lines.where(F.col("side") == name).select(*position, values.alias(name))
+
+    measures = ", ".join(f"{name} double" for name in FEATURES)
+    features = parsed("x", f"time string, {measures}, weather string")
+    paired = features.join(parsed("y", "target double"), position, "full")
+    if unpaired := paired.where("x IS NULL OR y IS NULL").select(*position).first():
+        raise ValueError(f"feature rows do not match label rows at {unpaired}")
+    return number_rows(paired, position, "row_id").select(
+        "row_id",
+        "station",
+        "split_name",
+        parse_instant(F.col("x.time")).alias("ts"),
+        *[f"x.{name}" for name in SERIES_VALUES],
+        F.col("y.target").try_cast("int").alias("target_rain"),
+    )

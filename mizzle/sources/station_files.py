@@ -31,7 +31,7 @@ def text_records(files: DataFrame) -> DataFrame:
     lines = (
         files.select(*about_file, non_empty_lines(F.col("file_text")).alias("_lines"))
         .withColumn("_positions", field_positions(F.get("_lines", 0), SOURCE_FIELDS))
-        .select(*about_file, "_positions", F.posexplode("_lines").alias("row_no", "_line"))
+        .select(*about_file, "_positions", F.posexplode("_lines").alias("row_no", "line"))
         .where(F.col("row_no") > 0)
     )
     # Parsing costs far more than splitting, so the lines of a large file are shared out first.
@@ -39,20 +39,28 @@ def text_records(files: DataFrame) -> DataFrame:
     return _split_fields(shared)
 
 
+def numbered_lines(folder: Folder) -> DataFrame:
+    """The ``file_path``, ``header``, ``row_no`` and ``line`` of each record below a folder.
+
+    Large files are read in pieces by several tasks.
+    """
+    lines = _folder_lines(folder).where(F.col("line") != "")
+    numbered = Ordered(lines, ["file_path"], ["position"]).scan(
+        {"header": earliest(F.col("line")), "row_no": sum_before(F.lit(1))}
+    )
+    return numbered.where(F.col("row_no") > 0).drop("position")
+
+
 def folder_records(folder: Folder, require_all_fields: bool = False) -> DataFrame:
     """The records of all ``.csv`` files below a folder, with their ``file_path``.
 
-    Large files are read in pieces by several tasks. With ``require_all_fields``, a header that
-    lacks a source field fails the job.
+    With ``require_all_fields``, a header that lacks a source field fails the job.
     """
-    lines = _folder_lines(folder).where(F.col("_line") != "")
-    numbered = Ordered(lines, ["file_path"], ["_position"]).scan(
-        {"row_no": sum_before(F.lit(1)), "_header": earliest(F.col("_line"))}
-    )
-    located = numbered.withColumn("_positions", field_positions(F.col("_header"), SOURCE_FIELDS))
+    positions = field_positions(F.col("header"), SOURCE_FIELDS)
+    located = numbered_lines(folder).withColumn("_positions", positions).drop("header")
     if require_all_fields:
         located = located.withColumn("_positions", _complete(F.col("_positions")))
-    return _split_fields(located.where(F.col("row_no") > 0).drop("_position", "_header"))
+    return _split_fields(located)
 
 
 def folder_files(folder: Folder) -> DataFrame:
@@ -83,14 +91,14 @@ def read_raw_observations(folder: Folder) -> DataFrame:
 
 def _folder_lines(folder: Folder) -> DataFrame:
     if not folder.exists():
-        schema = f"file_path string, {BLOCK} long, _position long, _line string"
+        schema = f"file_path string, {BLOCK} long, position long, line string"
         return no_rows(folder.spark, schema)
     reader = folder.spark.read.options(lineSep="\n", recursiveFileLookup=True)
     return reader.text(folder.path, pathGlobFilter="*.csv").select(
         F.col("_metadata.file_path"),
         F.col("_metadata.file_block_start").alias(BLOCK),
-        F.monotonically_increasing_id().alias("_position"),
-        F.regexp_replace("value", r"\r\z", "").alias("_line"),
+        F.monotonically_increasing_id().alias("position"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 
@@ -106,8 +114,8 @@ def _split_fields(lines: DataFrame) -> DataFrame:
         for index, field in enumerate(SOURCE_FIELDS)
     ]
     return (
-        lines.withColumn("_raw", evaluated_once(raw_fields(F.col("_line"))))
+        lines.withColumn("_raw", evaluated_once(raw_fields(F.col("line"))))
         .withColumn("_picked", fields_at(F.col("_raw"), F.col("_positions")))
         .withColumns({"row_no": F.col("row_no").cast("bigint"), "fields": F.struct(*fields)})
-        .drop("_line", "_positions", "_raw", "_picked")
+        .drop("line", "_positions", "_raw", "_picked")
     )

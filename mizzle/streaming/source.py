@@ -23,12 +23,14 @@ _SETTINGS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs. By default it takes all messages that are there, and then stops."""
+    """How a stream runs. By default it takes all messages that are there, and then stops.
+
+    With an ``interval`` such as "1 minute", it keeps running and looks for new files that often.
+    With ``files_per_batch``, a micro-batch takes at most so many files, the oldest first.
+    """
 
     interval: str | None = None
-    """With an interval such as ``1 minute``, keep running and look for new files that often."""
     files_per_batch: int | None = None
-    """Take at most so many files, oldest first, into one micro-batch."""
 
 
 class MessageStream:

@@ -12,6 +12,8 @@ from tests.tables import write_tables
 
 # Tests run many tiny jobs, on which the optimising compiler only wastes time.
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Executors often run without a locale, and text has to survive that.
+NO_LOCALE = "-Dfile.encoding=US-ASCII"
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +24,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("workspace")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
+            "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} {NO_LOCALE}",
             # Even tiny inputs stay in several partitions, so that groups get cut into blocks.
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -8,7 +8,7 @@ import pytest
 from mizzle.plans import buckets, training_sets
 from mizzle.plans.buckets_sql import PROMOTE_AND_COMPACT, RESET_BUCKETS
 from mizzle.plans.training_sets_sql import APPEND_FILES_TO_SPLITS, SPLIT_SET_ROUND_TRIP
-from mizzle.schema import SOURCE_FIELDS
+from mizzle.schema import SERIES_VALUES, SOURCE_FIELDS
 from mizzle.sources.buckets import BUCKETS, BucketSource, BucketStore, Revision
 from mizzle.sources.split_sets import read_split_set
 from mizzle.streaming.readings import stream_daily_chunks
@@ -156,3 +156,19 @@ def test_split_sets_take_semicolons_and_notice_surplus_labels(spark, odd_dir, ou
         read_split_set(output / "split_set/v1", ";")
     with pytest.raises(ValueError, match="separator"):
         read_split_set(output / "split_set/v1", "|")
+
+
+def test_split_sets_without_ids_are_paired_by_position(spark, tiny_dir, tmp_path):
+    expected = run_sql(SPLIT_SET_ROUND_TRIP, tiny_dir).drop_columns("row_id")
+    for (station, split), rows in expected.to_pandas().groupby(["station", "split_name"]):
+        folder = tmp_path / "sets" / station
+        folder.mkdir(parents=True, exist_ok=True)
+        rows.set_index("ts")[list(SERIES_VALUES)].to_csv(folder / f"{split}_x.csv")
+        rows["target_rain"].to_csv(folder / f"{split}_y.csv", index=False)
+    data_dir, sets = write_tables(tmp_path), str(tmp_path / "sets")
+
+    loaded = training_sets.append_files_to_splits(spark, data_dir, split_sets_dir=sets)
+    assert_same_rows(loaded.drop("row_id", "file_id"), expected)
+    rows["target_rain"][1:].to_csv(folder / f"{split}_y.csv", index=False)
+    with pytest.raises(ValueError, match="do not match"):
+        training_sets.append_files_to_splits(spark, data_dir, split_sets_dir=sets)

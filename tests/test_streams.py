@@ -87,6 +87,10 @@ def test_rejected_messages_are_kept_with_payload_and_reason(spark, tmp_path, out
         '""': "malformed",
         good[:-1] + ', "Humidity": NaN}': "malformed",
         good[:-1] + ', "Humidity": 1e999}': "invalid",
+        good[:-1] + ', "Location": 1e999}': "invalid",
+        good[:-1] + ', "Location": {"name": "A"}}': "invalid",
+        good[:-1] + ', "Weather_conditions": false}': "invalid",
+        good[:-1] + ', "Location": "[7]", "Weather_conditions": "61"}': "accepted",
         json.dumps({"S_No": 1.0, "Location": "A"}): "invalid",
         json.dumps({"S_No": 1, "Location": "A"}): "bad_time",
     }
