@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mizzle.functions.labels import rain_code
 from mizzle.functions.scores import outcome
 from mizzle.functions.text import base_form, has_only_symbols, is_null_word, looks_numeric
+from mizzle.operators.grid import gathered
 from mizzle.operators.joins import join_in_lanes
 from mizzle.operators.ordered import Ordered, earliest, total
 from mizzle.operators.statistics import (
@@ -38,7 +39,7 @@ FENCE_TOLERANCE = 1e-9
 
 def integrity_report(hourly: DataFrame) -> DataFrame:
     """One row per station and integrity check, with its outcome and the station's verdict."""
-    hourly = materialize(hourly.select("station", *SERIES_VALUES))
+    hourly = materialize(gathered(hourly).select("station", *SERIES_VALUES))
     correlation = correlations(hourly, ["station"], combinations(FEATURES, 2))
     strongest = F.max(F.abs("correlation")).alias("feature_correlation")
     measures = (
@@ -178,7 +179,7 @@ def unusual_lengths(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def cells_beyond_fences(hourly: DataFrame) -> DataFrame:
     """The cells of hourly series that lie outside the fences of their station and feature."""
-    hourly = materialize(hourly.select("station", "ts", *FEATURES))
+    hourly = materialize(gathered(hourly).select("station", "ts", *FEATURES))
     limits = fences(feature_histogram(hourly), ["station", "feature"])
     # A station's six pairs of fences travel as one row, so that rows are joined and not cells.
     entries = F.collect_list(F.struct("feature", F.struct("lower_fence", "upper_fence")))

@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mizzle.functions.times import HOUR, period_number, plus_hours, seconds_between
-from mizzle.operators.ordered import BLOCK_HOURS, Ordered, sum_before
+from mizzle.operators.ordered import BLOCK_HOURS, Ordered, hour_block, sum_before
 from mizzle.operators.readings import as_series_values, keep_last, readable_rows, with_instant
 from mizzle.schema import SERIES_VALUES
 from mizzle.session import shuffle_width
-from mizzle.sources.folders import materialize
 
 STATION = ("station",)
+GRID_POSITION = ("hour_no", "n_hours")
 OVERLAP_BLOCK = "_overlap_block"
 
 
@@ -63,7 +63,7 @@ def lay_on_grid(
     slot = ["ts", *keys]
     latest = keep_last(readings, slot, order, columns)
     laid = grid.join(latest.hint("merge"), slot, "left")
-    return laid.select(*keys, "ts", "hour_no", "n_hours", *columns)
+    return laid.select(*keys, "ts", *GRID_POSITION, *columns)
 
 
 def hourly_series(
@@ -123,13 +123,22 @@ def outages(readings: DataFrame) -> DataFrame:
     """The spans of consecutive grid times at which a station has no reading."""
     slot = ["ts", "station"]
     present = readings.select(*slot).distinct().hint("merge")
-    missing = materialize(hours_of(spans(readings)).select(*slot).join(present, slot, "left_anti"))
+    missing = hours_of(spans(readings)).select(*slot).join(present, slot, "left_anti")
     # Along an outage the hour and the count of missing hours rise together.
     counted = Ordered.by_hour(missing, STATION).scan({"n_before": sum_before(F.lit(1))})
     outage = period_number("ts", HOUR) - F.col("n_before")
     return spans(counted.withColumn("outage", outage), ["station", "outage"]).drop("outage")
 
 
+def gathered(hourly: DataFrame) -> DataFrame:
+    """Hourly series with each station's hours brought together in blocks.
+
+    The grid leaves them scattered over all partitions, where a large aggregate per station would
+    find nothing to merge before its shuffle.
+    """
+    return hourly.repartition("station", hour_block())
+
+
 def overlapping_blocks(series: DataFrame, keys: Sequence[str], hours: int) -> Ordered:
     """An hourly series in blocks that each begin with a copy of the ``hours`` rows before them.
 

@@ -7,12 +7,14 @@ consecutive blocks instead, and a running value is found in two levels:
 2. each block is reduced to one summary row, and the same window over a group's summaries tells
    every block what lies before and after it.
 
-The rows are shuffled once, by group and block. Only the summaries of a group meet in one task.
-Each level reads the rows, so rows that are costly to compute should be materialized first.
+The rows are computed once and shuffled once, by group and block, and both levels read that shuffle.
+Only the summaries of a group meet in one task.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,9 +29,9 @@ BLOCK_SECONDS = 2**19
 BLOCK_SERIAL_BITS = 16
 
 
-def hour_block() -> Column:
-    """The block of ``BLOCK_HOURS`` hours that a row's ``ts`` lies in."""
-    return period_number("ts", BLOCK_HOURS * HOUR)
+def hour_block(ts: Column | str = "ts") -> Column:
+    """The block of ``BLOCK_HOURS`` hours that an instant lies in."""
+    return period_number(ts, BLOCK_HOURS * HOUR)
 
 
 def serial_block(serial: Column | str) -> Column:
@@ -146,15 +148,16 @@ class Ordered:
             return fold.gather(value).over(fold.frame(Window.partitionBy(*group), order))
 
         block_keys = [*self.keys, self.block]
+        shared = replace(self, rows=_shared_shuffle(self.rows, block_keys))
         outer = {name: f"_outer_{name}" for name in folds}
-        from_other_blocks = self.summarise(folds, self.block).select(
+        from_other_blocks = shared.summarise(folds, self.block).select(
             *block_keys,
             *[
                 gathered(fold, F.col(name), self.keys, [self.block]).alias(outer[name])
                 for name, fold in folds.items()
             ],
         )
-        from_own_block = self.rows.withColumns(
+        from_own_block = shared.rows.withColumns(
             {
                 name: gathered(fold, fold.value, block_keys, self.order)
                 for name, fold in folds.items()
@@ -196,6 +199,17 @@ def top_rows(
     return rows.withColumn(name, rank).where(F.col(name) <= count)
 
 
+def _shared_shuffle(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows by keys in such a way that all readers of the result share one shuffle.
+
+    Spark reuses a shuffle only among readers that want the same rows and columns. So the null test
+    that a join would add is made for all, and a one-row generator keeps columns from being pruned.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    keyed = rows.where(reduce(and_, [F.col(key).isNotNull() for key in keys]))
+    return keyed.repartition(*keys).select(*keys, F.stack(F.lit(1), *others).alias(*others))
+
+
 def _last_value(values: Column, position: Column) -> Column:
     return F.max_by(values, F.when(values.isNotNull(), position))
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mizzle.operators.ordered import Ordered, hour_block, sum_before, total
+from mizzle.operators.ordered import Ordered, sum_before, total
 from mizzle.schema import FEATURES
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -41,9 +41,7 @@ def histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def feature_histogram(hourly: DataFrame) -> DataFrame:
     """The ``histogram`` of each ``feature`` of each station's hourly series."""
-    # With a station's hours together, most repeated values are merged before cells are shuffled.
-    together = hourly.repartition("station", hour_block())
-    cells = together.unpivot("station", list(FEATURES), "feature", "value")
+    cells = hourly.unpivot("station", list(FEATURES), "feature", "value")
     return histogram(cells, ["station", "feature"])
 
 

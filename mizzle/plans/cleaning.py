@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mizzle.functions.labels import rain_code
 from mizzle.operators.filling import blank_flagged, fill_first_rows, impute, interpolate
-from mizzle.operators.grid import STATION, hourly_series, hours_earlier
+from mizzle.operators.grid import GRID_POSITION, STATION, hourly_series, hours_earlier
 from mizzle.operators.ordered import Ordered
 from mizzle.operators.statistics import filling_report
 from mizzle.schema import FEATURES, HORIZON_HOURS, SERIES_VALUES, ZERO_MEANS_FAILED
@@ -20,7 +20,7 @@ def impute_hourly_series(spark: SparkSession, data_dir: str, *, head_rows: int =
     No value comes from the future, so the series is fit for scoring. The exception is the first
     ``head_rows`` rows of a station, whose missing features take the next value there is.
     """
-    hourly = materialize(hourly_series(read_table(spark, data_dir, "observations")))
+    hourly = hourly_series(read_table(spark, data_dir, "observations")).drop(*GRID_POSITION)
     if head_rows > 1:
         hourly = materialize(fill_first_rows(Ordered.by_hour(hourly, STATION), FEATURES, head_rows))
     return impute(Ordered.by_hour(hourly, STATION)).select("station", "ts", *FEATURES, "is_rain")

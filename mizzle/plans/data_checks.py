@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mizzle.operators import data_checks
 from mizzle.operators.columns import unify_nulls
-from mizzle.operators.grid import STATION, hourly_series
+from mizzle.operators.grid import STATION, gathered, hourly_series
 from mizzle.operators.neighbours import isolation, nearest_neighbours
 from mizzle.operators.scaling import fit_scaling, scale_per_station
 from mizzle.schema import FEATURES, SCALED_FEATURES, SOURCE_FIELDS
@@ -93,7 +93,7 @@ def check_outlier_samples(
     """
     hourly = hourly_series(read_table(spark, data_dir, "observations"), FEATURES)
     hourly = hourly.select("station", "ts", *FEATURES, F.unix_seconds("ts").alias("point_id"))
-    hourly = materialize(hourly)
+    hourly = materialize(gathered(hourly))
     measured = hourly.dropna("all", subset=list(FEATURES))
     scaled = scale_per_station(measured, fit_scaling(measured, STATION), "ts")
     point = F.array(*[F.coalesce(name, F.lit(0.0)) for name in SCALED_FEATURES]).alias("point")

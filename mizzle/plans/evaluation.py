@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mizzle.functions.scores import SCORE_NAMES, Confusion
 from mizzle.operators import metrics, model_checks
 from mizzle.operators.filling import impute
-from mizzle.operators.grid import STATION, hourly_series, hours_earlier
+from mizzle.operators.grid import GRID_POSITION, STATION, hourly_series, hours_earlier
 from mizzle.operators.ordered import Ordered
 from mizzle.sources.folders import Folder, materialize, output_folder
 from mizzle.sources.stores import VersionedTable
@@ -64,7 +64,8 @@ def persistence_by_horizon(
     """Score the forecast "the weather stays as it is", to show what a model has to beat."""
     if not horizons or min(horizons) < 1:
         raise ValueError("every horizon must be at least one hour")
-    labels = materialize(hourly_series(read_table(spark, data_dir, "observations"), ["weather"]))
+    observations = read_table(spark, data_dir, "observations")
+    labels = hourly_series(observations, ["weather"]).drop(*GRID_POSITION)
     coded = impute(Ordered.by_hour(labels, STATION), features=()).select("station", "ts", "is_rain")
     lags = {str(hours): hours for hours in horizons}
     paired = hours_earlier(coded, "is_rain", lags).unpivot(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mizzle.functions.times import utc_date
 from mizzle.functions.values import blank_to_null
 from mizzle.operators.columns import unify_nulls
-from mizzle.operators.grid import STATION, hourly_series
+from mizzle.operators.grid import STATION, gathered, hourly_series
 from mizzle.operators.ordered import Ordered, sum_before, total
 from mizzle.operators.statistics import (
     QUARTILES,
@@ -20,9 +20,10 @@ from mizzle.operators.statistics import (
 from mizzle.schema import FEATURES, MEASURES, OBSERVATION_COLUMNS
 from mizzle.sources.tables import literal_rows, read_table
 
-# A quartile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 2000
-DISTINCT_STANDARD_ERROR = 0.015
+QUANTILE_RANK_ERROR = 0.0005
+# 2 ** 14 registers give a standard error of 0.8 %. A sketch of few values stays far smaller.
+SKETCH_BITS = 14
+SKETCHES_PER_TASK = 1000
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,35 +61,43 @@ def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values per station and raw column, to spot stuck sensors cheaply."""
     columns = [name for name in OBSERVATION_COLUMNS if name != "station"]
     observations = unify_nulls(read_table(spark, data_dir, "observations"), columns)
-    hashes = [F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in columns]
-    cells = observations.unpivot("station", hashes, "column_name", "value")
-    estimate = F.approx_count_distinct("value", DISTINCT_STANDARD_ERROR)
-    has_null = F.max(F.col("value").isNull().cast("int"))
-    return cells.groupBy("station", "column_name").agg(
-        F.count("value").alias("n_filled"), (estimate + has_null).alias("approx_distinct")
+
+    def summary(value: Column) -> dict[str, Column]:
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+        return {"n_filled": F.count(value), "n_rows": F.count("*"), "sketch": sketch}
+
+    # A large station has a sketch in every partition, so sketches are merged in two steps.
+    laned = observations.withColumn("lane", F.floor(F.spark_partition_id() / SKETCHES_PER_TASK))
+    sketches = per_column(laned, ["station", "lane"], columns, summary, "column_name")
+    # Only a union of two sketches estimates regardless of the order in which the rows came.
+    merged = F.hll_union(F.hll_union_agg("sketch"), F.hll_union_agg("sketch"))
+    has_null = (F.sum("n_filled") < F.sum("n_rows")).cast("int")
+    return sketches.groupBy("station", "column_name").agg(
+        F.sum("n_filled").alias("n_filled"),
+        (F.hll_sketch_estimate(merged) + has_null).alias("approx_distinct"),
     )
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact summary statistics of each feature of each station's hourly series."""
     hourly = hourly_series(read_table(spark, data_dir, "observations"), FEATURES)
-    return describe(feature_histogram(hourly), ["station", "feature"])
+    return describe(feature_histogram(gathered(hourly)), ["station", "feature"])
 
 
 def describe_measures_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each measure over the whole raw archive in one scan, with approximate quartiles."""
+    """Summarise each measure over the whole raw archive cheaply, with approximate quartiles."""
     observations = unify_nulls(read_table(spark, data_dir, "observations"), MEASURES)
+    # Unlike the aggregate function, this merges the partitions' sketches in a tree of tasks.
+    found = observations.approxQuantile(MEASURES, list(QUARTILES.values()), QUANTILE_RANK_ERROR)
+    by_name = F.map_from_arrays(F.lit(list(MEASURES)), F.lit(found).cast("array<array<double>>"))
+    own = by_name[F.col("column_name")]
+    quartiles = [F.get(own, index).alias(name) for index, name in enumerate(QUARTILES)]
 
     def summary(value: Column) -> dict[str, Column]:
-        quartiles = F.percentile_approx(value, list(QUARTILES.values()), QUANTILE_ACCURACY)
-        return {
-            "n_values": F.count(value),
-            "min_value": F.min(value),
-            **{name: quartiles[index] for index, name in enumerate(QUARTILES)},
-            "max_value": F.max(value),
-        }
+        return {"n_values": F.count(value), "min_value": F.min(value), "max_value": F.max(value)}
 
-    return per_column(observations, [], MEASURES, summary, "column_name")
+    exact = per_column(observations, [], MEASURES, summary, "column_name")
+    return exact.select("column_name", "n_values", "min_value", *quartiles, "max_value")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +141,7 @@ def yearly_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     year = F.year(utc_date("ts"))
     year_just_before = F.year(utc_date(F.timestamp_seconds(F.unix_seconds("ts") - 1)))
     first_year = F.when(F.col("hour_no") > 0, year_just_before).otherwise(year)
-    sliced = hourly.withColumn("slice_year", F.explode(F.sequence(first_year, year)))
+    sliced = gathered(hourly).withColumn("slice_year", F.explode(F.sequence(first_year, year)))
 
     def summary(value: Column) -> dict[str, Column]:
         return {

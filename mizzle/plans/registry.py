@@ -9,7 +9,7 @@ from mizzle.functions.times import plus_hours
 from mizzle.learning.registry import ModelRegistry
 from mizzle.operators import runs, versions
 from mizzle.operators.filling import carry_forward
-from mizzle.operators.grid import STATION, hourly_series, spans
+from mizzle.operators.grid import GRID_POSITION, STATION, hourly_series, spans
 from mizzle.operators.ordered import Ordered, hour_block
 from mizzle.operators.readings import readable_rows
 from mizzle.schema import FEATURES, HORIZON_HOURS
@@ -105,15 +105,17 @@ def batch_score_production(
     """
     chosen = versions.chosen_versions(_events(spark, data_dir), stage, version)
     models = versions.with_saved_model(chosen, read_table(spark, data_dir, "saved_models"))
-    models = materialize(models.withColumnRenamed("model_name", "station"))
-
     observations = read_table(spark, data_dir, "observations")
-    scored_spans = spans(readable_rows(observations)).join(models, "station", "left_semi")
-    hourly = hourly_series(observations, FEATURES, within=scored_spans)
-    hourly = materialize(hourly.withColumn("block", hour_block()))
-    filled = carry_forward(Ordered(hourly, STATION, ["ts"], "block"), FEATURES)
+    all_spans = spans(readable_rows(observations))
+    scored = materialize(all_spans.join(models, F.col("station") == F.col("model_name")))
+
+    hourly = hourly_series(observations, FEATURES, within=scored).drop(*GRID_POSITION)
+    blocks = Ordered(hourly.withColumn("block", hour_block()), STATION, ["ts"], "block")
+    filled = carry_forward(blocks, FEATURES)
     # Each block gets a copy of its model, so the filled rows stay where they are.
-    block_models = hourly.select("station", "block").distinct().join(models, "station")
+    last_ts = plus_hours("first_ts", F.col("n_hours") - 1)
+    all_blocks = F.sequence(hour_block("first_ts"), hour_block(last_ts))
+    block_models = scored.withColumn("block", F.explode(all_blocks))
     probability = rain_probability(F.col("model"))
     predictions = filled.join(block_models, ["station", "block"]).select(
         "station",

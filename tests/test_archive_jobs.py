@@ -21,6 +21,7 @@ from tests.tables import (
     run_sql,
     stored,
     time_text,
+    write_part,
     write_tables,
 )
 
@@ -179,6 +180,16 @@ def test_distinct_estimates_are_close(spark, request, tables):
     assert max(errors) <= 0.15 and np.mean(np.array(errors) <= 0.05) >= 0.99
 
 
+def test_distinct_estimates_ignore_repeats_and_order(spark, tmp_path):
+    rows = [observation(n, n) for n in range(30_000)]
+    once = write_tables(tmp_path / "once", observations=rows)
+    twice = write_tables(tmp_path / "twice", observations=rows[::-1])
+    write_part(twice, "observations", rows[::3])
+    first, second = (profiling.distinct_counts_approx(spark, tables) for tables in (once, twice))
+    assert_same_rows(first.drop("n_filled"), second.drop("n_filled"))
+    assert max(column(second, "n_filled")) == 40_000
+
+
 def test_an_hour_of_plausible_values_that_do_not_fit_together_stands_out(spark, tmp_path):
     chance = np.random.default_rng(3)
     rows = [

@@ -35,13 +35,32 @@ def largest_group(rows: DataFrame, *keys) -> int:
 
 def test_rain_rates_read_few_columns_and_stay_in_the_jvm(spark, tiny_dir):
     plans = plans_of(spark, "rain_rate_by_split", tiny_dir)
-    assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plans)) == [
+    assert set(re.findall(r"ReadSchema: struct<(.*)>", plans)) == {
         "obs_time:string,station:string",
         "s_no:bigint,obs_time:string,station:string,weather_conditions:string",
-    ]
+    }
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Broadcast", plans)
 
 
+@pytest.mark.parametrize(
+    "name, n_scans",
+    [
+        ("rain_rate_by_split", 2),
+        ("impute_hourly_series", 2),
+        ("persistence_by_horizon", 2),
+        ("missing_hours", 2),
+        ("reading_intervals", 1),
+    ],
+)
+def test_both_levels_of_a_scan_share_their_input(spark, tiny_dir, capsys, name, n_scans):
+    result = JOBS[name](spark, tiny_dir)
+    result.collect()
+    result.explain()
+    executed, _, _ = capsys.readouterr().out.partition("== Initial Plan ==")
+    assert executed.count("FileScan") == n_scans
+    assert re.search(r"ReusedExchange .*hashpartitioning\(station#\d+, \w*_block", executed)
+
+
 @pytest.mark.parametrize(
     "name", ["rain_rate_by_split", "impute_hourly_series", "arrival_order_check", "check_roc_auc"]
 )
