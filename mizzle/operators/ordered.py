@@ -52,6 +52,10 @@ class Fold:
     combine: Callable[[Column, Column], Column]
     """Joins what a row gathers inside its block with what the block gathers from the others."""
 
+    def over(self, group: Sequence[str], order: Sequence[str]) -> Column:
+        """The fold as a plain window function."""
+        return self.gather(self.value).over(self.frame(Window.partitionBy(*group), order))
+
     def reading(self, name: str) -> "Fold":
         """The same fold of a column that already holds its values."""
         return replace(self, value=F.col(name))
@@ -142,26 +146,19 @@ class Ordered:
         )
 
     def scan(self, folds: Mapping[str, Fold]) -> DataFrame:
-        """The rows with a column for each fold."""
-
-        def gathered(fold: Fold, value: Column, group: Sequence[str], order: Sequence[str]):
-            return fold.gather(value).over(fold.frame(Window.partitionBy(*group), order))
-
+        """The rows with a column for each fold. A row with a null key is in no group."""
         block_keys = [*self.keys, self.block]
         shared = replace(self, rows=_shared_shuffle(self.rows, block_keys))
         outer = {name: f"_outer_{name}" for name in folds}
         from_other_blocks = shared.summarise(folds, self.block).select(
             *block_keys,
             *[
-                gathered(fold, F.col(name), self.keys, [self.block]).alias(outer[name])
+                fold.reading(name).over(self.keys, [self.block]).alias(outer[name])
                 for name, fold in folds.items()
             ],
         )
         from_own_block = shared.rows.withColumns(
-            {
-                name: gathered(fold, fold.value, block_keys, self.order)
-                for name, fold in folds.items()
-            }
+            {name: fold.over(block_keys, self.order) for name, fold in folds.items()}
         )
         combined = {
             name: fold.combine(F.col(name), F.col(outer[name])) for name, fold in folds.items()

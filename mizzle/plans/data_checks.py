@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mizzle.functions.values import sensor_value
 from mizzle.operators import data_checks
 from mizzle.operators.columns import unify_nulls
 from mizzle.operators.grid import STATION, gathered, hourly_series
@@ -95,7 +96,9 @@ def check_outlier_samples(
     hourly = hourly.select("station", "ts", *FEATURES, F.unix_seconds("ts").alias("point_id"))
     hourly = materialize(gathered(hourly))
     measured = hourly.dropna("all", subset=list(FEATURES))
-    scaled = scale_per_station(measured, fit_scaling(measured, STATION), "ts")
+    # A few zeros of a failed sensor would stretch a feature's scale until it no longer counts.
+    working = measured.withColumns({name: sensor_value(name, F.col(name)) for name in FEATURES})
+    scaled = scale_per_station(measured, fit_scaling(working, STATION), "ts")
     point = F.array(*[F.coalesce(name, F.lit(0.0)) for name in SCALED_FEATURES]).alias("point")
     points = scaled.select("station", "point_id", point)
 

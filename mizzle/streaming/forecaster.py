@@ -102,17 +102,10 @@ class TruthMatcher:
 
     def match(self, readings: DataFrame, forecasts: DataFrame, batch_no: int) -> DataFrame:
         """The pairs that this batch completes. No other batch gives any of them."""
-        decides = plus_hours("ts", -HORIZON_HOURS)
-        both_days = F.explode(F.array(utc_date("ts"), utc_date(decides)).cast("array<string>"))
-        days = [day for (day,) in readings.select(both_days).distinct().collect()]
-
-        label = rain_code(F.col("weather_conditions"))
-        truth = F.struct(F.col("message_id").alias("truth_message_id"), label.alias("actual"))
-        reported = (
-            readings.where(label.isNotNull())
-            .groupBy("station", decides.alias("ts"))
-            .agg(F.min_by(truth, F.struct(*ARRIVAL_ORDER)).alias("truth"))
-        )
+        both_days = F.array(utc_date("ts"), utc_date(_decided_ts())).cast("array<string>")
+        days = [day for (day,) in readings.select(F.explode(both_days)).distinct().collect()]
+
+        reported = _first_truths(readings)
         known = self._truths.read_earlier(batch_no, days, like=reported)
         new_truths = materialize(reported.join(known, _SLOT, "left_anti"))
 
@@ -120,23 +113,34 @@ class TruthMatcher:
         made = forecasts.select(*_SLOT, "message_id", predicted).dropna(subset="predicted")
         truths = known.unionByName(new_truths)
         tried = materialize(join_in_lanes(materialize(made), truths, _SLOT, "message_id", "left"))
-        waited = self._waiting.read_earlier(batch_no, days, like=made)
-
         unmatched = tried.where(F.col("truth").isNull()).drop("truth")
+        waited = self._waiting.read_earlier(batch_no, days, like=unmatched)
         side_by_side(
             readings.sparkSession,
             lambda: self._truths.append(new_truths, batch_no),
             lambda: self._waiting.append(unmatched, batch_no),
         )
-        pairs = tried.dropna(subset="truth").unionByName(
-            join_in_lanes(waited, new_truths, _SLOT, "message_id")
-        )
+
+        matched_late = join_in_lanes(waited, new_truths, _SLOT, "message_id")
+        pairs = tried.dropna(subset="truth").unionByName(matched_late)
         hit = (F.col("predicted") == F.col("truth.actual")).alias("hit")
         return pairs.select(
             "message_id", *_SLOT, "truth.truth_message_id", "predicted", "truth.actual", hit
         )
 
 
+def _decided_ts() -> Column:
+    """The instant whose predictions a reading's weather decides."""
+    return plus_hours("ts", -HORIZON_HOURS)
+
+
+def _first_truths(readings: DataFrame) -> DataFrame:
+    label = rain_code(F.col("weather_conditions"))
+    truth = F.struct(F.col("message_id").alias("truth_message_id"), label.alias("actual"))
+    labelled = readings.where(label.isNotNull()).groupBy("station", _decided_ts().alias("ts"))
+    return labelled.agg(F.min_by(truth, F.struct(*ARRIVAL_ORDER)).alias("truth"))
+
+
 def _model(version: Column) -> Column:
     return F.struct(version.alias("model_version"), "run_id", *COEFFICIENTS)
 

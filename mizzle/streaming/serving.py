@@ -51,18 +51,14 @@ class ProductionModel:
     def predict(self, filled: DataFrame) -> DataFrame:
         """Add ``model_version``, ``probability`` and ``predicted``, as far as they can be given."""
         self._refresh()
-        unknown = {
-            "model_version": F.lit(self._version).cast("int"),
-            "probability": F.lit(None).cast("double"),
-            "predicted": F.lit(None).cast("int"),
-        }
+        filled = filled.withColumn("model_version", F.lit(self._version).cast("int"))
+        unknown = {"probability": F.lit(None).cast("double"), "predicted": F.lit(None).cast("int")}
         if self._model is None:
             return filled.withColumns(unknown)
         lacks_feature = F.exists(F.array(*self._model.inputs.scaling.means), F.isnull)
         categories = {"is_rain": rain_code(F.col("weather")), **calendar_fields("ts")}
         scored = self._model.predict(filled.where(~lacks_feature).withColumns(categories))
-        rows = stack_tables(filled.where(lacks_feature).withColumns(unknown), scored)
-        return rows.withColumn("model_version", unknown["model_version"])
+        return stack_tables(filled.where(lacks_feature).withColumns(unknown), scored)
 
     def _refresh(self) -> None:
         changes = self._registry.n_changes()
