@@ -62,14 +62,18 @@ class Folder:
         if target.exists() or not self._file_system.rename(draft._location, target._location):
             raise FileExistsError(f"cannot publish {target.path}; is another job writing to it?")
 
-    def write_json(self, name: str, content: Any) -> None:
-        """Store a small document in a new file."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Store a few bytes in a new file."""
         stream = self._file_system.create((self / name)._location, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, name: str, content: Any) -> None:
+        """Store a small document in a new file."""
+        self.write_bytes(name, json.dumps(content, indent=1).encode())
+
     def read_json(self, name: str) -> Any:
         """Load a document stored by ``write_json``."""
         stream = self._file_system.open((self / name)._location)
