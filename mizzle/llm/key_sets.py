@@ -1,0 +1,42 @@
+"""Picking wide rows by key without shuffling those that are plainly not meant."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mizzle.llm.runtime import spare_name
+
+# The bitmap has at most this many rows of 64 bits, however many keys there are.
+BITMAP_ROWS = 2**19
+
+
+class KeySet:
+    """The values of a key column, with a hashed bitmap of them that has a fixed greatest size.
+
+    The bitmap is broadcast and rules out most rows where they lie. An exact join decides the rest,
+    so a fuller bitmap only means that more rows are shuffled.
+    """
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self._key, self._keys = key, rows.select(key)
+        hashed = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+        self._row = F.pmod(F.shiftright(hashed, 6), BITMAP_ROWS)
+        place = F.pmod(hashed, 64).cast("int")
+        self._bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        self._bitmap = self._keys.groupBy(self._row).agg(F.bit_or(self._bit))
+
+    def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the set, and those whose key is surely not."""
+        row, bits = spare_name(rows, "bitmap_row"), spare_name(rows, "bitmap_bits")
+        bitmap = F.broadcast(self._bitmap.toDF(row, bits))
+        probed = rows.join(bitmap, self._row == F.col(row), "left")
+        is_set = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(self._bit) != 0
+        return probed.where(is_set).drop(row, bits), probed.where(~is_set).drop(row, bits)
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        return self.divide(rows)[0].join(self._keys, self._key, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the set."""
+        doubtful, clear = self.divide(rows)
+        return clear.unionByName(doubtful.join(self._keys, self._key, "left_anti"))
