@@ -59,8 +59,8 @@ def format_conversations(
     """Format rows of ``conv_id, turn, role, text`` as training texts with spans and a loss mask.
 
     A conversation of up to ``max_turns`` rows gives one row, with ``is_whole`` set. A longer one is
-    cut at every multiple of ``max_turns`` in ``turn`` and after every ``max_turns`` rows, so that no
-    task holds or renders all of it. Its segments are ordered by ``first_turn``, nulls last, and
+    cut at every multiple of ``max_turns`` in ``turn`` and after every ``max_turns`` rows, so that
+    no task holds or renders all of it. Its segments are ordered by ``first_turn``, nulls last, and
     ``part``. ``loss_mask`` spans the texts of the ``loss_roles``, and with ``learn_turn_end`` also
     the markup that closes them. Where the template rewrote history, ``rewritten_at`` is set and
     turns have no ``start`` and ``end``; a text that it left out has no span and is not learned.

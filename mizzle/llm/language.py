@@ -64,9 +64,10 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame, bound: SampleBound = SampleBound(), order: int = 3
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of at most ``bound`` documents, in contexts of ``order``.
+    """Learn from the ``text`` and ``lang`` of at most ``bound`` documents.
 
-    Documents without a language teach nothing; see ``labelled_sample`` for other odd rows.
+    ``order`` is the longest context in bytes. Documents without a language teach nothing; see
+    ``labelled_sample`` for other odd rows.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
     sample = labelled_sample(docs, labels, bound)
@@ -74,12 +75,12 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, its chance among the learned languages as ``score``, and ``bits_per_byte``.
+    """Add ``lang_pred``, its chance among the known languages as ``score``, and ``bits_per_byte``.
 
     Many bits per byte mean that even the best language fits badly. Every row is judged by its whole
-    ``text`` alone, and a tie goes to the first name. A text that is null or has no letter is ``und``
-    with score 0, as is every text if the model learned nothing. The new columns replace any of the
-    same names.
+    ``text`` alone, and a tie goes to the first name. A text that is null or has no letter is
+    ``und`` with score 0, as is every text if the model learned nothing. The new columns replace any
+    of the same names.
     """
     schema = "lang_pred string, score double, bits_per_byte double"
     return with_text_columns(docs, model.predict, schema, WINDOW_BYTES)

@@ -50,7 +50,7 @@ class MixPlan:
     seed: int
 
     def with_copies(self, docs: DataFrame) -> DataFrame:
-        """Add how many ``copies`` of each row the mix takes, and the source each is ``taken_for``."""
+        """Add how many ``copies`` of each row the mix takes, and what each is ``taken_for``."""
         name = spare_name(docs, "sources_served")
         served = self._with_sources_served(docs, name)
         return served.withColumns({"copies": F.size(name), "taken_for": F.col(name)}).drop(name)
@@ -158,7 +158,8 @@ def _route(
         for turn, (source, amount) in enumerate(amounts.items(), 1):
             routed[source] += amount
             reached += amount
-            end = {"epochs": reached // size, "rest": reached % size, "is_last": turn == len(amounts)}
+            epochs, rest = divmod(reached, size)
+            end = {"epochs": epochs, "rest": rest, "is_last": turn == len(amounts)}
             ends.append({"pool": pool, "turn": turn, "source": names[source], **end})
     sources = [
         {"source": name, "source_size": size, "target": float(target), "routed": amount}

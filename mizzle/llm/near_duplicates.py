@@ -38,10 +38,9 @@ def near_duplicate_groups(
     """One row per ``doc_id``: ``n_shingles``, ``component_id``, ``kept`` and ``n_rows``.
 
     The component is the least id that a chain of near copies reaches, and that document is the one
-    kept. A null, empty or blank ``text`` has no shingles and is linked with nothing. Rows that share
-    an id are one document of ``n_rows`` rows, for which the longest text stands. Rows without an id
-    take no part, and other columns are ignored. ``block_shingles`` bounds what a task holds and
-    never changes the result.
+    kept. A null, empty or blank ``text`` has no shingles and is linked with nothing. Rows that
+    share an id are one document of ``n_rows`` rows, for which the longest text stands. Rows without
+    an id take no part, and other columns are ignored. ``block_shingles`` bounds what a task holds.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     sketched = _with_sets(texts.withColumn("precedence", _precedence()), rule, "digest binary")

@@ -137,7 +137,7 @@ def packed_pieces(
 
 
 def source_mix(spark: SparkSession, data_dir: str, *, rule: MixRule = MixRule()) -> DataFrame:
-    """Mix the sources with weights 5, 2 and 1 in turn, and tell the words taken of each document."""
+    """Mix the sources with weights 5, 2 and 1 in turn, and tell what is taken of each text."""
     docs = read_corpus_table(spark, data_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count().alias("size")))
     plan = plan_mix(sized, cycled_weights, rule, F.col("size"))

@@ -22,8 +22,8 @@ class SampleBound:
     Texts are sampled whole. One that is longer than a twentieth of ``max_bytes`` is not sampled.
     """
 
-    max_rows: int = 10_000
-    max_bytes: int = 32_000_000
+    max_rows: int = 8_000
+    max_bytes: int = 20_000_000
 
 
 def labelled_sample(

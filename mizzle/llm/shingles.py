@@ -54,7 +54,7 @@ def shingle_sets(strings: pa.Array, width: int) -> list[np.ndarray]:
 
 
 class Meeting:
-    """Non-empty sets with their sketches, each labelled with the group that it is known to be in."""
+    """Non-empty sets with their sketches, each labelled with the group it is known to be in."""
 
     def __init__(
         self, sets: Sequence[np.ndarray], registers: np.ndarray, labels: np.ndarray, rule: Likeness
@@ -72,7 +72,7 @@ class Meeting:
         self._marks = np.zeros(len(counts), bool)
 
     def link(self, seeker: int, others: np.ndarray) -> None:
-        """Merge the seeker's group with those of the others that are like it, under the least label.
+        """Merge the seeker's group with the groups of those like it, under the least label.
 
         Each test is dearer than the one before: sizes, bands, the joint estimate, the full sets.
         """

@@ -23,6 +23,7 @@ STEM_BYTES = (4, 5, 6, 7)
 GRID = 2.0**-7
 WORDS_PER_STEP = 2**14
 
+_SLICE_BYTES = 2**21
 _SEPARATORS = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
@@ -54,10 +55,10 @@ class WordRuns:
 
     @classmethod
     def of(cls, strings: pa.Array, margin: int) -> "WordRuns":
-        """Split texts into lower-cased words, with ``margin`` times the blank word 0 around each."""
-        tables, numbers = [np.zeros((1, len(STEM_BYTES) + 1), np.uint64)], []
-        n_listed = 1
-        for part in slices(strings):
+        """Split texts into lower-cased words, between ``margin`` times the blank word 0."""
+        listed, tables = [np.zeros(1, np.uint64)], [np.zeros((1, len(STEM_BYTES) + 1), np.uint32)]
+        runs, n_listed = [], 1
+        for part in slices(strings, _SLICE_BYTES):
             plain = pc.replace_substring_regex(pc.utf8_lower(part), _WIDE_PUNCTUATION, " ")
             texts = Texts.of(plain)
             words = texts.words(_SEPARATORS)
@@ -65,15 +66,15 @@ class WordRuns:
             examples = np.empty(len(hashes), np.intp)
             examples[places] = np.arange(len(places))
             stems = _stems(texts, words.starts[examples], words.ends[examples])
-            tables.append(np.column_stack([hashes, *stems]))
-            numbers += np.split((places + n_listed).astype(np.int32), words.offsets[1:-1])
+            listed.append(hashes)
+            tables.append((np.column_stack([hashes, *stems]) >> 32).astype(np.uint32))
+            runs += np.split((places + n_listed).astype(np.int32), words.offsets[1:-1])
             n_listed += len(hashes)
-        listed = np.concatenate(tables)
-        words, renumbered = dictionary(listed[:, 0])
-        pieces = np.empty((len(words), listed.shape[1]), np.uint32)
-        pieces[renumbered] = listed >> 32
-        blank = np.zeros(margin, np.intp)
-        return cls([np.concatenate([blank, renumbered[run], blank]) for run in numbers], pieces)
+        hashes, numbers = dictionary(np.concatenate(listed))
+        pieces = np.empty((len(hashes), len(STEM_BYTES) + 1), np.uint32)
+        pieces[numbers] = np.concatenate(tables)
+        numbers, blank = numbers.astype(np.int32), np.zeros(margin, np.int32)
+        return cls([np.concatenate([blank, numbers.take(run), blank]) for run in runs], pieces)
 
 
 @dataclass

@@ -30,7 +30,7 @@ class Calibration:
     def fit(
         cls, logits: np.ndarray, languages: np.ndarray, labels: np.ndarray, weights: np.ndarray
     ) -> "Calibration":
-        """Fit by Newton steps. A ridge holds a language with few texts near the common intercept."""
+        """Fit by Newton steps. A ridge holds a rare language near the common intercept."""
         names = sorted(set(languages))
         design = np.column_stack([logits, np.ones(len(logits)), languages[:, None] == names])
         prior = np.append(1.0, np.zeros(len(names) + 1))

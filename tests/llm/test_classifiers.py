@@ -28,7 +28,8 @@ def test_the_sample_is_bounded_balanced_and_weighted(spark):
     docs = table(spark, rows, f"{DOCS}, label int")
     sample = labelled_sample(docs, docs, SampleBound(max_rows=200, max_bytes=15_000))
     labels, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
-    assert len(set(sample["text"].to_pylist())) == len(sample) == 150 and 0.35 < labels.mean() < 0.65
+    assert len(set(sample["text"].to_pylist())) == len(sample) == 150
+    assert 0.35 < labels.mean() < 0.65
     assert np.average(labels, weights=weights) == pytest.approx(201 / 2001)
     assert labelled_sample(docs.repartition(3), docs, SampleBound(150, 10**5)).num_rows <= 150
 

@@ -92,7 +92,7 @@ def texts():
 
 
 @pytest.mark.parametrize("block_shingles", [2**20, 9000])
-def test_groups_equal_those_of_all_pairs_in_whole_and_in_crowded_cells(spark, texts, block_shingles):
+def test_small_and_crowded_cells_give_the_groups_of_all_pairs(spark, texts, block_shingles):
     sets = list(map(shingles_of, texts))
     links = [
         (one, other)
