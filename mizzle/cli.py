@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -15,11 +15,13 @@ from mizzle.session import build_session
 from mizzle.sources.folders import Folder
 from mizzle.sources.stores import store
 
+Job = Callable[..., DataFrame]
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job. One that stores nothing by itself has its result stored in ``result``."""
-    given = vars(build_parser().parse_args(arguments))
-    job, output_dir = JOBS[given["job"]], given["output"]
+    given = vars(build_parser(jobs).parse_args(arguments))
+    job, output_dir = jobs[given["job"]], given["output"]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("mizzle").setLevel(logging.INFO)
 
@@ -35,11 +37,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(given["show"])
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A subcommand per job, with its docstring as help and its keywords as options."""
     parser = argparse.ArgumentParser(prog="mizzle", description="Rain forecasts as Spark jobs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -61,11 +63,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _stores_output(job: Callable[..., DataFrame]) -> bool:
+def _stores_output(job: Job) -> bool:
     return "output_dir" in inspect.signature(job).parameters
 
 
-def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+def _options(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 

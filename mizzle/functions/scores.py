@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mizzle.functions.values import ratio_or_zero
 
 SCORE_NAMES = ("accuracy_score", "precision_score", "recall_score", "f1_score")
+DEFAULT_METRIC = "f1_score"
 
 # The actual and the predicted class of each cell of a confusion matrix.
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
@@ -33,16 +34,13 @@ class Confusion(NamedTuple):
 
     def fraction(self, score_name: str) -> tuple[Column, Column]:
         """A score's numerator and denominator."""
-        match score_name:
-            case "accuracy_score":
-                return self.tp + self.tn, self.total
-            case "precision_score":
-                return self.tp, self.tp + self.fp
-            case "recall_score":
-                return self.tp, self.tp + self.fn
-            case "f1_score":
-                return 2 * self.tp, 2 * self.tp + self.fp + self.fn
-        raise ValueError(f"unknown score {score_name!r}; choose from {', '.join(SCORE_NAMES)}")
+        require_score_name(score_name)
+        return {
+            "accuracy_score": (self.tp + self.tn, self.total),
+            "precision_score": (self.tp, self.tp + self.fp),
+            "recall_score": (self.tp, self.tp + self.fn),
+            "f1_score": (2 * self.tp, 2 * self.tp + self.fp + self.fn),
+        }[score_name]
 
     def exact(self, score_name: str) -> Column:
         """A score in full precision; 0 where its denominator is 0."""
@@ -54,6 +52,12 @@ class Confusion(NamedTuple):
         return F.rint(ratio_or_zero(numerator * 1000, denominator)) / 1000
 
 
+def require_score_name(name: str) -> None:
+    """Fail unless the text names a score."""
+    if name not in SCORE_NAMES:
+        raise ValueError(f"unknown score {name!r}; choose from {', '.join(SCORE_NAMES)}")
+
+
 def count_cells(actual: Column, predicted: Column) -> list[Column]:
     """Aggregates that count the four cells. Rows with another class than 0 or 1 are in none."""
     return [

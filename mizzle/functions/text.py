@@ -8,9 +8,12 @@ from mizzle.functions.values import blank_to_null
 # Words that people and programs write in place of a missing value.
 NULL_WORDS = ("null", "none", "nan", "na", "n/a")
 
+HASHED_NAME = "+"
+
 _LETTER_OR_DIGIT = r"\p{L}\p{Nd}"
 _PLAIN_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
-_PORTABLE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 ,._()-]{0,99}\z"
+_LONGEST_NAME = 100
+_PORTABLE_NAME = rf"\A(?=[A-Za-z0-9])[A-Za-z0-9 ,._()-]{{1,{_LONGEST_NAME}}}\z"
 
 
 def date_in_name(name: Column) -> Column:
@@ -29,10 +32,24 @@ def is_csv_name(name: Column) -> Column:
 
 
 def folder_name(name: Column) -> Column:
-    """A name that any file system accepts: the name itself if it can be, else a hint and a hash."""
-    hint = F.substring(F.regexp_replace(name, "[^A-Za-z0-9]+", "-"), 1, 40)
-    digest = F.substring(F.sha2(name, 256), 1, 32)
-    return F.when(name.rlike(_PORTABLE_NAME), name).otherwise(F.concat_ws("~", hint, digest))
+    """A name that any file system accepts and no reader hides.
+
+    That is the name itself if it can be, else ``~`` and the name escaped, which ``true_name``
+    undoes. Where that is too long, it is ``HASHED_NAME`` and a hash. A CSV file keeps its suffix.
+    """
+    quoted = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
+    escaped = F.concat(F.lit("~"), F.translate(quoted, "%", "~"))
+    suffix = F.when(is_csv_name(name), ".csv").otherwise("")
+    hashed = F.concat(F.lit(HASHED_NAME), F.substring(F.sha2(name, 256), 1, 32), suffix)
+    shortened = F.when(F.length(escaped) <= _LONGEST_NAME, escaped).otherwise(hashed)
+    return F.when(name.rlike(_PORTABLE_NAME), name).otherwise(shortened)
+
+
+def true_name(stored: Column) -> Column:
+    """The name that ``folder_name`` escaped; any other name stands for itself."""
+    quoted = F.translate(F.substr(stored, F.lit(2)), "~", "%")
+    unescaped = F.try_url_decode(quoted)
+    return F.when(folder_name(unescaped) == stored, unescaped).otherwise(stored)
 
 
 def from_uri(step: Column) -> Column:

@@ -101,6 +101,8 @@ JOBS = {
         registry.latest_versions,
         registry.version_annotations,
         registry.batch_score_production,
+        registry.batch_score_registered,
+        registry.apply_registry_requests,
         readings.stream_intake,
         readings.stream_dedupe,
         readings.stream_upsert_readings,
@@ -114,5 +116,6 @@ JOBS = {
         forecasts.stream_label_backfill,
         forecasts.stream_daily_scores,
         serving.stream_production_model,
+        serving.stream_forecast_service,
     )
 }

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from mizzle.learning.examples import Examples
 from mizzle.learning.linear import LOGISTIC, SQUARED_HINGE, fit_linear
-from mizzle.learning.models import LinearClassifier, RainModel, TreeClassifier, with_feature_vector
+from mizzle.learning.models import (
+    Classifier,
+    LinearClassifier,
+    RainModel,
+    TreeClassifier,
+    with_feature_vector,
+)
 from mizzle.schema import SEED
 
 N_TREES = 100
@@ -30,13 +36,13 @@ class ForestSettings:
 def fit_logistic(examples: Examples) -> RainModel:
     """Logistic regression with an L2 penalty on the weights."""
     search = fit_linear(examples, LOGISTIC)
-    return RainModel(examples.inputs, LinearClassifier(search.best, gives_probability=True))
+    return _model(examples, LinearClassifier(search.best, gives_probability=True))
 
 
 def fit_linear_svc(examples: Examples) -> RainModel:
     """A linear support vector classifier with the squared hinge loss."""
     search = fit_linear(examples, SQUARED_HINGE)
-    return RainModel(examples.inputs, LinearClassifier(search.best, gives_probability=False))
+    return _model(examples, LinearClassifier(search.best, gives_probability=False))
 
 
 def fit_tree(examples: Examples) -> RainModel:
@@ -45,7 +51,7 @@ def fit_tree(examples: Examples) -> RainModel:
         labelCol="target_rain", leafCol="leaf_no", maxDepth=SHALLOW_DEPTH, seed=SEED
     )
     tree = learner.fit(with_feature_vector(examples.training, examples.inputs.names))
-    return RainModel(examples.inputs, TreeClassifier(tree))
+    return _model(examples, TreeClassifier(tree))
 
 
 def fit_forest(examples: Examples, settings: ForestSettings = ForestSettings()) -> RainModel:
@@ -68,7 +74,11 @@ def fit_forest(examples: Examples, settings: ForestSettings = ForestSettings())
         class_size = F.when(F.col("target_rain") == 1, examples.n_rain).otherwise(n_dry)
         training = training.withColumn("weight", examples.n_train / 2 / class_size)
         learner.setWeightCol("weight")
-    return RainModel(examples.inputs, TreeClassifier(learner.fit(training)))
+    return _model(examples, TreeClassifier(learner.fit(training)))
+
+
+def _model(examples: Examples, classifier: Classifier) -> RainModel:
+    return RainModel(examples.inputs, classifier, examples.horizon_hours)
 
 
 CANDIDATES: dict[str, Callable[[Examples], RainModel]] = {

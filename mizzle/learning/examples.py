@@ -12,7 +12,7 @@ from mizzle.learning.inputs import ModelInputs, Predictors
 from mizzle.operators.filling import impute, stored_splits
 from mizzle.operators.ordered import Ordered
 from mizzle.operators.splits import in_split
-from mizzle.schema import FEATURES, SEED
+from mizzle.schema import FEATURES, HORIZON_HOURS, SEED
 from mizzle.sources.folders import materialize
 
 # A small training set gets a few partitions to fit on in parallel, a large one as many as it needs.
@@ -32,34 +32,64 @@ def fill_predictors(splits: Ordered, predictors: Predictors, kept: Sequence[str]
     return materialize(filled.select(*kept, *predictors.columns))
 
 
+def fill_stored_set(prepared: DataFrame, predictors: Predictors) -> DataFrame:
+    """The same for a stored training set, with each row's id, split and target."""
+    kept = ["row_id", "split_name", "target_rain"]
+    return fill_predictors(stored_splits(prepared), predictors, kept)
+
+
 class Examples:
-    """The usable ``rows`` of all splits, and the ``inputs`` and ``training`` data of one."""
+    """The usable ``rows`` of all splits, and the ``inputs`` and ``training`` data of one.
+
+    By default every training example is fitted on. ``max_train_rows`` thins them, by a seeded hash,
+    to about so many. That bounds the size of a deep forest; all rows are still scored.
+    """
 
     def __init__(
-        self, splits: Ordered, identity: Sequence[str], fit_split: str, predictors: Predictors
+        self,
+        filled: DataFrame,
+        identity: Sequence[str],
+        fit_split: str,
+        predictors: Predictors,
+        horizon_hours: int = HORIZON_HOURS,
+        max_train_rows: int | None = None,
     ) -> None:
-        filled = fill_predictors(splits, predictors, [*identity, "split_name", "target_rain"])
         self.identity = list(identity)
-        self.predictors = predictors
+        self.predictors, self.horizon_hours = predictors, horizon_hours
         self.inputs = ModelInputs.fit(in_split(filled, fit_split), predictors)
         self.rows = usable_examples(filled, predictors.numerical)
         self._fitted_on = in_split(self.rows, fit_split)
+        if max_train_rows is not None:
+            lot = F.pmod(F.xxhash64(F.lit(SEED), *identity), max(self._fitted_on.count(), 1))
+            self._fitted_on = self._fitted_on.where(lot < max_train_rows)
         sizes = self._fitted_on.agg(F.count("*"), F.count_if(F.col("target_rain") == 1))
         self.n_train, self.n_rain = sizes.first()
         self.training = self._lay_out_training()
 
     @classmethod
-    def of_stored_set(cls, prepared: DataFrame, predictors: Predictors = Predictors()) -> Self:
+    def of_stored_set(
+        cls,
+        prepared: DataFrame,
+        predictors: Predictors = Predictors(),
+        max_train_rows: int | None = None,
+    ) -> Self:
         """The examples of a stored training set, filled in the order of ``row_id``."""
-        return cls(stored_splits(prepared), ["row_id"], "train", predictors)
+        filled = fill_stored_set(prepared, predictors)
+        return cls(filled, ["row_id"], "train", predictors, max_train_rows=max_train_rows)
 
     @classmethod
     def of_series(
-        cls, labelled: DataFrame, fit_split: str = "train", predictors: Predictors = Predictors()
+        cls,
+        labelled: DataFrame,
+        fit_split: str = "train",
+        predictors: Predictors = Predictors(),
+        horizon_hours: int = HORIZON_HOURS,
+        max_train_rows: int | None = None,
     ) -> Self:
-        """The examples of labelled and split hourly series, filled in time order."""
-        splits = Ordered.by_hour(labelled, ["station", "split_name"])
-        return cls(splits, ["station", "ts"], fit_split, predictors)
+        """The examples of hourly series labelled ``horizon_hours`` ahead, filled in time order."""
+        splits, identity = Ordered.by_hour(labelled, ["station", "split_name"]), ["station", "ts"]
+        filled = fill_predictors(splits, predictors, [*identity, "split_name", "target_rain"])
+        return cls(filled, identity, fit_split, predictors, horizon_hours, max_train_rows)
 
     @property
     def has_both_classes(self) -> bool:

@@ -57,4 +57,4 @@ def fit_kernel_svm(
     fitted = learner.fit(embedded.withColumn("features", array_to_vector(F.col("features"))))
     weights = whitening @ fitted.coefficients.toArray()
     classifier = KernelClassifier(landmarks.tolist(), weights.tolist(), fitted.intercept, gamma)
-    return RainModel(examples.inputs, classifier)
+    return RainModel(examples.inputs, classifier, examples.horizon_hours)

@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mizzle.functions.forecasts import logistic, predicted_class
-from mizzle.learning.inputs import ModelInputs
+from mizzle.functions.scores import DEFAULT_METRIC
+from mizzle.functions.times import calendar_fields, plus_hours
+from mizzle.learning.inputs import ModelInputs, Predictors
 from mizzle.operators import metrics
 from mizzle.operators.splits import in_split
-from mizzle.schema import SPLITS, TRAIN_AND_VAL
+from mizzle.schema import HORIZON_HOURS, SPLITS, TRAIN_AND_VAL
 from mizzle.sources.folders import Folder
 from mizzle.sources.stores import VersionedTable
 
@@ -127,10 +129,36 @@ _CLASSIFIERS = {kind.__name__: kind for kind in get_args(Classifier)}
 
 @dataclass(frozen=True)
 class RainModel:
-    """A classifier together with the encoding and scaling of its inputs."""
+    """A classifier together with the encoding and scaling of its inputs, and what it is for."""
 
     inputs: ModelInputs
     classifier: Classifier
+    horizon_hours: int = HORIZON_HOURS
+    metric: str = DEFAULT_METRIC
+    """The validation score by which its flow chose among models."""
+
+    @property
+    def predictors(self) -> Predictors:
+        """The columns that the model was fitted on."""
+        return Predictors(tuple(self.inputs.scaling.means), tuple(self.inputs.one_hot.categories))
+
+    def forecast(self, filled: DataFrame) -> DataFrame:
+        """Add ``forecast_for``, ``probability`` and ``predicted`` to filled hours or readings.
+
+        The last two are null where a numerical predictor is, and the probability also where the
+        classifier gives none.
+        """
+        names = self.inputs.names
+        encoded = self.inputs.apply(filled.withColumns(calendar_fields("ts")))
+        scored = self.classifier.predict(encoded.fillna(0.0, names), names)
+        is_complete = ~F.exists(F.array(*self.predictors.numerical), F.isnull)
+        probability = F.col("probability") if "probability" in scored.columns else F.lit(None)
+        return scored.select(
+            *filled.columns,
+            plus_hours("ts", self.horizon_hours).alias("forecast_for"),
+            F.when(is_complete, probability.cast("double")).alias("probability"),
+            F.when(is_complete, F.col("predicted")).alias("predicted"),
+        )
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add the classifier's outputs to rows that have the model's predictors, unscaled."""
@@ -147,6 +175,9 @@ class RainModel:
     def save(self, folder: Folder) -> None:
         """Store the fitted inputs and the classifier in a new folder."""
         description = {
+            "predictors": asdict(self.predictors),
+            "horizon_hours": self.horizon_hours,
+            "metric": self.metric,
             "inputs": asdict(self.inputs),
             "kind": type(self.classifier).__name__,
             "classifier": self.classifier.save(folder),
@@ -165,4 +196,6 @@ class RainModel:
         """The model stored in a folder."""
         description = folder.read_json(_DESCRIPTION_FILE)
         classifier = _CLASSIFIERS[description["kind"]].load(folder, description["classifier"])
-        return cls(ModelInputs.from_dict(description["inputs"]), classifier)
+        inputs = ModelInputs.from_dict(description["inputs"])
+        horizon_hours = description.get("horizon_hours", HORIZON_HOURS)
+        return cls(inputs, classifier, horizon_hours, description.get("metric", DEFAULT_METRIC))

@@ -1,8 +1,8 @@
 """A model registry that is kept as an append-only table of events."""
 
-import itertools
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from mizzle.operators import versions
 from mizzle.operators.columns import stack_tables
 from mizzle.operators.ordered import number_rows
-from mizzle.sources.folders import Folder
+from mizzle.operators.requests import APPLIED, decide_requests
+from mizzle.sources.folders import Folder, materialize
 from mizzle.sources.stores import AppendOnlyTable
 from mizzle.sources.tables import TABLE_SCHEMAS, literal_rows, no_rows
 
@@ -18,13 +19,24 @@ from mizzle.sources.tables import TABLE_SCHEMAS, literal_rows, no_rows
 REGISTERED_NAME = "random_forest"
 
 _EVENTS = TABLE_SCHEMAS["registry_events"]
+_OUTCOMES = "outcomes"
+
+
+class Deployment(NamedTuple):
+    """A version that went into production ``since`` an instant, in microseconds."""
+
+    since: int
+    version: int
+    run_id: int
 
 
 class ModelRegistry:
     """Names, versions, stages and tags of models.
 
     Each call appends its events in one step. A run becomes a version only once, and repeating any
-    other request leads to the same state, so a stopped job can make all its calls again.
+    other request leads to the same state, so a stopped job can make all its calls again. A request
+    for a version that does not exist raises ``LookupError``. An event happens now, or ``at`` a
+    given time if the log holds none that is later.
     """
 
     def __init__(self, folder: Folder, start_from: DataFrame | None = None) -> None:
@@ -51,7 +63,7 @@ class ModelRegistry:
         self._append(in_turn.withColumn("event_kind", F.lit("register")))
         return self._log.read(start=self.n_changes())
 
-    def register(self, name: str, run_id: int) -> int:
+    def register(self, name: str, run_id: int, at: datetime | None = None) -> int:
         """The version of a model that stands for a run; the next one if there is none yet."""
         known = versions.registered_versions(self._events_of(name))
         number = F.col("model_version")
@@ -61,13 +73,13 @@ class ModelRegistry:
         if own is not None:
             return own
         version = (highest or 0) + 1
-        self._request(name, version, "register", [{"run_id": run_id}])
+        self._request(name, version, "register", [{"run_id": run_id}], at)
         return version
 
-    def transition(self, name: str, version: int, stage: str) -> None:
+    def transition(self, name: str, version: int, stage: str, at: datetime | None = None) -> None:
         """Move a version to a stage. A move to production archives the version that was there."""
         versions.require_stage(stage)
-        self._request(name, version, "transition", [{"stage": stage}])
+        self._request(name, version, "transition", [{"stage": stage}], at)
 
     def tag(self, name: str, version: int, tags: Mapping[str, str]) -> None:
         """Set tags of a version."""
@@ -96,31 +108,56 @@ class ModelRegistry:
             raise LookupError(f"model {name!r} has no version {wanted}")
         return found.model_version, found.run_id
 
-    def deployments(self, name: str) -> Iterator[tuple[int, int]]:
-        """Version and run of each move of a model to production, the latest first."""
+    def deployments(self, name: str) -> list[Deployment]:
+        """Each move of one model to production, the earliest first."""
         events = self._events_of(name)
         moves = versions.promotions(events, versions.registered_versions(events))
-        latest_first = moves.orderBy(*map(F.desc, versions.EVENT_ORDER))
-        for skipped in itertools.count():
-            if (move := latest_first.offset(skipped).first()) is None:
-                return
-            yield move.model_version, move.run_id
+        timed = moves.select(F.unix_micros("happened_at"), "event_id", "model_version", "run_id")
+        return [Deployment(at, version, run) for at, _, version, run in sorted(timed.collect())]
+
+    def apply_requests(self, requests: DataFrame) -> DataFrame:
+        """Carry out the requests whose ``event_id`` is new, and return all that were ever decided.
+
+        The outcomes are committed in one step with the events, so no request is applied twice.
+        """
+        earlier = self._log.read_attached(_OUTCOMES)
+        if earlier is not None:
+            requests = requests.join(earlier.select("event_id"), "event_id", "left_anti")
+            if requests.isEmpty():
+                return earlier
+        decided = materialize(decide_requests(self.events(), requests))
+        applied = decided.where(F.col("outcome") == APPLIED).select(*requests.columns)
+        in_turn = number_rows(applied, versions.EVENT_ORDER, "turn")
+        events = in_turn.drop("event_id").withColumnRenamed("turn", "event_id")
+        self._append(events, attached={_OUTCOMES: decided})
+        return self._log.read_attached(_OUTCOMES)
 
     def _events_of(self, name: str) -> DataFrame:
         return self.events().where(F.col("model_name") == name)
 
-    def _request(self, name: str, version: int, kind: str, details: list[dict]) -> None:
+    def _request(
+        self, name: str, version: int, kind: str, details: list[dict], at: datetime | None = None
+    ) -> None:
+        registers = (F.col("event_kind") == "register") & (F.col("model_version") == version)
+        if kind != "register" and self._events_of(name).where(registers).isEmpty():
+            raise LookupError(f"model {name!r} has no version {version}")
         subject = {"model_name": name, "model_version": version, "event_kind": kind}
         events = [{"event_id": n, **subject, **detail} for n, detail in enumerate(details, 1)]
-        self._append(literal_rows(self._spark, events, _EVENTS))
-
-    def _append(self, events: DataFrame) -> None:
+        self._append(literal_rows(self._spark, events, _EVENTS), at)
+
+    def _append(
+        self,
+        events: DataFrame,
+        at: datetime | None = None,
+        attached: Mapping[str, DataFrame] | None = None,
+    ) -> None:
         """Append events that are numbered from 1, so that they follow all earlier ones."""
         earlier = self.events()
         last_id, last_time = earlier.agg(
             F.max("event_id"), F.unix_micros(F.max("happened_at"))
         ).first()
         # A clock that is behind the log must not put new events before old ones.
-        now = F.greatest(F.lit(datetime.now(UTC)), F.timestamp_micros(F.lit(last_time or 0)))
+        now = F.greatest(F.lit(at or datetime.now(UTC)), F.timestamp_micros(F.lit(last_time or 0)))
         stamps = {"event_id": F.col("event_id") + (last_id or 0), "happened_at": now}
-        self._log.append(stack_tables(earlier.limit(0), events.withColumns(stamps)))
+        stamped = stack_tables(earlier.limit(0), events.withColumns(stamps))
+        self._log.append(stamped, attached=attached)

@@ -4,14 +4,14 @@ import hashlib
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mizzle.functions.run_entries import FLOW_TAG, SELECTION_METRIC, run_metric
-from mizzle.functions.scores import SCORE_NAMES
+from mizzle.functions.run_entries import FLOW_TAG, run_metric
+from mizzle.functions.scores import DEFAULT_METRIC, SCORE_NAMES, require_score_name
 from mizzle.learning.examples import Examples
 from mizzle.learning.models import RainModel
 from mizzle.learning.registry import ModelRegistry
@@ -47,12 +47,15 @@ class RunLog:
         self._log = AppendOnlyTable(folder / "log")
         self._artifacts = folder / "artifacts"
 
-    def run_trials(self, flow: str, trials: Sequence[Trial], examples: Examples) -> None:
+    def run_trials(
+        self, flow: str, trials: Sequence[Trial], examples: Examples, metric: str = DEFAULT_METRIC
+    ) -> None:
         """Fit, score, store and log the trials as the runs of a flow's own experiment.
 
         Run ids follow from the flow's name and rise with the trials. So a flow that is started
         again under its name fits only the runs that it had not stored, and logs none twice.
         """
+        require_score_name(metric)
         inputs = examples.sample(EXAMPLE_ROWS).select(*examples.predictors.columns)
         signature = {
             "schema": inputs.schema.jsonValue(),
@@ -64,7 +67,7 @@ class RunLog:
         def run(run_id: int) -> dict[str, Any]:
             if not self.artifacts(run_id).exists():
                 with self._artifacts.publishing(str(run_id)) as draft:
-                    record = _run_trial(trial_of[run_id], flow, examples, draft)
+                    record = _run_trial(trial_of[run_id], flow, examples, metric, draft)
                     draft.write_json("input.json", signature)
                     draft.write_json("run.json", {"run_id": run_id, **record})
             return self.artifacts(run_id).read_json("run.json")
@@ -77,9 +80,9 @@ class RunLog:
         """The logged runs of a flow."""
         return self._log.read().where(F.col("experiment") == flow)
 
-    def best_run(self, flow: str) -> int:
-        """The id of the flow's run with the highest validation F1; the earlier trial wins a tie."""
-        ranked = self.runs(flow).orderBy(run_metric(SELECTION_METRIC).desc_nulls_last(), "run_id")
+    def best_run(self, flow: str, metric: str = DEFAULT_METRIC) -> int:
+        """The id of the flow's run with the best validation score; the earlier trial wins a tie."""
+        ranked = self.runs(flow).orderBy(run_metric(f"val_{metric}").desc_nulls_last(), "run_id")
         return ranked.select("run_id").first().run_id
 
     def artifacts(self, run_id: int) -> Folder:
@@ -102,9 +105,11 @@ class RunLog:
         return self.load(run_id)
 
 
-def _run_trial(trial: Trial, flow: str, examples: Examples, folder: Folder) -> dict[str, Any]:
+def _run_trial(
+    trial: Trial, flow: str, examples: Examples, metric: str, folder: Folder
+) -> dict[str, Any]:
     started_micros = time.time_ns() // 1000
-    model = trial.fit(examples)
+    model = replace(trial.fit(examples), metric=metric)
     model.save(folder)
     metrics = {
         f"{split}_{name}": scores[name]

@@ -14,17 +14,13 @@ FEATURE_SHARES = (0.05, 0.8)
 CLASS_WEIGHTS = ("balanced", "none")
 LEAF_SIZES = range(5, 101, 5)
 
-# A fitted forest is one object that every scoring task loads, so it must not grow with the data.
-MAX_LEAF_BITS = 12
 
-
-def propose_settings(n_trials: int, n_train: int, seed: int = SEED) -> list[ForestSettings]:
+def propose_settings(n_trials: int, seed: int = SEED) -> list[ForestSettings]:
     """Settings that cover the search space evenly, as a Latin hypercube.
 
     Each setting's range is cut into as many strata as there are trials, and every stratum is used
-    once. Depth is drawn on a log scale, since one more level matters most to a shallow tree. Where
-    the examples would let a tree outgrow ``2 ** MAX_LEAF_BITS`` leaves, depth is drawn only up to
-    that size. No proposal waits for a score, so the trials can run side by side.
+    once. Depth is drawn on a log scale, since one more level matters most to a shallow tree. No
+    proposal waits for a score, so the trials can run side by side.
     """
     if n_trials < 1:
         raise ValueError("tuning needs at least one trial")
@@ -36,11 +32,10 @@ def propose_settings(n_trials: int, n_train: int, seed: int = SEED) -> list[Fore
     proposals = []
     for depth, share, weight, leaf in zip(strata(), strata(), strata(), strata()):
         leaf_size = LEAF_SIZES[int(leaf * len(LEAF_SIZES))]
-        deepest = MAX_DEPTH if n_train / leaf_size <= 2**MAX_LEAF_BITS else MAX_LEAF_BITS
         low, high = FEATURE_SHARES
         proposals.append(
             ForestSettings(
-                max_depth=int((deepest + 1) ** depth),
+                max_depth=int((MAX_DEPTH + 1) ** depth),
                 max_features=round(low + share * (high - low), 3),
                 class_weight=CLASS_WEIGHTS[int(weight * len(CLASS_WEIGHTS))],
                 min_samples_leaf=leaf_size,
@@ -50,7 +45,7 @@ def propose_settings(n_trials: int, n_train: int, seed: int = SEED) -> list[Fore
     return sorted(proposals, key=lambda settings: -settings.max_depth)
 
 
-def forest_trials(n_trials: int, n_train: int) -> list[Trial]:
+def forest_trials(n_trials: int) -> list[Trial]:
     """One trial for each proposal, numbered from 1."""
     return [
         Trial(
@@ -58,5 +53,5 @@ def forest_trials(n_trials: int, n_train: int) -> list[Trial]:
             "random_forest",
             {"trial_no": trial_no, **asdict(settings), "seed": SEED},
         )
-        for trial_no, settings in enumerate(propose_settings(n_trials, n_train), 1)
+        for trial_no, settings in enumerate(propose_settings(n_trials), 1)
     ]

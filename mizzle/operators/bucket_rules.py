@@ -68,18 +68,6 @@ def with_fate(catalog: DataFrame, due: DataFrame) -> DataFrame:
     return named.select(*catalog.columns, fate.alias("fate"))
 
 
-def with_stragglers(files: DataFrame) -> DataFrame:
-    """Also merge the kept histories of an old revision if they are less than is merged anyway.
-
-    Otherwise a few idle stations would keep every old revision's dataset in use for good.
-    """
-    sizes = files.groupBy("fate", "revision").agg(F.sum("n_lines").alias("n")).collect()
-    n_merged = sum(size.n for size in sizes if size.fate == "merged")
-    emptied = [size.revision for size in sizes if size.fate == "kept" and size.n <= n_merged]
-    fate = F.when(F.col("revision").isin(emptied), "merged").otherwise(F.col("fate"))
-    return files.withColumn("fate", fate)
-
-
 def with_row_offsets(merged: DataFrame) -> DataFrame:
     """Add ``rows_before``: where each file starts in its history, ``dev`` first, then by name."""
     in_turn = Ordered.by_range(merged, ["station"], ["bucket_name", "file_name", "file_id"])

@@ -25,6 +25,14 @@ def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.drop(*names)
 
 
+def spare_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a helper column that none of the rows' columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 def unify_nulls(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Turn NaN and empty text in the named columns into null."""
     return rows.withColumns(

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mizzle.functions.times import HOUR, period_number, plus_hours, seconds_between
+from mizzle.operators.key_sets import KeySet
 from mizzle.operators.ordered import BLOCK_HOURS, Ordered, hour_block, sum_before
 from mizzle.operators.readings import as_series_values, keep_last, readable_rows, with_instant
 from mizzle.schema import SERIES_VALUES
 from mizzle.session import shuffle_width
+from mizzle.sources.folders import materialize
 
 STATION = ("station",)
 GRID_POSITION = ("hour_no", "n_hours")
@@ -73,6 +75,14 @@ def hourly_series(
     return lay_on_grid(as_series_values(readable_rows(observations)), columns, within=within)
 
 
+def hourly_records(records: DataFrame) -> DataFrame:
+    """The records of files as such a series; the last by ``file_name`` and ``row_no`` counts."""
+    position = F.struct("file_name", "row_no", "file_id").alias("position")
+    readings = as_series_values(readable_rows(records))
+    readings = materialize(readings.select("station", "ts", position, *SERIES_VALUES))
+    return lay_on_grid(readings, SERIES_VALUES, order="position")
+
+
 def hourly_slice(observations: DataFrame, start: Column | None, end: Column | None) -> DataFrame:
     """The part of ``hourly_series`` from ``start`` to ``end``, both included and both optional."""
     readings = as_series_values(readable_rows(observations))
@@ -89,6 +99,22 @@ def hourly_slice(observations: DataFrame, start: Column | None, end: Column | No
     return lay_on_grid(inside, SERIES_VALUES, within=clipped)
 
 
+def hourly_rows_at(observations: DataFrame, slots: DataFrame) -> DataFrame:
+    """The rows of ``hourly_series`` at some pairs of ``station`` and ``ts``, without the grid.
+
+    Arithmetic on its span tells whether a pair is on the grid, and only such readings are shuffled.
+    """
+    readings = as_series_values(readable_rows(observations))
+    elapsed, step = F.unix_micros("ts") - F.unix_micros("first_ts"), HOUR * 10**6
+    on_grid = (elapsed % step == 0) & elapsed.between(0, (F.col("n_hours") - 1) * step)
+    slot = ["ts", "station"]
+    asked = slots.select(*slot).distinct().join(materialize(spans(readings)), "station")
+    key = F.xxhash64(*slot).alias("key")
+    wanted = materialize(asked.where(on_grid).select(*slot, key))
+    near, _ = KeySet(wanted, "key").divide(readings.select("*", key))
+    return wanted.drop("key").join(keep_last(near, slot, "s_no", SERIES_VALUES), slot, "left")
+
+
 def coverage(observations: DataFrame) -> DataFrame:
     """Account for each station's raw rows as unreadable, repeated, off the grid or kept.
 
@@ -160,6 +186,13 @@ def hours_earlier(
     return shifted.where(F.col(OVERLAP_BLOCK) == _block_at(0, longest)).drop(OVERLAP_BLOCK)
 
 
+def hours_later(series: DataFrame, column: str, name: str, hours: int) -> DataFrame:
+    """Add, under a name, what a column holds so many hours later; null in a station's last rows."""
+    later = F.lead(column, hours).over(Window.partitionBy(*STATION, OVERLAP_BLOCK).orderBy("ts"))
+    shifted = overlapping_blocks(series, STATION, hours).rows.withColumn(name, later)
+    return shifted.where(F.col(OVERLAP_BLOCK) == _block_at(hours, hours)).drop(OVERLAP_BLOCK)
+
+
 def _block_at(hours_ahead: int, overlap: int) -> Column:
     return period_number(plus_hours("ts", hours_ahead), max(BLOCK_HOURS, overlap) * HOUR)
 

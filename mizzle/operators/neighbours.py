@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mizzle.operators.columns import stack_tables
 from mizzle.operators.joins import LANE
 from mizzle.session import shuffle_width
 from mizzle.sources.folders import materialize
@@ -98,7 +99,7 @@ def _halve(points: DataFrame, dimensions: int, limit: int) -> tuple[DataFrame, l
     largest = placed.groupBy("station").count().agg(F.max("count")).first()[0] or 1
     n_levels = math.ceil(math.log2(max(largest / limit, 1)))
     shift = F.xxhash64("point_id") / 2.0**63 * _JITTER
-    levels = []
+    levels, finished = [], []
     for depth in range(n_levels):
         axis = depth % dimensions
         coordinate = F.col("point")[axis] + shift
@@ -108,9 +109,12 @@ def _halve(points: DataFrame, dimensions: int, limit: int) -> tuple[DataFrame, l
         cuts = materialize(medians.where(F.col("size") > limit).drop("size"))
         level = _Level(cuts, axis, math.ceil(2 ** (n_levels - depth) / _CELLS_PER_TASK))
         halved = level.with_cut(placed).withColumn("cell", _half_holding(coordinate))
-        placed = materialize(halved.drop("cut"))
+        # A cell that is small enough is set aside, so deeper levels see only crowded ones.
+        halved = materialize(halved)
+        finished.append(halved.where(F.col("cut").isNull()).drop("cut"))
+        placed = halved.where(F.col("cut").isNotNull()).drop("cut")
         levels.append(level)
-    return placed, levels
+    return stack_tables(placed, *finished), levels
 
 
 def _half_holding(coordinate: Column) -> Column:

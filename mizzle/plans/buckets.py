@@ -5,28 +5,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mizzle.functions.csv_text import non_empty_lines
 from mizzle.functions.text import date_in_name, file_suffix, is_csv_name
+from mizzle.functions.times import DAY, period_number
 from mizzle.operators import bucket_rules
 from mizzle.operators.bucket_rules import data_rows, is_dataset_in
 from mizzle.operators.columns import stack_tables
 from mizzle.operators.readings import keep_last, readable_rows, with_instant
 from mizzle.schema import READING_VALUES
-from mizzle.sources.buckets import (
-    FILE_ADDRESS,
-    BucketSource,
-    BucketStore,
-    with_address,
-    write_bucket_tree,
-)
+from mizzle.sources.buckets import BucketStore
+from mizzle.sources.deliveries import FILE_ADDRESS, BucketSource, write_bucket_tree
 from mizzle.sources.folders import Folder, materialize, output_folder
-from mizzle.sources.station_files import (
-    RECORD_COLUMNS,
-    folder_files,
-    folder_records,
-    text_records,
-    typed,
-)
+from mizzle.sources.station_files import RECORD_COLUMNS, typed
 from mizzle.sources.stores import MergedTable, VersionedTable, store
 from mizzle.sources.tables import read_table
 
@@ -39,14 +28,14 @@ def bucket_inventory(
     spark: SparkSession, data_dir: str, *, source: BucketSource = BucketSource()
 ) -> DataFrame:
     """List every stored file with its suffix, size, the date in its name and its data rows."""
-    name, text = F.col("file_name"), F.col("file_text")
-    return source.files(spark, data_dir).select(
+    name = F.col("file_name")
+    return source.open(spark, data_dir).files.select(
         "file_id",
         *FILE_ADDRESS,
         file_suffix(name).alias("suffix"),
-        F.octet_length(text).cast("bigint").alias("size_bytes"),
+        "size_bytes",
         date_in_name(name).alias("name_date"),
-        F.when(is_csv_name(name), data_rows(F.size(non_empty_lines(text)))).alias("data_rows"),
+        F.when(is_csv_name(name), data_rows(F.col("n_lines"))).alias("data_rows"),
     )
 
 
@@ -54,7 +43,7 @@ def latest_dated_name(
     spark: SparkSession, data_dir: str, *, source: BucketSource = BucketSource()
 ) -> DataFrame:
     """Find the newest date among each station's new files, and the name they are promoted to."""
-    return bucket_rules.new_file_summary(source.files(spark, data_dir))
+    return bucket_rules.new_file_summary(source.open(spark, data_dir).files)
 
 
 def extract_bucket_rows(
@@ -69,19 +58,12 @@ def extract_bucket_rows(
     Columns are matched by header name, whatever their order in a file. Real files are read in
     pieces, so they may be of any size. Writes ``rows`` and the report ``rows_per_file``.
     """
-    if source.from_folder and not source.chunks_dir:
-        root, wanted = Folder(spark, data_dir), is_dataset_in("dev", "prod")
-        files = with_address(folder_files(root)).where(wanted)
-        records = with_address(folder_records(root)).where(wanted)
-    else:
-        files = source.datasets(spark, data_dir, "dev", "prod")
-        records = text_records(files)
-
+    delivery = source.open(spark, data_dir, "dev", "prod")
     output = output_folder(spark, output_dir)
     columns = ["file_id", "row_no", "station", "bucket_name", *RECORD_COLUMNS]
-    rows = store(typed(records).select(*columns), output / "rows")
+    rows = store(typed(delivery.records()).select(*columns), output / "rows")
     counts = rows.groupBy("file_id").agg(F.count("*").alias("n_rows"))
-    report = files.select("file_id", *FILE_ADDRESS).join(counts, "file_id", "left")
+    report = delivery.files.select("file_id", *FILE_ADDRESS).join(counts, "file_id", "left")
     store(report.fillna({"n_rows": 0}), output / "rows_per_file")
     return rows
 
@@ -92,18 +74,23 @@ def promote_and_compact(
     output_dir: str | None = None,
     *,
     source: BucketSource = BucketSource(),
+    repack: bool = False,
 ) -> DataFrame:
     """Move new files from ``prod`` into ``dev`` and merge each station's history into one dataset.
 
     Works on the copy of the buckets in ``buckets`` and returns the records of both buckets
     afterwards. Stations whose new files have no dated name wait, and are listed in ``undated``.
+    Only due stations are rewritten. ``repack`` is a maintenance step on top: it copies all
+    histories into one new dataset, so that the older ones can be expired.
     """
     output = output_folder(spark, output_dir)
     buckets = BucketStore(output / "buckets")
-    buckets.receive(source.files(spark, data_dir))
+    buckets.receive(source, data_dir)
     due = due_stations(buckets, output)
     if not due.isEmpty():
         compact(buckets, due)
+    if repack:
+        repack_histories(buckets)
     records = buckets.records(buckets.catalog().where(is_dataset_in("dev", "prod")))
     return records.select(*FILE_ADDRESS, *RECORD_COLUMNS)
 
@@ -124,14 +111,21 @@ def compact(buckets: BucketStore, due: DataFrame) -> None:
     The history is written and its rows are counted back before the source files leave the catalog.
     A stop at any point leaves the buckets as they were.
     """
-    files = materialize(bucket_rules.with_fate(buckets.catalog(), due))
-    if buckets.last_compaction():
-        files = bucket_rules.with_stragglers(files)
+    _merge(buckets, materialize(bucket_rules.with_fate(buckets.catalog(), due)), adds_rows=True)
+
+
+def repack_histories(buckets: BucketStore) -> None:
+    """Copy every station's history into one revision. No file or row changes."""
+    fate = F.when(F.col("revision").isNotNull(), "merged").otherwise("kept")
+    _merge(buckets, materialize(buckets.catalog().withColumn("fate", fate)), adds_rows=False)
+
+
+def _merge(buckets: BucketStore, files: DataFrame, adds_rows: bool) -> None:
     merged = files.where(F.col("fate") == "merged")
     records = buckets.records(materialize(bucket_rules.with_row_offsets(merged)))
     expected = merged.groupBy("station").agg(F.sum(data_rows(F.col("n_lines"))).alias("n_rows"))
 
-    with buckets.revising() as revision:
+    with buckets.revising(adds_rows) as revision:
         revision.write_history(records.withColumn("row_no", F.col("rows_before") + F.col("row_no")))
         written = revision.read_history().groupBy("station").agg(F.count("*").alias("n_written"))
         compared = expected.join(written, "station", "full")
@@ -158,20 +152,20 @@ def reset_buckets(
 ) -> DataFrame:
     """Reset every station's store: clear old datasets and hand out the initial files.
 
-    Works on the copy of the buckets in ``buckets``. Files are copied byte for byte, so CSV files
-    keep their header and gain no column. ``write_tree`` also lays the outcome out as real files in
-    ``tree``, for which the executors must reach the output folder through PyArrow.
+    Works on the copy of the buckets in ``buckets``. CSV files keep their header and their records,
+    and other files every byte. ``write_tree`` also lays the outcome out as real files in ``tree``,
+    for which the executors must reach the output folder through PyArrow.
     """
     output = output_folder(spark, output_dir)
     buckets = BucketStore(output / "buckets")
-    buckets.receive(source.files(spark, data_dir))
+    buckets.receive(source, data_dir)
     with buckets.revising() as revision:
         revision.write_catalog(bucket_rules.after_reset(buckets.catalog()))
 
     catalog = buckets.catalog()
     if write_tree:
         with VersionedTable(output / "tree").replacing() as draft:
-            n_files = write_bucket_tree(buckets.texts(catalog), draft)
+            n_files = write_bucket_tree(buckets.pieces(catalog), draft)
         log.info("the buckets hold %s files after the reset", n_files)
     return catalog.select(*FILE_ADDRESS, F.col("file_id").alias("source_file_id"), "n_lines")
 
@@ -182,36 +176,38 @@ def upsert_files_into_archive(
     output_dir: str | None = None,
     *,
     source: BucketSource = BucketSource(),
+    partition_days: int = 32,
 ) -> DataFrame:
     """Merge the buckets' readings into the deduplicated archive; newer data replaces older.
 
     The table ``archive`` is built from the raw observations on the first run. Every run then stores
     only the readings that are new or differ, and returns all readings with their ``change_kind``.
     File rows with unreadable times go to ``quarantine``.
+
+    The archive is filed in partitions of ``partition_days`` days, which must be the same in every
+    run. Only the partitions that the files touch are compared.
     """
     output = output_folder(spark, output_dir)
-    archive = MergedTable(output / "archive", _newest_readings)
+    first_day = (period_number("ts", partition_days * DAY) * partition_days).cast("int")
+    archive = MergedTable(output / "archive", _newest_readings, F.date_from_unix_date(first_day))
     if not archive.batches():
         raw = readable_rows(read_table(spark, data_dir, "observations"))
         initial = keep_last(raw, _SLOT, "s_no", READING_VALUES)
         archive.merge(initial.withColumn("merge_no", F.lit(0)), 0)
 
-    files = source.datasets(spark, data_dir, "dev", "prod")
-    records = materialize(with_instant(typed(text_records(files))))
+    delivery = source.open(spark, data_dir, "dev", "prod")
+    records = materialize(with_instant(typed(delivery.records())))
     store(records.where(F.col("ts").isNull()).drop("ts"), output / "quarantine")
     file_order = F.struct("bucket_name", "file_name", "row_no", "file_id")
     incoming = keep_last(records.dropna(subset="ts"), _SLOT, file_order, READING_VALUES)
 
-    # Only the stretch of time that the files cover has to be compared.
-    first, last = records.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
-    is_covered = F.unix_micros("ts").between(first, last).eqNullSafe(True)
-    before = archive.read()
-    compared = materialize(_compare_readings(before.where(is_covered), incoming))
+    touched = archive.days_of(records)
+    untouched = archive.read(archive.days() - touched).withColumn("change_kind", F.lit("kept"))
+    compared = materialize(_compare_readings(archive.read(touched), incoming))
 
     merge_no = archive.batches()
     changes = compared.where(F.col("change_kind").isin("inserted", "updated"))
     archive.merge(changes.withColumn("merge_no", F.lit(merge_no)), merge_no)
-    untouched = before.where(~is_covered).withColumn("change_kind", F.lit("kept"))
     return compared.unionByName(untouched.drop("merge_no"))
 
 

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from mizzle.functions.labels import rain_code
 from mizzle.operators.filling import blank_flagged, fill_first_rows, impute, interpolate
-from mizzle.operators.grid import GRID_POSITION, STATION, hourly_series, hours_earlier
+from mizzle.operators.grid import (
+    GRID_POSITION,
+    STATION,
+    hourly_rows_at,
+    hourly_series,
+    hours_earlier,
+)
 from mizzle.operators.ordered import Ordered
 from mizzle.operators.statistics import filling_report
 from mizzle.schema import FEATURES, HORIZON_HOURS, SERIES_VALUES, ZERO_MEANS_FAILED
@@ -51,8 +57,9 @@ def clean_by_interpolation(
 
 def flagged_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the hourly rows that outlier flags hit, with the flagged cells blanked."""
-    hourly = hourly_series(read_table(spark, data_dir, "observations"))
-    hit = blank_flagged(hourly, read_table(spark, data_dir, "outlier_flags"), FEATURES, "inner")
+    flags = read_table(spark, data_dir, "outlier_flags")
+    hourly = hourly_rows_at(read_table(spark, data_dir, "observations"), flags)
+    hit = blank_flagged(hourly, flags, FEATURES, "inner")
     names = F.array_join("flagged", ",").alias("flagged_features")
     return hit.select("station", "ts", *SERIES_VALUES, names, "n_blanked")
 

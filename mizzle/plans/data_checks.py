@@ -12,9 +12,8 @@ from mizzle.operators.grid import STATION, gathered, hourly_series
 from mizzle.operators.neighbours import isolation, nearest_neighbours
 from mizzle.operators.scaling import fit_scaling, scale_per_station
 from mizzle.schema import FEATURES, SCALED_FEATURES, SOURCE_FIELDS
-from mizzle.sources.buckets import BucketSource
+from mizzle.sources.deliveries import BucketSource
 from mizzle.sources.folders import Folder, materialize, output_folder
-from mizzle.sources.station_files import text_records
 from mizzle.sources.stores import store
 from mizzle.sources.tables import read_table
 
@@ -65,7 +64,7 @@ def check_mixed_types(
     spark: SparkSession, data_dir: str, *, source: BucketSource = BucketSource()
 ) -> DataFrame:
     """Find raw CSV columns that mix numbers and text, before typing turns the text into nulls."""
-    records = text_records(source.datasets(spark, data_dir, "dev", "prod"))
+    records = source.open(spark, data_dir, "dev", "prod").records()
     fields = records.select("station", "fields.*")
     return data_checks.mixed_types(fields, STATION, list(SOURCE_FIELDS))
 
@@ -90,15 +89,15 @@ def check_outlier_samples(
     This finds hours whose values are each plausible but do not fit together. Distances are taken
     over the six features in units of the station's deviation, with a missing value at the station's
     mean. ``isolation`` is how many times farther a row lies from its exact nearest neighbours than
-    they do from theirs. Hours without any feature are listed with no score.
+    they do from theirs. The zero of a failed sensor is a missing value. Hours without any feature
+    are listed with no score.
     """
     hourly = hourly_series(read_table(spark, data_dir, "observations"), FEATURES)
     hourly = hourly.select("station", "ts", *FEATURES, F.unix_seconds("ts").alias("point_id"))
     hourly = materialize(gathered(hourly))
-    measured = hourly.dropna("all", subset=list(FEATURES))
-    # A few zeros of a failed sensor would stretch a feature's scale until it no longer counts.
-    working = measured.withColumns({name: sensor_value(name, F.col(name)) for name in FEATURES})
-    scaled = scale_per_station(measured, fit_scaling(working, STATION), "ts")
+    working = hourly.withColumns({name: sensor_value(name, F.col(name)) for name in FEATURES})
+    measured = working.dropna("all", subset=list(FEATURES))
+    scaled = scale_per_station(measured, fit_scaling(measured, STATION), "ts")
     point = F.array(*[F.coalesce(name, F.lit(0.0)) for name in SCALED_FEATURES]).alias("point")
     points = scaled.select("station", "point_id", point)
 

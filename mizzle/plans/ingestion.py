@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mizzle.functions.times import instant_literal, seconds_between
@@ -139,11 +139,16 @@ def arrival_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_and_tail(spark: SparkSession, data_dir: str, *, n_rows: int = 5) -> DataFrame:
     """Give each station's earliest and latest raw readings, numbered from the outside in."""
-    readings = readable_rows(read_table(spark, data_dir, "observations")).distinct()
+    readings = readable_rows(read_table(spark, data_dir, "observations"))
+    shares = readings.withColumn("share", F.spark_partition_id())
 
     def series_end(name: str, ascending: bool) -> DataFrame:
         order = list(map(F.asc if ascending else F.desc, ["ts", "s_no"]))
-        ranked = top_rows(readings, grid.STATION, order, n_rows, "row_no")
+        # Each input partition gives only its own outermost rows, so copies are removed among few.
+        place = F.dense_rank().over(Window.partitionBy("station", "share").orderBy(*order))
+        outermost = shares.withColumn("place", place).where(F.col("place") <= n_rows)
+        candidates = outermost.drop("share", "place").distinct()
+        ranked = top_rows(candidates, grid.STATION, order, n_rows, "row_no")
         end = F.lit(name).alias("series_end")
         return ranked.select("station", end, "row_no", "s_no", "ts", *READING_VALUES)
 

@@ -136,13 +136,20 @@ def predict_random_forest(
 
 
 def predict_kernel_svm(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, landmarks: int = LANDMARKS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    landmarks: int = LANDMARKS,
+    max_train_rows: int | None = None,
 ) -> DataFrame:
     """Train a support vector classifier with a Gaussian kernel and predict rain for every example.
 
-    More ``landmarks`` approximate the kernel more closely. Writes ``model``.
+    More ``landmarks`` approximate the kernel more closely. The fit caches a number per landmark and
+    example; ``max_train_rows`` fits on about so many examples instead of all. Writes ``model``.
     """
-    examples = stored_examples(spark, data_dir)
+    prepared = read_table(spark, data_dir, "prepared_rows")
+    examples = Examples.of_stored_set(prepared, max_train_rows=max_train_rows)
     if not examples.has_both_classes:
         return no_rows(spark, f"{_EXAMPLE_SCHEMA}, margin double, predicted int")
     model = fit_kernel_svm(examples, n_landmarks=landmarks)

@@ -1,21 +1,45 @@
 """Jobs on the log of training runs and on the model registry."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mizzle.functions.forecasts import predicted_class, rain_probability
 from mizzle.functions.run_entries import FLOW_TAG, SELECTION_METRIC
 from mizzle.functions.times import plus_hours
-from mizzle.learning.registry import ModelRegistry
+from mizzle.learning.production import ModelStore
+from mizzle.learning.registry import REGISTERED_NAME, ModelRegistry
 from mizzle.operators import runs, versions
-from mizzle.operators.filling import carry_forward
-from mizzle.operators.grid import GRID_POSITION, STATION, hourly_series, spans
+from mizzle.operators.columns import stack_tables
+from mizzle.operators.filling import carry_forward, impute
+from mizzle.operators.grid import (
+    GRID_POSITION,
+    STATION,
+    hourly_records,
+    hourly_series,
+    hours_later,
+    spans,
+)
 from mizzle.operators.ordered import Ordered, hour_block
 from mizzle.operators.readings import readable_rows
+from mizzle.operators.requests import APPLIED, EFFECTS
 from mizzle.schema import FEATURES, HORIZON_HOURS
+from mizzle.session import in_parallel
+from mizzle.sources.deliveries import BucketSource
 from mizzle.sources.folders import materialize, output_folder
+from mizzle.sources.station_files import typed
 from mizzle.sources.stores import AppendOnlyTable, store
-from mizzle.sources.tables import read_table
+from mizzle.sources.tables import no_rows, read_table
+
+log = logging.getLogger(__name__)
+
+REGISTERED_SCORES = (
+    "station string, ts timestamp, model_version int, stage string, forecast_for timestamp,"
+    " probability double, predicted int, actual int"
+)
 
 
 def top_runs(
@@ -128,6 +152,63 @@ def batch_score_production(
     return store(predictions, output_folder(spark, output_dir) / "predictions")
 
 
+def batch_score_registered(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    source: BucketSource = BucketSource(),
+    models_dir: str | None = None,
+    model_name: str = REGISTERED_NAME,
+    stages: Sequence[str] = (),
+    model_versions: Sequence[int] = (),
+) -> DataFrame:
+    """Score the new ``prod`` files with trained models from the registry of a training flow.
+
+    Models are picked by ``stages`` and ``model_versions``; by default the one in production. Each
+    brings its own scaling, predictors and horizon, and ``actual`` is the weather that came then. An
+    unknown version or an empty stage is an error. Without ``models_dir``, the job keeps a registry
+    of its own and starts it with a forest of the stored training set. Writes ``predictions``.
+    """
+    output = output_folder(spark, output_dir)
+    models = ModelStore.for_job(models_dir, output, data_dir)
+    if models_dir is None and not models.registry.n_changes():
+        return no_rows(spark, REGISTERED_SCORES)
+    if not stages and not model_versions:
+        stages = [versions.PRODUCTION]
+    chosen = dict(models.registry.find(model_name, version=number) for number in model_versions)
+    chosen |= dict(models.registry.find(model_name, stage) for stage in stages)
+
+    hourly = hourly_records(typed(source.open(spark, data_dir, "prod").records()))
+    filled = materialize(impute(Ordered.by_hour(hourly.drop(*GRID_POSITION), STATION)))
+
+    def scored_by(version: int) -> DataFrame:
+        model = models.runs.load(chosen[version])
+        about = {"model_version": version, "stage": models.registry.stage_of(model_name, version)}
+        rows = model.forecast(hours_later(filled, "is_rain", "actual", model.horizon_hours))
+        return rows.withColumns({name: F.lit(value) for name, value in about.items()})
+
+    scored = stack_tables(*in_parallel(spark, scored_by, chosen))
+    return store(scored.select(StructType.fromDDL(REGISTERED_SCORES).names), output / "predictions")
+
+
+def apply_registry_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry out requests to register, promote, roll back, tag and describe model versions.
+
+    The requests are the rows of ``registry_events``. They are applied to ``registry``, so the
+    output folder of a training flow makes them act on its models. An ``event_id`` is decided once.
+    Returns what every request changed, and lists the impossible ones in ``refused``.
+    """
+    output = output_folder(spark, output_dir)
+    decided = ModelRegistry(output / "registry").apply_requests(_events(spark, data_dir))
+    refused = store(decided.where(F.col("outcome") != APPLIED).drop(*EFFECTS), output / "refused")
+    for reason, n_requests in refused.groupBy("outcome").count().collect():
+        log.warning("%s requests were refused as %s", n_requests, reason)
+    return decided.select("event_id", *versions.VERSION, "outcome", *EFFECTS)
+
+
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "experiment_runs")
 

@@ -5,20 +5,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mizzle.functions.scores import DEFAULT_METRIC, require_score_name
 from mizzle.learning.examples import Examples
+from mizzle.learning.inputs import Predictors
 from mizzle.learning.registry import REGISTERED_NAME, ModelRegistry
 from mizzle.learning.tracking import RunLog
 from mizzle.learning.tuning import TRIALS, forest_trials
 from mizzle.operators.bucket_rules import is_dataset_in
-from mizzle.operators.grid import lay_on_grid
-from mizzle.operators.readings import as_series_values, readable_rows
-from mizzle.operators.splits import label_and_split
+from mizzle.operators.grid import hourly_records
+from mizzle.operators.splits import SplitRule, label_and_split
 from mizzle.operators.versions import PRODUCTION, STAGING
 from mizzle.plans.buckets import compact, due_stations
 from mizzle.plans.data_checks import report_integrity
 from mizzle.plans.evaluation import report_validation
-from mizzle.schema import SERIES_VALUES
-from mizzle.sources.buckets import BucketSource, BucketStore
+from mizzle.sources.buckets import BucketStore
+from mizzle.sources.deliveries import BucketSource
 from mizzle.sources.folders import Folder, materialize, output_folder
 from mizzle.sources.tables import no_rows
 
@@ -39,20 +40,26 @@ def retrain_and_deploy(
     *,
     source: BucketSource = BucketSource(),
     n_trials: int = TRIALS,
+    metric: str = DEFAULT_METRIC,
+    predictors: Predictors = Predictors(),
+    rule: SplitRule = SplitRule(),
+    max_train_rows: int | None = None,
     require_passed: bool = False,
 ) -> DataFrame:
     """Take in new files, check and compact them, tune a forest, and put it into production.
 
     Returns the new model's predictions for all examples, or no rows if there was nothing new. A
     model that fails its checks is tagged so and deployed anyway, unless ``require_passed`` is set.
+    The trial with the best validation ``metric`` wins; ``max_train_rows`` is as in ``tune_forest``.
 
     Keeps ``buckets``, ``runs`` and ``registry``, and writes the reports ``integrity`` and
     ``undated``. Training belongs to the compaction it follows, so a flow that stopped part-way is
     finished by the next start, without a second version.
     """
+    require_score_name(metric)
     output = output_folder(spark, output_dir)
     buckets = BucketStore(output / "buckets")
-    buckets.receive(source.files(spark, data_dir))
+    buckets.receive(source, data_dir)
     due = due_stations(buckets, output)
     if not due.isEmpty():
         report_integrity(_hourly_series_in(buckets, "prod"), output)
@@ -64,10 +71,10 @@ def retrain_and_deploy(
         log.info("there are no new files to learn from")
         return no_rows(spark, _RESULT_SCHEMA)
 
-    labelled = label_and_split(_hourly_series_in(buckets, "dev"))
-    examples = Examples.of_series(materialize(labelled))
+    labelled = materialize(label_and_split(_hourly_series_in(buckets, "dev"), rule))
+    examples = Examples.of_series(labelled, "train", predictors, rule.horizon_hours, max_train_rows)
     if examples.has_both_classes:
-        result = _tune_and_deploy(examples, output, flow, n_trials, require_passed)
+        result = _tune_and_deploy(examples, output, flow, n_trials, metric, require_passed)
     else:
         log.warning("no model is trained: the training examples lack a class")
         result = no_rows(spark, _RESULT_SCHEMA)
@@ -77,19 +84,15 @@ def retrain_and_deploy(
 
 
 def _hourly_series_in(buckets: BucketStore, bucket: str) -> DataFrame:
-    records = buckets.records(buckets.catalog().where(is_dataset_in(bucket)))
-    readings = as_series_values(readable_rows(records))
-    position = F.struct("file_name", "row_no").alias("position")
-    readings = materialize(readings.select("station", "ts", position, *SERIES_VALUES))
-    return lay_on_grid(readings, SERIES_VALUES, order="position")
+    return hourly_records(buckets.records(buckets.catalog().where(is_dataset_in(bucket))))
 
 
 def _tune_and_deploy(
-    examples: Examples, output: Folder, flow: str, n_trials: int, require_passed: bool
+    examples: Examples, output: Folder, flow: str, n_trials: int, metric: str, require_passed: bool
 ) -> DataFrame:
     run_log, registry = RunLog(output / "runs"), ModelRegistry(output / "registry")
-    run_log.run_trials(flow, forest_trials(n_trials, examples.n_train), examples)
-    best_run = run_log.best_run(flow)
+    run_log.run_trials(flow, forest_trials(n_trials), examples, metric)
+    best_run = run_log.best_run(flow, metric)
     version = registry.register(REGISTERED_NAME, best_run)
     stage = registry.stage_of(REGISTERED_NAME, version)
     # A restart must not take a version that is already serving out of production.

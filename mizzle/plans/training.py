@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mizzle.functions.run_entries import decimal_param, run_metric, run_param, run_tag, whole_param
-from mizzle.functions.scores import CELLS, SCORE_NAMES
+from mizzle.functions.scores import CELLS, DEFAULT_METRIC, SCORE_NAMES
 from mizzle.learning.candidates import CANDIDATES
-from mizzle.learning.examples import Examples
+from mizzle.learning.examples import Examples, fill_stored_set
 from mizzle.learning.inputs import Predictors
 from mizzle.learning.models import RainModel
 from mizzle.learning.registry import REGISTERED_NAME, ModelRegistry
@@ -17,7 +17,6 @@ from mizzle.learning.tuning import TRIALS, forest_trials
 from mizzle.operators.grid import hourly_series
 from mizzle.operators.splits import SplitRule, in_split, label_and_split, merge_train_and_val
 from mizzle.operators.versions import PRODUCTION, STAGING
-from mizzle.plans.models import stored_examples
 from mizzle.schema import SPLITS, TRAIN_AND_VAL
 from mizzle.session import in_parallel
 from mizzle.sources.folders import Folder, materialize, output_folder
@@ -49,7 +48,8 @@ def train_and_compare(
 
     Each model is saved with its scaling in ``models/<name>`` and must score the same once reloaded.
     """
-    examples = Examples.of_series(_labelled_series(spark, data_dir, rule), "train", predictors)
+    labelled = _labelled_series(spark, data_dir, rule)
+    examples = Examples.of_series(labelled, "train", predictors, rule.horizon_hours)
     results = _compare_candidates(examples, output_folder(spark, output_dir) / "models")
     counts = ", ".join(f"{name} bigint" for name in ("n_examples", "n_rain", *CELLS))
     schema = f"model_name string, split_name string, {counts}, {_SCORES_SCHEMA}"
@@ -77,7 +77,7 @@ def two_stage_training(
     }
 
     def run_stage(stage_no: int) -> list[dict[str, Any]]:
-        examples = Examples.of_series(*stages[stage_no], predictors)
+        examples = Examples.of_series(*stages[stage_no], predictors, rule.horizon_hours)
         results = _compare_candidates(examples, output / f"stage_{stage_no}")
         return [{"stage_no": stage_no, **result} for result in results]
 
@@ -94,13 +94,15 @@ def tracked_training_to_production(
     *,
     predictors: Predictors = Predictors(),
     rule: SplitRule = SplitRule(),
+    metric: str = DEFAULT_METRIC,
 ) -> DataFrame:
-    """Train the four classifiers as logged runs, and put the best into production.
+    """Train the four classifiers as logged runs, and put the best by ``metric`` into production.
 
     Logs to ``runs`` and appends to the copy of the registry in ``registry``. The winner is scored
     once more as a service would get it: loaded by its name and stage.
     """
-    examples = Examples.of_series(_labelled_series(spark, data_dir, rule), "train", predictors)
+    labelled = _labelled_series(spark, data_dir, rule)
+    examples = Examples.of_series(labelled, "train", predictors, rule.horizon_hours)
     if not examples.has_both_classes:
         deployment = "model_version int, stage string, reloaded_f1_score double"
         return no_rows(spark, f"run_name string, {_RUN_SCORES_SCHEMA}, {deployment}")
@@ -108,8 +110,8 @@ def tracked_training_to_production(
     output = output_folder(spark, output_dir)
     run_log, flow = RunLog(output / "runs"), new_flow_name("compare_models")
     trials = [Trial(CANDIDATES[name], name) for name in sorted(CANDIDATES)]
-    run_log.run_trials(flow, trials, examples)
-    best_run = run_log.best_run(flow)
+    run_log.run_trials(flow, trials, examples, metric)
+    best_run = run_log.best_run(flow, metric)
 
     registry = ModelRegistry(output / "registry", read_table(spark, data_dir, "registry_events"))
     version = registry.register(REGISTERED_NAME, best_run)
@@ -129,19 +131,28 @@ def tracked_training_to_production(
 
 
 def tune_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_trials: int = TRIALS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    n_trials: int = TRIALS,
+    metric: str = DEFAULT_METRIC,
+    predictors: Predictors = Predictors(),
+    max_train_rows: int | None = None,
 ) -> DataFrame:
-    """Search the forest's settings on the stored training set; the best validation F1 wins.
+    """Search the forest's settings on the stored training set; the best validation ``metric`` wins.
 
-    Every trial is logged to ``runs`` with its settings, scores, scaling and forest.
+    Every trial is logged to ``runs`` with its settings, scores, scaling and forest. A deep forest
+    grows with its examples; ``max_train_rows`` fits on about so many of them instead of all.
     """
-    examples = stored_examples(spark, data_dir)
+    prepared = read_table(spark, data_dir, "prepared_rows")
+    examples = Examples.of_stored_set(prepared, predictors, max_train_rows)
     if not examples.has_both_classes:
         settings = "max_depth int, max_features double, class_weight string, min_samples_leaf int"
         return no_rows(spark, f"trial_no int, {settings}, n_train bigint, {_RUN_SCORES_SCHEMA}")
 
     run_log, flow = RunLog(output_folder(spark, output_dir) / "runs"), new_flow_name("tune_forest")
-    run_log.run_trials(flow, forest_trials(n_trials, examples.n_train), examples)
+    run_log.run_trials(flow, forest_trials(n_trials), examples, metric)
     return run_log.runs(flow).select(
         whole_param("trial_no").alias("trial_no"),
         whole_param("max_depth").alias("max_depth"),
@@ -149,7 +160,7 @@ def tune_forest(
         run_param("class_weight").alias("class_weight"),
         whole_param("min_samples_leaf").alias("min_samples_leaf"),
         F.lit(examples.n_train).cast("bigint").alias("n_train"),
-        *_run_scores(run_log.best_run(flow)),
+        *_run_scores(run_log.best_run(flow, metric)),
     )
 
 
@@ -160,9 +171,10 @@ def compare_predictor_sets(
     if model_name not in CANDIDATES:
         raise ValueError(f"unknown model {model_name!r}; choose from {', '.join(CANDIDATES)}")
     prepared = read_table(spark, data_dir, "prepared_rows")
+    filled = fill_stored_set(prepared, PREDICTOR_SETS["with_weather_and_month"])
 
     def evaluate(set_name: str) -> list[dict[str, Any]]:
-        examples = Examples.of_stored_set(prepared, PREDICTOR_SETS[set_name])
+        examples = Examples(filled, ["row_id"], "train", PREDICTOR_SETS[set_name])
         if not examples.has_both_classes:
             return []
         scores = CANDIDATES[model_name](examples).scores(examples.rows)

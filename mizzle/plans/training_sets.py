@@ -1,22 +1,25 @@
 """Jobs that make, extend and exchange the labelled training set."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mizzle.operators.columns import unify_nulls
 from mizzle.operators.grid import hourly_series, lay_on_grid
+from mizzle.operators.key_sets import KeySet
 from mizzle.operators.readings import as_series_values, readable_rows
 from mizzle.operators.splits import SplitRule, label_and_split
 from mizzle.schema import FEATURES, HORIZON_HOURS, SERIES_VALUES, TRAIN_SHARE, VAL_SHARE
-from mizzle.sources.buckets import BucketSource
+from mizzle.sources.deliveries import CHUNK_STATE, BucketSource
 from mizzle.sources.folders import Folder, materialize, output_folder
 from mizzle.sources.split_sets import read_split_set, read_station_split_sets, write_split_set
-from mizzle.sources.station_files import text_records, typed
+from mizzle.sources.station_files import typed
 from mizzle.sources.stores import AppendOnlyTable, VersionedTable, store
 from mizzle.sources.tables import read_table
 
 SET_COLUMNS = ("row_id", "file_id", "station", "split_name", "ts", *SERIES_VALUES, "target_rain")
 
+_FILES = "files"
+
 
 def prepare_split_dataset(
     spark: SparkSession,
@@ -70,7 +73,8 @@ def append_files_to_splits(
     """Ingest, label and split each new ``prod`` file on its own, and add it to the training set.
 
     ``training_set`` has a folder for each split. It starts as a copy of the prepared rows, or of
-    the stations' CSV split sets in ``split_sets_dir``. A file that it already holds is skipped.
+    the stations' CSV split sets in ``split_sets_dir``. A file that it already holds is skipped. A
+    streamed day that has gained late readings is added anew, and its earlier rows leave the result.
     """
     table = AppendOnlyTable(output_folder(spark, output_dir) / "training_set", ["split_name"])
     no_id = F.lit(None).cast("bigint")
@@ -81,16 +85,24 @@ def append_files_to_splits(
             start = read_table(spark, data_dir, "prepared_rows")
         table.append(unify_nulls(start, FEATURES).withColumn("file_id", no_id).select(*SET_COLUMNS))
 
-    added = table.read(start=1).select("file_id").distinct()
-    files = source.datasets(spark, data_dir, "prod").join(added, "file_id", "left_anti")
+    known = table.read_attached(_FILES)
+    delivery = source.open(spark, data_dir, "prod", known=known)
     series = ["file_id", "station"]
-    readings = as_series_values(readable_rows(typed(text_records(files))))
+    readings = as_series_values(readable_rows(typed(delivery.records())))
     readings = materialize(readings.select(*series, "row_no", "ts", *SERIES_VALUES))
     hourly = lay_on_grid(readings, SERIES_VALUES, series, order="row_no")
     new_rows = label_and_split(hourly, keys=series).withColumn("row_id", no_id)
-    table.append(new_rows.select(*SET_COLUMNS))
+    taken = delivery.files.select("file_id", "station", *CHUNK_STATE)
+    table.append(new_rows.select(*SET_COLUMNS), attached={_FILES: taken})
+
+    current = table.read()
+    if source.chunks_dir:
+        days = table.read_attached(_FILES).dropna(subset="chunk")
+        newest = F.max("last_batch").over(Window.partitionBy("station", "chunk"))
+        outdated = days.withColumn("newest", newest).where(F.col("last_batch") < F.col("newest"))
+        current = KeySet(materialize(outdated), "file_id").outside(current).select(*SET_COLUMNS)
     # A folder name cannot hold the empty text, so a split of that name reads back as null.
-    return table.read().fillna({"split_name": ""})
+    return current.fillna({"split_name": ""})
 
 
 def split_set_round_trip(

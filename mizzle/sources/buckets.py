@@ -1,111 +1,27 @@
-"""The stations' buckets: as a folder tree, and as a job's own copy that it may rearrange."""
+"""A job's own copy of the stations' buckets, which it may rearrange."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mizzle.functions.csv_text import non_empty_lines
-from mizzle.functions.text import folder_name, from_uri
-from mizzle.operators.bucket_rules import is_dataset_in
 from mizzle.operators.columns import stack_tables
 from mizzle.operators.joins import LANE
 from mizzle.operators.ordered import serial_block
-from mizzle.sources.chunks import DailyChunks
 from mizzle.sources.csv_datasets import read_csv, write_csv
+from mizzle.sources.deliveries import CHUNK_STATE, FILE_ADDRESS, BucketSource
 from mizzle.sources.folders import Folder
 from mizzle.sources.station_files import RECORD_COLUMNS, RECORD_FIELDS, text_records, typed
 from mizzle.sources.stores import AppendOnlyTable, VersionedTable
-from mizzle.sources.tables import listed_files, read_table, table_schema
-
-BUCKETS = ("initial", "simul", "dev", "prod", "user", "model")
-FILE_ADDRESS = ("station", "bucket_name", "file_name")
+from mizzle.sources.tables import table_schema
 
+_ENTRY = ("file_id", *FILE_ADDRESS, "n_lines")
 _HISTORY_FIELDS = {"Station": "station", "Row_No": "row_no", **RECORD_FIELDS}
 _STATE_FILE = "_state.json"
 
 
-def with_address(files: DataFrame) -> DataFrame:
-    """Replace a ``file_path`` that ends in ``<station>/<bucket>/<file>`` by these three names.
-
-    Such a file has no number of its own, so its ``file_id`` is a hash of the names.
-    """
-    steps = F.split("file_path", "/")
-    names = {
-        name: from_uri(F.try_element_at(steps, F.lit(index - len(FILE_ADDRESS))))
-        for index, name in enumerate(FILE_ADDRESS)
-    }
-    named = files.withColumns(names).drop("file_path")
-    return named.withColumn("file_id", F.xxhash64(*FILE_ADDRESS))
-
-
-@dataclass(frozen=True)
-class BucketSource:
-    """Where a job finds the stations' files; by default in the input table ``bucket_files``.
-
-    With ``from_folder``, the input folder is itself a tree ``<station>/<bucket>/<file>``.
-    With ``chunks_dir``, the closed days streamed into that folder are ``prod`` files too.
-    """
-
-    from_folder: bool = False
-    chunks_dir: str | None = None
-
-    def files(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Every file with its ``file_id``, its address and its ``file_text``."""
-        if self.from_folder:
-            found = [read_bucket_tree(Folder(spark, data_dir))]
-        else:
-            found = [read_table(spark, data_dir, "bucket_files")]
-        if self.chunks_dir:
-            found.append(DailyChunks(Folder(spark, self.chunks_dir)).as_bucket_files())
-        return stack_tables(*found).select("file_id", *FILE_ADDRESS, "file_text")
-
-    def datasets(self, spark: SparkSession, data_dir: str, *buckets: str) -> DataFrame:
-        """The CSV files of some buckets."""
-        return self.files(spark, data_dir).where(is_dataset_in(*buckets))
-
-
-def read_bucket_tree(folder: Folder) -> DataFrame:
-    """The files of a tree ``<station>/<bucket>/<file>``, each whole in one row."""
-    contents = folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True)
-    text = F.col("content").cast("string").alias("file_text")
-    # A scan skips empty files, so they are taken from the listing.
-    files = listed_files(contents).join(
-        contents.select("_metadata.file_path", text), "file_path", "left"
-    )
-    return with_address(files.fillna({"file_text": ""}))
-
-
-def write_bucket_tree(files: DataFrame, folder: Folder) -> int:
-    """Write each ``file_text`` unchanged to ``<station>/<bucket>/<file>``; return how many.
-
-    Every station gets all its buckets, also those that stay empty. A repeated task writes the same
-    bytes to the same place again.
-    """
-    root_uri = folder.uri.replace("s3a://", "s3://", 1)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for station in batch["station"].unique().to_pylist():
-                for bucket in BUCKETS:
-                    file_system.create_dir(f"{root}/{station}/{bucket}")
-            for file in batch.to_pylist():
-                parent = f"{root}/{file['station']}/{file['bucket_name']}"
-                file_system.create_dir(parent)
-                with file_system.open_output_stream(f"{parent}/{file['file_name']}", None) as out:
-                    out.write(file["content"])
-            yield pa.record_batch({"n_files": [batch.num_rows]})
-
-    names = [folder_name(F.col(name)).alias(name) for name in FILE_ADDRESS]
-    portable = files.select(*names, F.col("file_text").cast("binary").alias("content"))
-    return portable.mapInArrow(write, "n_files long").agg(F.sum("n_files")).first()[0] or 0
-
-
 @dataclass
 class Revision:
     """A state of a ``BucketStore`` that is being written or has been."""
@@ -134,9 +50,9 @@ class Revision:
         rows = read_csv(self.folder / "history", schema).toDF(*_HISTORY_FIELDS.values())
         return rows.fillna({"station": ""})
 
-    def has_history(self) -> bool:
-        """Whether files were merged in this revision."""
-        return (self.folder / "history").exists()
+    def state(self) -> dict:
+        """How many deliveries the revision knew, and whether it added rows to any history."""
+        return self.folder.read_json(_STATE_FILE)
 
 
 class BucketStore:
@@ -153,43 +69,50 @@ class BucketStore:
         self._received = AppendOnlyTable(folder / "received")
         self._revisions = VersionedTable(folder / "revisions")
 
-    def receive(self, files: DataFrame) -> None:
+    def receive(self, source: BucketSource, data_dir: str) -> None:
         """Copy in the files whose ``file_id`` is new. A removed file does not come back."""
-        n_lines = F.size(non_empty_lines(F.col("file_text"))).cast("bigint").alias("n_lines")
-        copies = files.select("file_id", *FILE_ADDRESS, n_lines, "file_text")
-        self._received.append_new(copies, "file_id")
+        number = len(self._received.parts())
+        known = self._received.read().where(F.col("piece_no") == 0) if number else None
+        delivery = source.open(self._received.folder.spark, data_dir, known=known)
+        if known is None or not delivery.files.isEmpty():
+            pieces = delivery.pieces().select(*_ENTRY, *CHUNK_STATE, "piece_no", "file_text")
+            self._received.append(pieces.withColumn("delivery", F.lit(number)), number)
 
     def catalog(self) -> DataFrame:
         """The files that exist now. A newly received file replaces one at the same address."""
         number = self._revisions.version()
         last = self._revision(number)
-        absorbed = last.folder.read_json(_STATE_FILE)["parts_received"] if number else 0
-        fresh = self._received.read(start=absorbed).drop("file_text")
-        fresh = fresh.withColumn("revision", F.lit(None).cast("int"))
+        absorbed = last.state()["parts_received"] if number else 0
+        age = F.rank().over(Window.partitionBy(*FILE_ADDRESS).orderBy(F.desc("delivery")))
+        received = self._received.read(start=absorbed).where(F.col("piece_no") == 0)
+        newest = received.withColumn("age", age).where(F.col("age") == 1)
+        fresh = newest.select(*_ENTRY, F.lit(None).cast("int").alias("revision"))
         if not number:
             return fresh
         return fresh.unionByName(last.read_catalog().join(fresh, list(FILE_ADDRESS), "left_anti"))
 
     @contextmanager
-    def revising(self) -> Iterator[Revision]:
+    def revising(self, adds_rows: bool = False) -> Iterator[Revision]:
         """Lend the next revision to write; it takes effect only if the block succeeds."""
         number = self._revisions.version() + 1
         with self._revisions.replacing(number) as draft:
             yield Revision(number, draft)
-            draft.write_json(_STATE_FILE, {"parts_received": len(self._received.parts())})
+            state = {"parts_received": len(self._received.parts()), "adds_rows": adds_rows}
+            draft.write_json(_STATE_FILE, state)
 
     def last_compaction(self) -> int | None:
-        """The number of the latest revision that merged files, if any did."""
+        """The number of the latest revision that merged new files, if any did."""
         newest_first = range(self._revisions.version(), 0, -1)
-        return next((n for n in newest_first if self._revision(n).has_history()), None)
+        return next((n for n in newest_first if self._revision(n).state()["adds_rows"]), None)
 
-    def texts(self, files: DataFrame) -> DataFrame:
-        """Those of the given catalog rows that name a received file, with its ``file_text``."""
-        return self._received.read().select("file_id", "file_text").join(files, "file_id")
+    def pieces(self, files: DataFrame) -> DataFrame:
+        """The pieces of those of the given catalog rows that name a received file."""
+        contents = self._received.read().select("file_id", "piece_no", "file_text")
+        return contents.join(files, "file_id")
 
     def records(self, files: DataFrame) -> DataFrame:
         """The typed records of the given catalog rows, each with its file's columns."""
-        parts = [typed(text_records(self.texts(files)))]
+        parts = [typed(text_records(self.pieces(files)))]
         # Rows find their file by station and lane, so a long history spreads over many tasks.
         lanes = files.withColumn(LANE, F.explode(F.sequence(F.lit(0), serial_block("n_lines"))))
         for (number,) in files.select("revision").dropna().distinct().collect():

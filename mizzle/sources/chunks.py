@@ -5,39 +5,50 @@ from pyspark.sql import functions as F
 
 from mizzle.functions.text import folder_name
 from mizzle.functions.times import utc_date
-from mizzle.operators.joins import join_in_lanes
 from mizzle.operators.messages import ARRIVAL_ORDER
+from mizzle.operators.ordered import BLOCK, Ordered, sum_before, total
+from mizzle.schema import SOURCE_FIELDS
 from mizzle.session import shuffle_width
 from mizzle.sources.csv_datasets import as_source_fields, write_csv
-from mizzle.sources.folders import Folder
+from mizzle.sources.folders import Folder, materialize
 from mizzle.sources.stores import AppendOnlyTable, MergedTable
 
 CHUNK_SUFFIX = "_weather_dataset_raw_production.csv"
 
-_PLACE = ["station_folder", "file_name"]
+_PLACE = ["file_name", "station_folder"]
+_HEADER = ",".join(SOURCE_FIELDS)
 
 
 class DailyChunks:
-    """The files ``chunks/*/station_folder=<station>/file_name=<dated name>/*.csv`` of a folder.
+    """The datasets ``chunks/file_name=<dated name>/station_folder=<station>`` of a folder.
 
-    Every batch adds its share of each day at once, so an open day is never only in memory and a
-    late reading still joins its own day. The table ``instants`` counts the rows written.
+    Every batch adds its share of each day at once, as a partition ``batch=<number>`` of that day's
+    dataset. So an open day is never only in memory, and a late reading still joins its own day.
+    The table ``instants`` counts the rows written.
     """
 
     def __init__(self, folder: Folder) -> None:
-        self._spark = folder.spark
-        self._files = AppendOnlyTable(folder / "chunks")
+        self._spark, self._datasets = folder.spark, folder / "chunks"
+        self._staged = AppendOnlyTable(folder / "_staged_chunks")
         self._instants = MergedTable(folder / "instants", _add_up)
 
     def append(self, readings: DataFrame, batch_no: int) -> None:
         """Store a batch of accepted messages, once."""
-        placed = readings.withColumns(dict(zip(_PLACE, [folder_name(F.col("station")), _name()])))
+        batch, partition = F.lit(batch_no).cast("bigint"), [*_PLACE, "batch"]
+        values = [_name(), folder_name(F.col("station")), batch]
+        placed = readings.withColumns(dict(zip(partition, values)))
         # Ranges of equal size give a usual day one file, and cut only a flooded day into many.
-        order = [*_PLACE, *ARRIVAL_ORDER]
+        order = [*partition, *ARRIVAL_ORDER]
         ranges = placed.repartitionByRange(shuffle_width(self._spark), *order)
-        lines = as_source_fields(ranges.sortWithinPartitions(*order), *_PLACE)
-        self._files.add(lambda draft: write_csv(lines, draft, partition_by=_PLACE), batch_no)
-        self._instants.merge(readings.withColumn("n", F.lit(1)), batch_no)
+
+        def write(draft: Folder) -> None:
+            # The checkpoint keeps the constant batch in the sort order, which the writer relies on.
+            lines = as_source_fields(materialize(ranges).sortWithinPartitions(*order), *partition)
+            write_csv(lines, draft, partition_by=partition)
+
+        self._staged.add(write, batch_no)
+        self._staged.location(batch_no).publish_partitions(self._datasets)
+        self._instants.merge(readings.withColumns({"n": F.lit(1), "last_batch": batch}), batch_no)
 
     def summary(self) -> DataFrame:
         """One row per chunk. It is ``closed`` once its station has begun a later day."""
@@ -49,28 +60,39 @@ class DailyChunks:
                 F.count("*").alias("n_times"),
                 F.min("ts").alias("first_ts"),
                 F.max("ts").alias("last_ts"),
+                F.max("last_batch").alias("last_batch"),
             )
         )
         open_days = chunks.groupBy("station").agg(F.max("chunk_date").alias("open_day"))
         closed = F.col("chunk_date") < F.col("open_day")
         return chunks.join(open_days, "station").withColumn("closed", closed).drop("open_day")
 
-    def as_bucket_files(self) -> DataFrame:
-        """Each stored share of a closed chunk as a dated file of its station's ``prod`` bucket."""
-        schema = "value string, part bigint, station_folder string, file_name string"
-        shares = self._spark.read.schema(schema).text(self._files.folder.path, wholetext=True)
-        # The names sort by batch, so that a correction wins over the reading it corrects.
-        share_name = F.format_string("%s_%012d_%s", "file_name", "part", "_metadata.file_name")
-        closed = self.summary().where("closed")
-        owners = closed.select("station", folder_name(F.col("station")).alias(_PLACE[0]), _PLACE[1])
-        named = shares.withColumn("share_name", share_name)
-        return join_in_lanes(named, owners, _PLACE, "share_name").select(
-            F.xxhash64("station", "share_name").alias("file_id"),
-            "station",
-            F.lit("prod").alias("bucket_name"),
-            F.col("share_name").alias("file_name"),
-            F.col("value").alias("file_text"),
+    def numbered_lines(self, wanted: DataFrame) -> DataFrame:
+        """The lines of some chunks in arrival order, each chunk as one file. No other day is read.
+
+        ``wanted`` has a ``file_id`` for each ``station`` and ``chunk``, which is the dated name,
+        and takes the batches after ``batch_before`` up to ``last_batch``.
+        """
+        names = wanted.select("chunk").distinct().collect()
+        days = [(self._datasets / f"file_name={name}").path for (name,) in names]
+        schema = "value string, file_name string, station_folder string, batch bigint"
+        reader = self._spark.read.schema(schema).option("basePath", self._datasets.path)
+        block = F.struct("batch", "_metadata.file_name", "_metadata.file_block_start")
+        lines = reader.text(days).select(
+            F.col("file_name").alias("chunk"),
+            "station_folder",
+            block.alias(BLOCK),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line"),
         )
+        owners = wanted.withColumn("station_folder", folder_name(F.col("station")))
+        is_taken = F.col(BLOCK)["batch"].between(F.col("batch_before") + 1, F.col("last_batch"))
+        taken = lines.join(owners, ["chunk", "station_folder"]).where(is_taken)
+        records = Ordered(taken.where(F.col("line") != _HEADER), ["file_id"], ["position"])
+        counted = records.scan({"row_no": sum_before(F.lit(1)), "n_lines": total(F.lit(1))})
+        with_header = {name: F.col(name) + 1 for name in ("row_no", "n_lines")}
+        numbered = counted.withColumns({**with_header, "header": F.lit(_HEADER)})
+        return numbered.drop("station_folder", "position", "batch_before")
 
 
 def _name() -> Column:
@@ -78,4 +100,5 @@ def _name() -> Column:
 
 
 def _add_up(instants: DataFrame) -> DataFrame:
-    return instants.groupBy("station", "ts").agg(F.sum("n").alias("n"))
+    totals = F.sum("n").alias("n"), F.max("last_batch").alias("last_batch")
+    return instants.groupBy("station", "ts").agg(*totals)

@@ -1,7 +1,6 @@
 """Folders on any Hadoop file system, and the shared workspace of a session."""
 
 import json
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -40,9 +39,13 @@ class Folder:
         matches = self._file_system.globStatus((self / pattern)._location)
         # Fetched as one text, because a call per entry is slow for a long listing.
         paths = apache.hadoop.fs.FileUtil.stat2Paths(matches)
-        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
         root = self._file_system.makeQualified(self._location).toString()
-        return re.findall(f"{re.escape(root)}/([^,}}]+)", listing)
+        return f",{listing}".split(f",{root}/")[1:]
+
+    def modified_at(self) -> int:
+        """When the file, or the list of the folder's entries, last changed; in milliseconds."""
+        return self._file_system.getFileStatus(self._location).getModificationTime()
 
     def numbers(self, prefix: str) -> list[int]:
         """The numbers of the subfolders that are named by a prefix and a number, ascending."""
@@ -62,6 +65,19 @@ class Folder:
         if target.exists() or not self._file_system.rename(draft._location, target._location):
             raise FileExistsError(f"cannot publish {target.path}; is another job writing to it?")
 
+    def publish_partitions(self, target: "Folder") -> None:
+        """Move the ``key=value`` folders in here into a dataset, beside those that it has.
+
+        Nothing there is replaced. After a stop, a second call moves what the first did not.
+        """
+        self._file_system.mkdirs(target._location)
+        present = set(target.find("*=*"))
+        for name in self.find("*=*"):
+            if name in present:
+                (self / name).publish_partitions(target / name)
+            elif not self._file_system.rename((self / name)._location, (target / name)._location):
+                raise OSError(f"cannot publish {(target / name).path}")
+
     def write_bytes(self, name: str, content: bytes) -> None:
         """Store a few bytes in a new file."""
         stream = self._file_system.create((self / name)._location, False)

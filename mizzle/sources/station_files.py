@@ -3,8 +3,13 @@
 The first non-empty line of a file is its header, and every later non-empty line is a *record*,
 numbered ``row_no`` from 1. Fields are matched by header name, so files may order, omit and add
 columns as they like. Types are fixed, never guessed.
+
+A file is held as *pieces*: CSV texts that each begin with its header, numbered ``piece_no`` from 0.
+A file from a table is one piece, and a real one is cut every few thousand records.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,59 +18,87 @@ from mizzle.functions.values import blank_to_null, evaluated_once, parse_integer
 from mizzle.operators.ordered import BLOCK, Ordered, earliest, sum_before
 from mizzle.schema import MEASURES, SOURCE_FIELDS
 from mizzle.sources.folders import Folder
-from mizzle.sources.tables import listed_files, no_rows
+from mizzle.sources.tables import no_rows
 
 # In a file, ``Location`` is only what the line claims; the station is the owner of the file.
 RECORD_FIELDS = {**SOURCE_FIELDS, "Location": "reported_location"}
 RECORD_COLUMNS = tuple(RECORD_FIELDS.values())
 
-_LINES_PER_SHARE_BITS = 12
+_PIECE_BITS = 12
+_HIDDEN = re.compile(r"/[_.]")
+_UNFINISHED = re.compile(r"/(_temporary/|_draft-)")
 
 
-def text_records(files: DataFrame) -> DataFrame:
-    """The records of the files in a column ``file_text``, with the files' other columns.
+def text_records(pieces: DataFrame) -> DataFrame:
+    """The records in the ``file_text`` of pieces, with their files' other columns.
 
     ``fields`` is a struct of the source fields as text; absent and empty ones are null.
     """
-    about_file = [name for name in files.columns if name != "file_text"]
+    about_file = [name for name in pieces.columns if name != "file_text"]
     lines = (
-        files.select(*about_file, non_empty_lines(F.col("file_text")).alias("_lines"))
+        pieces.select(*about_file, non_empty_lines(F.col("file_text")).alias("_lines"))
         .withColumn("_positions", field_positions(F.get("_lines", 0), SOURCE_FIELDS))
         .select(*about_file, "_positions", F.posexplode("_lines").alias("row_no", "line"))
         .where(F.col("row_no") > 0)
+        .withColumn("row_no", F.shiftleft("piece_no", _PIECE_BITS) + F.col("row_no"))
     )
     # Parsing costs far more than splitting, so the lines of a large file are shared out first.
-    shared = lines.repartition("file_id", F.shiftright("row_no", _LINES_PER_SHARE_BITS))
+    shared = lines.drop("piece_no").repartition("file_id", F.shiftright("row_no", _PIECE_BITS))
     return _split_fields(shared)
 
 
-def numbered_lines(folder: Folder) -> DataFrame:
-    """The ``file_path``, ``header``, ``row_no`` and ``line`` of each record below a folder.
+def folder_lines(folder: Folder, subfolders: str | None = None) -> DataFrame:
+    """The lines of all ``.csv`` files below a folder, or below the subfolders that match a pattern.
 
-    Large files are read in pieces by several tasks.
+    A line has its ``file_path`` and ``size_bytes``, and lies in the order of ``BLOCK`` and
+    ``position``. Large files are read by several tasks. A file that Spark would hide is an error.
     """
-    lines = _folder_lines(folder).where(F.col("line") != "")
-    numbered = Ordered(lines, ["file_path"], ["position"]).scan(
-        {"header": earliest(F.col("line")), "row_no": sum_before(F.lit(1))}
+    if not (folder.find(subfolders) if subfolders else folder.exists()):
+        schema = f"file_path string, size_bytes long, {BLOCK} long, position long, line string"
+        return no_rows(folder.spark, schema)
+    _require_visible(folder, subfolders)
+    reader = folder.spark.read.options(lineSep="\n", recursiveFileLookup=True)
+    start = folder / subfolders if subfolders else folder
+    return reader.text(start.path, pathGlobFilter="*.csv").select(
+        F.col("_metadata.file_path"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_block_start").alias(BLOCK),
+        F.monotonically_increasing_id().alias("position"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    return numbered.where(F.col("row_no") > 0).drop("position")
 
 
-def folder_records(folder: Folder, require_all_fields: bool = False) -> DataFrame:
-    """The records of all ``.csv`` files below a folder, with their ``file_path``.
+def number_lines(lines: DataFrame, file: str = "file_path") -> DataFrame:
+    """The non-empty lines with their file's ``header`` and their ``row_no``, 0 for the header."""
+    in_order = Ordered(lines.where(F.col("line") != ""), [file], ["position"])
+    numbered = in_order.scan({"header": earliest(F.col("line")), "row_no": sum_before(F.lit(1))})
+    return numbered.drop("position", "size_bytes")
+
+
+def numbered_lines(folder: Folder) -> DataFrame:
+    """The ``file_path``, ``header``, ``row_no`` and ``line`` of each record below a folder."""
+    return number_lines(folder_lines(folder)).where(F.col("row_no") > 0)
+
+
+def line_records(numbered: DataFrame, require_all_fields: bool = False) -> DataFrame:
+    """The records of numbered lines.
 
     With ``require_all_fields``, a header that lacks a source field fails the job.
     """
     positions = field_positions(F.col("header"), SOURCE_FIELDS)
-    located = numbered_lines(folder).withColumn("_positions", positions).drop("header")
+    located = numbered.where(F.col("row_no") > 0).withColumn("_positions", positions).drop("header")
     if require_all_fields:
         located = located.withColumn("_positions", _complete(F.col("_positions")))
     return _split_fields(located)
 
 
-def folder_files(folder: Folder) -> DataFrame:
-    """The ``file_path`` of every ``.csv`` file below a folder, from the listing alone."""
-    return listed_files(_folder_lines(folder))
+def as_pieces(numbered: DataFrame) -> DataFrame:
+    """Numbered lines as pieces of bounded length, with their files' other columns."""
+    about_file = [name for name in numbered.columns if name not in ("row_no", "line")]
+    piece_no = F.shiftright(F.greatest(F.col("row_no") - 1, F.lit(0)), _PIECE_BITS)
+    records = F.sort_array(F.collect_list(F.when(F.col("row_no") > 0, F.struct("row_no", "line"))))
+    text = F.concat_ws("\n", "header", records["line"], F.lit("")).alias("file_text")
+    return numbered.groupBy(*about_file, piece_no.alias("piece_no")).agg(text).drop("header")
 
 
 def typed(records: DataFrame) -> DataFrame:
@@ -85,21 +118,23 @@ def read_raw_observations(folder: Folder) -> DataFrame:
     """Raw CSV files as an observations table. Every file must have all source fields."""
     if not folder.exists():
         raise FileNotFoundError(f"there is nothing at {folder.path}")
-    records = typed(folder_records(folder, require_all_fields=True))
+    records = typed(line_records(numbered_lines(folder), require_all_fields=True))
     return records.select(*RECORD_COLUMNS).withColumnRenamed("reported_location", "station")
 
 
-def _folder_lines(folder: Folder) -> DataFrame:
-    if not folder.exists():
-        schema = f"file_path string, {BLOCK} long, position long, line string"
-        return no_rows(folder.spark, schema)
-    reader = folder.spark.read.options(lineSep="\n", recursiveFileLookup=True)
-    return reader.text(folder.path, pathGlobFilter="*.csv").select(
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start").alias(BLOCK),
-        F.monotonically_increasing_id().alias("position"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
+def _require_visible(folder: Folder, subfolders: str | None) -> None:
+    """Fail if Spark would pass over a CSV file for a name that starts with ``_`` or ``.``."""
+    pattern, hidden = f"{subfolders}/*" if subfolders else "*", []
+    n_given = pattern.count("/")
+    while paths := folder.find(pattern):
+        for path in paths:
+            walked = "/" + path.split("/", n_given)[-1]
+            if path.endswith(".csv") and _HIDDEN.search(walked) and not _UNFINISHED.search(walked):
+                hidden.append(path)
+        pattern += "/*"
+    if hidden:
+        names = ", ".join(hidden[:20])
+        raise ValueError(f"rename {len(hidden)} files in {folder.path} that Spark hides: {names}")
 
 
 def _complete(positions: Column) -> Column:

@@ -4,19 +4,26 @@ A table has one writer at a time. Earlier versions stay in place, so a reader is
 a stopped job can simply be started again.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from mizzle.functions.times import utc_date
 from mizzle.sources.folders import Folder
 
+FOLD_EVERY = 32
+
+_ATTACHED = "_attached"
+_DAYS_FILE = "_days.json"
 _SCHEMA_FILE = "_schema.json"
 _VERSION = "v"
 _PART = "part"
+_DAY = "day"
 
 
 @dataclass(frozen=True)
@@ -86,9 +93,30 @@ class AppendOnlyTable:
             with self.folder.publishing(f"{_PART}={part}") as draft:
                 write(draft)
 
-    def append(self, rows: DataFrame, part: int | None = None) -> None:
-        """Store rows as the next or the given part, unless that part is already there."""
-        self.add(lambda draft: _write_parquet(rows, draft, self.partition_by), part)
+    def append(
+        self,
+        rows: DataFrame,
+        part: int | None = None,
+        attached: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """Store rows as the next or the given part, unless that part is already there.
+
+        ``attached`` tables, such as a list of the input that was used, are committed in the same
+        step and are hidden from readers of the rows.
+        """
+
+        def write(draft: Folder) -> None:
+            _write_parquet(rows, draft, self.partition_by)
+            for name, table in (attached or {}).items():
+                table.write.parquet((draft / _ATTACHED / name).path)
+
+        self.add(write, part)
+
+    def read_attached(self, name: str) -> DataFrame | None:
+        """All that was attached to any part under a name, if anything was."""
+        folders = self.folder.find(f"{_PART}=*/{_ATTACHED}/{name}")
+        paths = [(self.folder / folder).path for folder in folders]
+        return self.folder.spark.read.parquet(*paths) if paths else None
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Store those rows whose key is not in the table yet."""
@@ -104,28 +132,41 @@ class AppendOnlyTable:
         parts = self.parts()
         if not parts:
             raise FileNotFoundError(f"nothing has been stored in {self.folder.path}")
-        wanted = [f"{_PART}={part}" for part in parts if part >= start]
-        return self.read_folders(wanted) if wanted else self.read(parts[-1]).limit(0)
+        wanted = [part for part in parts if part >= start]
+        return self.read_parts(*wanted) if wanted else self.read_parts(parts[-1]).limit(0)
 
-    def read_folders(self, names: Sequence[str]) -> DataFrame:
-        """The rows of some parts or partitions, named relative to the table; no other is listed."""
-        schema = _read_schema(self.folder / names[0].split("/")[0])
+    def read_parts(self, *parts: int) -> DataFrame:
+        """The rows of some parts; no other is listed."""
+        schema = _read_schema(self.location(parts[0]))
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*[(self.folder / name).path for name in names]).select(*schema.names)
+        return reader.parquet(*[self.location(part).path for part in parts]).select(*schema.names)
 
 
-@dataclass(frozen=True)
 class MergedTable:
-    """A keyed table that takes numbered batches of changes.
+    """A keyed table, filed by day, that takes consecutively numbered batches of changes.
 
-    ``combine`` reduces rows to one per key and accepts its own output as input. A merge stores only
-    its own changes, so its cost follows the batch and not the table. Readers combine the base with
-    the changes since; every ``fold_every`` merges these are folded into a new base.
+    ``combine`` reduces rows to one per key and accepts its own output as input. ``day`` is a date
+    that follows from the key; by default that of ``ts``. A merge stores only its own changes, in
+    ``changes``. Every ``fold_every`` merges, the days that changed are folded into a new version of
+    ``base``, which notes where the other days already lie. So all work follows the days that are
+    touched, and never the age of the table.
     """
 
-    folder: Folder
-    combine: Callable[[DataFrame], DataFrame]
-    fold_every: int = 32
+    def __init__(
+        self,
+        folder: Folder,
+        combine: Callable[[DataFrame], DataFrame],
+        day: Column | None = None,
+        fold_every: int = FOLD_EVERY,
+    ) -> None:
+        self._folder, self._combine, self._fold_every = folder, combine, fold_every
+        self._day = (utc_date("ts") if day is None else day).cast("string")
+        self._base = VersionedTable(folder / "base")
+        self._changes = AppendOnlyTable(folder / "changes", [_DAY])
+        self._folded = self._base.version()
+        self._version_of_day: dict[str, int] = (
+            self._base.location(self._folded).read_json(_DAYS_FILE) if self._folded else {}
+        )
 
     def batches(self) -> int:
         """The number that follows the last batch applied; 0 before the first."""
@@ -133,27 +174,65 @@ class MergedTable:
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch. Applying the same batch again does nothing."""
-        self._changes.append(self.combine(changes), batch_id)
-        if self.batches() - self._base.version() >= self.fold_every:
-            self._base.write(self.read(), version=self.batches())
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        folded = self._base.version()
-        if folded and folded == self.batches():
-            return self._base.read(folded)
-        recent = self._changes.read(start=folded)
-        if len(self._changes.parts()) == 1:
-            return recent
-        return self.combine(self._base.read(folded).unionByName(recent) if folded else recent)
-
-    @property
-    def _base(self) -> VersionedTable:
-        return VersionedTable(self.folder / "base")
-
-    @property
-    def _changes(self) -> AppendOnlyTable:
-        return AppendOnlyTable(self.folder / "changes")
+        if batch_id - self._folded >= self._fold_every:
+            self._fold(batch_id)
+        self._changes.append(self._filed(self._combine(changes)), batch_id)
+
+    def days(self) -> set[str]:
+        """The days that the table has rows or changes for."""
+        return {*self._version_of_day, *self._changed_days(self.batches())}
+
+    def days_of(self, rows: DataFrame) -> set[str]:
+        """The days under which rows would be filed."""
+        return {day for (day,) in rows.select(self._day).dropna().distinct().collect()}
+
+    def read(self, days: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of some or all days: now, or as they were ``before`` the batch in hand.
+
+        No other day is listed, and only days with unfolded changes are shuffled.
+        """
+        before = self.batches() if before is None else before
+        if not before:
+            raise FileNotFoundError(f"nothing has been stored in {self._folder.path}")
+        schema = _read_schema(self._changes.location(before - 1))
+        changed, settled, unsettled = self._changed_days(before), [], []
+        for day in {*self._version_of_day, *changed} if days is None else days:
+            folders = changed.get(day, [])
+            if version := self._version_of_day.get(day):
+                folders = [self._base.location(version) / f"{_DAY}={day}", *folders]
+            (unsettled if len(folders) > 1 else settled).extend(folders)
+
+        def rows_in(folders: list[Folder]) -> DataFrame:
+            reader = self._folder.spark.read.schema(schema)
+            return reader.parquet(*[folder.path for folder in folders]).drop(_DAY)
+
+        rows = rows_in(settled)
+        return rows.unionByName(self._combine(rows_in(unsettled))) if unsettled else rows
+
+    def read_earlier(self, batch_id: int, days: Iterable[str], like: DataFrame) -> DataFrame:
+        """What earlier batches left for some days; in the first, no rows shaped ``like`` these."""
+        has_earlier = self._changes.location(batch_id - 1).exists()
+        return self.read(days, batch_id) if has_earlier else like.limit(0)
+
+    def _fold(self, before: int) -> None:
+        changed = self._changed_days(before)
+        versions = {day: at for day, at in self._version_of_day.items() if day not in changed}
+        with self._base.replacing(before) as draft:
+            _write_parquet(self._filed(self.read(changed, before)), draft, [_DAY])
+            versions |= {name.partition("=")[2]: before for name in draft.find(f"{_DAY}=*")}
+            draft.write_json(_DAYS_FILE, versions)
+        self._folded, self._version_of_day = before, versions
+
+    def _changed_days(self, before: int) -> dict[str, list[Folder]]:
+        """The folders of each day's changes since the last fold."""
+        folders = defaultdict(list)
+        for part in map(self._changes.location, range(self._folded, before)):
+            for name in part.find(f"{_DAY}=*"):
+                folders[name.partition("=")[2]].append(part / name)
+        return folders
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_DAY, self._day).hint("rebalance", _DAY)
 
 
 def store(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -81,7 +81,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``file_path`` of each file that Spark has listed for a scan, the empty ones too."""
-    paths = [{"file_path": path} for path in scan.inputFiles()]
-    files = literal_rows(scan.sparkSession, paths, "file_path string")
+    paths = pa.array(scan.inputFiles(), pa.string())
+    files = scan.sparkSession.createDataFrame(pa.table({"file_path": paths}))
     # The listing writes ``file:///`` where a row's metadata has ``file:/``.
     return files.withColumn("file_path", F.regexp_replace("file_path", r"\A(\w+):///", "$1:/"))

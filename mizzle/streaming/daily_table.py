@@ -1,9 +1,5 @@
 """An output of a stream that is filed by day."""
 
-from collections import defaultdict
-from collections.abc import Iterable
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from mizzle.functions.times import utc_date
@@ -26,33 +22,6 @@ class DailyTable:
         """All rows stored so far."""
         return self._table.read().drop("day")
 
-
-class DailyLookup(DailyTable):
-    """A daily table that its stream also reads, at a cost that does not grow with its age.
-
-    The table is listed once. From then on, each batch adds its own folders to that listing.
-    """
-
-    def append(self, rows: DataFrame, batch_no: int) -> None:
-        super().append(rows, batch_no)
-        self._note(f"part={batch_no}", self._batches_of_day)
-
-    def read_earlier(self, batch_no: int, days: Iterable[str], like: DataFrame) -> DataFrame:
-        """What earlier batches stored for some days; if nothing, no rows shaped ``like`` these."""
-        folders = [
-            f"part={batch}/day={day}"
-            for day in days
-            for batch in self._batches_of_day[day]
-            if batch < batch_no
-        ]
-        return self._table.read_folders(folders).drop("day") if folders else like.limit(0)
-
-    @cached_property
-    def _batches_of_day(self) -> dict[str, set[int]]:
-        return self._note("part=*", defaultdict(set))
-
-    def _note(self, parts: str, batches_of_day: dict[str, set[int]]) -> dict[str, set[int]]:
-        for path in self._table.folder.find(f"{parts}/day=*"):
-            batch, day = (step.partition("=")[2] for step in path.split("/"))
-            batches_of_day[day].add(int(batch))
-        return batches_of_day
+    def read_batch(self, batch_no: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return self._table.read_parts(batch_no).drop("day")

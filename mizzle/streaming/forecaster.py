@@ -1,4 +1,6 @@
-"""Turning a micro-batch of readings into forecasts, and forecasts into hits and misses."""
+"""Turning a micro-batch of readings into forecasts."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,7 @@ from mizzle.functions.forecasts import (
     predicted_label,
     rain_probability,
 )
-from mizzle.functions.labels import rain_code
-from mizzle.functions.times import plus_hours, utc_date
+from mizzle.functions.times import plus_hours
 from mizzle.functions.values import sensor_value
 from mizzle.operators import versions
 from mizzle.operators.columns import stack_tables
@@ -20,10 +21,8 @@ from mizzle.operators.messages import ARRIVAL_ORDER
 from mizzle.operators.ordered import previous
 from mizzle.operators.readings import as_series_values, keep_last, readable_rows
 from mizzle.schema import HORIZON_HOURS, SERIES_VALUES
-from mizzle.session import side_by_side
 from mizzle.sources.folders import Folder, materialize
 from mizzle.sources.tables import read_table
-from mizzle.streaming.daily_table import DailyLookup
 from mizzle.streaming.memory import StationMemory
 
 _SLOT = ["station", "ts"]
@@ -36,6 +35,7 @@ class Forecaster:
         self._spark, self._data_dir = spark, data_dir
         folds = {"before": previous(F.struct("ts", *SERIES_VALUES))}
         self._memory = StationMemory(output / "memory", folds, initial=self._last_archived)
+        self._derived: dict[tuple[str, ...], tuple[list, DataFrame]] = {}
 
     def fill(self, readings: DataFrame, batch_no: int) -> DataFrame:
         """Each reading's values, with its holes filled from its predecessor's own.
@@ -52,15 +52,30 @@ class Forecaster:
 
     def predict(self, filled: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` by the model that each station started with."""
-        models = self._first_models()
+        models = self._current(self._first_models, "saved_models")
         return _apply_model(join_in_lanes(filled, models, STATION, "message_id", "left"))
 
     def predict_as_deployed(self, filled: DataFrame) -> DataFrame:
         """The same by the model in force when each message arrived, with its version and run.
 
-        The registry is read anew on every call. A version without a saved model is no deployment,
-        so the model before it stays in force.
+        The registry is read anew when its files change. A version without a saved model is no
+        deployment, so the model before it stays in force.
         """
+        changes = self._current(self._model_changes, "registry_events", "saved_models")
+        return _apply_model(
+            as_of_join(filled, changes, STATION, ARRIVAL_ORDER, versions.EVENT_ORDER, "model")
+        )
+
+    def _current(self, derive: Callable[[], DataFrame], *tables: str) -> DataFrame:
+        """What follows from some input tables, computed again only when their files change."""
+        places = [Folder(self._spark, f"{self._data_dir}/{name}.parquet") for name in tables]
+        state = [place.modified_at() for place in places]
+        state += [sorted(self._table(name).inputFiles()) for name in tables]
+        if tables not in self._derived or self._derived[tables][0] != state:
+            self._derived[tables] = state, materialize(derive())
+        return self._derived[tables][1]
+
+    def _model_changes(self) -> DataFrame:
         events = self._table("registry_events")
         loadable = versions.registered_versions(events).join(
             self._table("saved_models").drop("station"), "run_id"
@@ -70,10 +85,7 @@ class Forecaster:
             *versions.EVENT_ORDER,
             _model(F.col("model_version")).alias("model"),
         )
-        changes = stack_tables(deployments, self._first_models())
-        return _apply_model(
-            as_of_join(filled, changes, STATION, ARRIVAL_ORDER, versions.EVENT_ORDER, "model")
-        )
+        return stack_tables(deployments, self._first_models())
 
     def _first_models(self) -> DataFrame:
         first = F.min_by(_model(F.lit(None).cast("int")), "run_id").alias("model")
@@ -88,59 +100,6 @@ class Forecaster:
         return read_table(self._spark, self._data_dir, name)
 
 
-class TruthMatcher:
-    """Pairs predictions with the weather that was later reported, whichever arrives first.
-
-    ``truths`` holds the first known label of each instant, filed under the instant four hours
-    earlier whose predictions it decides. ``waiting`` holds the predictions that came before their
-    truth. Both only grow, and a batch reads just the days that it touches.
-    """
-
-    def __init__(self, output: Folder) -> None:
-        self._truths = DailyLookup(output / "truths")
-        self._waiting = DailyLookup(output / "waiting")
-
-    def match(self, readings: DataFrame, forecasts: DataFrame, batch_no: int) -> DataFrame:
-        """The pairs that this batch completes. No other batch gives any of them."""
-        both_days = F.array(utc_date("ts"), utc_date(_decided_ts())).cast("array<string>")
-        days = [day for (day,) in readings.select(F.explode(both_days)).distinct().collect()]
-
-        reported = _first_truths(readings)
-        known = self._truths.read_earlier(batch_no, days, like=reported)
-        new_truths = materialize(reported.join(known, _SLOT, "left_anti"))
-
-        predicted = predicted_class(F.col("probability")).alias("predicted")
-        made = forecasts.select(*_SLOT, "message_id", predicted).dropna(subset="predicted")
-        truths = known.unionByName(new_truths)
-        tried = materialize(join_in_lanes(materialize(made), truths, _SLOT, "message_id", "left"))
-        unmatched = tried.where(F.col("truth").isNull()).drop("truth")
-        waited = self._waiting.read_earlier(batch_no, days, like=unmatched)
-        side_by_side(
-            readings.sparkSession,
-            lambda: self._truths.append(new_truths, batch_no),
-            lambda: self._waiting.append(unmatched, batch_no),
-        )
-
-        matched_late = join_in_lanes(waited, new_truths, _SLOT, "message_id")
-        pairs = tried.dropna(subset="truth").unionByName(matched_late)
-        hit = (F.col("predicted") == F.col("truth.actual")).alias("hit")
-        return pairs.select(
-            "message_id", *_SLOT, "truth.truth_message_id", "predicted", "truth.actual", hit
-        )
-
-
-def _decided_ts() -> Column:
-    """The instant whose predictions a reading's weather decides."""
-    return plus_hours("ts", -HORIZON_HOURS)
-
-
-def _first_truths(readings: DataFrame) -> DataFrame:
-    label = rain_code(F.col("weather_conditions"))
-    truth = F.struct(F.col("message_id").alias("truth_message_id"), label.alias("actual"))
-    labelled = readings.where(label.isNotNull()).groupBy("station", _decided_ts().alias("ts"))
-    return labelled.agg(F.min_by(truth, F.struct(*ARRIVAL_ORDER)).alias("truth"))
-
-
 def _model(version: Column) -> Column:
     return F.struct(version.alias("model_version"), "run_id", *COEFFICIENTS)
 
@@ -149,4 +108,6 @@ def _apply_model(rows: DataFrame) -> DataFrame:
     model = F.col("model")
     identity = {name: model[name] for name in ("model_version", "run_id")}
     scored = rows.withColumns({**identity, "probability": rain_probability(model)}).drop("model")
-    return scored.withColumn("prediction", predicted_label(predicted_class(F.col("probability"))))
+    predicted = predicted_class(F.col("probability"))
+    answer = {"predicted": predicted, "prediction": predicted_label(predicted)}
+    return scored.withColumns({**answer, "forecast_for": plus_hours("ts", HORIZON_HOURS)})

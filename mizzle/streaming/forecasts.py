@@ -3,24 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mizzle.functions.scores import CELLS, Confusion
-from mizzle.functions.times import plus_hours, utc_date
-from mizzle.operators.grid import STATION
-from mizzle.operators.joins import join_in_lanes
 from mizzle.operators.messages import accepted, rejected
-from mizzle.operators.metrics import confusion_counts
-from mizzle.schema import FEATURES, HORIZON_HOURS
+from mizzle.schema import FEATURES
 from mizzle.session import side_by_side
-from mizzle.sources.folders import materialize
-from mizzle.sources.stores import AppendOnlyTable, MergedTable
+from mizzle.sources.stores import AppendOnlyTable
 from mizzle.sources.tables import read_table
 from mizzle.streaming.daily_table import DailyTable
-from mizzle.streaming.forecaster import Forecaster, TruthMatcher
+from mizzle.streaming.forecaster import Forecaster
+from mizzle.streaming.monitoring import DailyScores, TruthMatcher, rain_alerts
 from mizzle.streaming.source import MessageStream, Pace
 
-# The wording that subscribers receive.
-ALERT_TEXT = "Dear docker, it will rain in 4 hours."
-
 _MESSAGE = ("message_id", "station", "ts")
 _FORECAST = ("probability", "prediction")
 
@@ -93,14 +85,8 @@ def stream_rain_alerts(
 
     def alert(readings: DataFrame, batch_no: int) -> None:
         forecasts = forecaster.predict(forecaster.fill(readings, batch_no))
-        rain = forecasts.where((F.col("prediction") == "rain") & F.lit(alerts_on)).select(*_MESSAGE)
-        subscribers = read_table(spark, data_dir, "subscribers")
-        reachable = subscribers.withColumn("phone", F.trim("phone")).where(F.col("phone") != "")
-        alerts = join_in_lanes(materialize(rain), reachable, STATION, "message_id")
-        rain_at = plus_hours("ts", HORIZON_HOURS).alias("rain_at")
-        text = F.lit(ALERT_TEXT).alias("alert_text")
-        addressed = alerts.select("message_id", "subscriber_id", "station", "phone", rain_at, text)
-        outbox.append(addressed, batch_no)
+        subscribers = read_table(spark, data_dir, "subscribers").where(F.lit(alerts_on))
+        outbox.append(rain_alerts(forecasts, subscribers), batch_no)
 
     stream.run(alert)
     return outbox.read()
@@ -128,21 +114,11 @@ def stream_daily_scores(
     """Keep the live model's accuracy and F1 per station and day current in ``daily_scores``."""
     stream = MessageStream(spark, data_dir, output_dir, pace)
     forecaster, matcher = Forecaster(spark, data_dir, stream.output), TruthMatcher(stream.output)
-    keys = ["station", "score_date"]
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        cells = Confusion.columns()
-        scores = {"accuracy": cells.exact("accuracy_score"), "f1": cells.exact("f1_score")}
-        summed = counts.groupBy(*keys).agg(*[F.sum(cell).alias(cell) for cell in CELLS])
-        return summed.withColumns(scores)
-
-    table = MergedTable(stream.output / "daily_scores", add_up)
+    table = DailyScores(stream.output / "daily_scores")
 
     def monitor(readings: DataFrame, batch_no: int) -> None:
         forecasts = forecaster.predict(forecaster.fill(readings, batch_no))
-        matches = matcher.match(readings, forecasts, batch_no)
-        dated = matches.withColumn("score_date", utc_date("ts"))
-        table.merge(confusion_counts(dated, keys), batch_no)
+        table.add(matcher.match(readings, forecasts, batch_no), batch_no)
 
     stream.run(monitor)
     return table.read()

@@ -5,7 +5,9 @@ through one task, in Python. Here a batch is an ordinary table that is scanned i
 state is a table of one row per station, which goes ahead of the station's messages in that scan.
 """
 
+import logging
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +15,13 @@ from pyspark.sql import functions as F
 from mizzle.operators.columns import stack_tables
 from mizzle.operators.grid import STATION
 from mizzle.operators.messages import ARRIVAL_ORDER
-from mizzle.operators.ordered import Fold, Ordered
+from mizzle.operators.ordered import Fold, Ordered, max_before
 from mizzle.sources.folders import Folder
-from mizzle.sources.stores import VersionedTable
+from mizzle.sources.stores import AppendOnlyTable, VersionedTable
+
+log = logging.getLogger(__name__)
+
+_LAST_ARRIVAL = "last_arrival"
 
 
 class StationMemory:
@@ -29,6 +35,7 @@ class StationMemory:
     ) -> None:
         """``initial`` gives, per station, the value of each fold before the first message."""
         self._states = VersionedTable(folder)
+        self._out_of_order = AppendOnlyTable(folder / "out_of_order")
         self._folds = folds
         self._initial = initial
 
@@ -36,16 +43,34 @@ class StationMemory:
         """A batch with a column for each fold.
 
         The state after each batch is a version of its own, so a replayed batch finds the state
-        that it found the first time.
+        that it found the first time. Messages that arrived before some that an earlier batch has
+        handled can only count as arriving after them. They are logged, and their stations are
+        listed in the memory's table ``out_of_order``.
         """
-        values = readings.withColumns({name: fold.value for name, fold in self._folds.items()})
-        folds = {name: fold.reading(name) for name, fold in self._folds.items()}
+        kept = {**self._folds, _LAST_ARRIVAL: max_before(F.struct(*ARRIVAL_ORDER))}
+        values = readings.withColumns({name: fold.value for name, fold in kept.items()})
+        kept = {name: fold.reading(name) for name, fold in kept.items()}
+        before = self._state_before(batch_no)
         # A state row has no arrival, and nulls sort first.
-        rows = stack_tables(values, *self._state_before(batch_no))
-        in_turn = Ordered.by_range(rows, STATION, ARRIVAL_ORDER)
+        in_turn = Ordered.by_range(stack_tables(values, *before), STATION, ARRIVAL_ORDER)
         if not self._states.location(batch_no).exists():
-            self._states.write(in_turn.summarise(folds), batch_no)
-        return in_turn.scan(folds).where(F.col("message_id").isNotNull())
+            if batch_no > 1:
+                self._report_disorder(in_turn.rows, batch_no)
+            self._states.write(in_turn.summarise(kept), batch_no)
+        unmarked = replace(in_turn, rows=in_turn.rows.drop(_LAST_ARRIVAL))
+        scanned = unmarked.scan({name: kept[name] for name in self._folds})
+        return scanned.where(F.col("message_id").isNotNull())
+
+    def _report_disorder(self, rows: DataFrame, batch_no: int) -> None:
+        is_state, arrival = F.col("message_id").isNull(), F.col(_LAST_ARRIVAL)
+        ends = rows.groupBy(*STATION).agg(
+            F.min(F.when(~is_state, arrival)).alias("first_in_batch"),
+            F.max(F.when(is_state, arrival)).alias("last_handled"),
+        )
+        overtaken = ends.where(F.col("first_in_batch") < F.col("last_handled"))
+        if n_stations := overtaken.count():
+            log.warning("batch %s is out of arrival order for %s stations", batch_no, n_stations)
+            self._out_of_order.append(overtaken, batch_no)
 
     def _state_before(self, batch_no: int) -> list[DataFrame]:
         if batch_no > 1:

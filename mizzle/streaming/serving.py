@@ -1,82 +1,86 @@
 """Serving the model that the training flows put into production."""
 
-import logging
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mizzle.functions.forecasts import predicted_label
-from mizzle.functions.labels import rain_code
-from mizzle.functions.times import calendar_fields
-from mizzle.learning.candidates import fit_forest
-from mizzle.learning.examples import Examples
-from mizzle.learning.models import RainModel
-from mizzle.learning.registry import REGISTERED_NAME, ModelRegistry
-from mizzle.learning.tracking import RunLog, Trial
-from mizzle.operators.columns import stack_tables
-from mizzle.operators.versions import PRODUCTION
-from mizzle.sources.folders import Folder
+from mizzle.learning.production import ModelStore, ProductionModel
+from mizzle.operators.messages import accepted, rejected
+from mizzle.session import side_by_side
+from mizzle.sources.chunks import DailyChunks
+from mizzle.sources.stores import AppendOnlyTable
 from mizzle.sources.tables import read_table
 from mizzle.streaming.daily_table import DailyTable
 from mizzle.streaming.forecaster import Forecaster
+from mizzle.streaming.monitoring import DailyScores, TruthMatcher, rain_alerts
 from mizzle.streaming.source import MessageStream, Pace
 
-log = logging.getLogger(__name__)
-
-_FIRST_FLOW = "starting_model"
-
-
-class ProductionModel:
-    """Follows the latest loadable deployment in the ``registry`` and ``runs`` of a folder."""
-
-    def __init__(self, folder: Folder) -> None:
-        self._registry = ModelRegistry(folder / "registry")
-        self._runs = RunLog(folder / "runs")
-        self._seen_changes: int | None = None
-        self._version: int | None = None
-        self._model: RainModel | None = None
-
-    def start_with_forest(self, prepared: DataFrame) -> None:
-        """Unless a model has been deployed already, train the shallow forest and deploy it."""
-        if self._registry.n_changes() and any(self._registry.deployments(REGISTERED_NAME)):
-            return
-        examples = Examples.of_stored_set(prepared)
-        if examples.has_both_classes:
-            self._runs.run_trials(_FIRST_FLOW, [Trial(fit_forest, "random_forest")], examples)
-            version = self._registry.register(REGISTERED_NAME, self._runs.best_run(_FIRST_FLOW))
-            self._registry.transition(REGISTERED_NAME, version, PRODUCTION)
-
-    def predict(self, filled: DataFrame) -> DataFrame:
-        """Add ``model_version``, ``probability`` and ``predicted``, as far as they can be given."""
-        self._refresh()
-        filled = filled.withColumn("model_version", F.lit(self._version).cast("int"))
-        unknown = {"probability": F.lit(None).cast("double"), "predicted": F.lit(None).cast("int")}
-        if self._model is None:
-            return filled.withColumns(unknown)
-        lacks_feature = F.exists(F.array(*self._model.inputs.scaling.means), F.isnull)
-        categories = {"is_rain": rain_code(F.col("weather")), **calendar_fields("ts")}
-        scored = self._model.predict(filled.where(~lacks_feature).withColumns(categories))
-        return stack_tables(filled.where(lacks_feature).withColumns(unknown), scored)
-
-    def _refresh(self) -> None:
-        changes = self._registry.n_changes()
-        if changes == self._seen_changes:
-            return
-        for attempt, (version, run_id) in enumerate(self._registry.deployments(REGISTERED_NAME)):
-            if version == self._version or self._load(version, run_id):
-                # After a fallback, the next batch tries the newer versions again.
-                self._seen_changes = None if attempt else changes
-                return
-
-    def _load(self, version: int, run_id: int) -> bool:
-        try:
-            self._model, self._version = self._runs.load(run_id), version
-        except (KeyError, ValueError, Py4JJavaError, PySparkException) as error:
-            log.warning("version %s cannot be loaded and is passed over: %s", version, error)
-            return False
-        return True
+_ANSWER = ("message_id", "station", "ts", "model_version", "probability", "prediction")
+
+
+def stream_forecast_service(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = Pace(),
+    models_dir: str | None = None,
+    by_arrival: bool = True,
+    alerts_on: bool = True,
+) -> DataFrame:
+    """The whole online service: the production model drives predictions, alerts and daily scores.
+
+    Each message is parsed once. Rejected ones go to ``quarantine``. Readings go to ``chunks``,
+    where retraining finds them, and by day to ``filled`` and ``predictions``. Rain puts alerts into
+    ``outbox`` while ``alerts_on`` is set; nothing is sent from here. Reported weather completes
+    ``matches`` and ``daily_scores``. Returns each prediction with its alerts and its truth so far.
+
+    ``models_dir`` is the output folder of a training flow, whose deployments and rollbacks take
+    effect without a restart. A message gets the version in force when it was received, or with
+    ``by_arrival`` off the latest. Without ``models_dir``, the job starts a registry of its own with
+    a forest of the stored training set.
+    """
+    stream = MessageStream(spark, data_dir, output_dir, pace)
+    output = stream.output
+    model = ProductionModel(ModelStore.for_job(models_dir, output, data_dir), by_arrival)
+    forecaster, matcher = Forecaster(spark, data_dir, output), TruthMatcher(output)
+    chunks, scores = DailyChunks(output), DailyScores(output / "daily_scores")
+    filled, predictions = DailyTable(output / "filled"), DailyTable(output / "predictions")
+    quarantine, outbox, matches = (
+        AppendOnlyTable(output / name) for name in ("quarantine", "outbox", "matches")
+    )
+
+    def monitor(readings: DataFrame, forecasts: DataFrame, batch_no: int) -> None:
+        matches.append(matcher.match(readings, forecasts, batch_no), batch_no)
+        scores.add(matches.read_parts(batch_no), batch_no)
+
+    def forecast(readings: DataFrame, batch_no: int) -> None:
+        inputs = forecaster.fill(readings, batch_no)
+        answers = _answers(model, inputs).select(*_ANSWER, "forecast_for", "predicted")
+        predictions.append(answers, batch_no)
+        # All else follows the stored predictions, so a replay after a deployment agrees with them.
+        forecasts = predictions.read_batch(batch_no)
+        subscribers = read_table(spark, data_dir, "subscribers").where(F.lit(alerts_on))
+        side_by_side(
+            spark,
+            lambda: outbox.append(rain_alerts(forecasts, subscribers), batch_no),
+            lambda: monitor(readings, forecasts, batch_no),
+            lambda: filled.append(inputs, batch_no),
+        )
+
+    def serve(batch: DataFrame, batch_no: int) -> None:
+        side_by_side(
+            spark,
+            lambda: forecast(accepted(batch), batch_no),
+            lambda: chunks.append(accepted(batch), batch_no),
+            lambda: quarantine.append(rejected(batch), batch_no),
+        )
+
+    stream.run(serve, transform=lambda validated: validated)
+    alerted = outbox.read().groupBy("message_id").agg(F.count("*").alias("n_alerts"))
+    answers = predictions.read().select(*_ANSWER).join(alerted, "message_id", "left")
+    truths = matches.read().select("message_id", "actual")
+    return answers.fillna({"n_alerts": 0}).join(truths, "message_id", "left")
 
 
 def stream_production_model(
@@ -95,17 +99,18 @@ def stream_production_model(
     to ``predictions`` by day.
     """
     stream = MessageStream(spark, data_dir, output_dir, pace)
-    model = ProductionModel(stream.output if models_dir is None else Folder(spark, models_dir))
-    if models_dir is None:
-        model.start_with_forest(read_table(spark, data_dir, "prepared_rows"))
+    store = ModelStore.for_job(models_dir, stream.output, data_dir)
+    model = ProductionModel(store, by_arrival=False)
     forecaster = Forecaster(spark, data_dir, stream.output)
     table = DailyTable(stream.output / "predictions")
 
     def serve(readings: DataFrame, batch_no: int) -> None:
-        scored = model.predict(forecaster.fill(readings, batch_no))
-        answer = predicted_label(F.col("predicted")).alias("prediction")
-        columns = ["message_id", "station", "ts", "model_version", "probability", answer]
-        table.append(scored.select(*columns), batch_no)
+        answers = _answers(model, forecaster.fill(readings, batch_no))
+        table.append(answers.select(*_ANSWER), batch_no)
 
     stream.run(serve)
     return table.read()
+
+
+def _answers(model: ProductionModel, filled: DataFrame) -> DataFrame:
+    return model.predict(filled).withColumn("prediction", predicted_label(F.col("predicted")))

@@ -9,8 +9,11 @@ from mizzle.plans import buckets, training_sets
 from mizzle.plans.buckets_sql import PROMOTE_AND_COMPACT, RESET_BUCKETS
 from mizzle.plans.training_sets_sql import APPEND_FILES_TO_SPLITS, SPLIT_SET_ROUND_TRIP
 from mizzle.schema import SERIES_VALUES, SOURCE_FIELDS
-from mizzle.sources.buckets import BUCKETS, BucketSource, BucketStore, Revision
+from mizzle.sources.buckets import BucketStore, Revision
+from mizzle.sources.deliveries import BUCKETS, FILE_ADDRESS, BucketSource
+from mizzle.sources.folders import Folder
 from mizzle.sources.split_sets import read_split_set
+from mizzle.sources.stores import AppendOnlyTable
 from mizzle.streaming.readings import stream_daily_chunks
 from tests.comparison import assert_same_rows
 from tests.odd_tables import odd_tables
@@ -105,7 +108,91 @@ def test_later_files_and_closed_chunks_join_the_history(spark, tmp_path, output)
     history = buckets.promote_and_compact(spark, data_dir, output.path, source=source)
     assert column(history, "s_no") == [1, 2, 3, 4, 5]
     assert set(column(history, "bucket_name")) == {"dev"}
-    assert column(BucketStore(output / "buckets").catalog(), "revision") == [2, 2]
+    store = BucketStore(output / "buckets")
+    assert column(store.catalog(), "revision", "station") == [2, 1]
+
+    write_part(data_dir, "station_messages", [message(7, 2)])
+    stream_daily_chunks(spark, data_dir, str(tmp_path / "stream"))
+    history = buckets.promote_and_compact(spark, data_dir, output.path, source=source, repack=True)
+    assert column(history, "s_no") == [1, 2, 3, 4, 5, 7]
+    assert (column(store.catalog(), "revision"), store.last_compaction()) == ([4, 4], 3)
+
+
+def write_real_file(root: Path, path: str, *lines: str) -> None:
+    (root / path).parent.mkdir(parents=True, exist_ok=True)
+    (root / path).write_text("\n".join([HEADER, *lines]))
+
+
+def test_a_real_file_is_taken_again_only_if_it_changed(spark, tmp_path, output):
+    def promoted(*lines: str) -> list[int]:
+        write_real_file(tmp_path, "tree/A/prod/2016-10-01.csv", *lines)
+        places = str(tmp_path / "tree"), output.path
+        return column(buckets.promote_and_compact(spark, *places, source=FROM_FOLDER), "s_no")
+
+    assert promoted("1", "2") == [1, 2]
+    assert promoted("1", "2", "3", "4") == promoted("1", "2", "3", "4") == [1, 1, 2, 2, 3, 4]
+
+
+def test_a_waiting_file_is_replaced_by_its_next_delivery(spark, tmp_path, output):
+    data_dir = write_tables(tmp_path, bucket_files=[new_file(1, "upload.csv", "1")])
+    buckets.promote_and_compact(spark, data_dir, output.path)
+    later = [new_file(2, "upload.csv", "1", "2"), new_file(3, "2016-10-01.csv", "3")]
+    write_part(data_dir, "bucket_files", later)
+    assert column(buckets.promote_and_compact(spark, data_dir, output.path), "s_no") == [1, 2, 3]
+
+
+def test_no_real_file_is_passed_over_in_silence_and_other_buckets_are_not_read(spark, tmp_path):
+    for path in ("A/prod/a.csv", "_B/prod/b.csv", ".C/dev/c.csv", "A/simul/_d.csv", "A/user/e.csv"):
+        write_real_file(tmp_path, path, "1")
+    found = FROM_FOLDER.open(spark, str(tmp_path), "dev", "prod").records()
+    assert column(found, "station") == [".C", "A", "_B"] and len(found.inputFiles()) == 3
+    write_real_file(tmp_path, "A, North/prod/_f.csv", "1")
+    with pytest.raises(ValueError, match="A, North/prod/_f.csv"):
+        buckets.extract_bucket_rows(spark, str(tmp_path), source=FROM_FOLDER)
+
+
+def test_a_written_tree_reads_back_with_its_true_names_and_long_files_in_pieces(spark, tmp_path):
+    numbers = list(map(str, range(9000)))
+    files = [
+        {**new_file(1, "_é*.csv", *numbers, station="Nø/rd"), "bucket_name": "initial"},
+        {**new_file(2, "ü" * 200 + ".csv", "1", station="é" * 300), "bucket_name": "user"},
+        {**new_file(3, "~41.txt", station=""), "bucket_name": "user"},
+    ]
+    data_dir = write_tables(tmp_path, bucket_files=files)
+    first = buckets.reset_buckets(spark, data_dir, str(tmp_path / "first"))
+    places = str(tmp_path / "first/tree/v1"), str(tmp_path / "second")
+    second = buckets.reset_buckets(spark, *places, source=FROM_FOLDER)
+    assert_same_rows(*[tree.select(*FILE_ADDRESS, "n_lines") for tree in (first, second)])
+
+    assert column(spark.read.parquet(f"{places[1]}/buckets/received"), "piece_no")[-2:] == [1, 2]
+    (copy,) = (tmp_path / "second/tree/v1").glob("*/initial/*.csv")
+    assert copy.read_text().splitlines() == [HEADER, *numbers]
+    store = BucketStore(Folder(spark, places[1]) / "buckets")
+    rows = store.records(store.catalog().where("bucket_name = 'initial'"))
+    assert column(rows, "row_no", "s_no") == list(range(1, 9001))
+
+
+def test_a_streamed_day_is_one_file_however_it_arrived(spark, tmp_path, output):
+    day = [message(n, n, Humidity=n + 1, Weather_conditions="rain") for n in range(24) if n != 9]
+    data_dir = write_tables(tmp_path, station_messages=day[:5])
+    source = BucketSource(chunks_dir=str(tmp_path / "stream"))
+
+    def humidities_after(*messages: dict) -> list[float | None]:
+        write_part(data_dir, "station_messages", list(messages))
+        stream_daily_chunks(spark, data_dir, source.chunks_dir)
+        rows = training_sets.append_files_to_splits(spark, data_dir, output.path, source=source)
+        return column(rows, "humidity", "ts")
+
+    assert humidities_after(*day[5:8]) == []
+    assert humidities_after(*day[8:], message(30, 30)) == [*range(1, 10), None, *range(11, 21)]
+    late = [message(40, 9, Humidity=5), message(41, 9, Humidity=10), message(42, 60)]
+    assert humidities_after(*late) == list(range(1, 21))
+    assert len(list(tmp_path.glob("stream/chunks/file_name=2016-10-01_*/*/batch=*"))) == 3
+
+    taken = AppendOnlyTable(output / "training_set").read_attached("files")
+    known = taken.where("chunk < '2016-10-02'")
+    rest = source.open(spark, data_dir, known=known).records()
+    assert rest.count() == 1 and not any("2016-10-01" in path for path in rest.inputFiles())
 
 
 def test_a_reset_lays_out_real_files_and_can_be_repeated(spark, odd_dir, output):

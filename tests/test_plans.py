@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from mizzle.jobs import JOBS
 from mizzle.operators.ordered import BLOCK, BLOCK_HOURS, BLOCK_SERIAL_BITS, Ordered
-from tests.tables import column, observation, write_tables
+from mizzle.plans import buckets
+from tests.tables import HEADER, column, observation, time_text, write_tables
 
 
 def plans_of(spark, name: str, data_dir: str) -> str:
@@ -75,6 +76,28 @@ def test_top_rows_are_limited_before_the_shuffle(spark, tiny_dir, name):
     assert re.search(r"row_number\(\), \d, Partial", plans_of(spark, name, tiny_dir))
 
 
+def test_the_ends_of_a_series_are_picked_before_anything_is_shuffled(spark, tiny_dir):
+    steps = re.findall(r"^\(\d+\) (\w+)", plans_of(spark, "head_and_tail", tiny_dir), re.MULTILINE)
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+
+def test_flagged_rows_need_no_grid(spark, tiny_dir):
+    assert "sequence(" not in plans_of(spark, "flagged_outlier_rows", tiny_dir)
+
+
+def test_a_merge_compares_only_the_partitions_that_it_touches(spark, tmp_path):
+    lines = [HEADER, f"1,{time_text(0)}", f"2,{time_text(9000)}"]
+    file = {"file_id": 1, "station": "A", "bucket_name": "prod", "file_name": "new.csv"}
+    data_dir = write_tables(
+        tmp_path,
+        observations=[observation(n, 1000 * n) for n in range(10)],
+        bucket_files=[{**file, "file_text": "\n".join(lines)}],
+    )
+    with mock.patch.object(buckets, "_compare_readings", wraps=buckets._compare_readings) as spy:
+        assert buckets.upsert_files_into_archive(spark, data_dir).count() == 10
+    assert len(spy.call_args.args[0].inputFiles()) == 2
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir):
     assert "EqualTo(split_name,train)" in plans_of(spark, "class_weights", tiny_dir)
     assert "In(bucket_name, [dev,prod])" in plans_of(spark, "check_mixed_types", tiny_dir)

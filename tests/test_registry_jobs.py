@@ -1,6 +1,9 @@
 """Run logs, the registry and the reports on runs."""
 
 import json
+import random
+from collections import defaultdict
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -10,7 +13,18 @@ from mizzle.learning.registry import ModelRegistry
 from mizzle.operators import versions
 from mizzle.plans import evaluation, registry
 from mizzle.schema import MEASURES
-from tests.tables import START, column, hour, observation, records, run_sql, write_tables
+from tests.tables import (
+    START,
+    column,
+    hour,
+    observation,
+    records,
+    run_sql,
+    stopped_before_publishing,
+    stored,
+    write_part,
+    write_tables,
+)
 
 
 def test_production_holds_one_version_and_an_archived_one_can_return(output):
@@ -27,6 +41,63 @@ def test_production_holds_one_version_and_an_archived_one_can_return(output):
     assert models.find("m", "Archived") == models.find("m", version=2) == (2, 80)
     with pytest.raises(ValueError, match="unknown stage"):
         models.transition("m", 1, "production")
+    for request, detail in [("transition", "Production"), ("tag", {"k": "v"}), ("describe", "x")]:
+        with pytest.raises(LookupError, match="no version 3"):
+            getattr(models, request)("m", 3, detail)
+
+
+def replay(requests):
+    """Carry out requests one at a time, and tell what each met and changed."""
+    stages, notes = defaultdict(dict), {}
+    for request in sorted(requests, key=lambda row: (row["happened_at"], row["event_id"])):
+        name, version, kind = itemgetter("model_name", "model_version", "event_kind")(request)
+        own, archived, replaced = stages[name], None, None
+        before = own.get(version)
+        valid = {"transition": request["stage"] in versions.STAGES, "tag": request["tag_key"]}
+        if not valid.get(kind, kind in ("register", "describe")):
+            outcome = "invalid"
+        elif (kind == "register") == (version in own):
+            outcome = "duplicate" if kind == "register" else "unknown_version"
+        elif kind in ("tag", "describe"):
+            field = name, version, request["tag_key"] if kind == "tag" else None
+            outcome, replaced, notes[field] = "applied", notes.get(field), request["note"]
+        else:
+            outcome, own[version] = "applied", "None" if kind == "register" else request["stage"]
+            for other in own:
+                if other != version and own[other] == own[version] == "Production":
+                    archived, own[other] = other, "Archived"
+        serving = next((other for other in own if own[other] == "Production"), None)
+        effects = before, own.get(version), archived, serving, replaced
+        yield request["event_id"], name, version, outcome, *effects
+
+
+def test_requests_are_decided_as_one_at_a_time_and_only_once(spark, tmp_path, output):
+    choose = random.Random(8).choice
+    requests = [
+        {
+            "event_id": number,
+            "happened_at": hour(number // 300 * 100 + choose(range(100))),
+            "model_name": choose("aab"),
+            "model_version": choose(range(1, 4 + number // 300)),
+            "event_kind": choose(["register", "tag", "describe", "Tag", None, *["transition"] * 5]),
+            "stage": choose([*versions.STAGES, "Production", "Production", "production", None]),
+            "tag_key": choose(["description", "k", None]),
+            "note": choose(["x", "y", None]),
+        }
+        for number in range(500)
+    ]
+    data_dir = write_tables(tmp_path, registry_events=requests[:300])
+    with stopped_before_publishing("refused"):
+        registry.apply_registry_requests(spark, data_dir, output.path)
+    write_part(data_dir, "registry_events", requests[300:])
+    expected = sorted(replay(requests))
+    for _ in range(2):
+        decided = registry.apply_registry_requests(spark, data_dir, output.path)
+        assert sorted(map(tuple, decided.collect())) == expected
+
+    refused = [row[0] for row in expected if row[3] != "applied"]
+    assert column(stored(output / "refused"), "event_id") == refused
+    assert ModelRegistry(output / "registry").events().count() == len(requests) - len(refused)
 
 
 def test_new_events_follow_a_log_whose_clock_ran_ahead(spark, tmp_path, output):

@@ -32,14 +32,32 @@ def test_a_part_is_stored_once_and_plain_readers_see_no_drafts(spark, output):
     assert table.read(start=3).isEmpty()
 
 
+def counts_by_day(folder, fold_every):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    return MergedTable(folder, add_up, F.date_from_unix_date(F.col("id").cast("int")), fold_every)
+
+
 def test_merges_count_once_before_and_after_folding(spark, output):
-    table = MergedTable(output, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
+    table = counts_by_day(output, 2)
     for batch in (0, 1, 1, 2, 3, 4, 4):
         table.merge(spark.range(batch + 1).withColumn("n", F.lit(1)), batch)
     assert column(table.read(), "n", "id") == [5, 4, 3, 2, 1]
     assert VersionedTable(output / "base").versions() == [2, 4]
 
 
+def test_a_fold_rewrites_only_the_days_that_changed(spark, output):
+    for batch, n_days in enumerate([3, 2, 1, 1, 1]):
+        counts_by_day(output, 2).merge(spark.range(n_days).withColumn("n", F.lit(1)), batch)
+    table = counts_by_day(output, 2)
+    assert (output / "base/v4").find("day=*") == ["day=1970-01-01"]
+    assert column(table.read(), "n", "id") == [5, 2, 1]
+    assert column(table.read(before=4), "n", "id") == [4, 2, 1]
+    (file,) = table.read(["1970-01-02"]).inputFiles()
+    assert "base/v2/day=1970-01-02" in file
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, output):
     rows = spark.range(0).select(F.lit("x").alias("kind"), "id")
     assert store(rows, output, ["kind"]).dtypes == rows.dtypes

@@ -3,7 +3,6 @@
 import json
 import os
 import time
-from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -17,7 +16,7 @@ from mizzle.streaming import forecasts, readings
 from mizzle.streaming.source import Pace
 from tests.comparison import assert_same_rows
 from tests.odd_tables import odd_tables
-from tests.statements import STATEMENTS, STREAMS, cases
+from tests.statements import STATEMENTS, STREAMS
 from tests.tables import (
     column,
     csv_rows,
@@ -48,7 +47,6 @@ LAST_OUTPUT = {
     "stream_label_backfill": "matches",
     "stream_daily_scores": "daily_scores/changes",
 }
-ONE_PER_KIND_OF_STATE = ["stream_dedupe", "stream_gap_fill", "stream_daily_scores"]
 
 
 def model(run_id: int, intercept: float) -> dict:
@@ -56,7 +54,7 @@ def model(run_id: int, intercept: float) -> dict:
     return {"run_id": run_id, "station": "A", **weights, "intercept": intercept}
 
 
-@pytest.mark.parametrize("name", cases(STREAMS, always=ONE_PER_KIND_OF_STATE))
+@pytest.mark.parametrize("name", STREAMS)
 def test_batch_borders_and_a_stop_change_nothing(spark, tmp_path, output, name):
     tables = odd_tables()
     arrivals = sorted(tables["station_messages"], key=lambda m: (m["received_at"], m["message_id"]))
@@ -175,13 +173,14 @@ def test_messages_that_pass_while_alerts_are_off_never_alert(spark, tmp_path, ou
 def test_each_station_and_day_gets_a_dataset_of_its_rows(spark, odd_dir, output):
     summary = records(readings.stream_daily_chunks(spark, odd_dir, output.path))
 
-    written = Counter()
-    for dataset in Path(output.path).glob("chunks/part=*/station_folder=*/file_name=*"):
+    written = {}
+    for dataset in Path(output.path).glob("chunks/file_name=*/station_folder=*"):
         rows = csv_rows(dataset)
         assert list(rows[0]) == list(SOURCE_FIELDS)
         ((station, day),) = {(row["Location"], row["Timestamp"][:10]) for row in rows}
-        assert dataset.name.startswith(f"file_name={day}_")
-        written[station, day] += len(rows)
+        assert dataset.parent.name.startswith(f"file_name={day}_")
+        assert (station, day) not in written
+        written[station, day] = len(rows)
     assert written == {(row["station"], str(row["chunk_date"])): row["n_rows"] for row in summary}
 
 
@@ -197,3 +196,12 @@ def test_a_stream_may_start_before_the_first_file(spark, tmp_path, output, name)
     write_part(tmp_path, "station_messages", tables["station_messages"])
     result = JOBS[name](spark, str(tmp_path), output.path)
     assert_same_rows(result, run_sql(STATEMENTS[name], str(tmp_path)))
+
+
+def test_files_that_land_out_of_arrival_order_are_reported(spark, tmp_path, output, caplog):
+    data_dir = write_tables(tmp_path, station_messages=[message(2, 1), message(3, 1, "B")])
+    readings.stream_late_readings(spark, data_dir, output.path)
+    write_part(data_dir, "station_messages", [message(1, 0), message(4, 2, "B")])
+    readings.stream_late_readings(spark, data_dir, output.path)
+    assert column(AppendOnlyTable(output / "memory/out_of_order").read(), "station") == ["A"]
+    assert "out of arrival order for 1 stations" in caplog.text

@@ -2,8 +2,6 @@
 
 from pathlib import Path
 
-import pytest
-
 from mizzle.learning import tuning
 from mizzle.learning.candidates import CANDIDATES, fit_linear_svc
 from mizzle.learning.examples import Examples
@@ -11,6 +9,7 @@ from mizzle.learning.inputs import Predictors
 from mizzle.learning.registry import REGISTERED_NAME, ModelRegistry
 from mizzle.learning.tracking import RunLog, Trial
 from mizzle.operators import versions
+from mizzle.operators.splits import SplitRule
 from mizzle.plans import training
 from mizzle.plans.buckets_sql import PROMOTED_RECORDS
 from mizzle.plans.common_sql import AS_SERIES_VALUES, each, filled, on_grid, without_failed_sensors
@@ -105,16 +104,20 @@ def test_the_best_run_becomes_the_next_production_version(spark, tmp_path, outpu
     assert len(run_log.artifacts(run_id).read_json("input.json")["examples"]) == 3
 
 
-@pytest.mark.parametrize("n_train", [1000, 10**12])
-def test_proposals_stay_in_the_search_space_and_bound_the_forest(n_train):
-    proposals = tuning.propose_settings(200, n_train)
+def test_proposals_cover_the_whole_search_space():
+    proposals = tuning.propose_settings(200)
     assert {p.min_samples_leaf for p in proposals} == set(range(5, 101, 5))
     assert {p.class_weight for p in proposals} == {"balanced", "none"}
-    assert max(p.max_depth for p in proposals) == (30 if n_train == 1000 else 12)
-    for proposal in proposals:
-        assert proposal.max_depth >= 1 and 0.05 <= proposal.max_features <= 0.8
-        leaves = min(2**proposal.max_depth, n_train / proposal.min_samples_leaf)
-        assert leaves <= 2**tuning.MAX_LEAF_BITS
+    assert {p.max_depth for p in proposals} == set(range(1, 31))
+    assert all(0.05 <= proposal.max_features <= 0.8 for proposal in proposals)
+
+
+def test_training_rows_are_thinned_only_on_request(spark, tiny_dir):
+    prepared = read_table(spark, tiny_dir, "prepared_rows")
+    whole, thinned = (Examples.of_stored_set(prepared, max_train_rows=n) for n in (None, 200))
+    assert whole.n_train == whole.rows.where("split_name = 'train'").count() > 400
+    assert 150 < thinned.n_train == thinned.training.count() < 250
+    assert thinned.rows.count() == whole.rows.count()
 
 
 def test_tuning_logs_every_trial_and_marks_the_best(spark, tiny_dir, output):
@@ -150,9 +153,16 @@ def test_a_stopped_flow_is_finished_without_doubling_anything(spark, odd_dir, ou
 
 
 def test_a_model_that_fails_its_checks_can_be_held_back(spark, odd_dir, output):
-    predictions = retrain_and_deploy(spark, odd_dir, output.path, n_trials=1, require_passed=True)
+    predictors = Predictors(("humidity", "pressure"), ("ts_hour",))
+    choices = {"metric": "recall_score", "predictors": predictors, "rule": SplitRule(2)}
+    predictions = retrain_and_deploy(
+        spark, odd_dir, output.path, n_trials=1, require_passed=True, **choices
+    )
     assert set(column(predictions, "model_tests")) == {"FAILED"}
-    assert ModelRegistry(output / "registry").stage_of(REGISTERED_NAME, 1) == "Staging"
+    registry = ModelRegistry(output / "registry")
+    assert registry.stage_of(REGISTERED_NAME, 1) == "Staging"
+    held = RunLog(output / "runs").load_registered(registry, REGISTERED_NAME, version=1)
+    assert (held.metric, held.predictors, held.horizon_hours) == ("recall_score", predictors, 2)
 
 
 def test_the_service_follows_production(spark, tmp_path, output):
