@@ -51,14 +51,6 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def spare_name(rows: DataFrame, wanted: str) -> str:
-    """A name for a helper column that none of the rows' columns has."""
-    taken = {name.lower() for name in rows.columns}
-    while wanted in taken:
-        wanted += "_"
-    return wanted
-
-
 def whole_text(name: str = "text") -> Column:
     """A text column as the Python steps see it: valid UTF-8, and empty in place of null."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
