@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix and cut it into the pieces of full sequences, with their ids."""
-    return pack_documents(docs)
+    """Tokenize the mix and cut it into the pieces of full sequences, with ids and checksums."""
+    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
