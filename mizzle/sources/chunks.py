@@ -50,6 +50,10 @@ class DailyChunks:
         self._staged.location(batch_no).publish_partitions(self._datasets)
         self._instants.merge(readings.withColumns({"n": F.lit(1), "last_batch": batch}), batch_no)
 
+    def has_begun(self) -> bool:
+        """Whether any batch has been stored."""
+        return self._instants.batches() > 0
+
     def summary(self) -> DataFrame:
         """One row per chunk. It is ``closed`` once its station has begun a later day."""
         chunks = (

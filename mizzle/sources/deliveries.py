@@ -1,5 +1,6 @@
 """Where the stations' files come from: a table, a tree of real files, or streamed chunks."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -20,6 +21,8 @@ from mizzle.sources.chunks import DailyChunks
 from mizzle.sources.folders import Folder, materialize
 from mizzle.sources.tables import listed_files, no_rows, read_table
 
+log = logging.getLogger(__name__)
+
 BUCKETS = ("initial", "simul", "dev", "prod", "user", "model")
 FILE_ADDRESS = ("station", "bucket_name", "file_name")
 # Of a streamed day: its dated name and the last batch that added to it. Null for other files.
@@ -78,8 +81,10 @@ class BucketSource:
         else:
             origins = [_Table(read_table(spark, data_dir, "bucket_files"), buckets, known)]
         if self.chunks_dir and (not buckets or "prod" in buckets):
-            chunks = _Chunks(DailyChunks(Folder(spark, self.chunks_dir)), known)
-            if not chunks.files.isEmpty():
+            streamed = DailyChunks(Folder(spark, self.chunks_dir))
+            if not streamed.has_begun():
+                log.warning("no stream has written to %s yet", self.chunks_dir)
+            elif not (chunks := _Chunks(streamed, known)).files.isEmpty():
                 origins.append(chunks)
         return Delivery(origins)
 

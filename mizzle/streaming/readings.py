@@ -185,4 +185,4 @@ def stream_daily_chunks(
     stream = MessageStream(spark, data_dir, output_dir, pace)
     chunks = DailyChunks(stream.output)
     stream.run(chunks.append)
-    return chunks.summary()
+    return chunks.summary().drop("last_batch")
