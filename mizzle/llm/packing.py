@@ -21,7 +21,7 @@ from mizzle.sources.folders import materialize
 
 ID = np.dtype("<u4")
 
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 3_000_000
 
 
 def pack_documents(

@@ -21,12 +21,25 @@ from mizzle.sources.folders import workspace
 
 Record = dict[str, Any]
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**23
 RECORDS_PER_BATCH = 256
 
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_python_steps(spark: SparkSession) -> None:
+    """Make a session ready for this package's Python steps; calling it again changes nothing.
+
+    Spark hands Python up to 64 MB of text at once, and both sides hold several copies of that. So
+    unless the session names a size of its own, it gets a smaller one from here on.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this package, whether or not it is installed on them.
 
     A library that was itself submitted as a zip file is there already.
@@ -66,7 +79,7 @@ def with_text_columns(
 
     They replace columns of the same names; all other columns pass through and never reach Python.
     """
-    ship_library(rows.sparkSession)
+    prepare_python_steps(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -83,7 +96,7 @@ def map_records(
     rows: DataFrame, transform: Callable[[Iterator[Record]], Iterable[Record]], schema: str
 ) -> DataFrame:
     """Stream each partition through a generator of dicts. Fields that a result lacks are null."""
-    ship_library(rows.sparkSession)
+    prepare_python_steps(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 

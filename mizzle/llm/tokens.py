@@ -16,7 +16,7 @@ from mizzle.llm.texts import Texts
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # What a worker may spend on remembering the ids of words, and what an entry costs besides its text.
-MEMORY_BYTES = 80_000_000
+MEMORY_BYTES = 64_000_000
 ENTRY_BYTES = 140
 WORDS_PER_CALL = 256
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
 from mizzle.llm.arrays import look_up
-from mizzle.llm.runtime import ship_library
+from mizzle.llm.runtime import prepare_python_steps
 from mizzle.llm.sphere import Nearest, lift_vectors
 from mizzle.operators.columns import stack_tables
 from mizzle.operators.ordered import top_rows
@@ -77,7 +77,7 @@ def search_in_tiles(
         found = _search_tile(shard, block, dtype, k, build_index, skip_own)
         return pa.Table.from_batches([pa.record_batch(part, fields) for part in found], fields)
 
-    ship_library(vectors.sparkSession)
+    prepare_python_steps(vectors.sparkSession)
     order, waves = [F.desc("score"), "vec_id"], []
     for first in range(0, n_blocks, tiling.blocks_per_wave):
         last = min(first + tiling.blocks_per_wave, n_blocks) - 1
