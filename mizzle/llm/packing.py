@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mizzle.llm.curve_order import curve_key, profiles_of
 from mizzle.llm.runtime import Record, map_records, scratch_table, with_text_columns
-from mizzle.llm.texts import Texts
+from mizzle.llm.texts import Texts, binary_column
 from mizzle.llm.tokens import encoder_for, id_type, read_vocabulary
 from mizzle.operators.ordered import Ordered, sum_before
 from mizzle.sources.folders import materialize
@@ -134,8 +134,6 @@ def _widened(name: str, stored_as: np.dtype) -> Column:
     def widen(packed: pa.Array) -> pa.Array:
         narrow = Texts.of(packed)
         data = np.frombuffer(narrow.data, stored_as).astype(ID)
-        offsets = (narrow.offsets * ID.itemsize // stored_as.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(packed), buffers)
+        return binary_column(data, narrow.offsets * ID.itemsize // stored_as.itemsize)
 
     return F.col(name) if stored_as == ID else widen(name)

@@ -86,6 +86,7 @@ def with_text_columns(
     @F.arrow_udf(struct)
     def from_text(texts: pa.Array) -> pa.Array:
         parts = [pa.record_batch(compute(part), fields) for part in slices(texts, slice_bytes)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_batches(parts).to_struct_array()
 
     computed = from_text(whole_text())

@@ -29,6 +29,12 @@ def slices(strings: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array
         first += count
 
 
+def binary_column(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The stretches of some bytes between consecutive offsets, without copying them."""
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 @dataclass(frozen=True)
 class Words:
     """Byte spans of words. Those of text ``i`` are ``offsets[i]`` up to ``offsets[i + 1]``."""

@@ -2,24 +2,28 @@
 
 import json
 import os
+import string
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from mizzle.llm.arrays import offsets_of
-from mizzle.llm.texts import Texts
+from mizzle.llm.texts import Texts, binary_column
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# What a worker may spend on remembering the ids of words, and what an entry costs besides its text.
-MEMORY_BYTES = 64_000_000
-ENTRY_BYTES = 140
+# What a worker may spend on remembering words and their ids, and the slots that lead to them.
+MEMORY_BYTES = 40_000_000
+MEMORY_SLOTS = 2**22
 WORDS_PER_CALL = 256
 
+_LETTERS = string.ascii_letters.encode()
 # ASCII controls and the space, and the first bytes of all other white space in UTF-8.
 _MAY_BEGIN_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 
@@ -59,8 +63,8 @@ class Encoder:
 class WordEncoder(Encoder):
     """Gives the same ids for a byte-level BPE, several times faster.
 
-    Such a tokenizer never merges across the space or line break before a word. So texts are cut
-    there, and the tokenizer is only asked for words that it has not been asked for before.
+    Such a tokenizer never merges across the space or line break before a word, nor a letter with
+    the punctuation after it. So texts are cut there, and each different word is encoded only once.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -68,20 +72,21 @@ class WordEncoder(Encoder):
         added = tokenizer.get_added_tokens_decoder()
         spelt = {number: token.content.encode() for number, token in added.items()}
         self._never_cut_before = _MAY_BEGIN_SPACE + bytes(token[0] for token in spelt.values())
+        self._marks = bytes(set(string.punctuation.encode()).difference(*spelt.values()))
         tokens = {number: token for token, number in tokenizer.get_vocab().items()} | spelt
         self._token_bytes = np.zeros(max(tokens) + 1, np.int64)
         self._token_bytes[list(tokens)] = list(map(len, tokens.values()))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._memory = _WordMemory()
 
     def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = Texts.of(strings)
         is_cut = self._safe_cuts(texts)
+        is_cut[1:-1] |= texts.among(_LETTERS)[:-1] & texts.among(self._marks)[1:]
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = Texts.of(self._ids_of(words.dictionary).take(words.indices))
+        words = binary_column(texts.data, cuts).dictionary_encode()
+        of_words = self._memory.ids_of(words.dictionary, self._encode_words)
+        encoded = Texts.of(of_words.take(words.indices))
         offsets = encoded.offsets[np.searchsorted(cuts, texts.offsets)] // 4
         return np.frombuffer(encoded.data, np.uint32), offsets
 
@@ -91,30 +96,49 @@ class WordEncoder(Encoder):
         begins_word[texts.offsets] = False
         return np.append(texts.among(b" \n") & begins_word[1:], False)
 
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        # The words met first are mostly the common ones, so the latest are forgotten.
-        while self._known_bytes > MEMORY_BYTES:
-            word, ids = self._known.popitem()
-            self._known_bytes -= ENTRY_BYTES + len(word) + len(ids)
-        keys = words.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, keys), object, len(keys))
-        missing = np.flatnonzero(~found.astype(bool))
-        learned = self._encode_words(Texts.of(words.take(missing)))
-        found[missing] = np.fromiter(learned, object, len(learned))
-        self._known.update(zip(keys[missing], learned))
-        self._known_bytes += ENTRY_BYTES * len(missing) + sum(map(len, [*keys[missing], *learned]))
-        return pa.array(found, pa.large_binary())
-
-    def _encode_words(self, words: Texts) -> list[bytes]:
+    def _encode_words(self, words: Texts) -> pa.Array:
         """Encode many words per call, and tell their ids apart by the bytes that those spell."""
         opens_call = ~self._safe_cuts(words)[words.offsets]
         opens_call[::WORDS_PER_CALL] = True
         calls = pairwise(words.offsets[opens_call].tolist())
         each = (self._plain_ids(words.data[start:end].decode()) for start, end in calls)
         ids = np.fromiter(chain.from_iterable(each), np.uint32)
-        ends = 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets)
-        data = ids.tobytes()
-        return [data[start:end] for start, end in pairwise(ends.tolist())]
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets)
+        return binary_column(ids, ends * ids.itemsize)
+
+
+class _WordMemory:
+    """Words and their ids in two Arrow columns, several times denser than a dict.
+
+    A word's hash picks a slot that names its entry. Words are compared in full, so one whose slot
+    is taken is merely encoded again. Entry 0 is the empty word, and marks a free slot.
+    """
+
+    def __init__(self) -> None:
+        self._slots = np.zeros(MEMORY_SLOTS, np.int32)
+        self._words = self._ids = pa.array([b""])
+
+    def ids_of(self, words: pa.Array, encode: Callable[[Texts], pa.Array]) -> pa.Array:
+        """The packed ids of distinct words; those not remembered are encoded and added."""
+        self._make_room()
+        spelt = Texts.of(words)
+        slots = spelt.hashes(spelt.offsets[:-1], spelt.offsets[1:]) & (MEMORY_SLOTS - 1)
+        entries = self._slots[slots]
+        is_missing = pc.not_equal(self._words.take(entries), words)
+        missing, free = np.flatnonzero(is_missing), np.flatnonzero(entries == 0)[::-1]
+        entries[missing] = len(self._words) + np.arange(len(missing))
+        new_words = words.filter(is_missing)
+        self._ids = pa.concat_arrays([self._ids, encode(Texts.of(new_words))])
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._slots[slots[free]] = entries[free]
+        return self._ids.take(entries)
+
+    def _make_room(self) -> None:
+        # The words met first are mostly the common ones, so the latest are forgotten.
+        while self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
+            n_kept = max(len(self._words) * 3 // 4, 1)
+            self._slots[self._slots >= n_kept] = 0
+            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
 
 
 @lru_cache(maxsize=1)

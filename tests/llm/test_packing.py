@@ -17,7 +17,7 @@ from mizzle.llm.hilbert import hilbert_keys
 from mizzle.llm.packing import ID, assemble_sequences, pack_documents
 from tests.llm.corpus import DOCS, SYLLABLES, prose, table
 
-PARTS = [*"   \n\n\t\r\0\xa0 　\x85.'€é😀", "the", "'s", "12", "<|endoftext|>", "<"]
+PARTS = [*"   \n\n\t\r\0\xa0 　\x85.'€é😀", "the", "'s", "12", "<|endoftext|>", *"<|,d"]
 
 
 @pytest.fixture(scope="module")
