@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 folder of the corpus tables. Its result is written as Parquet and read again by the next.
+
+In every stage, texts of any length are read whole and an empty table gives an empty table. Extra
+columns, whatever their names, pass through all stages but the last, which ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +20,46 @@ from mizzle.sources.folders import output_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn grades from the labelled documents, and drop all that are more likely junk than not."""
+    """Learn grades from the labelled documents, and drop all that are more likely junk than not.
+
+    A null text is graded as an empty one, and equal texts share their fate. With fewer than two
+    grades among the labels, nothing is dropped.
+    """
     ratings = ratings_of(read_corpus_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, fit_quality_model(docs, ratings))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near copies."""
+    """Keep the document with the least id of every group of near copies.
+
+    Of rows that share an id, one with the longest text stays. Rows without words or id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and keep ``n_chars`` true."""
+    """Replace personal data by tags, and keep ``n_chars`` true.
+
+    Every row stays, repeated ones too. A null text stays null and keeps its ``n_chars``.
+    """
     redacted = redact_personal_data(docs)
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat documents until the sources weigh 5, 2 and 1 in turn."""
+    """Thin out and repeat documents until the sources weigh 5, 2 and 1 in turn.
+
+    A repeat keeps its id. The null source comes last, a null or empty text weighs nothing, and the
+    rows of a source that share an id, or lack one, are taken equally often.
+    """
     return plan_mix(docs, cycled_weights).apply(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix and cut it into the pieces of full sequences, with ids and checksums."""
+    """Tokenize the mix and cut it into the pieces of full sequences, with ids and checksums.
+
+    A null or empty text is just the end id. Rows that share an id, or lack one, differ in ``copy``.
+    """
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 

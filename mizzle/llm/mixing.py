@@ -1,6 +1,6 @@
 """Mixing sources to target weights, where a document may belong to several sources.
 
-Documents with the same sources form a *pool*. Only the pools' sizes reach the driver, where a
+Documents with the same sources form a *pool*. Only the pools' sizes are collected, and a
 minimum-cost flow decides how much each pool gives to each source. A pool is then read in a seeded
 order, round and round, and its sources take consecutive stretches. Where each stretch ends is a
 threshold on the documents' draws, so the texts themselves are never shuffled.

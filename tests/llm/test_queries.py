@@ -13,7 +13,7 @@ from mizzle.llm.mtree import exact_top_k
 from mizzle.llm.pii import find_spans
 from mizzle.llm.vector_search import recall
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import by_id, by_sql
+from tests.llm.corpus import DOCS, by_id, by_sql, table
 
 
 @pytest.fixture(scope="module")
@@ -98,3 +98,24 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_dir, documents, o
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name in names])
     assert corpus_pipeline.run(spark, small_dir, output.path).count() == pieces.count()
+
+
+def test_the_stages_take_odd_rows_and_no_rows(spark, tmp_path):
+    long = "word " * 100_000
+    # The address is made up for the test.
+    rows = [(1, "jo@example.org", 14), (1, "jo@example.org", 14), (2, "JO@example.org", 14)]
+    rows += [(3, None, None), (4, "", 0), (None, "no id", None), (5, long, len(long))]
+    schema = f"{DOCS}, n_chars long, lang string, source string, keep int, row int, copy int"
+    odd = table(spark, [(*row, None, None, 7, 8, 9) for row in rows], schema)
+    labels = table(spark, [(1, None, None), (None, 0, 1)], "doc_id long, quality int, toxic int")
+
+    def run(name, docs):
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        return corpus_pipeline.run(spark, f"{tmp_path}/{name}", f"{tmp_path}/{name}")
+
+    assert {row.doc_id for row in run("odd", odd).collect()} == {1, 3, 4, 5, None}
+    mixed = spark.read.parquet(f"{tmp_path}/odd/mixing").collect()
+    wanted = [(1, "[EMAIL]", 7), (3, None, None), (4, "", 0), rows[-1], (None, "no id", 5)]
+    assert sorted(map(tuple, mixed), key=str) == [(*row, None, None, 7, 8, 9) for row in wanted]
+    assert run("empty", odd.limit(0)).collect() == []
