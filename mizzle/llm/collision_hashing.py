@@ -17,13 +17,14 @@ from mizzle.llm.sphere import DIAMETER, Nearest, distances, lift_queries
 from mizzle.llm.vector_search import Tiling, search_in_tiles
 
 PAGES = 128
-# Half a window's width, in radii. Near this value, collisions tell distances apart best.
-HALF_WINDOW = 1.4
+# Half the widths of a projection's two nested windows, in radii. A point in the inner one collides
+# twice, which tells distances apart better than twice as many projections would.
+HALF_WINDOWS = np.array([1.2, 1.9])
 SMALLEST_RADIUS = 0.01
 
 _TRIAL_DIRECTIONS = 2048
 _PROBES = 32
-_QUERIES_PER_COUNT = 8
+_QUERIES_PER_COUNT = 4
 
 
 @dataclass(frozen=True)
@@ -111,11 +112,12 @@ class CollisionIndex:
 
     def _frequent(self, centres: np.ndarray, radius: np.ndarray) -> np.ndarray:
         """For each query, a bitmap of the points that lie in enough of its windows."""
-        reach = np.where(radius < DIAMETER, HALF_WINDOW * radius, np.inf)
-        first = (self._highest[:, None] < (centres - reach)[..., None]).sum(axis=2)
-        beyond = (self._lowest[:, None] <= (centres + reach)[..., None]).sum(axis=2)
+        reach = HALF_WINDOWS[:, None, None] * np.where(radius < DIAMETER, radius, np.inf)
+        first = (self._highest[:, None] < (centres - reach)[..., None]).sum(-1, np.uint8)
+        beyond = (self._lowest[:, None] <= (centres + reach)[..., None]).sum(-1, np.uint8)
         lines = np.arange(len(centres))[:, None]
-        return at_least(self._before[lines, beyond] ^ self._before[lines, first], self.threshold)
+        windows = self._before[lines, beyond] ^ self._before[lines, first]
+        return at_least(windows.reshape(-1, *windows.shape[2:]), self.threshold)
 
     def _first_radius(self, k: int) -> float:
         """One step below the usual distance of a k-th neighbour, to save rounds that find none."""
@@ -157,5 +159,5 @@ def _collision_threshold(
     """The count that all but ``miss_chance`` of the points at exactly the radius reach."""
     offsets = random.normal(size=(_TRIAL_DIRECTIONS, len(directions)))
     offsets /= np.linalg.norm(offsets, axis=1, keepdims=True)
-    counts = (np.abs(offsets @ directions) <= HALF_WINDOW).sum(axis=1)
+    counts = (np.abs(offsets @ directions)[..., None] <= HALF_WINDOWS).sum(axis=(1, 2))
     return max(int(np.quantile(counts, miss_chance, method="lower")), 1)
