@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from mizzle.llm.flow import capped_targets, cheapest_flow
 from mizzle.llm.texts import WORD_PATTERN
 from mizzle.operators.columns import spare_name
-from mizzle.operators.ordered import Ordered, sum_before
+from mizzle.operators.ordered import Ordered, sum_before, top_rows
 from mizzle.sources.folders import materialize
 from mizzle.sources.tables import literal_rows
 
 Source = str | None
 Weights = Mapping[Source, float]
 
+# So many of a pool's longest lots may be stepped over where they would cut its last round short.
+LONG_LOTS = 16
+
 
 @dataclass(frozen=True)
 class MixRule:
@@ -64,7 +67,8 @@ class MixPlan:
         pool, draw = spare_name(docs, "pool"), _draw(self.seed)
 
         def serve(served: Column, stretch: Column) -> Column:
-            in_last_round = (draw <= stretch["last_draw"]) | (draw == stretch["extra_draw"])
+            is_early = (draw <= stretch["last_draw"]) & ~F.array_contains(stretch["skipped"], draw)
+            in_last_round = is_early | (draw == stretch["extra_draw"])
             times = stretch["epochs"] + F.when(in_last_round, 1).otherwise(0)
             return F.concat(served, F.array_repeat(stretch["source"], times - F.size(served)))
 
@@ -169,23 +173,53 @@ def _route(
 
 
 def _stretches(lots: DataFrame, ends: DataFrame) -> DataFrame:
-    """Turn each ``rest`` into the last draw that fits it.
+    """Turn each ``rest`` into the last draw that fits it, in the way that misses it least.
 
-    A pool's last stretch also takes the one later lot that closes its gap best, if any narrows it.
+    A pool's last stretch also takes the one lot left that closes its gap best, if any narrows it.
     """
     size, draw, rest = F.col("size"), F.col("draw"), F.col("rest")
     in_order = Ordered.by_range(lots.where(size > 0), ["pool"], ["draw"])
-    summed = in_order.scan({"before": sum_before(size)}).join(F.broadcast(ends), "pool")
-    fits = F.col("before") + size <= rest
+    summed = materialize(in_order.scan({"before": sum_before(size)}))
+    ways = _ways_to_end(summed, ends)
+    is_skipped = F.array_contains("skipped.draw", draw)
+    freed = _total_size(F.filter("skipped", lambda lot: lot["draw"] < draw))
+    fits = ~is_skipped & (F.col("before") - freed + size <= rest)
     cuts = materialize(
-        summed.groupBy(*ends.columns).agg(
+        summed.join(F.broadcast(ways), "pool")
+        .groupBy(*ways.columns)
+        .agg(
             F.max(F.when(fits, draw)).alias("last_draw"),
             (rest - F.sum(F.when(fits, size).otherwise(0))).alias("gap"),
         )
     )
-    gap, is_later = F.col("gap"), F.coalesce(draw > F.col("last_draw"), F.lit(True))
-    narrows = F.col("is_last") & is_later & (F.abs(size - gap) < gap)
-    closest = F.min(F.when(narrows, F.struct(F.abs(size - gap), draw)))["draw"].alias("extra_draw")
-    closed = lots.join(F.broadcast(cuts), "pool").groupBy(*cuts.columns).agg(closest)
-    stretch = F.struct("turn", "source", "epochs", "last_draw", "extra_draw")
-    return materialize(closed.groupBy("pool").agg(F.sort_array(F.collect_list(stretch))))
+    gap, is_left = F.col("gap"), is_skipped | F.coalesce(draw > F.col("last_draw"), F.lit(True))
+    miss = F.abs(size - gap)
+    narrows = F.col("is_last") & is_left & (miss < gap)
+    extra = F.min(F.when(narrows, F.struct(miss.alias("miss"), draw))).alias("extra")
+    closed = summed.join(F.broadcast(cuts), "pool").groupBy(*cuts.columns).agg(extra)
+
+    exceptions = F.col("skipped.draw").alias("skipped"), F.col("extra.draw").alias("extra_draw")
+    stretch = F.struct("turn", "source", "epochs", "last_draw", *exceptions)
+    flaws = F.struct(F.coalesce("extra.miss", gap), F.size("skipped"))
+    best = closed.groupBy("pool", "turn").agg(F.min_by(stretch, flaws).alias("stretch"))
+    return materialize(best.groupBy("pool").agg(F.sort_array(F.collect_list("stretch"))))
+
+
+def _ways_to_end(summed: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each end with nothing ``skipped``, and a pool's last also with the long lots across it."""
+    ranked = top_rows(summed, ["pool"], [F.desc("size"), "draw"], LONG_LOTS, "rank")
+    by_draw = F.sort_array(F.collect_list(F.struct("draw", "before", "size")))
+    longest = ranked.groupBy("pool").agg(by_draw.alias("longest"))
+
+    def step_over(skipped: Column, lot: Column) -> Column:
+        room = F.col("rest") - lot["before"] + _total_size(skipped)
+        is_across = F.col("is_last") & (room >= 0) & (room < lot["size"])
+        return F.when(is_across, F.array_append(skipped, lot)).otherwise(skipped)
+
+    nothing = F.array().cast("array<struct<draw long, before long, size long>>")
+    both = F.array_distinct(F.array(nothing, F.aggregate("longest", nothing, step_over)))
+    return ends.join(longest, "pool").withColumn("skipped", F.explode(both)).drop("longest")
+
+
+def _total_size(lots: Column) -> Column:
+    return F.aggregate(lots, F.lit(0).cast("long"), lambda total, lot: total + lot["size"])

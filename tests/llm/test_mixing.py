@@ -64,6 +64,14 @@ def test_sources_take_consecutive_stretches_of_a_pool_that_they_share(spark):
     assert served == {"aab": 50, "ab": 50} and mixes[0] == mixes[1] != mixes[2]
 
 
+def test_long_documents_do_not_cut_a_source_short(spark):
+    rows = [(n, "abcd"[n % 4], 50_000 if n < 12 else 10) for n in range(1612)]
+    docs = table(spark, rows, "doc_id long, source string, size long")
+    plan = plan_mix(docs, dict.fromkeys("abcd", 1), MixRule(share=0.02), docs["size"])
+    taken = dict(plan.apply(docs).groupBy("source").sum("size").collect())
+    assert taken == dict.fromkeys("abcd", 3080)
+
+
 def test_odd_rows_are_mixed_with_their_columns(spark):
     long = "w " * 200_000
     rows = [(1, long, "big"), (2, None, "void"), (3, "a\tb", None), (None, "c", "null")]
