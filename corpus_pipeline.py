@@ -10,6 +10,8 @@ columns, whatever their names, pass through all stages but the last, which ignor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mizzle import cli
+from mizzle.llm.datasets import recounted
 from mizzle.llm.mixing import plan_mix
 from mizzle.llm.near_duplicates import drop_near_duplicates
 from mizzle.llm.packing import pack_documents
@@ -42,8 +44,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays, repeated ones too. A null text stays null and keeps its ``n_chars``.
     """
-    redacted = redact_personal_data(docs)
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return recounted(redact_personal_data(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,3 +87,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 stage(spark, docs, sf_dir).write.mode("append").parquet(draft.path)
         docs = spark.read.parquet((output / name).path)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})

@@ -1,7 +1,7 @@
 """The command line: ``python -m mizzle.llm JOB --input DIR [--output DIR] [options]``."""
 
 from mizzle import cli
-from mizzle.llm import queries
+from mizzle.llm import datasets, queries
 
 JOBS = {
     job.__name__: job
@@ -16,6 +16,12 @@ JOBS = {
         queries.toxicity_scores,
         queries.source_mix,
         queries.packed_pieces,
+        datasets.formatted_chats,
+        datasets.good_documents,
+        datasets.deduplicated_documents,
+        datasets.redacted_documents,
+        datasets.mixed_documents,
+        datasets.training_sequences,
     )
 }
 
