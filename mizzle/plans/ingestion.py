@@ -120,8 +120,8 @@ def arrival_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     A reading is late by the time that the newest reading loaded before it lies ahead of it.
     """
     observations = with_instant(read_table(spark, data_dir, "observations"))
-    loaded = materialize(observations.select("station", "s_no", "ts").distinct())
-    in_turn = Ordered.by_serial(loaded, grid.STATION, "s_no")
+    loaded = observations.select("station", "s_no", "ts").distinct()
+    in_turn = Ordered.by_range(loaded, grid.STATION, ["s_no"])
     lateness = seconds_between("ts", "newest_ts")
     n_unreadable, n_late = F.count_if(F.col("ts").isNull()), F.count_if(lateness > 0)
     return (
