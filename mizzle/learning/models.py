@@ -167,10 +167,7 @@ class RainModel:
 
     def scores(self, examples: DataFrame) -> dict[str, dict[str, Any]]:
         """The confusion counts and the four scores on each split that has examples."""
-        known = in_split(examples, *SPLITS, TRAIN_AND_VAL)
-        outputs = self.predict(known).withColumnRenamed("target_rain", "actual")
-        scored = metrics.scores(outputs, ["split_name"]).collect()
-        return {row.split_name: row.asDict() for row in scored}
+        return scores_of([self], examples)[0]
 
     def save(self, folder: Folder) -> None:
         """Store the fitted inputs and the classifier in a new folder."""
@@ -199,3 +196,18 @@ class RainModel:
         inputs = ModelInputs.from_dict(description["inputs"])
         horizon_hours = description.get("horizon_hours", HORIZON_HOURS)
         return cls(inputs, classifier, horizon_hours, description.get("metric", DEFAULT_METRIC))
+
+
+def scores_of(models: Sequence[RainModel], examples: DataFrame) -> list[dict[str, dict[str, Any]]]:
+    """Each model's ``scores``, all from one pass over the examples."""
+    rows = in_split(examples, *SPLITS, TRAIN_AND_VAL)
+    guesses = [f"_predicted_{model_no}" for model_no in range(len(models))]
+    for model, guess in zip(models, guesses):
+        rows = model.predict(rows).select(*rows.columns, F.col("predicted").alias(guess))
+    by_model = F.posexplode(F.array(*guesses)).alias("model_no", "predicted")
+    outputs = rows.select("split_name", F.col("target_rain").alias("actual"), by_model)
+    found = [{} for _ in models]
+    for row in metrics.scores(outputs, ["model_no", "split_name"]).collect():
+        scores = row.asDict()
+        found[scores.pop("model_no")][row.split_name] = scores
+    return found

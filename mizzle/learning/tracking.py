@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mizzle.functions.run_entries import FLOW_TAG, run_metric
 from mizzle.functions.scores import DEFAULT_METRIC, SCORE_NAMES, require_score_name
 from mizzle.learning.examples import Examples
-from mizzle.learning.models import RainModel
+from mizzle.learning.models import RainModel, scores_of
 from mizzle.learning.registry import ModelRegistry
 from mizzle.operators.versions import PRODUCTION
 from mizzle.session import in_parallel
@@ -50,7 +50,7 @@ class RunLog:
     def run_trials(
         self, flow: str, trials: Sequence[Trial], examples: Examples, metric: str = DEFAULT_METRIC
     ) -> None:
-        """Fit, score, store and log the trials as the runs of a flow's own experiment.
+        """Fit and store the trials, score them in one pass, and log them as the runs of a flow.
 
         Run ids follow from the flow's name and rise with the trials. So a flow that is started
         again under its name fits only the runs that it had not stored, and logs none twice.
@@ -64,15 +64,21 @@ class RunLog:
         first_id = int(hashlib.sha256(flow.encode()).hexdigest()[:13], 16)
         trial_of = dict(enumerate(trials, first_id))
 
-        def run(run_id: int) -> dict[str, Any]:
-            if not self.artifacts(run_id).exists():
-                with self._artifacts.publishing(str(run_id)) as draft:
-                    record = _run_trial(trial_of[run_id], flow, examples, metric, draft)
-                    draft.write_json("input.json", signature)
-                    draft.write_json("run.json", {"run_id": run_id, **record})
-            return self.artifacts(run_id).read_json("run.json")
-
-        records = in_parallel(self._spark, run, trial_of)
+        def fit(run_id: int) -> RainModel:
+            if self.artifacts(run_id).exists():
+                return self.load(run_id)
+            with self._artifacts.publishing(str(run_id)) as draft:
+                draft.write_json("run.json", _new_run(run_id, trial_of[run_id], flow))
+                draft.write_json("input.json", signature)
+                model = replace(trial_of[run_id].fit(examples), metric=metric)
+                model.save(draft)
+            return model
+
+        models = in_parallel(self._spark, fit, trial_of)
+        records = [
+            {**self.artifacts(run_id).read_json("run.json"), "run_metrics": _metric_entries(scores)}
+            for run_id, scores in zip(trial_of, scores_of(models, examples.rows))
+        ]
         runs = literal_rows(self._spark, records, TABLE_SCHEMAS["experiment_runs"])
         self._log.append_new(runs.coalesce(1), "run_id")
 
@@ -105,28 +111,27 @@ class RunLog:
         return self.load(run_id)
 
 
-def _run_trial(
-    trial: Trial, flow: str, examples: Examples, metric: str, folder: Folder
-) -> dict[str, Any]:
-    started_micros = time.time_ns() // 1000
-    model = replace(trial.fit(examples), metric=metric)
-    model.save(folder)
-    metrics = {
-        f"{split}_{name}": scores[name]
-        for split, scores in sorted(model.scores(examples.rows).items())
-        for name in SCORE_NAMES
-    }
+def _new_run(run_id: int, trial: Trial, flow: str) -> dict[str, Any]:
     return {
+        "run_id": run_id,
         "experiment": flow,
         "station": ALL_STATIONS,
-        "started_at": started_micros,
+        "started_at": time.time_ns() // 1000,
         "run_status": "FINISHED",
         "model_class": trial.model_name.title().replace("_", ""),
         "run_tags": _entries("tag", {FLOW_TAG: flow, "model": trial.model_name}),
         "run_params": _entries("param", {key: str(value) for key, value in trial.params.items()}),
-        "run_metrics": _entries("metric", metrics),
     }
 
 
+def _metric_entries(by_split: Mapping[str, Mapping[str, Any]]) -> list[dict[str, Any]]:
+    metrics = {
+        f"{split}_{name}": scores[name]
+        for split, scores in sorted(by_split.items())
+        for name in SCORE_NAMES
+    }
+    return _entries("metric", metrics)
+
+
 def _entries(kind: str, values: Mapping[str, Any]) -> list[dict[str, Any]]:
     return [{f"{kind}_key": key, f"{kind}_value": value} for key, value in values.items()]

@@ -1,11 +1,14 @@
 """The jobs that compare, tune, deploy and serve models."""
 
+from collections import Counter
 from pathlib import Path
 
+from mizzle.functions.scores import CELLS
 from mizzle.learning import tuning
 from mizzle.learning.candidates import CANDIDATES, fit_linear_svc
 from mizzle.learning.examples import Examples
 from mizzle.learning.inputs import Predictors
+from mizzle.learning.models import scores_of
 from mizzle.learning.registry import REGISTERED_NAME, ModelRegistry
 from mizzle.learning.tracking import RunLog, Trial
 from mizzle.operators import versions
@@ -104,6 +107,24 @@ def test_the_best_run_becomes_the_next_production_version(spark, tmp_path, outpu
     assert len(run_log.artifacts(run_id).read_json("input.json")["examples"]) == 3
 
 
+def test_models_are_scored_together_in_one_pass(spark, tiny_dir):
+    examples = Examples.of_stored_set(read_table(spark, tiny_dir, "prepared_rows"))
+    models = [CANDIDATES[name](examples) for name in ("decision_tree", "linear_svc")]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    together = scores_of(models, examples.rows.mapInArrow(counted, examples.rows.schema))
+    assert rows_read.value == examples.rows.count()
+    for model, by_split in zip(models, together):
+        outputs = model.predict(examples.rows).where("split_name = 'val'").collect()
+        counts = Counter((row.target_rain, row.predicted) for row in outputs)
+        assert all(by_split["val"][cell] == counts[pair] for cell, pair in CELLS.items())
+
+
 def test_proposals_cover_the_whole_search_space():
     proposals = tuning.propose_settings(200)
     assert {p.min_samples_leaf for p in proposals} == set(range(5, 101, 5))
