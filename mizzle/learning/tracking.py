@@ -56,6 +56,8 @@ class RunLog:
         again under its name fits only the runs that it had not stored, and logs none twice.
         """
         require_score_name(metric)
+        if self._log.parts() and self.runs(flow).count() >= len(trials):
+            return
         inputs = examples.sample(EXAMPLE_ROWS).select(*examples.predictors.columns)
         signature = {
             "schema": inputs.schema.jsonValue(),
