@@ -43,8 +43,12 @@ def fill_first_rows(series: Ordered, columns: Sequence[str], n_rows: int) -> Dat
 
 def impute(series: Ordered, features: Sequence[str] = FEATURES) -> DataFrame:
     """Carry features and weather forward, and code the filled weather as ``is_rain``."""
-    coded = series.with_columns({"is_rain": label_state(F.col("weather"))})
-    filled = carry_forward(coded, [*features, "is_rain"])
+    return impute_coded(series.with_columns({"is_rain": label_state(F.col("weather"))}), features)
+
+
+def impute_coded(series: Ordered, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The same for a series whose ``is_rain`` already holds the ``label_state`` of its weather."""
+    filled = carry_forward(series, [*features, "is_rain"])
     return filled.withColumn("is_rain", state_code(F.col("is_rain")))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mizzle.functions.times import HOUR, period_number, plus_hours, seconds_between
 from mizzle.operators.key_sets import KeySet
-from mizzle.operators.ordered import BLOCK_HOURS, Ordered, hour_block, sum_before
+from mizzle.operators.ordered import BLOCK, BLOCK_HOURS, Ordered, hour_block, sum_before
 from mizzle.operators.readings import as_series_values, keep_last, readable_rows, with_instant
 from mizzle.schema import SERIES_VALUES
 from mizzle.session import shuffle_width
@@ -21,6 +21,7 @@ from mizzle.sources.folders import materialize
 STATION = ("station",)
 GRID_POSITION = ("hour_no", "n_hours")
 OVERLAP_BLOCK = "_overlap_block"
+FLOOD_ROWS = 2**18
 
 
 def spans(readings: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
@@ -75,6 +76,49 @@ def hourly_series(
     return lay_on_grid(as_series_values(readable_rows(observations)), columns, within=within)
 
 
+def hourly_blocks(
+    observations: DataFrame,
+    columns: Sequence[Column | str] = SERIES_VALUES,
+    overlap: int = 0,
+    flood_rows: int = FLOOD_ROWS,
+) -> Ordered:
+    """The rows of ``hourly_series`` in blocks of hours, for one shuffle in place of three.
+
+    The readings go straight to their block, and the grid travels as one row per block. There it is
+    unrolled and takes the last reading of each hour. A block of more than ``flood_rows`` readings
+    would overload that task, so many tasks first reduce it to one reading per instant.
+
+    ``columns`` may be computed from a reading's values. Text among them makes every reader of the
+    blocks sort them, so it pays to code labels first. With an ``overlap``, the blocks are those of
+    ``overlapping_blocks`` for so many hours.
+    """
+    slot, block = ["ts", "station"], OVERLAP_BLOCK if overlap else BLOCK
+    readings = as_series_values(readable_rows(observations)).select(*slot, "s_no", *columns)
+    names = readings.drop(*slot, "s_no").columns
+
+    key = F.xxhash64("station", hour_block()).alias("key")
+    ends = F.array(F.min("ts"), F.max("ts")).alias("ends")
+    loads = materialize(readings.groupBy("station", key).agg(ends, F.count("*").alias("n_rows")))
+    floods = loads.where(F.col("n_rows") > flood_rows)
+    if not floods.isEmpty():
+        flooded, others = KeySet(floods, "key").divide(readings.select("*", key))
+        readings = others.drop("key").union(keep_last(flooded, slot, "s_no", ["s_no", *names]))
+    runs = _cut_at_blocks(spans(loads.withColumn("ts", F.explode("ends"))), overlap, block)
+
+    # A reading has no hours to unroll, so it stays one row at its own instant.
+    instant = F.coalesce("ts", plus_hours("first_ts", F.col("hour_no"))).alias("ts")
+    position = [F.max(name).alias(name) for name in GRID_POSITION]
+    instants = (
+        readings.withColumn(block, _each_block(overlap))
+        .unionByName(runs, allowMissingColumns=True)
+        .repartition("station", block)
+        .withColumn("hour_no", F.explode_outer(F.sequence("first_no", "last_no")))
+        .groupBy("station", block, instant)
+        .agg(*position, *[F.max_by(name, "s_no").alias(name) for name in names])
+    )
+    return Ordered(instants.where(F.col("hour_no").isNotNull()), STATION, ["ts"], block)
+
+
 def hourly_records(records: DataFrame) -> DataFrame:
     """The records of files as such a series; the last by ``file_name`` and ``row_no`` counts."""
     position = F.struct("file_name", "row_no", "file_id").alias("position")
@@ -170,8 +214,7 @@ def overlapping_blocks(series: DataFrame, keys: Sequence[str], hours: int) -> Or
 
     Two rows that lie ``hours`` apart then meet in exactly one block.
     """
-    own, ahead = _block_at(0, hours), _block_at(hours, hours)
-    copied = series.withColumn(OVERLAP_BLOCK, F.explode(F.sequence(own, ahead)))
+    copied = series.withColumn(OVERLAP_BLOCK, _each_block(hours))
     return Ordered(copied, keys, ["ts"], OVERLAP_BLOCK)
 
 
@@ -193,6 +236,24 @@ def hours_later(series: DataFrame, column: str, name: str, hours: int) -> DataFr
     return shifted.where(F.col(OVERLAP_BLOCK) == _block_at(hours, hours)).drop(OVERLAP_BLOCK)
 
 
+def _cut_at_blocks(runs: DataFrame, overlap: int, block: str) -> DataFrame:
+    """A row per span and block that it reaches, with the hours ``first_no`` to ``last_no``."""
+    size, last = max(BLOCK_HOURS, overlap), F.col("n_hours") - 1
+    into_block = F.pmod(period_number("first_ts", HOUR), F.lit(size))
+    border = F.col("border")
+    parts = {
+        block: period_number(plus_hours("first_ts", border), size * HOUR),
+        "first_no": F.greatest(border - overlap, F.lit(0)),
+        "last_no": F.least(border + size - 1, last),
+    }
+    borders = F.explode(F.sequence(-into_block, last + overlap, F.lit(size)))
+    return runs.withColumn("border", borders).withColumns(parts).drop("border")
+
+
+def _each_block(overlap: int) -> Column:
+    return F.explode(F.sequence(_block_at(0, overlap), _block_at(overlap, overlap)))
+
+
 def _block_at(hours_ahead: int, overlap: int) -> Column:
     return period_number(plus_hours("ts", hours_ahead), max(BLOCK_HOURS, overlap) * HOUR)
 

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mizzle.functions.labels import label_state, state_code
 from mizzle.operators.filling import carry_forward
-from mizzle.operators.grid import OVERLAP_BLOCK, STATION, overlapping_blocks
+from mizzle.operators.grid import OVERLAP_BLOCK, STATION, hourly_blocks, overlapping_blocks
+from mizzle.operators.ordered import Ordered
 from mizzle.schema import HORIZON_HOURS, TRAIN_AND_VAL, TRAIN_SHARE, VAL_SHARE
 
 
@@ -35,10 +36,38 @@ def label_and_split(
     The target is the code of the weather ``horizon_hours`` later, with missing labels carried
     forward. The values of the series themselves stay unfilled.
     """
+    coded = series.select("*", _weather_state())
+    return _label_blocks(overlapping_blocks(coded, keys, rule.horizon_hours), rule)
+
+
+def label_observations(
+    observations: DataFrame, columns: Sequence[str], rule: SplitRule = SplitRule()
+) -> DataFrame:
+    """``label_and_split`` for some columns of the observations' hourly series, in one shuffle."""
+    coded = hourly_blocks(observations, [*columns, _weather_state()], rule.horizon_hours)
+    return _label_blocks(coded, rule)
+
+
+def merge_train_and_val(rows: DataFrame) -> DataFrame:
+    """Join the training and the validation split into one, ``train_val``."""
+    split = F.col("split_name")
+    return rows.withColumn(
+        "split_name", F.when(split.isin("train", "val"), TRAIN_AND_VAL).otherwise(split)
+    )
+
+
+def in_split(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows of the named splits."""
+    return rows.where(F.col("split_name").isin(*names))
+
+
+def _weather_state() -> Column:
+    return label_state(F.col("weather")).alias("_state")
+
+
+def _label_blocks(coded: Ordered, rule: SplitRule) -> DataFrame:
     horizon = rule.horizon_hours
-    blocks = overlapping_blocks(series, keys, horizon)
-    coded = blocks.with_columns({"_state": label_state(F.col("weather"))})
-    in_block = Window.partitionBy(*keys, OVERLAP_BLOCK).orderBy("ts")
+    in_block = Window.partitionBy(*coded.keys, OVERLAP_BLOCK).orderBy("ts")
 
     n_rows = F.col("n_hours") - horizon
     train_end = F.floor(n_rows * float(rule.train_share))
@@ -59,16 +88,3 @@ def label_and_split(
         .where(F.col("_target_ts").isNotNull())
         .drop("_state", "_target_ts", OVERLAP_BLOCK, "hour_no", "n_hours")
     )
-
-
-def merge_train_and_val(rows: DataFrame) -> DataFrame:
-    """Join the training and the validation split into one, ``train_val``."""
-    split = F.col("split_name")
-    return rows.withColumn(
-        "split_name", F.when(split.isin("train", "val"), TRAIN_AND_VAL).otherwise(split)
-    )
-
-
-def in_split(rows: DataFrame, *names: str) -> DataFrame:
-    """The rows of the named splits."""
-    return rows.where(F.col("split_name").isin(*names))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mizzle.functions.labels import rain_code
-from mizzle.operators.filling import blank_flagged, fill_first_rows, impute, interpolate
+from mizzle.functions.labels import label_state, rain_code
+from mizzle.operators.filling import blank_flagged, fill_first_rows, impute_coded, interpolate
 from mizzle.operators.grid import (
-    GRID_POSITION,
     STATION,
+    hourly_blocks,
     hourly_rows_at,
     hourly_series,
     hours_earlier,
@@ -26,10 +26,11 @@ def impute_hourly_series(spark: SparkSession, data_dir: str, *, head_rows: int =
     No value comes from the future, so the series is fit for scoring. The exception is the first
     ``head_rows`` rows of a station, whose missing features take the next value there is.
     """
-    hourly = hourly_series(read_table(spark, data_dir, "observations")).drop(*GRID_POSITION)
+    state = label_state(F.col("weather")).alias("is_rain")
+    hourly = hourly_blocks(read_table(spark, data_dir, "observations"), [*FEATURES, state])
     if head_rows > 1:
-        hourly = materialize(fill_first_rows(Ordered.by_hour(hourly, STATION), FEATURES, head_rows))
-    return impute(Ordered.by_hour(hourly, STATION)).select("station", "ts", *FEATURES, "is_rain")
+        hourly = Ordered.by_hour(materialize(fill_first_rows(hourly, FEATURES, head_rows)), STATION)
+    return impute_coded(hourly).select("station", "ts", *FEATURES, "is_rain")
 
 
 def clean_by_interpolation(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mizzle.functions.values import sensor_value
 from mizzle.operators import data_checks
 from mizzle.operators.columns import unify_nulls
-from mizzle.operators.grid import STATION, gathered, hourly_series
+from mizzle.operators.grid import STATION, hourly_blocks, hourly_series
 from mizzle.operators.neighbours import isolation, nearest_neighbours
 from mizzle.operators.scaling import fit_scaling, scale_per_station
 from mizzle.schema import FEATURES, SCALED_FEATURES, SOURCE_FIELDS
@@ -28,7 +28,7 @@ def data_integrity_report(
     They look for constant columns, repeated rows, several spellings of null or of a label, labels
     of symbols only, and features that say the same. Writes ``integrity``; a failure only warns.
     """
-    hourly = hourly_series(read_table(spark, data_dir, "observations"))
+    hourly = hourly_blocks(read_table(spark, data_dir, "observations")).rows
     return report_integrity(hourly, output_folder(spark, output_dir))
 
 
@@ -77,7 +77,7 @@ def check_string_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cells of each station's hourly series that lie far outside its quartiles."""
-    hourly = hourly_series(read_table(spark, data_dir, "observations"), FEATURES)
+    hourly = hourly_blocks(read_table(spark, data_dir, "observations"), FEATURES).rows
     return data_checks.cells_beyond_fences(hourly)
 
 
@@ -92,9 +92,9 @@ def check_outlier_samples(
     they do from theirs. The zero of a failed sensor is a missing value. Hours without any feature
     are listed with no score.
     """
-    hourly = hourly_series(read_table(spark, data_dir, "observations"), FEATURES)
-    hourly = hourly.select("station", "ts", *FEATURES, F.unix_seconds("ts").alias("point_id"))
-    hourly = materialize(gathered(hourly))
+    hourly = hourly_blocks(read_table(spark, data_dir, "observations"), FEATURES).rows
+    point_id = F.unix_seconds("ts").alias("point_id")
+    hourly = materialize(hourly.select("station", "ts", *FEATURES, point_id))
     working = hourly.withColumns({name: sensor_value(name, F.col(name)) for name in FEATURES})
     measured = working.dropna("all", subset=list(FEATURES))
     scaled = scale_per_station(measured, fit_scaling(measured, STATION), "ts")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mizzle.functions.times import utc_date
 from mizzle.functions.values import blank_to_null
 from mizzle.operators.columns import unify_nulls
-from mizzle.operators.grid import STATION, gathered, hourly_series
+from mizzle.operators.grid import STATION, hourly_blocks
 from mizzle.operators.ordered import Ordered, sum_before, total
 from mizzle.operators.statistics import (
     QUARTILES,
@@ -80,8 +80,8 @@ def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact summary statistics of each feature of each station's hourly series."""
-    hourly = hourly_series(read_table(spark, data_dir, "observations"), FEATURES)
-    return describe(feature_histogram(gathered(hourly)), ["station", "feature"])
+    hourly = hourly_blocks(read_table(spark, data_dir, "observations"), FEATURES).rows
+    return describe(feature_histogram(hourly), ["station", "feature"])
 
 
 def describe_measures_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,11 +137,11 @@ def yearly_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A slice includes both New Year midnights, so that consecutive charts join up.
     """
-    hourly = hourly_series(read_table(spark, data_dir, "observations"), FEATURES)
+    hourly = hourly_blocks(read_table(spark, data_dir, "observations"), FEATURES).rows
     year = F.year(utc_date("ts"))
     year_just_before = F.year(utc_date(F.timestamp_seconds(F.unix_seconds("ts") - 1)))
     first_year = F.when(F.col("hour_no") > 0, year_just_before).otherwise(year)
-    sliced = gathered(hourly).withColumn("slice_year", F.explode(F.sequence(first_year, year)))
+    sliced = hourly.withColumn("slice_year", F.explode(F.sequence(first_year, year)))
 
     def summary(value: Column) -> dict[str, Column]:
         return {

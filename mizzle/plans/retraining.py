@@ -12,7 +12,7 @@ from mizzle.learning.registry import REGISTERED_NAME, ModelRegistry
 from mizzle.learning.tracking import RunLog
 from mizzle.learning.tuning import TRIALS, forest_trials
 from mizzle.operators.bucket_rules import is_dataset_in
-from mizzle.operators.grid import hourly_records
+from mizzle.operators.grid import gathered, hourly_records
 from mizzle.operators.splits import SplitRule, label_and_split
 from mizzle.operators.versions import PRODUCTION, STAGING
 from mizzle.plans.buckets import compact, due_stations
@@ -62,7 +62,7 @@ def retrain_and_deploy(
     buckets.receive(source, data_dir)
     due = due_stations(buckets, output)
     if not due.isEmpty():
-        report_integrity(_hourly_series_in(buckets, "prod"), output)
+        report_integrity(gathered(_hourly_series_in(buckets, "prod")), output)
         compact(buckets, due)
 
     compaction = buckets.last_compaction()

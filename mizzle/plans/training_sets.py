@@ -7,7 +7,7 @@ from mizzle.operators.columns import unify_nulls
 from mizzle.operators.grid import hourly_series, lay_on_grid
 from mizzle.operators.key_sets import KeySet
 from mizzle.operators.readings import as_series_values, readable_rows
-from mizzle.operators.splits import SplitRule, label_and_split
+from mizzle.operators.splits import SplitRule, label_and_split, label_observations
 from mizzle.schema import FEATURES, HORIZON_HOURS, SERIES_VALUES, TRAIN_SHARE, VAL_SHARE
 from mizzle.sources.deliveries import CHUNK_STATE, BucketSource
 from mizzle.sources.folders import Folder, materialize, output_folder
@@ -46,10 +46,10 @@ def rain_rate_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Splits with very different rates warn that a test score will not mean what it seems to.
     """
-    labels = hourly_series(read_table(spark, data_dir, "observations"), ["weather"])
+    observations = read_table(spark, data_dir, "observations")
     n_labelled, n_rain = F.count("target_rain"), F.count_if(F.col("target_rain") == 1)
     return (
-        label_and_split(labels)
+        label_observations(observations, columns=[])
         .groupBy("station", "split_name")
         .agg(
             F.count("*").alias("n_rows"),

@@ -46,8 +46,8 @@ def test_rain_rates_read_few_columns_and_stay_in_the_jvm(spark, tiny_dir):
 @pytest.mark.parametrize(
     "name, n_scans",
     [
-        ("rain_rate_by_split", 2),
-        ("impute_hourly_series", 2),
+        ("rain_rate_by_split", 1),
+        ("impute_hourly_series", 1),
         ("persistence_by_horizon", 2),
         ("missing_hours", 2),
         ("reading_intervals", 1),
@@ -62,6 +62,13 @@ def test_both_levels_of_a_scan_share_their_input(spark, tiny_dir, capsys, name,
     assert re.search(r"ReusedExchange .*hashpartitioning\(station#\d+, \w*_block", executed)
 
 
+@pytest.mark.parametrize("name", ["rain_rate_by_split", "impute_hourly_series", "yearly_slices"])
+def test_hourly_rows_are_shuffled_only_to_their_block(spark, tiny_dir, name):
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plans_of(spark, name, tiny_dir))
+    assert any(keys.endswith("_block") for keys in shuffles)
+    assert not any("ts" in keys.split(", ") for keys in shuffles)
+
+
 @pytest.mark.parametrize(
     "name", ["rain_rate_by_split", "impute_hourly_series", "arrival_order_check", "check_roc_auc"]
 )
