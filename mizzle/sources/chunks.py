@@ -9,7 +9,7 @@ from mizzle.operators.messages import ARRIVAL_ORDER
 from mizzle.operators.ordered import BLOCK, Ordered, sum_before, total
 from mizzle.schema import SOURCE_FIELDS
 from mizzle.session import shuffle_width
-from mizzle.sources.csv_datasets import as_source_fields, write_csv
+from mizzle.sources.csv_datasets import as_source_fields, write_small_partitions
 from mizzle.sources.folders import Folder, materialize
 from mizzle.sources.stores import AppendOnlyTable, MergedTable
 
@@ -44,7 +44,7 @@ class DailyChunks:
         def write(draft: Folder) -> None:
             # The checkpoint keeps the constant batch in the sort order, which the writer relies on.
             lines = as_source_fields(materialize(ranges).sortWithinPartitions(*order), *partition)
-            write_csv(lines, draft, partition_by=partition)
+            write_small_partitions(lines, draft, partition)
 
         self._staged.add(write, batch_no)
         self._staged.location(batch_no).publish_partitions(self._datasets)

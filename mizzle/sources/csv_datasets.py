@@ -1,7 +1,12 @@
 """CSV datasets that jobs write, in a dialect that reads back without loss."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
+from pathlib import Path
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,6 +39,41 @@ def write_csv(
     writer.options(**_dialect(separator), maxRecordsPerFile=ROWS_PER_FILE).csv(folder.path)
 
 
+def write_small_partitions(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> None:
+    """``write_csv`` into a new folder, for very many partitions of a few rows each.
+
+    Each task's rows must be sorted by partition, and the values must be fit for folder names.
+
+    On a mounted file system, Hadoop without its native library starts a process to set the mode of
+    every file and folder. That takes far longer than the rows do, so there tasks write directly.
+    """
+    root, rows_per_file = folder.mounted_path, ROWS_PER_FILE
+    if root is None:
+        write_csv(rows, folder, partition_by=partition_by)
+        return
+    fields = [name for name in rows.columns if name not in partition_by]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        placed = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for place, group in groupby(placed, itemgetter(0)):
+            partition, lines = Path(root, place), (f"{line}\n" for _, line in group)
+            partition.mkdir(parents=True, exist_ok=True)
+            for file_no, first in enumerate(lines):
+                # Every attempt of a task gives a whole file the same name, so none doubles rows.
+                draft = partition / f".attempt-{task.taskAttemptId()}"
+                with draft.open("w", encoding="utf-8", newline="") as file:
+                    file.write(f"{','.join(fields)}\n{first}")
+                    file.writelines(islice(lines, rows_per_file - 1))
+                draft.replace(partition / f"part-{task.partitionId():05d}-c{file_no:03d}.csv")
+        yield from ()
+
+    levels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in partition_by]
+    line = F.to_csv(F.struct(*fields), _dialect(","))
+    lines = rows.select(F.concat_ws("/", *levels).alias("place"), line.alias("line"))
+    lines.mapInArrow(write, "place string").collect()
+
+
 def read_csv(folder: Folder, schema: StructType | str, separator: str = ",") -> DataFrame:
     """Read what ``write_csv`` wrote. A header or value that breaks the schema is an error.
 

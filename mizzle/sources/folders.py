@@ -29,6 +29,12 @@ class Folder:
         """The absolute location, with its scheme."""
         return self._file_system.makeQualified(self._location).toUri().toASCIIString()
 
+    @property
+    def mounted_path(self) -> str | None:
+        """The absolute path, if the folder is one that the operating system itself can open."""
+        location = self._file_system.makeQualified(self._location).toUri()
+        return location.getPath() if location.getScheme() == "file" else None
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._file_system.exists(self._location)
