@@ -5,6 +5,7 @@ its latest instant at most. A *span* describes such a run of hours by ``first_ts
 Every grid row knows its ``hour_no`` from 0 by arithmetic, so nothing is sorted to number it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,14 @@ from pyspark.sql import functions as F
 
 from mizzle.functions.times import HOUR, period_number, plus_hours, seconds_between
 from mizzle.operators.key_sets import KeySet
-from mizzle.operators.ordered import BLOCK, BLOCK_HOURS, Ordered, hour_block, sum_before
+from mizzle.operators.ordered import (
+    BLOCK,
+    BLOCK_HOURS,
+    Ordered,
+    hour_block,
+    shuffled_by,
+    sum_before,
+)
 from mizzle.operators.readings import as_series_values, keep_last, readable_rows, with_instant
 from mizzle.schema import SERIES_VALUES
 from mizzle.session import shuffle_width
@@ -22,6 +30,7 @@ STATION = ("station",)
 GRID_POSITION = ("hour_no", "n_hours")
 OVERLAP_BLOCK = "_overlap_block"
 FLOOD_ROWS = 2**18
+TASK_ROWS = 2**19
 
 
 def spans(readings: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
@@ -81,6 +90,7 @@ def hourly_blocks(
     columns: Sequence[Column | str] = SERIES_VALUES,
     overlap: int = 0,
     flood_rows: int = FLOOD_ROWS,
+    task_rows: int = TASK_ROWS,
 ) -> Ordered:
     """The rows of ``hourly_series`` in blocks of hours, for one shuffle in place of three.
 
@@ -88,6 +98,9 @@ def hourly_blocks(
     unrolled and takes the last reading of each hour. A block of more than ``flood_rows`` readings
     would overload that task, so many tasks first reduce it to one reading per instant.
 
+    Readings shrink to a few bytes in a shuffle and the grid to nothing, so Spark would give a task
+    millions of hours. They are counted instead, and a task gets about ``task_rows`` at most.
+
     ``columns`` may be computed from a reading's values. Text among them makes every reader of the
     blocks sort them, so it pays to code labels first. With an ``overlap``, the blocks are those of
     ``overlapping_blocks`` for so many hours.
@@ -99,8 +112,15 @@ def hourly_blocks(
     key = F.xxhash64("station", hour_block()).alias("key")
     ends = F.array(F.min("ts"), F.max("ts")).alias("ends")
     loads = materialize(readings.groupBy("station", key).agg(ends, F.count("*").alias("n_rows")))
-    floods = loads.where(F.col("n_rows") > flood_rows)
-    if not floods.isEmpty():
+    n_hours = _grid_hours(F.min(F.col("ends")[0]), F.max(F.col("ends")[1]))
+    stations = loads.groupBy("station").agg(
+        F.greatest(n_hours, F.sum("n_rows")).alias("size"), F.max("n_rows").alias("fullest")
+    )
+    size, fullest = stations.agg(F.sum("size"), F.max("fullest")).fillna(0).first()
+    cores = observations.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores * math.ceil(size / task_rows / cores) if size > task_rows else None
+    if fullest > flood_rows:
+        floods = loads.where(F.col("n_rows") > flood_rows)
         flooded, others = KeySet(floods, "key").divide(readings.select("*", key))
         readings = others.drop("key").union(keep_last(flooded, slot, "s_no", ["s_no", *names]))
     runs = _cut_at_blocks(spans(loads.withColumn("ts", F.explode("ends"))), overlap, block)
@@ -111,12 +131,12 @@ def hourly_blocks(
     instants = (
         readings.withColumn(block, _each_block(overlap))
         .unionByName(runs, allowMissingColumns=True)
-        .repartition("station", block)
+        .transform(shuffled_by, ["station", block], n_tasks)
         .withColumn("hour_no", F.explode_outer(F.sequence("first_no", "last_no")))
         .groupBy("station", block, instant)
         .agg(*position, *[F.max_by(name, "s_no").alias(name) for name in names])
     )
-    return Ordered(instants.where(F.col("hour_no").isNotNull()), STATION, ["ts"], block)
+    return Ordered(instants.where(F.col("hour_no").isNotNull()), STATION, ["ts"], block, n_tasks)
 
 
 def hourly_records(records: DataFrame) -> DataFrame:

@@ -103,6 +103,8 @@ class Ordered:
     keys: Sequence[str]
     order: Sequence[str]
     block: str = BLOCK
+    n_tasks: int | None = None
+    """How many tasks share the blocks; by default Spark decides."""
 
     @classmethod
     def by_hour(cls, rows: DataFrame, keys: Sequence[str]) -> "Ordered":
@@ -148,7 +150,7 @@ class Ordered:
     def scan(self, folds: Mapping[str, Fold]) -> DataFrame:
         """The rows with a column for each fold. A row with a null key is in no group."""
         block_keys = [*self.keys, self.block]
-        shared = replace(self, rows=_shared_shuffle(self.rows, block_keys))
+        shared = replace(self, rows=_shared_shuffle(self.rows, block_keys, self.n_tasks))
         outer = {name: f"_outer_{name}" for name in folds}
         from_other_blocks = shared.summarise(folds, self.block).select(
             *block_keys,
@@ -196,7 +198,12 @@ def top_rows(
     return rows.withColumn(name, rank).where(F.col(name) <= count)
 
 
-def _shared_shuffle(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def shuffled_by(rows: DataFrame, keys: Sequence[str], n_tasks: int | None) -> DataFrame:
+    """Rows partitioned by keys, for so many tasks or else as many as Spark chooses."""
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
+
+
+def _shared_shuffle(rows: DataFrame, keys: Sequence[str], n_tasks: int | None) -> DataFrame:
     """Partition rows by keys in such a way that all readers of the result share one shuffle.
 
     Spark reuses a shuffle only among readers that want the same rows and columns. So the null test
@@ -204,7 +211,8 @@ def _shared_shuffle(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     others = [name for name in rows.columns if name not in keys]
     keyed = rows.where(reduce(and_, [F.col(key).isNotNull() for key in keys]))
-    return keyed.repartition(*keys).select(*keys, F.stack(F.lit(1), *others).alias(*others))
+    unpruned = F.stack(F.lit(1), *others).alias(*others)
+    return shuffled_by(keyed, keys, n_tasks).select(*keys, unpruned)
 
 
 def _last_value(values: Column, position: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from mizzle.operators.filling import carry_forward
 from mizzle.operators.grid import STATION, hourly_blocks, hourly_series, overlapping_blocks
 from mizzle.operators.ordered import BLOCK_HOURS, Ordered
 from mizzle.sources.tables import read_table
@@ -38,3 +39,14 @@ def test_blocks_hold_the_rows_of_the_whole_grid(observations, overlap, flood_row
     order = [(name, "ascending") for name in ("station", cut.block, "ts")]
     found = laid.rows.select(cut.rows.columns).toArrow().sort_by(order)
     assert found.to_pylist() == cut.rows.toArrow().sort_by(order).to_pylist()
+
+
+def test_the_tasks_of_a_scan_follow_the_number_of_hours(observations):
+    def filled(**options):
+        return carry_forward(hourly_blocks(observations, **options), ["temperature"])
+
+    few, many = filled(), filled(task_rows=400)
+    order = [("station", "ascending"), ("ts", "ascending")]
+    expected = few.toArrow().sort_by(order)
+    assert many.rdd.getNumPartitions() >= len(expected) / 400 > few.rdd.getNumPartitions()
+    assert many.toArrow().sort_by(order).equals(expected)
