@@ -4,6 +4,9 @@ A station's points are halved at medians until every *cell* is small. Each point
 own cell. That gives it a radius within which its true neighbours lie, and it then visits just those
 other cells that the radius reaches. No search ever holds more than a few cells.
 
+A station that fits into one cell, which holds about fifteen years of hours, needs none of this. Its
+points are shuffled once, and neither they nor their neighbours are stored on the way.
+
 Points are rows of ``station``, a ``point_id`` unique in the station, and an array ``point``.
 """
 
@@ -16,17 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mizzle.operators.cell_search import search_cell
 from mizzle.operators.columns import stack_tables
 from mizzle.operators.joins import LANE
 from mizzle.session import shuffle_width
 from mizzle.sources.folders import materialize
 
-CELL_POINTS = 2048
+CELL_POINTS = 2**17
 
 # Equal coordinates are told apart by a shift of at most this much, so that they too can be halved.
 _JITTER = 1e-6
-_CELLS_PER_TASK = 16
-_SEEKERS_AT_ONCE = 128
+_CELLS_PER_TASK = 2
 _CELL = ["station", "cell"]
 _FOUND = "station string, point_id long, neighbours array<struct<distance double, point_id long>>"
 
@@ -48,26 +51,26 @@ class _Level(NamedTuple):
 def nearest_neighbours(
     points: DataFrame, dimensions: int, k: int, cell_points: int = CELL_POINTS
 ) -> DataFrame:
-    """For each point, ``neighbours``: the ``distance`` and ``point_id`` of the k nearest others."""
+    """For each point, ``neighbours``: the ``distance`` and ``point_id`` of the k nearest others.
+
+    Where a station lies ``in_one_cell``, the search also knows ``other_distance``: how far the
+    point's neighbours lie from theirs on average.
+    """
     if k < 1:
         raise ValueError("a point needs at least one neighbour")
-    placed, levels = _halve(points, dimensions, cell_points)
-    width = shuffle_width(points.sparkSession)
-    unbounded = placed.repartition(width, *_CELL).withColumn("radius", F.lit(math.inf))
-    residents = _pack(unbounded, _CELL, "residents")
-    at_home = materialize(_search(residents.withColumn("seekers", F.col("residents")), k))
-
-    radius = F.coalesce(F.get("neighbours", k - 1)["distance"], F.lit(math.inf))
-    reach = at_home.select("station", "point_id", radius.alias("radius"))
-    restless = placed.where(F.col("cell") > 1).join(reach, ["point_id", "station"])
-    visits = _cells_in_reach(restless.where(F.col("radius") > 0), levels)
-    grouped = visits.withColumn("party", F.floor(F.col("home") / _CELLS_PER_TASK))
-    parties = _pack(grouped, [*_CELL, "party"], "seekers").repartition(width, *_CELL)
-    abroad = _search(parties.join(residents.hint("merge"), _CELL), k)
-
-    candidates = F.sort_array(F.flatten(F.collect_list("neighbours")))
-    found = at_home.unionByName(abroad.where(F.size("neighbours") > 0))
-    return found.groupBy("point_id", "station").agg(F.slice(candidates, 1, k).alias("neighbours"))
+    sizes = materialize(points.groupBy("station").count())
+    is_large = F.col("count") > cell_points
+    n_points, n_large = sizes.agg(F.sum("count"), F.count_if(is_large)).first()
+    n_tasks = math.ceil((n_points or 0) / CELL_POINTS)
+    n_tasks = max(n_tasks, points.sparkSession.sparkContext.defaultParallelism)
+    if not n_large:
+        return _search_stations(points, k, n_tasks)
+    # Each of these stations stands for more than a cell of points, so they are few.
+    large = F.broadcast(sizes.where(is_large).select("station"))
+    return stack_tables(
+        _search_stations(points.join(large, "station", "left_anti"), k, n_tasks),
+        _search_cells(points.join(large, "station", "left_semi"), dimensions, k, cell_points),
+    )
 
 
 def isolation(neighbourhoods: DataFrame) -> DataFrame:
@@ -78,19 +81,68 @@ def isolation(neighbourhoods: DataFrame) -> DataFrame:
     """
     distance_sum = F.aggregate("neighbours.distance", F.lit(0.0), lambda a, b: a + b)
     mean_distance = F.try_divide(distance_sum, F.size("neighbours")).alias("mean_distance")
+    own = ["station", "point_id", mean_distance]
+    # The flag is a constant of each search, so either filter leaves only one of them to run.
+    known = neighbourhoods.where("in_one_cell").select(*own, "other_distance")
     ids = F.col("neighbours.point_id").alias("others")
-    measured = materialize(neighbourhoods.select("station", "point_id", mean_distance, ids))
+    measured = materialize(neighbourhoods.where(~F.col("in_one_cell")).select(*own, ids))
     links = measured.withColumn("other", F.explode_outer("others"))
     others = measured.select(
         "station", F.col("point_id").alias("other"), F.col("mean_distance").alias("other_distance")
     )
-    # The small addition keeps the ratio defined amid equal points.
-    ratio = (F.max("mean_distance") + _JITTER) / (F.avg("other_distance") + _JITTER)
-    return (
+    looked_up = (
         links.join(others, ["other", "station"], "left")
         .groupBy("station", "point_id")
-        .agg(F.max("mean_distance").alias("mean_distance"), ratio.alias("isolation"))
+        .agg(F.max("mean_distance"), F.avg("other_distance"))
     )
+    # The small addition keeps the ratio defined amid equal points.
+    ratio = (F.col("mean_distance") + _JITTER) / (F.col("other_distance") + _JITTER)
+    return known.union(looked_up).withColumn("isolation", ratio).drop("other_distance")
+
+
+def _search_stations(points: DataFrame, k: int, n_tasks: int) -> DataFrame:
+    """The neighbours in stations that each fit into one cell."""
+
+    def search(station: pa.Table) -> pa.Table:
+        station = station.sort_by("point_id")
+        ids = station["point_id"].to_numpy()
+        places = station["point"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        found = search_cell(ids, places, np.full(len(ids), np.inf), ids, places, k)
+        theirs = found.mean(found.mean(found.distances)[ids.searchsorted(found.ids)])
+        return pa.table(
+            {
+                "station": station["station"],
+                "point_id": ids,
+                "neighbours": found.as_lists(),
+                "other_distance": pa.array(theirs, from_pandas=True),
+            }
+        )
+
+    dealt = points.select("station", "point_id", "point").repartition(n_tasks, "station")
+    found = dealt.groupBy("station").applyInArrow(search, f"{_FOUND}, other_distance double")
+    return found.withColumn("in_one_cell", F.lit(True))
+
+
+def _search_cells(points: DataFrame, dimensions: int, k: int, cell_points: int) -> DataFrame:
+    """The neighbours in stations of any size."""
+    placed, levels = _halve(points, dimensions, cell_points)
+    width = shuffle_width(points.sparkSession)
+    unbounded = placed.repartition(width, *_CELL).withColumn("radius", F.lit(math.inf))
+    residents = _pack(unbounded, _CELL, "residents")
+    at_home = materialize(_search(residents.withColumn("seekers", F.col("residents")), k))
+
+    radius = F.coalesce(F.get("neighbours", k - 1)["distance"], F.lit(math.inf))
+    reach = at_home.select("station", "point_id", radius.alias("radius"))
+    restless = placed.where(F.col("cell") > 1).join(reach, ["point_id", "station"])
+    visits = _cells_in_reach(restless.where(F.col("radius") > 0), levels)
+    grouped = visits.withColumn("party", F.floor(F.col("home") / _CELLS_PER_TASK))
+    parties = _pack(grouped, [*_CELL, "party"], "seekers").repartition(width, *_CELL)
+    abroad = _search(parties.join(residents.hint("merge"), _CELL), k)
+
+    candidates = F.sort_array(F.flatten(F.collect_list("neighbours")))
+    found = at_home.unionByName(abroad.where(F.size("neighbours") > 0))
+    best = found.groupBy("point_id", "station").agg(F.slice(candidates, 1, k).alias("neighbours"))
+    return best.withColumn("in_one_cell", F.lit(False))
 
 
 def _halve(points: DataFrame, dimensions: int, limit: int) -> tuple[DataFrame, list[_Level]]:
@@ -155,31 +207,16 @@ def _search(meetings: DataFrame, k: int) -> DataFrame:
         ids, points, radii = members.values.flatten()
         return ids.to_numpy(), points.flatten().to_numpy().reshape(len(ids), -1), radii.to_numpy()
 
-    def nearest(here: np.ndarray, there: np.ndarray, count: int) -> np.ndarray:
-        # Squared distances less a constant per seeker, which does not change their order.
-        lengths, doubled = (there**2).sum(axis=1), 2 * there.T
-        chunks = np.array_split(here, math.ceil(len(here) / _SEEKERS_AT_ONCE))
-        ranked = ((lengths - chunk @ doubled).argpartition(count - 1, axis=1) for chunk in chunks)
-        return np.vstack([places[:, :count].copy() for places in ranked])
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for station, seekers, residents in (row for batch in batches for row in zip(*batch)):
             (seeker_ids, here, radii), (resident_ids, there, _) = unpack(seekers), unpack(residents)
-            # One more than k, since a seeker at home finds itself.
-            chosen = nearest(here, there, min(k + 1, len(there)))
-            distances = np.linalg.norm(there[chosen] - here[:, None], axis=2)
-            near = (distances < radii[:, None]) & (resident_ids[chosen] != seeker_ids[:, None])
-            found = pa.StructArray.from_arrays(
-                [distances[near], resident_ids[chosen][near]], ["distance", "point_id"]
-            )
-            starts = np.append(0, near.sum(axis=1).cumsum()).astype(np.int32)
+            found = search_cell(seeker_ids, here, radii, resident_ids, there, k)
             yield pa.record_batch(
                 {
                     "station": pa.repeat(station, len(seeker_ids)),
                     "point_id": seeker_ids,
-                    "neighbours": pa.ListArray.from_arrays(starts, found),
+                    "neighbours": found.as_lists(),
                 }
             )
 
-    found = meetings.select("station", "seekers", "residents").mapInArrow(search, _FOUND)
-    return found.withColumn("neighbours", F.slice(F.sort_array("neighbours"), 1, k))
+    return meetings.select("station", "seekers", "residents").mapInArrow(search, _FOUND)
