@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
-from mizzle.learning.examples import Examples
+from mizzle.learning.binned_trees import GrowthRule
+from mizzle.learning.examples import MAX_CACHED_ROWS, Examples
+from mizzle.learning.large_forest import grow_forest
 from mizzle.learning.linear import LOGISTIC, SQUARED_HINGE, fit_linear
 from mizzle.learning.models import (
     Classifier,
@@ -54,25 +56,36 @@ def fit_tree(examples: Examples) -> RainModel:
     return _model(examples, TreeClassifier(tree))
 
 
-def fit_forest(examples: Examples, settings: ForestSettings = ForestSettings()) -> RainModel:
-    """A random forest."""
+def fit_forest(
+    examples: Examples,
+    settings: ForestSettings = ForestSettings(),
+    max_cached_rows: int = MAX_CACHED_ROWS,
+) -> RainModel:
+    """A random forest: MLlib's up to ``max_cached_rows`` examples, else that of ``grow_forest``."""
     n_inputs = len(examples.inputs.names)
-    per_node = n_inputs**0.5 if settings.max_features is None else n_inputs * settings.max_features
+    share = n_inputs**0.5 if settings.max_features is None else n_inputs * settings.max_features
+    per_node, is_balanced = max(1, int(share)), settings.class_weight == "balanced"
+    n_dry, half = examples.n_train - examples.n_rain, examples.n_train / 2
+    if examples.n_train > max_cached_rows:
+        weights = (half / n_dry, half / examples.n_rain) if is_balanced else (1.0, 1.0)
+        depth, leaf_size = settings.max_depth, settings.min_samples_leaf
+        rule = GrowthRule(n_inputs, per_node, depth, leaf_size, weights)
+        return _model(examples, grow_forest(examples, rule, N_TREES))
+
     learner = RandomForestClassifier(
         labelCol="target_rain",
         numTrees=N_TREES,
         maxDepth=settings.max_depth,
-        featureSubsetStrategy=str(max(1, int(per_node))),
+        featureSubsetStrategy=str(per_node),
         minInstancesPerNode=settings.min_samples_leaf,
         # Spares deep trees the walk from the root on every level.
         cacheNodeIds=settings.max_depth > SHALLOW_DEPTH,
         seed=SEED,
     )
     training = with_feature_vector(examples.training, examples.inputs.names)
-    if settings.class_weight == "balanced":
-        n_dry = examples.n_train - examples.n_rain
+    if is_balanced:
         class_size = F.when(F.col("target_rain") == 1, examples.n_rain).otherwise(n_dry)
-        training = training.withColumn("weight", examples.n_train / 2 / class_size)
+        training = training.withColumn("weight", half / class_size)
         learner.setWeightCol("weight")
     return _model(examples, TreeClassifier(learner.fit(training)))
 

@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import Any, Self, get_args
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     RandomForestClassificationModel,
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from mizzle.functions.forecasts import logistic, predicted_class
 from mizzle.functions.scores import DEFAULT_METRIC
 from mizzle.functions.times import calendar_fields, plus_hours
+from mizzle.learning.binned_trees import Tree, bins_of
 from mizzle.learning.inputs import ModelInputs, Predictors
 from mizzle.operators import metrics
 from mizzle.operators.splits import in_split
@@ -112,6 +116,10 @@ class TreeClassifier:
         predicted = scored.withColumn("predicted", predicted_class(F.col("probability")))
         return predicted.drop("features", "rawPrediction", "prediction")
 
+    def importances(self) -> list[float]:
+        """Each input's share of the impurity that a tree removes, averaged over the trees."""
+        return self.trees.featureImportances.toArray().tolist()
+
     def save(self, folder: Folder) -> dict[str, Any]:
         """Store the trees in a folder, and return the fields that describe them."""
         self.trees.save((folder / "trees").path)
@@ -123,7 +131,61 @@ class TreeClassifier:
         return cls(_TREE_MODELS[fields["trees"]].load((folder / "trees").path))
 
 
-Classifier = LinearClassifier | KernelClassifier | TreeClassifier
+@dataclass(frozen=True, eq=False)
+class BinnedForest:
+    """A random forest whose trees see each input as its bin between some ``thresholds``."""
+
+    thresholds: list[list[float]]
+    trees: Sequence[Tree]
+
+    def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+        """Add ``probability`` and ``predicted``."""
+        thresholds, trees = self.thresholds, self._shared_trees
+
+        @F.pandas_udf("double")
+        def probability(features: pd.DataFrame) -> pd.Series:
+            bins = bins_of(list(features.to_numpy().T), thresholds).ravel()
+            starts, votes = np.arange(0, len(bins), len(thresholds)), np.zeros(len(features))
+            for tree in map(Tree._make, trees.value):
+                votes += tree.rain.take(tree.leaves(bins, starts))
+            return pd.Series(votes / len(trees.value))
+
+        scored = rows.withColumn("probability", probability(F.struct(*inputs)))
+        return scored.withColumn("predicted", predicted_class(F.col("probability")))
+
+    def importances(self) -> list[float]:
+        """Each input's share of the impurity that a tree removes, averaged over the trees."""
+        gains = [np.bincount(tree.input, tree.gain, len(self.thresholds)) for tree in self.trees]
+        shares = [by_input / by_input.sum() for by_input in gains if by_input.any()]
+        return np.mean(shares or [np.zeros(len(self.thresholds))], axis=0).tolist()
+
+    def save(self, folder: Folder) -> dict[str, Any]:
+        """Store the trees in a folder, a row for each, and return the fields that describe them."""
+        rows = [
+            pa.record_batch([[tree_no], *[[column] for column in tree]], ["tree_no", *Tree._fields])
+            for tree_no, tree in enumerate(self.trees)
+        ]
+        trees = folder.spark.createDataFrame(pa.Table.from_batches(rows))
+        trees.write.parquet((folder / "trees").path)
+        return {"thresholds": self.thresholds}
+
+    @classmethod
+    def load(cls, folder: Folder, fields: dict[str, Any]) -> Self:
+        """The classifier that ``save`` stored."""
+        stored = folder.spark.read.parquet((folder / "trees").path).toArrow()
+        trees = [
+            Tree(*[stored[name][row].values.to_numpy() for name in Tree._fields])
+            for row in stored["tree_no"].to_numpy().argsort()
+        ]
+        return cls(fields["thresholds"], trees)
+
+    @cached_property
+    def _shared_trees(self) -> Broadcast:
+        # Plain tuples can be read by executors that do not have this package.
+        return SparkContext.getOrCreate().broadcast([tuple(tree) for tree in self.trees])
+
+
+Classifier = LinearClassifier | KernelClassifier | TreeClassifier | BinnedForest
 _CLASSIFIERS = {kind.__name__: kind for kind in get_args(Classifier)}
 
 

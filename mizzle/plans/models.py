@@ -163,8 +163,7 @@ def check_unused_features(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = stored_examples(spark, data_dir)
     if not examples.has_both_classes:
         return no_rows(spark, schema)
-    forest = fit_forest(examples).classifier.trees
-    importance = dict(zip(FEATURES, forest.featureImportances.toArray().tolist()))
+    importance = dict(zip(FEATURES, fit_forest(examples).classifier.importances()))
     ranked = [
         {
             "feature": name,
