@@ -1,13 +1,17 @@
 """The forest for large training sets learns from all examples, as well as MLlib's does."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
+from mizzle.learning import candidates, tuning
 from mizzle.learning.binned_trees import Bag, GrowthRule, bins_of
 from mizzle.learning.candidates import N_TREES, fit_forest
 from mizzle.learning.large_forest import grow_forest
 from mizzle.learning.models import RainModel
 from mizzle.plans.models import stored_examples
+from mizzle.plans.training import tune_forest
 from mizzle.schema import SEED
 
 
@@ -49,3 +53,13 @@ def test_it_agrees_with_the_cached_forest_and_survives_reloading(examples, outpu
     assert np.abs(found - expected).mean() < 0.02 and np.array_equal(found, again)
     importances = [model.classifier.importances() for model in (large, cached)]
     np.testing.assert_allclose(*importances, atol=0.07)
+
+
+def test_tuning_runs_without_the_cached_learner(spark, tiny_dir, output, monkeypatch):
+    monkeypatch.delattr(candidates, "RandomForestClassifier")
+    monkeypatch.setattr(tuning, "fit_forest", partial(fit_forest, max_cached_rows=0))
+    trials = tune_forest(spark, tiny_dir, output.path, n_trials=2).collect()
+    (best,) = [trial for trial in trials if trial.is_best]
+    assert best.val_f1_score == max(trial.val_f1_score for trial in trials)
+    assert best.test_accuracy > 0.6
+    assert len(output.find("runs/artifacts/*/trees")) == len(trials) == 2
