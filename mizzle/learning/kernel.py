@@ -3,9 +3,13 @@
 The exact method compares every example with every other. Here each is compared with a fixed number
 of landmarks instead. Whitened, these similarities are features whose inner products approximate the
 kernel, and a linear support vector classifier is fitted to them over all examples.
+
+MLlib caches those features and passes over them a hundred times or so. A large training set is
+fitted by Newton's method instead, which needs so few passes that each can compute them anew.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +17,9 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from mizzle.learning.examples import Examples
+from mizzle.learning.examples import MAX_CACHED_ROWS, Examples
 from mizzle.learning.models import KernelClassifier, RainModel
+from mizzle.learning.newton import MAX_STEPS, Search
 
 GAMMA = 0.7
 PENALTY = 1.0
@@ -24,10 +29,19 @@ LANDMARKS = 256
 _SMALLEST_EIGENVALUE = 1e-8
 # The kernel is approximated far more coarsely than this, so further passes would gain nothing.
 _TOLERANCE = 1e-4
+# Newton's method needs curvature, so the corner of the hinge is rounded, ever more tightly.
+_ROUNDINGS = (1.0, 0.3, 0.1, 0.03)
+# Keeps a step defined when no example lies in the rounded corner.
+_INTERCEPT_PENALTY = 1e-6
+_ROWS_AT_ONCE = 1024
 
 
 def fit_kernel_svm(
-    examples: Examples, gamma: float = GAMMA, penalty: float = PENALTY, n_landmarks: int = LANDMARKS
+    examples: Examples,
+    gamma: float = GAMMA,
+    penalty: float = PENALTY,
+    n_landmarks: int = LANDMARKS,
+    max_cached_rows: int = MAX_CACHED_ROWS,
 ) -> RainModel:
     """Minimise half the squared norm plus ``penalty`` times the sum of the hinge losses."""
     inputs = examples.inputs.names
@@ -50,11 +64,73 @@ def fit_kernel_svm(
             lists = pa.ListArray.from_arrays(starts, features.ravel())
             yield pa.record_batch({"features": lists, "label": batch["target_rain"]})
 
-    embedded = examples.training.mapInArrow(embed, "features array<double>, label int")
-    learner = LinearSVC(
-        regParam=1 / (penalty * examples.n_train), standardization=False, tol=_TOLERANCE
-    )
-    fitted = learner.fit(embedded.withColumn("features", array_to_vector(F.col("features"))))
-    weights = whitening @ fitted.coefficients.toArray()
-    classifier = KernelClassifier(landmarks.tolist(), weights.tolist(), fitted.intercept, gamma)
+    if examples.n_train > max_cached_rows:
+        intercept, *coefficients = _fit_uncached(examples, landmarks, whitening, gamma, penalty)
+    else:
+        embedded = examples.training.mapInArrow(embed, "features array<double>, label int")
+        learner = LinearSVC(
+            regParam=1 / (penalty * examples.n_train), standardization=False, tol=_TOLERANCE
+        )
+        fitted = learner.fit(embedded.withColumn("features", array_to_vector(F.col("features"))))
+        intercept, coefficients = fitted.intercept, fitted.coefficients.toArray()
+    weights = whitening @ coefficients
+    classifier = KernelClassifier(landmarks.tolist(), weights.tolist(), intercept, gamma)
     return RainModel(examples.inputs, classifier, examples.horizon_hours)
+
+
+def _fit_uncached(
+    examples: Examples, landmarks: np.ndarray, whitening: np.ndarray, gamma: float, penalty: float
+) -> Sequence[float]:
+    """The intercept, and a coefficient for each whitened feature."""
+    # Whitening is linear, so it is applied to the sums instead of to every example.
+    basis = np.pad(whitening, (1, 0))
+    basis[0, 0], size = 1.0, basis.shape[1]
+    ridge = np.array([_INTERCEPT_PENALTY, *[1.0] * (size - 1)]) / penalty
+
+    def descend(start: Sequence[float], rounding: float) -> Sequence[float]:
+        search = Search(start, start)
+        for _ in range(MAX_STEPS):
+            here = search.trial
+            loss, slope, bend = _hinge_sums(examples, landmarks, gamma, basis @ here, rounding)
+            # Whitening magnifies rounding errors, which must not make the curvature negative.
+            bend = bend + np.eye(len(bend)) * bend.trace() * 1e-14
+            slope, bend = basis.T @ slope, basis.T @ bend @ basis
+            search = search.advance(np.r_[loss, slope, bend[np.triu_indices(size)]], ridge)
+            promised = (slope + ridge * here) @ np.subtract(here, search.trial)
+            if search.done or (search.best == here and promised < _TOLERANCE * search.objective):
+                return search.best
+        raise ArithmeticError(f"the fit did not converge in {MAX_STEPS} steps")
+
+    return reduce(descend, _ROUNDINGS, [0.0] * size)
+
+
+def _hinge_sums(
+    examples: Examples, landmarks: np.ndarray, gamma: float, weights: np.ndarray, rounding: float
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The rounded hinge loss, its gradient and Hessian, at an intercept and landmark weights."""
+    inputs, size = examples.inputs.names, len(weights)
+    # Times a point, its squared length and 1, this gives the exponents; the intercept's is 0.
+    terms = np.vstack([2 * landmarks.T, -np.ones(len(landmarks)), -(landmarks**2).sum(axis=1)])
+    exponents = gamma * np.pad(terms, ((0, 0), (1, 0)))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loss, slope, bend = 0.0, np.zeros(size), np.zeros((size, size))
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                rows = batch.slice(start, _ROWS_AT_ONCE)
+                points = np.column_stack([rows[name].to_numpy() for name in inputs])
+                bells = np.c_[points, (points**2).sum(axis=1), np.ones(len(rows))] @ exponents
+                np.exp(bells, out=bells)
+                signs = 2.0 * rows["target_rain"].to_numpy() - 1
+                shortfall = 1 - signs * (bells @ weights)
+                pull = np.clip((shortfall + rounding) / (2 * rounding), 0, 1)
+                corner = bells[np.abs(shortfall) <= rounding]
+                loss += np.where(pull < 1, rounding * pull**2, shortfall).sum()
+                slope -= (signs * pull) @ bells
+                bend += corner.T @ corner
+        sums = np.r_[loss, slope, bend.ravel() / (2 * rounding)]
+        yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    parts = examples.training.mapInArrow(add_up, "sums binary").rdd
+    sums = parts.map(lambda part: np.frombuffer(part.sums)).treeReduce(np.add)
+    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)

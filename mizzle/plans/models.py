@@ -145,8 +145,8 @@ def predict_kernel_svm(
 ) -> DataFrame:
     """Train a support vector classifier with a Gaussian kernel and predict rain for every example.
 
-    More ``landmarks`` approximate the kernel more closely. The fit caches a number per landmark and
-    example; ``max_train_rows`` fits on about so many examples instead of all. Writes ``model``.
+    More ``landmarks`` approximate the kernel more closely. Only a small fit caches their
+    features; ``max_train_rows`` fits on about so many examples instead of all. Writes ``model``.
     """
     prepared = read_table(spark, data_dir, "prepared_rows")
     examples = Examples.of_stored_set(prepared, max_train_rows=max_train_rows)
