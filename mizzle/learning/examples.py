@@ -21,7 +21,7 @@ MAX_CACHED_ROWS = 250_000
 # A small training set gets a few partitions to fit on in parallel, a large one as many as it needs.
 _FEW_PARTITIONS = 8
 _MIN_PARTITION_ROWS = 2_000
-_MAX_PARTITION_ROWS = 1_000_000
+_MAX_PARTITION_ROWS = 200_000
 
 
 def usable_examples(filled: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
