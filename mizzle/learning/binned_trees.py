@@ -2,7 +2,9 @@
 
 import math
 import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
+from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -14,7 +16,13 @@ BINS = 32
 _LEAF = BINS
 _SMALLEST_GAIN = 1e-9
 _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)])
-_POISSON_DRAWS = _POISSON_SHARES.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.int8)
+# An example is drawn once for each of these that its 16-bit lot reaches.
+_POISSON_STEPS = [step for share in _POISSON_SHARES if (step := round(share * 2**16)) < 2**16]
+# Up to so many nodes, comparing whole columns at every cut beats a lookup per row and level.
+_SIFTED_NODES = 63
+_SIFTED_LEVELS = 4
+# The temporary arrays of so many rows stay in the processor's cache.
+_CHUNK_ROWS = 2**14
 
 # Tasks run this, and executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,6 +34,29 @@ def bins_of(columns: list[np.ndarray], thresholds: list[list[float]]) -> np.ndar
     return np.column_stack(bins)
 
 
+def bootstrap_draws(n_examples: int, seed: list[int]) -> np.ndarray:
+    """How often each example is taken by a draw with replacement; once on average."""
+    words = np.random.default_rng(seed).bit_generator.random_raw(math.ceil(n_examples / 4))
+    lots, draws = words.view(np.uint16)[:n_examples], np.zeros(n_examples, np.int8)
+    for step in _POISSON_STEPS:
+        draws += (lots >= step).view(np.int8)
+    return draws
+
+
+class Binned(NamedTuple):
+    """The same bins as ``rows``, with the place at which each ``starts``, and as ``columns``."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    columns: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray) -> "Binned":
+        """From the result of ``bins_of``."""
+        starts = np.arange(0, rows.size, rows.shape[1])
+        return cls(rows, starts, np.ascontiguousarray(rows.T).view(np.uint8))
+
+
 class Bag(NamedTuple):
     """Examples drawn for a tree: where each starts in ``bins``, its class, and how often drawn."""
 
@@ -39,17 +70,16 @@ class Bag(NamedTuple):
         """From rows of bins that each end with their class."""
         flat, width, drawn = examples.ravel(), examples.shape[1], np.flatnonzero(draws > 0)
         starts = drawn * width
-        return cls(flat, starts, flat[width - 1 :].take(starts), draws.take(drawn))
+        return cls(flat, starts, _look_up(flat[width - 1 :], starts), _look_up(draws, drawn))
 
     @classmethod
     def bootstrap(cls, examples: np.ndarray, seed: list[int]) -> "Bag":
         """A draw with replacement that takes every example once on average."""
-        lots = np.random.default_rng(seed).integers(2**16, size=len(examples), dtype=np.uint16)
-        return cls.of(examples, _POISSON_DRAWS.take(lots))
+        return cls.of(examples, bootstrap_draws(len(examples), seed))
 
     def take(self, places: np.ndarray) -> "Bag":
         """Some of the examples."""
-        return Bag(self.bins, *[column.take(places) for column in self[1:]])
+        return Bag(self.bins, *[_look_up(column, places) for column in self[1:]])
 
 
 class Tree(NamedTuple):
@@ -65,19 +95,44 @@ class Tree(NamedTuple):
 
     def step(self, bins: np.ndarray, starts: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The nodes one level below those that some rows are ``at``."""
-        is_above = bins.take(starts + self.input.take(at)) > self.cut.take(at)
-        return (self.left.take(at) + is_above).astype(np.intp)
-
-    def leaves(self, bins: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        is_above = _look_up(bins, starts + _look_up(self.input, at)) > _look_up(self.cut, at)
+        return (_look_up(self.left, at) + is_above).astype(np.intp)
+
+    def sift(
+        self, columns: np.ndarray, values_at: Callable[[int], list], levels: int, node: int = 0
+    ) -> list:
+        """For each row, the values of the node that it reaches within some levels.
+
+        A value is a byte, a column of bytes, or None where any will do.
+        """
+        cut, left = int(self.cut[node]), int(self.left[node])
+        if cut == _LEAF or not levels:
+            return values_at(node)
+        sides = [self.sift(columns, values_at, levels - 1, child) for child in (left, left + 1)]
+        is_above = (columns[self.input[node]] > cut).view(np.uint8)
+        return [_either(below, above, is_above) for below, above in zip(*sides)]
+
+    def leaves(self, binned: Binned) -> np.ndarray:
         """The leaf of each row."""
-        at = (bins[self.input[0] :].take(starts) > self.cut[0]) + np.intp(self.left[0])
-        return self._descend(bins, starts, at)
+        is_small, reached = len(self.cut) <= _SIFTED_NODES, []
+
+        def numbered(node: int) -> list:
+            reached.append(node)
+            return [np.uint8(len(reached) - 1)]
+
+        levels = _SIFTED_NODES if is_small else _SIFTED_LEVELS
+        (places,) = self.sift(binned.columns, numbered, levels)
+        at = _look_up(np.array(reached), np.broadcast_to(places, len(binned.rows)))
+        if not is_small:
+            for rows in _chunks(len(at)):
+                at[rows] = self._descend(binned.rows.ravel(), binned.starts[rows], at[rows])
+        return at
 
-    def places_among(self, nodes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Which of some nodes each row is at; their number if it is at none."""
+    def places_among(self, nodes: np.ndarray) -> np.ndarray:
+        """Which of some nodes each node is; their number if it is none."""
         places = np.full(len(self.cut), len(nodes))
         places[nodes] = np.arange(len(nodes))
-        return places.take(at)
+        return places
 
     def with_leaves(self, rain: np.ndarray) -> "Tree":
         """A copy with further leaves at its end."""
@@ -112,10 +167,10 @@ class Tree(NamedTuple):
         return tree
 
     def _descend(self, bins: np.ndarray, starts: np.ndarray, at: np.ndarray) -> np.ndarray:
-        while 2 * np.count_nonzero(is_live := self.cut.take(at) < _LEAF) > len(at):
+        while 2 * np.count_nonzero(is_live := _look_up(self.cut, at) < _LEAF) > len(at):
             at = self.step(bins, starts, at)
         if len(live := np.flatnonzero(is_live)):
-            at[live] = self._descend(bins, starts.take(live), at.take(live))
+            at[live] = self._descend(bins, _look_up(starts, live), _look_up(at, live))
         return at
 
 
@@ -159,12 +214,44 @@ class Sapling:
 
     def count(self, bag: Bag, at: np.ndarray) -> np.ndarray:
         """The draws by class, bud, tried input and bin. The counts of several bags add up."""
-        places, size = self.tree.places_among(self.buds, at), len(self.buds) * 2 * BINS
-        cells, draws, counts = (2 * places + bag.labels) * BINS, bag.draws.astype(float), []
-        for inputs in self._tried().T:
-            bins = bag.bins.take(bag.starts + np.append(inputs, 0).take(places))
-            counts.append(np.bincount(cells + bins, draws, size)[:size].reshape(-1, 2, BINS))
-        return np.stack(counts, axis=2).swapaxes(0, 1)
+        # Rows at no bud are counted as those of one more bud, which is then dropped.
+        places, size = self.tree.places_among(self.buds), (len(self.buds) + 1) * 2 * BINS
+        first_cells, tried = places * 2 * BINS, self._tried().T.take(places, axis=1, mode="clip")
+        counts = np.zeros((len(tried), size))
+        for rows in _chunks(len(at)):
+            cells = _look_up(first_cells, at[rows]) + bag.labels[rows] * BINS
+            draws = bag.draws[rows].astype(float)
+            for tally, inputs in zip(counts, tried):
+                bins = _look_up(bag.bins, bag.starts[rows] + _look_up(inputs, at[rows]))
+                np.add.at(tally, cells + bins, draws)
+        return counts.reshape(len(tried), -1, 2, BINS)[:, :-1].swapaxes(0, 2)
+
+    def count_block(self, examples: Binned, draws: np.ndarray) -> np.ndarray:
+        """The same from the root, for examples whose bins end with their class."""
+        if len(self.tree.cut) > _SIFTED_NODES:
+            at = _look_up(self.tree.leaves(examples), np.flatnonzero(draws > 0))
+            return self.count(Bag.of(examples.rows, draws), at)
+
+        columns, n_buds = list(examples.columns), len(self.buds)
+        at_no_bud = [np.uint8(n_buds), *[None] * self.rule.inputs_per_node]
+        at_bud = {
+            bud: [np.uint8(place), *[columns[n] for n in inputs]]
+            for place, (bud, inputs) in enumerate(zip(self.buds.tolist(), self._tried()))
+        }
+        places, *tried = self.tree.sift(
+            examples.columns, lambda node: at_bud.get(node, at_no_bud), self.depth
+        )
+        piles, draws, counts = 2 * places + columns[-1], draws.astype(np.int32), []
+        # One tally by the bins of two inputs gives the counts of both.
+        for pair in batched(tried, 2):
+            tally = np.zeros((n_buds + 1, 2, BINS, BINS ** (len(pair) - 1)), np.int32)
+            cells = piles.astype(np.min_scalar_type(tally.size))
+            for bins in pair:
+                cells *= BINS
+                cells += bins
+            np.add.at(tally.ravel(), cells, draws)
+            counts += [tally[:-1].sum(axis=other) for other in (3, 2)[: len(pair)]]
+        return np.stack(counts, axis=2, dtype=float).swapaxes(0, 1)
 
     def split(self, counts: np.ndarray, defer_rows: int = 0) -> Self:
         """Cut each bud where that removes most impurity. Halves up to ``defer_rows`` then wait."""
@@ -196,9 +283,12 @@ class Sapling:
         sapling, at = self, np.zeros(len(bag.starts), np.intp)
         while len(sapling.buds):
             sapling = sapling.split(sapling.count(bag, at))
-            at = sapling.tree.step(bag.bins, bag.starts, at)
-            is_live = sapling.tree.places_among(sapling.buds, at) < len(sapling.buds)
-            if not is_live.all():
+            if not len(sapling.buds):
+                break
+            for rows in _chunks(len(at)):
+                at[rows] = sapling.tree.step(bag.bins, bag.starts[rows], at[rows])
+            is_live = _look_up(sapling.tree.places_among(sapling.buds) < len(sapling.buds), at)
+            if 4 * np.count_nonzero(is_live) < 3 * len(at):
                 live = np.flatnonzero(is_live)
                 bag, at = bag.take(live), at.take(live)
         return sapling.tree
@@ -207,3 +297,20 @@ class Sapling:
         chance = np.random.default_rng([*self.seed, self.depth])
         lots = chance.random((len(self.buds), self.rule.n_inputs))
         return lots.argsort(axis=1)[:, : self.rule.inputs_per_node]
+
+
+def _look_up(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # No place is out of bounds, and this mode is twice as fast as the one that checks.
+    return values.take(places, mode="wrap")
+
+
+def _either(
+    below: np.ndarray | None, above: np.ndarray | None, is_above: np.ndarray
+) -> np.ndarray | None:
+    if below is None or above is None or below is above:
+        return above if below is None else below
+    return below ^ (below ^ above) * is_above
+
+
+def _chunks(n_rows: int) -> Iterator[slice]:
+    return (slice(start, start + _CHUNK_ROWS) for start in range(0, n_rows, _CHUNK_ROWS))

@@ -11,13 +11,24 @@ shuffled to a task that finishes it.
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, TaskContext
 from pyspark.sql import DataFrame
 
-from mizzle.learning.binned_trees import BINS, Bag, GrowthRule, Sapling, Tree, bins_of
+from mizzle.learning.binned_trees import (
+    BINS,
+    Bag,
+    Binned,
+    GrowthRule,
+    Sapling,
+    Tree,
+    bins_of,
+    bootstrap_draws,
+)
 from mizzle.learning.examples import Examples
 from mizzle.learning.models import BinnedForest
 from mizzle.schema import SEED
@@ -28,18 +39,22 @@ BRANCH_ROWS = 2**19
 _COUNTED_DEPTH = 8
 _MIN_BRANCHES = 4
 _DRAWS_PER_TASK = 2**23
+_BLOCKS_PER_TASK = 8
 # MLlib places its thresholds by as many examples.
 _THRESHOLD_ROWS = 10_000
 _BAG_SEED, _NODE_SEED = [SEED, 0], [SEED, 1]
 
-_Block = tuple[int, np.ndarray]
+_Block = tuple[int, Binned]
 _Branch = tuple[int, int, int]
+_Binning = tuple[list[list[float]], RDD[_Block]]
+
+_binnings: WeakKeyDictionary[Examples, _Binning] = WeakKeyDictionary()
+_binning_lock = Lock()
 
 
 def grow_forest(examples: Examples, rule: GrowthRule, n_trees: int) -> BinnedForest:
     """Grow each tree on its own bootstrap of all training examples."""
-    thresholds = _thresholds(examples)
-    blocks = _binned_blocks(examples.training, examples.inputs.names, thresholds)
+    thresholds, blocks = _binning(examples)
     branch_rows = min(BRANCH_ROWS, examples.n_train // _MIN_BRANCHES)
     defer_rows = branch_rows if rule.max_depth > _COUNTED_DEPTH else 0
 
@@ -53,6 +68,16 @@ def grow_forest(examples: Examples, rule: GrowthRule, n_trees: int) -> BinnedFor
     return BinnedForest(thresholds, list(trees.values()))
 
 
+def _binning(examples: Examples) -> _Binning:
+    """The thresholds and the binned examples, made once for all forests that learn from them."""
+    with _binning_lock:
+        if examples not in _binnings:
+            thresholds = _thresholds(examples)
+            blocks = _binned_blocks(examples.training, examples.inputs.names, thresholds)
+            _binnings[examples] = thresholds, blocks
+        return _binnings[examples]
+
+
 def _thresholds(examples: Examples) -> list[list[float]]:
     """For each input, values between which about equally many examples lie."""
     share = min(1.0, _THRESHOLD_ROWS / examples.n_train)
@@ -79,7 +104,11 @@ def _binned_blocks(
             yield pa.record_batch({"block": [TaskContext.get().partitionId()], "bins": [packed]})
 
     blocks = materialize(training.mapInArrow(pack, "block long, bins binary")).rdd
-    return blocks.mapValues(lambda bins: np.frombuffer(bins, np.int8).reshape(-1, len(names)))
+    cores = blocks.context.defaultParallelism
+    n_tasks = cores * math.ceil(blocks.getNumPartitions() / _BLOCKS_PER_TASK / cores)
+    return blocks.coalesce(n_tasks).mapValues(
+        lambda bins: Binned.of(np.frombuffer(bins, np.int8).reshape(-1, len(names)))
+    )
 
 
 def _add_level(
@@ -88,10 +117,10 @@ def _add_level(
     """Split the buds of all trees, in one pass over the examples."""
 
     def count(block: _Block) -> Iterator[tuple[int, np.ndarray]]:
-        block_no, rows = block
+        block_no, binned = block
         for tree_no, sapling in saplings.items():
-            bag = Bag.bootstrap(rows, [*_BAG_SEED, tree_no, block_no])
-            yield tree_no, sapling.count(bag, sapling.tree.leaves(bag.bins, bag.starts))
+            draws = bootstrap_draws(len(binned.rows), [*_BAG_SEED, tree_no, block_no])
+            yield tree_no, sapling.count_block(binned, draws)
 
     n_tasks = min(len(saplings), math.ceil(blocks.getNumPartitions() / 4))
     counts = blocks.flatMap(count).reduceByKey(np.add, n_tasks)
@@ -106,13 +135,13 @@ def _add_branches(
     width = rule.n_inputs + 2
 
     def deal(block: _Block) -> Iterator[tuple[_Branch, tuple[bytes, int]]]:
-        block_no, rows = block
+        block_no, binned = block
         for tree_no, sapling in saplings.items():
-            bag = Bag.bootstrap(rows, [*_BAG_SEED, tree_no, block_no])
-            at, n_nodes = sapling.tree.leaves(bag.bins, bag.starts), len(sapling.tree.cut)
-            bag = bag.take(at.astype(np.min_scalar_type(n_nodes)).argsort(kind="stable"))
-            columns = [bag.bins[n:].take(bag.starts) for n in range(rule.n_inputs)]
-            drawn = np.stack([*columns, bag.labels, bag.draws])
+            draws = bootstrap_draws(len(binned.rows), [*_BAG_SEED, tree_no, block_no])
+            taken, n_nodes = np.flatnonzero(draws > 0), len(sapling.tree.cut)
+            at = sapling.tree.leaves(binned).astype(np.min_scalar_type(n_nodes))[taken]
+            columns = np.vstack([binned.columns, draws.view(np.uint8)])
+            drawn = columns.take(taken[at.argsort(kind="stable")], axis=1, mode="wrap")
             pieces = np.split(drawn, np.bincount(at, minlength=n_nodes).cumsum(), axis=1)
             for leaf, depth in sapling.deferred.items():
                 if piece := pieces[leaf].tobytes():

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from mizzle.functions.forecasts import logistic, predicted_class
 from mizzle.functions.scores import DEFAULT_METRIC
 from mizzle.functions.times import calendar_fields, plus_hours
-from mizzle.learning.binned_trees import Tree, bins_of
+from mizzle.learning.binned_trees import Binned, Tree, bins_of
 from mizzle.learning.inputs import ModelInputs, Predictors
 from mizzle.operators import metrics
 from mizzle.operators.splits import in_split
@@ -144,10 +144,10 @@ class BinnedForest:
 
         @F.pandas_udf("double")
         def probability(features: pd.DataFrame) -> pd.Series:
-            bins = bins_of(list(features.to_numpy().T), thresholds).ravel()
-            starts, votes = np.arange(0, len(bins), len(thresholds)), np.zeros(len(features))
+            binned = Binned.of(bins_of(list(features.to_numpy().T), thresholds))
+            votes = np.zeros(len(features))
             for tree in map(Tree._make, trees.value):
-                votes += tree.rain.take(tree.leaves(bins, starts))
+                votes += tree.rain.take(tree.leaves(binned), mode="wrap")
             return pd.Series(votes / len(trees.value))
 
         scored = rows.withColumn("probability", probability(F.struct(*inputs)))

@@ -5,8 +5,8 @@ from functools import partial
 import numpy as np
 import pytest
 
-from mizzle.learning import candidates, tuning
-from mizzle.learning.binned_trees import Bag, GrowthRule, bins_of
+from mizzle.learning import candidates, large_forest, tuning
+from mizzle.learning.binned_trees import Bag, Binned, GrowthRule, Sapling, bins_of, bootstrap_draws
 from mizzle.learning.candidates import N_TREES, fit_forest
 from mizzle.learning.large_forest import grow_forest
 from mizzle.learning.models import RainModel
@@ -63,3 +63,25 @@ def test_tuning_runs_without_the_cached_learner(spark, tiny_dir, output, monkeyp
     assert best.val_f1_score == max(trial.val_f1_score for trial in trials)
     assert best.test_accuracy > 0.6
     assert len(output.find("runs/artifacts/*/trees")) == len(trials) == 2
+
+
+def test_forests_on_the_same_examples_share_their_bins(examples, monkeypatch):
+    rule = GrowthRule(6, 2, 2, 5, (1.0, 1.0))
+    first = grow_forest(examples, rule, n_trees=1)
+    monkeypatch.delattr(large_forest, "_binned_blocks")
+    np.testing.assert_array_equal(grow_forest(examples, rule, n_trees=1).trees, first.trees)
+
+
+@pytest.mark.parametrize("inputs_per_node", [1, 2, 5])
+def test_counting_by_columns_equals_counting_row_by_row(inputs_per_node):
+    rows = np.random.default_rng(1).integers([32] * 6 + [2], size=(40_001, 7)).astype(np.int8)
+    binned, draws = Binned.of(rows), bootstrap_draws(len(rows), [2])
+    bag, at = Bag.of(rows, draws), np.zeros(np.count_nonzero(draws), int)
+    sapling = Sapling.start(GrowthRule(6, inputs_per_node, 9, 5, (1.0, 1.0)), [3])
+    while len(sapling.buds):
+        counts = sapling.count(bag, at)
+        np.testing.assert_array_equal(sapling.count_block(binned, draws), counts)
+        sapling = sapling.split(counts, defer_rows=200)
+        at = sapling.tree.step(bag.bins, bag.starts, at)
+        np.testing.assert_array_equal(sapling.tree.leaves(binned)[draws > 0], at)
+    assert len(sapling.tree.cut) > 100
