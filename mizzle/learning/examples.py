@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mizzle.functions.times import calendar_fields
 from mizzle.learning.inputs import ModelInputs, Predictors
-from mizzle.operators.filling import impute, stored_splits
+from mizzle.operators.filling import impute, impute_coded, stored_splits
 from mizzle.operators.ordered import Ordered
 from mizzle.operators.splits import in_split
 from mizzle.schema import FEATURES, HORIZON_HOURS, SEED
@@ -30,8 +30,12 @@ def usable_examples(filled: DataFrame, features: Sequence[str] = FEATURES) -> Da
 
 
 def fill_predictors(splits: Ordered, predictors: Predictors, kept: Sequence[str]) -> DataFrame:
-    """The predictors of each row, filled within its station and split, after the kept columns."""
-    filled = impute(splits, predictors.numerical).withColumns(calendar_fields("ts"))
+    """The predictors of each row, filled within its station and split, after the kept columns.
+
+    The rows have their ``weather``, or else its ``label_state`` as ``is_rain``.
+    """
+    fill = impute if "weather" in splits.rows.columns else impute_coded
+    filled = fill(splits, predictors.numerical).withColumns(calendar_fields("ts"))
     return materialize(filled.select(*kept, *predictors.columns))
 
 

@@ -5,6 +5,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mizzle.functions.labels import label_state
 from mizzle.functions.run_entries import decimal_param, run_metric, run_param, run_tag, whole_param
 from mizzle.functions.scores import CELLS, DEFAULT_METRIC, SCORE_NAMES
 from mizzle.learning.candidates import CANDIDATES
@@ -14,10 +15,9 @@ from mizzle.learning.models import RainModel
 from mizzle.learning.registry import REGISTERED_NAME, ModelRegistry
 from mizzle.learning.tracking import RunLog, Trial, new_flow_name
 from mizzle.learning.tuning import TRIALS, forest_trials
-from mizzle.operators.grid import hourly_series
-from mizzle.operators.splits import SplitRule, in_split, label_and_split, merge_train_and_val
+from mizzle.operators.splits import SplitRule, in_split, label_observations, merge_train_and_val
 from mizzle.operators.versions import PRODUCTION, STAGING
-from mizzle.schema import SPLITS, TRAIN_AND_VAL
+from mizzle.schema import FEATURES, SPLITS, TRAIN_AND_VAL
 from mizzle.session import in_parallel
 from mizzle.sources.folders import Folder, materialize, output_folder
 from mizzle.sources.tables import literal_rows, no_rows, read_table
@@ -70,7 +70,7 @@ def two_stage_training(
     from. Writes the models to ``stage_1/<name>`` and ``stage_2/<name>``.
     """
     output = output_folder(spark, output_dir)
-    labelled = _labelled_series(spark, data_dir, rule)
+    labelled = materialize(_labelled_series(spark, data_dir, rule))
     stages = {
         1: (in_split(labelled, "train", "val"), "train"),
         2: (merge_train_and_val(labelled), TRAIN_AND_VAL),
@@ -187,8 +187,8 @@ def compare_predictor_sets(
 
 
 def _labelled_series(spark: SparkSession, data_dir: str, rule: SplitRule) -> DataFrame:
-    hourly = hourly_series(read_table(spark, data_dir, "observations"))
-    return materialize(label_and_split(hourly, rule))
+    columns = [*FEATURES, label_state(F.col("weather")).alias("is_rain")]
+    return label_observations(read_table(spark, data_dir, "observations"), columns, rule)
 
 
 def _compare_candidates(examples: Examples, folder: Folder) -> list[dict[str, Any]]:
