@@ -111,10 +111,11 @@ class TreeClassifier:
 
     def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
         """Add ``probability`` and ``predicted``, and ``leaf_no`` for a single tree."""
-        scored = self.trees.transform(with_feature_vector(rows, inputs))
+        unwanted = {self.trees.rawPredictionCol: "", self.trees.predictionCol: ""}
+        scored = self.trees.transform(with_feature_vector(rows, inputs), unwanted)
         scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
         predicted = scored.withColumn("predicted", predicted_class(F.col("probability")))
-        return predicted.drop("features", "rawPrediction", "prediction")
+        return predicted.drop("features")
 
     def importances(self) -> list[float]:
         """Each input's share of the impurity that a tree removes, averaged over the trees."""

@@ -11,7 +11,7 @@ from mizzle.functions.scores import CELLS, DEFAULT_METRIC, SCORE_NAMES
 from mizzle.learning.candidates import CANDIDATES
 from mizzle.learning.examples import Examples, fill_stored_set
 from mizzle.learning.inputs import Predictors
-from mizzle.learning.models import RainModel
+from mizzle.learning.models import RainModel, scores_of
 from mizzle.learning.registry import REGISTERED_NAME, ModelRegistry
 from mizzle.learning.tracking import RunLog, Trial, new_flow_name
 from mizzle.learning.tuning import TRIALS, forest_trials
@@ -193,13 +193,19 @@ def _labelled_series(spark: SparkSession, data_dir: str, rule: SplitRule) -> Dat
 
 def _compare_candidates(examples: Examples, folder: Folder) -> list[dict[str, Any]]:
     """Fit, save and reload every candidate, and give its scores on each split."""
+    if not examples.has_both_classes:
+        return []
 
-    def evaluate(name: str) -> list[dict[str, Any]]:
+    def fit_and_reload(name: str) -> tuple[RainModel, RainModel]:
         model = CANDIDATES[name](examples)
-        scores = model.scores(examples.rows)
-        if RainModel.load(model.publish(folder / name)).scores(examples.rows) != scores:
+        return model, RainModel.load(model.publish(folder / name))
+
+    fitted, reloaded = zip(*in_parallel(folder.spark, fit_and_reload, CANDIDATES))
+    found, results = scores_of([*fitted, *reloaded], examples.rows), []
+    for name, scores, again in zip(CANDIDATES, found, found[len(fitted) :]):
+        if again != scores:
             raise RuntimeError(f"the saved model {name} does not score as the fitted one")
-        return [
+        results += [
             {
                 "model_name": name,
                 "n_examples": sum(split[cell] for cell in CELLS),
@@ -208,9 +214,7 @@ def _compare_candidates(examples: Examples, folder: Folder) -> list[dict[str, An
             }
             for split in scores.values()
         ]
-
-    names = CANDIDATES if examples.has_both_classes else ()
-    return [result for model in in_parallel(folder.spark, evaluate, names) for result in model]
+    return results
 
 
 def _run_scores(best_run: int) -> list[Column]:

@@ -1,8 +1,10 @@
 """The training flows pass over their rows no more often than they must."""
 
+from unittest.mock import Mock
+
 from mizzle.learning.examples import Examples
 from mizzle.learning.inputs import Predictors
-from mizzle.operators import grid
+from mizzle.operators import grid, metrics
 from mizzle.operators.splits import SplitRule, label_and_split
 from mizzle.plans import training
 from mizzle.sources.tables import read_table
@@ -17,3 +19,10 @@ def test_examples_are_those_of_the_joined_grid_without_building_it(spark, odd_di
     expected = rows(label_and_split(grid.hourly_series(read_table(spark, odd_dir, "observations"))))
     monkeypatch.delattr(grid, "lay_on_grid")
     assert expected and rows(training._labelled_series(spark, odd_dir, SplitRule())) == expected
+
+
+def test_fitted_and_reloaded_models_are_scored_in_one_pass(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(metrics, "scores", Mock(wraps=metrics.scores))
+    assert training.train_and_compare(spark, tiny_dir).count() == 12
+    (call,) = metrics.scores.call_args_list
+    assert call.args[0].select("model_no").distinct().count() == 8
