@@ -13,7 +13,7 @@ from mizzle.operators.filling import impute, impute_coded, stored_splits
 from mizzle.operators.ordered import Ordered
 from mizzle.operators.splits import in_split
 from mizzle.schema import FEATURES, HORIZON_HOURS, SEED
-from mizzle.sources.folders import materialize
+from mizzle.sources.folders import materialize, materialize_packed
 
 # MLlib's forest and support vector learners cache 0.5 to 2 KB per example. They get up to so many.
 MAX_CACHED_ROWS = 250_000
@@ -119,4 +119,5 @@ class Examples:
         partitions = max(1, few, math.ceil(self.n_train / _MAX_PARTITION_ROWS))
         dealt = self._fitted_on.repartition(partitions, *self.identity)
         encoded = self.inputs.apply(dealt.sortWithinPartitions(*self.identity))
-        return materialize(encoded.select(*self.inputs.names, "target_rain"))
+        keep = materialize_packed if self.n_train > MAX_CACHED_ROWS else materialize
+        return keep(encoded.select(*self.inputs.names, "target_rain"))

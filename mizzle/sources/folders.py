@@ -9,7 +9,10 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 WORKSPACE_SETTING = "spark.checkpoint.dir"
 
@@ -140,3 +143,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the workspace, where they outlive any executor."""
     workspace(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_packed(rows: DataFrame) -> DataFrame:
+    """The same for rows that are read many times. They keep their partitions and their order.
+
+    Reading a checkpoint costs by the row, so thousands of rows are stored as one.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = pa.ListArray.from_arrays([0, len(batch)], batch.to_struct_array())
+            yield pa.record_batch({"rows": packed})
+
+    schema = StructType().add("rows", ArrayType(rows.schema))
+    return materialize(rows.mapInArrow(pack, schema)).select(F.inline("rows"))

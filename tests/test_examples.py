@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from mizzle.learning.examples import Examples
 from mizzle.learning.inputs import Predictors
+from mizzle.sources.folders import materialize_packed
 
 
 def test_a_large_training_set_gets_more_partitions_not_larger_ones(spark):
@@ -13,3 +14,13 @@ def test_a_large_training_set_gets_more_partitions_not_larger_ones(spark):
     training = Examples(filled, ["id"], "train", Predictors(["humidity"])).training
     sizes = [size for _, size in training.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1_800_000 and max(sizes) < 205_000
+
+
+def test_packed_rows_keep_their_partitions_and_their_order(spark):
+    ids = spark.range(0, 45_000, numPartitions=3).where("id < 30000")
+    rows = ids.selectExpr("id", "nullif(id % 5, 0) / 7 AS humidity", "int(id % 2) AS target_rain")
+    expected, found = (
+        table.withColumn("part", F.spark_partition_id()).toArrow().to_pydict()
+        for table in (rows, materialize_packed(rows))
+    )
+    assert found == expected
