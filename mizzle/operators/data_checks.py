@@ -1,6 +1,7 @@
 """Checks of the integrity of readings, labels and training rows."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from mizzle.functions.labels import rain_code
 from mizzle.functions.scores import outcome
 from mizzle.functions.text import base_form, has_only_symbols, is_null_word, looks_numeric
 from mizzle.operators.joins import join_in_lanes
-from mizzle.operators.ordered import Ordered, earliest, total
+from mizzle.operators.ordered import Ordered, earliest, shuffled_by, total
 from mizzle.operators.statistics import (
     correlations,
     feature_histogram,
@@ -176,10 +177,12 @@ def unusual_lengths(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def cells_beyond_fences(hourly: DataFrame) -> DataFrame:
+def cells_beyond_fences(blocks: Ordered) -> DataFrame:
     """The cells of hourly series that lie outside the fences of their station and feature."""
-    hourly = materialize(hourly.select("station", "ts", *FEATURES))
-    limits = fences(feature_histogram(hourly), ["station", "feature"])
+    hourly = materialize(blocks.rows.select("station", blocks.block, "ts", *FEATURES))
+    by_block = shuffled_by(hourly, ["station", blocks.block], blocks.n_tasks)
+    counts = feature_histogram(replace(blocks, rows=by_block))
+    limits = fences(counts, ["station", "feature"], blocks.n_tasks)
     # A station's six pairs of fences travel as one row, so that rows are joined and not cells.
     entries = F.collect_list(F.struct("feature", F.struct("lower_fence", "upper_fence")))
     by_station = limits.groupBy("station").agg(F.map_from_entries(entries).alias("of"))

@@ -127,14 +127,17 @@ class Ordered:
         return cls(marked.withColumn(BLOCK, block).drop(LANES), keys, [serial])
 
     @classmethod
-    def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
+    def by_range(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_tasks: int | None = None
+    ) -> "Ordered":
         """For any order: a block is one of Spark's evenly filled range partitions.
 
         Only groups that straddle a partition border are cut. The borders come from a sample, so
         the rows are materialized to let both levels see the same blocks.
         """
-        ranged = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
-        return cls(materialize(ranged), keys, order)
+        ranged = rows.repartitionByRange(*([n_tasks] if n_tasks else []), *keys, *order)
+        blocks = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+        return cls(blocks, keys, order, n_tasks=n_tasks)
 
     def with_columns(self, columns: Mapping[str, Column]) -> "Ordered":
         """The same groups and blocks with further columns."""

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mizzle.operators.ordered import Ordered, sum_before, total
+from mizzle.operators.ordered import Ordered, shuffled_by, sum_before, total
 from mizzle.schema import FEATURES
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -39,13 +39,22 @@ def histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.groupBy(*keys, "value").agg(F.count("*").alias("n"))
 
 
-def feature_histogram(hourly: DataFrame) -> DataFrame:
-    """The ``histogram`` of each ``feature`` of each station's hourly series."""
-    cells = hourly.unpivot("station", list(FEATURES), "feature", "value")
-    return histogram(cells, ["station", "feature"])
+def feature_histogram(hourly: Ordered) -> DataFrame:
+    """The ``histogram`` of each ``feature`` of each station's hourly series.
+
+    The rows come partitioned by station and block, and are counted where they lie. As many tasks
+    then add the counts up, so that none holds more of them when there are more stations.
+    """
+    # Unlike ``unpivot``, a generator keeps the partitioning.
+    named = [cell for name in FEATURES for cell in (F.lit(name), F.col(name).cast("double"))]
+    stacked = F.stack(F.lit(len(FEATURES)), *named).alias("feature", "value")
+    cells, keys = hourly.rows.select("station", hourly.block, stacked), ["station", "feature"]
+    in_blocks = histogram(cells, [*keys, hourly.block])
+    dealt = shuffled_by(in_blocks, [*keys, "value"], hourly.n_tasks)
+    return dealt.groupBy(*keys, "value").agg(F.sum("n").alias("n"))
 
 
-def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def describe(counts: DataFrame, keys: Sequence[str], n_tasks: int | None = None) -> DataFrame:
     """Counts, mean, sample deviation, extremes and exact quartiles of each group of a histogram.
 
     A quartile is the value at position ``p * (n - 1)`` of the sorted values, interpolated linearly.
@@ -53,7 +62,7 @@ def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     value = F.col("value")
     weight = F.when(value.isNotNull(), F.col("n")).otherwise(0)
-    ranked = Ordered.by_range(counts, keys, ["value"]).scan(
+    ranked = Ordered.by_range(counts, keys, ["value"], n_tasks).scan(
         {"_below": sum_before(weight), "_size": total(weight), "_sum": total(weight * value)}
     )
     below, size = F.col("_below"), F.col("_size")
@@ -79,10 +88,10 @@ def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def fences(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fences(counts: DataFrame, keys: Sequence[str], n_tasks: int | None = None) -> DataFrame:
     """Tukey's fences of each group of a histogram: 1.5 quartile distances beyond the quartiles."""
     reach = FENCE_WIDTH * (F.col("q75") - F.col("q25"))
-    return describe(counts, keys).select(
+    return describe(counts, keys, n_tasks).select(
         *keys,
         "n_values",
         (F.col("q25") - reach).alias("lower_fence"),

@@ -77,7 +77,7 @@ def check_string_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cells of each station's hourly series that lie far outside its quartiles."""
-    hourly = hourly_blocks(read_table(spark, data_dir, "observations"), FEATURES).rows
+    hourly = hourly_blocks(read_table(spark, data_dir, "observations"), FEATURES)
     return data_checks.cells_beyond_fences(hourly)
 
 

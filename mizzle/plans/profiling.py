@@ -80,8 +80,8 @@ def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact summary statistics of each feature of each station's hourly series."""
-    hourly = hourly_blocks(read_table(spark, data_dir, "observations"), FEATURES).rows
-    return describe(feature_histogram(hourly), ["station", "feature"])
+    hourly = hourly_blocks(read_table(spark, data_dir, "observations"), FEATURES)
+    return describe(feature_histogram(hourly), ["station", "feature"], hourly.n_tasks)
 
 
 def describe_measures_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ import pytest
 from mizzle.operators.filling import carry_forward
 from mizzle.operators.grid import STATION, hourly_blocks, hourly_series, overlapping_blocks
 from mizzle.operators.ordered import BLOCK_HOURS, Ordered
+from mizzle.operators.statistics import describe, feature_histogram
+from mizzle.schema import FEATURES
 from mizzle.sources.tables import read_table
 from tests.tables import observation, write_tables
 
@@ -50,3 +52,15 @@ def test_the_tasks_of_a_scan_follow_the_number_of_hours(observations):
     expected = few.toArrow().sort_by(order)
     assert many.rdd.getNumPartitions() >= len(expected) / 400 > few.rdd.getNumPartitions()
     assert many.toArrow().sort_by(order).equals(expected)
+
+
+def test_the_tasks_of_a_histogram_follow_the_number_of_hours(observations):
+    hourly, keys = hourly_blocks(observations, FEATURES, task_rows=400), ["station", "feature"]
+    counts, series = feature_histogram(hourly), hourly.rows.toPandas()
+    ranged = Ordered.by_range(counts, keys, ["value"], hourly.n_tasks).rows
+    assert min(rows.rdd.getNumPartitions() for rows in (counts, ranged)) >= len(series) / 400
+
+    found = describe(counts, keys, hourly.n_tasks).where("feature = 'temperature'").toPandas()
+    names = ["n_values", "mean_value", "std_value", "min_value", "q25", "q50", "q75", "max_value"]
+    expected = series.groupby("station")["temperature"].describe().to_numpy()
+    assert found.sort_values("station")[names].to_numpy() == pytest.approx(expected, nan_ok=True)
