@@ -38,7 +38,7 @@ def folder_name(name: Column) -> Column:
     undoes. Where that is too long, it is ``HASHED_NAME`` and a hash. A CSV file keeps its suffix.
     """
     quoted = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
-    escaped = F.concat(F.lit("~"), F.translate(quoted, "%", "~"))
+    escaped = F.concat(F.lit("~"), F.replace(quoted, F.lit("%"), F.lit("~")))
     suffix = F.when(is_csv_name(name), ".csv").otherwise("")
     hashed = F.concat(F.lit(HASHED_NAME), F.substring(F.sha2(name, 256), 1, 32), suffix)
     shortened = F.when(F.length(escaped) <= _LONGEST_NAME, escaped).otherwise(hashed)

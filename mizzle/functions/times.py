@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
+MAX_OFFSET_HOURS = 18
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"

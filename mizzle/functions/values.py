@@ -16,6 +16,11 @@ def nan_to_null(value: Column) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+def infinity_to_null(value: Column) -> Column:
+    """Null in place of either infinity, which is what too large a number is read as."""
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+
+
 def blank_to_null(text: Column) -> Column:
     """Null in place of the empty text."""
     return F.when(text != "", text)
@@ -33,8 +38,7 @@ def parse_integer(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite decimal number that the text spells between any spaces, else null."""
-    number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    return infinity_to_null(F.when(text.rlike(_DECIMAL), text).try_cast("double"))
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

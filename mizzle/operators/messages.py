@@ -1,17 +1,25 @@
 """Validating the JSON messages that stations post. Works on tables and on streams alike."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mizzle.functions.times import parse_instant
-from mizzle.functions.values import blank_to_null, evaluated_once, parse_integer, parse_number
+from mizzle.functions.values import (
+    blank_to_null,
+    evaluated_once,
+    infinity_to_null,
+    parse_integer,
+    parse_number,
+)
 from mizzle.schema import MEASURES, READING_VALUES, SOURCE_FIELDS
 
 ARRIVAL_ORDER = ("received_at", "message_id")
 READING_COLUMNS = ("s_no", "station", "ts", *READING_VALUES)
 
 _FIELD_OF = {name: field for field, name in SOURCE_FIELDS.items()}
-_SENT_FIELDS = ", ".join(f"{field} string" for field in SOURCE_FIELDS)
+_NUMBER_TYPES = {"s_no": "bigint", **dict.fromkeys(MEASURES, "double")}
 _LIKE_OTHER_JSON = r"\A(?:[\[{]|(?:true|false|-?[0-9][0-9.eE+-]*|\"-?Infinity\")\z)"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -28,15 +36,15 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     ``payload``.
     """
     values = {
-        "s_no": parse_integer(_text("s_no")),
+        "s_no": F.coalesce(_typed("s_no"), parse_integer(_text("s_no"))),
         "station": _string("station"),
         "ts": parse_instant(_text("obs_time")),
-        **{name: parse_number(_text(name)) for name in MEASURES},
+        **{name: _measure(name) for name in MEASURES},
         "weather_conditions": _string("weather_conditions"),
     }
-    mistyped = [F.col(name).isNull() & _text(name).isNotNull() for name in READING_VALUES]
+    mistyped = [F.col(name).isNull() & _is_sent(name) for name in READING_VALUES]
     outcome = (
-        F.when(F.col("_sent").isNull(), "malformed")
+        F.when(F.col("_typed").isNull() & F.col("_texts").isNull(), "malformed")
         .when(F.greatest(F.col("s_no").isNull(), F.col("station").isNull(), *mistyped), "invalid")
         .when(F.col("ts").isNull(), "bad_time")
         .otherwise("accepted")
@@ -68,22 +76,45 @@ def rejected(validated: DataFrame) -> DataFrame:
 
 
 def _with_sent_fields(messages: DataFrame) -> DataFrame:
-    """Add the struct ``_sent`` of the source fields; null unless the payload is one JSON object."""
-    # The parser ignores whatever follows the first value. So the payload is parsed as the head of a
+    """Add the source fields as the struct ``_typed`` or, if a number does not fit, as ``_texts``.
+
+    Going through text costs several times as much, and only quoted or wrong numbers need it.
+    """
+    typed = _with_object(messages, "_typed", F.col("payload"), _NUMBER_TYPES)
+    return _with_object(typed, "_texts", F.when(F.col("_typed").isNull(), F.col("payload")), {})
+
+
+def _with_object(rows: DataFrame, name: str, text: Column, types: Mapping[str, str]) -> DataFrame:
+    """Add a struct of the source fields; null unless the text is one JSON object of these types."""
+    # The parser ignores whatever follows the first value. So the text is parsed as the head of a
     # list, and is whole only if its own hash turns up directly behind it.
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit('{"items":['), "payload", F.lit(',{"seal":'), seal, F.lit("}]}"))
-    schema = f"items array<struct<{_SENT_FIELDS}, seal string>>, corrupt string"
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    fields = ", ".join(f"{field} {types.get(to, 'string')}" for field, to in SOURCE_FIELDS.items())
+    schema = f"items array<struct<{fields}, seal string>>, corrupt string"
     parsed = evaluated_once(F.from_json(sealed, schema, _STRICT_JSON))
     head, behind = (F.get("_parsed.items", index) for index in (0, 1))
     is_whole = F.col("_parsed.corrupt").isNull() & (behind["seal"] == seal.cast("string"))
-    sent = evaluated_once(F.when(is_whole, head))
-    return messages.withColumn("_parsed", parsed).withColumn("_sent", sent)
+    whole = evaluated_once(F.when(is_whole, head))
+    return rows.withColumn("_parsed", parsed).withColumn(name, whole).drop("_parsed")
+
+
+def _typed(name: str) -> Column:
+    return F.col("_typed")[_FIELD_OF[name]]
 
 
 def _text(name: str) -> Column:
-    """A field's string, or the JSON text of a value of another type."""
-    return F.col("_sent")[_FIELD_OF[name]]
+    """A field's string, or the JSON text of another value that was not read as a number."""
+    text = F.col("_texts")[_FIELD_OF[name]]
+    return text if name in _NUMBER_TYPES else F.coalesce(_typed(name), text)
+
+
+def _is_sent(name: str) -> Column:
+    return _typed(name).isNotNull() | _text(name).isNotNull()
+
+
+def _measure(name: str) -> Column:
+    return F.coalesce(infinity_to_null(_typed(name)), parse_number(_text(name)))
 
 
 def _string(name: str) -> Column:

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mizzle.functions.times import parse_instant
+from mizzle.functions.times import MAX_OFFSET_HOURS, parse_instant, plus_hours, utc_date
 from mizzle.functions.values import evaluated_once
 from mizzle.operators.columns import drop_columns, require_columns, unify_nulls
+from mizzle.operators.hot_keys import MAX_HOT_KEYS
 from mizzle.schema import READING_VALUES, SERIES_SOURCES
 
+_PROBE_EVERY = 64
+
 
 def with_instant(observations: DataFrame) -> DataFrame:
     """All rows with their UTC instant ``ts``, null if unreadable, and NaN and blanks made null."""
@@ -23,6 +26,23 @@ def readable_rows(observations: DataFrame) -> DataFrame:
     return with_instant(observations).where(F.col("ts").isNotNull()).drop("obs_time")
 
 
+def without_outdated(observations: DataFrame) -> DataFrame:
+    """Drop rows that cannot be at their station's last instant, without parsing their times.
+
+    Any readable time of a station is a lower bound of its last, and a readable time starts with its
+    date. So a few parsed probes rule out most rows by a comparison of text. Which rows are probed
+    only decides how many others are left; a station without a bound keeps all its rows.
+    """
+    probes = observations.where(F.pmod(F.xxhash64("s_no"), F.lit(_PROBE_EVERY)) == 0)
+    reached = F.max(parse_instant(F.col("obs_time")))
+    first_day = utc_date(plus_hours(reached, -MAX_OFFSET_HOURS)).cast("string")
+    bounds = probes.groupBy("station").agg(first_day.alias("_first_day"), F.count("*").alias("_n"))
+    largest = bounds.orderBy(F.desc("_n"), "station").limit(MAX_HOT_KEYS)
+    bounded = observations.join(F.broadcast(largest), "station", "left")
+    is_recent = F.col("_first_day").isNull() | (F.col("obs_time") >= F.col("_first_day"))
+    return bounded.where(is_recent).select(*observations.columns)
+
+
 def unreadable_rows(observations: DataFrame) -> DataFrame:
     """The rows whose time cannot be read, as they came."""
     return observations.where(parse_instant(F.col("obs_time")).isNull())

@@ -36,14 +36,15 @@ class DailyChunks:
         """Store a batch of accepted messages, once."""
         batch, partition = F.lit(batch_no).cast("bigint"), [*_PLACE, "batch"]
         values = [_name(), folder_name(F.col("station")), batch]
-        placed = readings.withColumns(dict(zip(partition, values)))
         # Ranges of equal size give a usual day one file, and cut only a flooded day into many.
+        dated, width = readings.withColumn("day", utc_date("ts")), shuffle_width(self._spark)
+        ranges = dated.repartitionByRange(width, "day", "station", *ARRIVAL_ORDER).drop("day")
+        placed = ranges.withColumns(dict(zip(partition, values)))
         order = [*partition, *ARRIVAL_ORDER]
-        ranges = placed.repartitionByRange(shuffle_width(self._spark), *order)
 
         def write(draft: Folder) -> None:
             # The checkpoint keeps the constant batch in the sort order, which the writer relies on.
-            lines = as_source_fields(materialize(ranges).sortWithinPartitions(*order), *partition)
+            lines = as_source_fields(materialize(placed).sortWithinPartitions(*order), *partition)
             write_small_partitions(lines, draft, partition)
 
         self._staged.add(write, batch_no)

@@ -1,11 +1,12 @@
 """CSV datasets that jobs write, in a dialect that reads back without loss."""
 
+import os
 from collections.abc import Iterator, Sequence
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
-from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,19 +54,32 @@ def write_small_partitions(rows: DataFrame, folder: Folder, partition_by: Sequen
         return
     fields = [name for name in rows.columns if name not in partition_by]
 
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:
+        """Consecutive lines of one file, after its partition and its number there."""
+        current, n_rows = None, 0
+        for batch in batches:
+            runs, start = pc.run_end_encode(batch["place"]), 0
+            lines = batch["line"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+            for place, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                if place != current:
+                    current, n_rows = place, 0
+                while start < end:
+                    file_no, taken = divmod(n_rows, rows_per_file)
+                    stop = min(end, start + rows_per_file - taken)
+                    yield (place, file_no), b"\n".join(lines[start:stop]) + b"\n"
+                    start, n_rows = stop, n_rows + stop - start
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get()
-        placed = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for place, group in groupby(placed, itemgetter(0)):
-            partition, lines = Path(root, place), (f"{line}\n" for _, line in group)
-            partition.mkdir(parents=True, exist_ok=True)
-            for file_no, first in enumerate(lines):
-                # Every attempt of a task gives a whole file the same name, so none doubles rows.
-                draft = partition / f".attempt-{task.taskAttemptId()}"
-                with draft.open("w", encoding="utf-8", newline="") as file:
-                    file.write(f"{','.join(fields)}\n{first}")
-                    file.writelines(islice(lines, rows_per_file - 1))
-                draft.replace(partition / f"part-{task.partitionId():05d}-c{file_no:03d}.csv")
+        task, header = TaskContext.get(), f"{','.join(fields)}\n".encode()
+        for (place, file_no), group in groupby(pieces(batches), itemgetter(0)):
+            partition = f"{root}/{place}"
+            os.makedirs(partition, exist_ok=True)
+            # Every attempt of a task gives a whole file the same name, so none doubles rows.
+            draft = f"{partition}/.attempt-{task.taskAttemptId()}"
+            with open(draft, "wb") as file:
+                file.write(header)
+                file.writelines(piece for _, piece in group)
+            os.replace(draft, f"{partition}/part-{task.partitionId():05d}-c{file_no:03d}.csv")
         yield from ()
 
     levels = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in partition_by]

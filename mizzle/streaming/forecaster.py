@@ -19,7 +19,7 @@ from mizzle.operators.grid import STATION
 from mizzle.operators.joins import as_of_join, join_in_lanes
 from mizzle.operators.messages import ARRIVAL_ORDER
 from mizzle.operators.ordered import previous
-from mizzle.operators.readings import as_series_values, keep_last, readable_rows
+from mizzle.operators.readings import as_series_values, keep_last, readable_rows, without_outdated
 from mizzle.schema import HORIZON_HOURS, SERIES_VALUES
 from mizzle.sources.folders import Folder, materialize
 from mizzle.sources.tables import read_table
@@ -92,7 +92,7 @@ class Forecaster:
         return self._table("saved_models").groupBy("station").agg(first)
 
     def _last_archived(self) -> DataFrame:
-        archive = as_series_values(readable_rows(self._table("observations")))
+        archive = as_series_values(readable_rows(without_outdated(self._table("observations"))))
         last = keep_last(archive, STATION, F.struct("ts", "s_no"), ["ts", *SERIES_VALUES])
         return last.select("station", F.struct("ts", *SERIES_VALUES).alias("before"))
 

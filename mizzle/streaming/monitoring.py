@@ -28,19 +28,21 @@ _DAY = ["station", "score_date"]
 
 def rain_alerts(forecasts: DataFrame, subscribers: DataFrame) -> DataFrame:
     """An alert for each forecast of rain and each subscriber of its station who has a phone."""
-    rain = materialize(forecasts.where(F.col("predicted") == 1).select(*_FORECAST))
+    hours = F.floor(seconds_between("ts", "forecast_for") / HOUR)
+    # The text is worded once per forecast, however many subscribers get it.
+    text = F.format_string(ALERT_TEXT, hours).alias("alert_text")
+    rain = materialize(forecasts.where(F.col("predicted") == 1).select(*_SLOT, "message_id", text))
     reachable = subscribers.withColumn("phone", F.trim("phone")).where(F.col("phone") != "")
     # Lanes are sized by the alerts that they put out, not by the forecasts that they take in.
     audience = reachable.groupBy("station").count().agg(F.max("count")).first()[0] or 1
     per_lane = max(ROWS_PER_LANE // audience, 1)
-    hours = F.floor(seconds_between("ts", "forecast_for") / HOUR)
     return join_in_lanes(rain, reachable, STATION, "message_id", rows_per_lane=per_lane).select(
         "message_id",
         "subscriber_id",
         "station",
         "phone",
         F.col("forecast_for").alias("rain_at"),
-        F.format_string(ALERT_TEXT, hours).alias("alert_text"),
+        "alert_text",
     )
 
 
@@ -59,8 +61,9 @@ class TruthMatcher:
     def match(self, readings: DataFrame, forecasts: DataFrame, batch_no: int) -> DataFrame:
         """The pairs that this batch completes. No other batch gives any of them."""
         made = materialize(forecasts.select(*_FORECAST).dropna(subset="predicted"))
-        reported = _first_truths(readings)
-        days = self._truths.days_of(made.select(*_SLOT).unionByName(reported.select(*_SLOT)))
+        labelled = _labelled(readings)
+        reported = _first_truths(labelled)
+        days = self._truths.days_of(made.select(*_SLOT).unionByName(labelled.select(*_SLOT)))
         known = self._truths.read_earlier(batch_no, days, like=reported)
         new_truths = materialize(reported.join(known, _SLOT, "left_anti"))
 
@@ -100,10 +103,13 @@ class DailyScores:
         return self._table.read()
 
 
-def _first_truths(readings: DataFrame) -> DataFrame:
-    label = rain_code(F.col("weather_conditions"))
-    truth = F.struct(F.col("message_id").alias("truth_message_id"), label.alias("actual"))
-    labelled = readings.where(label.isNotNull()).withColumn("forecast_for", F.col("ts"))
+def _labelled(readings: DataFrame) -> DataFrame:
+    reported = {"forecast_for": F.col("ts"), "actual": rain_code(F.col("weather_conditions"))}
+    return readings.withColumns(reported).dropna(subset="actual")
+
+
+def _first_truths(labelled: DataFrame) -> DataFrame:
+    truth = F.struct(F.col("message_id").alias("truth_message_id"), "actual")
     return labelled.groupBy(*_SLOT).agg(F.min_by(truth, F.struct(*ARRIVAL_ORDER)).alias("truth"))
 
 
